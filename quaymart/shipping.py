@@ -1,0 +1,13 @@
+"""Sends the modules that run inside Python workers along with their tasks."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(*module_names: str) -> None:
+    """Pickle these modules' functions by value, so that executors need not have this package installed."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
