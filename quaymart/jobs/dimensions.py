@@ -33,7 +33,7 @@ def sheet_quarantine(spark: SparkSession, location: str, output: str | None = No
     batch = RawBatch(read_sheet(spark, sheet_path(spark, location)))
     with Scratch(spark) as scratch:
         screening = screen(stage(batch.checked(), scratch).records, scratch)
-        loadable = screening.loadable.drop(FAULTS, SERIAL).withColumnRenamed(POSITION, ROW_NO)
+        loadable = screening.loadable.drop(FAULTS, SERIAL, POSITION)
         quarantine, _ = side_by_side(
             spark,
             [
