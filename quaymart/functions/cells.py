@@ -1,30 +1,27 @@
 """What a raw cell means: whether it is missing, its clean value, and its fault.
 
-The same rules serve sheets, workbooks and messages. They are given as SQL text, because a
-record has 66 fields and Spark parses one string much faster than it builds the same tree
-from thousands of ``Column`` calls. None of them raises, whether ANSI mode is on or off.
+The same rules serve sheets, workbooks and messages. They are given as SQL text, which applies
+to a column and to the elements of a list alike. None of them raises, with ANSI mode on or off.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
-
-from quaymart.model.record import Fault, Field, Kind
+from quaymart.model.record import Domain, Fault, Kind
 
 # Words that stand for a missing value, and the spellings of a flag. Case and outer spaces are ignored.
 MISSING_WORDS = ("", "none", "nan", "nat")
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-_PLAIN_NUMBER = r"[+-]?\d++(?:\.\d*+)?"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PLAIN_NUMBER = r"[+-]?\d++\.?+\d*+"
+_NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
-_ZONE = r"Z|[+-]\d\d:\d\d"
-# Captures the time without its zone, which may only follow a clock time.
-_TIME = rf"({_DAY}(?:{_CLOCK}|(?!{_ZONE})))(?:{_ZONE})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "double")
 
 
 def _whole(pattern: str) -> str:
@@ -37,90 +34,89 @@ def _any_of(words: tuple[str, ...]) -> str:
 
 
 @dataclass(frozen=True)
-class Cell:
-    """SQL over the raw column of one field, which may hold text or any other type."""
+class CellRule:
+    """Reads cells of the SQL type ``raw_type`` as values of ``domain``. Each method maps SQL to SQL."""
 
-    field: Field
-    data_type: DataType
+    domain: Domain
+    raw_type: str
 
-    def is_missing(self) -> str:
+    def is_missing(self, cell: str) -> str:
         """True for null, NaN and the words for a missing value; never null."""
-        if self._is_number:
-            return f"({self._raw} IS NULL OR isnan({self._raw}))"
-        # Most cells are told apart by their first byte, which spares them the regex.
-        text = self._text
-        suspect = f"{text} < '!' OR startswith({text}, 'n') OR startswith({text}, 'N')"
-        return f"({self._raw} IS NULL OR ({suspect}) AND {text} RLIKE {_any_of(MISSING_WORDS)})"
-
-    def value(self) -> str:
+        if self.raw_type in _NUMBER_TYPES:
+            return f"({cell} IS NULL OR isnan({cell}))"
+        text = self._text(cell)
+        # Most cells are too long to be one of the words, which spares them the regex.
+        is_short = f"octet_length(trim({text})) <= {max(map(len, MISSING_WORDS))}"
+        return f"({cell} IS NULL OR {is_short} AND {text} RLIKE {_any_of(MISSING_WORDS)})"
+
+    def value(self, cell: str) -> str:
         """The clean value: null if the cell is missing, unreadable or does not fit its type."""
-        match self.field.kind:
+        match self.domain.kind:
             case Kind.TEXT:
-                return self._text_value()
+                return self._text_value(cell)
             case Kind.FLAG:
-                return (
-                    f"CASE WHEN {self._text} RLIKE {_any_of(FALSE_WORDS)} THEN false "
-                    f"WHEN {self._text} RLIKE {_any_of(TRUE_WORDS)} THEN true END"
-                )
+                return self._flag_value(self._text(cell))
             case Kind.TIME:
-                return f"try_cast(regexp_extract({self._text}, {_whole(_TIME)}) AS timestamp_ntz)"
+                return self._time_value(self._text(cell))
             case _:
-                return self._number_value()
+                return self._number_value(cell)
 
-    def fault(self) -> str:
+    def fault(self, cell: str) -> str:
         """The fault of a cell that has no clean value, or null where it may be missing."""
-        if_missing = f"'{Fault.NULL_CALL_KEY.value}'" if self.field.name == "call_key" else "NULL"
+        if_missing = f"'{Fault.NULL_CALL_KEY.value}'" if self.domain.required else "NULL"
         otherwise = f"'{Fault.BAD_TYPE.value}'"
-        if self.field.kind is Kind.TEXT:
+        if self.domain.kind is Kind.TEXT:
             otherwise = f"'{Fault.VARCHAR_OVERFLOW.value}'"
-        elif self.field.kind is Kind.MEASURE:
-            otherwise = f"IF({self._is_readable_number()}, '{Fault.DECIMAL_OVERFLOW.value}', {otherwise})"
-        return f"IF({self.is_missing()}, {if_missing}, {otherwise})"
-
-    @property
-    def _raw(self) -> str:
-        return f"`{self.field.column}`"
-
-    @property
-    def _is_number(self) -> bool:
-        return isinstance(self.data_type, (DoubleType, IntegralType))
-
-    @property
-    def _text(self) -> str:
-        if isinstance(self.data_type, StringType):
-            return self._raw
-        if isinstance(self.data_type, DoubleType):
+        elif self.domain.kind is Kind.MEASURE:
+            otherwise = f"IF({self._is_readable_number(cell)}, '{Fault.DECIMAL_OVERFLOW.value}', {otherwise})"
+        return f"IF({self.is_missing(cell)}, {if_missing}, {otherwise})"
+
+    def _text(self, cell: str) -> str:
+        if self.raw_type == "string":
+            return cell
+        if self.raw_type == "double":
             # A plain cast would print an identifier of eight or more digits with an exponent.
-            is_whole = f"abs({self._raw}) < 1e16 AND {self._raw} = rint({self._raw})"
-            return f"IF({is_whole}, string(try_cast({self._raw} AS decimal(17,1))), string({self._raw}))"
-        return f"string({self._raw})"
-
-    def _is_readable_number(self) -> str:
-        if self._is_number:
-            return f"abs(double({self._raw})) < double('inf')"
-        return f"{self._text} RLIKE {_whole(_NUMBER)}"
-
-    def _text_value(self) -> str:
-        text = self._text
-        if self.field.name == "imo":
-            # Spreadsheets turn a ship number into a float.
+            is_whole = f"abs({cell}) < 1e16 AND {cell} = rint({cell})"
+            return f"IF({is_whole}, string(try_cast({cell} AS decimal(17,1))), string({cell}))"
+        return f"string({cell})"
+
+    def _is_readable_number(self, cell: str) -> str:
+        if self.raw_type in _NUMBER_TYPES:
+            return f"abs(double({cell})) < double('inf')"
+        return f"{self._text(cell)} RLIKE {_whole(_NUMBER)}"
+
+    def _text_value(self, cell: str) -> str:
+        text = self._text(cell)
+        if self.domain.all_digits:
             is_float = rf"endswith({text}, '.0') AND {text} RLIKE r'^\d++\.0\z'"
             text = f"IF({is_float}, substring_index({text}, '.', 1), {text})"
-        limit = self.field.max_length
-        too_long = f"octet_length({self._text}) > {limit} AND length({text}) > {limit}"
-        return f"IF({self.is_missing()} OR {too_long}, NULL, {text})"
-
-    def _number_value(self) -> str:
-        target = self.field.sql_type
-        if self._is_number:
-            return f"try_cast({self._raw} AS {target})"
-        plain = self._text
+        return f"IF({self.is_missing(cell)} OR length({text}) > {self.domain.max_length}, NULL, {text})"
+
+    def _flag_value(self, text: str) -> str:
+        return (
+            f"CASE WHEN {text} RLIKE {_any_of(FALSE_WORDS)} THEN false "
+            f"WHEN {text} RLIKE {_any_of(TRUE_WORDS)} THEN true END"
+        )
+
+    def _time_value(self, text: str) -> str:
+        plain, zoned = _whole(f"{_DAY}(?:{_CLOCK})?"), _whole(f"({_DAY}{_CLOCK}){_ZONE}")
+        return (
+            f"try_cast(CASE WHEN {text} RLIKE {plain} THEN {text} "
+            f"WHEN {text} RLIKE {zoned} THEN regexp_extract({text}, {zoned}) END AS timestamp_ntz)"
+        )
+
+    def _number_value(self, cell: str) -> str:
+        target = self.domain.sql_type
+        if self.raw_type in _NUMBER_TYPES:
+            # A failing try_cast throws and catches an exception, which is too slow for every NaN.
+            return f"IF(isnan({cell}), NULL, try_cast({cell} AS {target}))"
+        text = plain = self._text(cell)
         # An extreme exponent must not reach the decimal parser, which would write out all its digits.
-        size = f"abs(try_cast({plain} AS double))"
-        other = f"CASE WHEN {size} < 1e-9 THEN '0' WHEN {size} < 1e19 THEN {plain} END"
-        if self.field.kind is not Kind.MEASURE:
-            plain, other = f"substring_index({plain}, '.', 1)", f"try_cast({other} AS decimal(38,19))"
+        size = f"abs(try_cast({text} AS double))"
+        other = f"CASE WHEN {size} < 1e-9 THEN '0' WHEN {size} < 1e19 THEN {text} END"
+        if self.domain.kind is not Kind.MEASURE:
+            plain, other = f"substring_index({text}, '.', 1)", f"try_cast({other} AS decimal(38,19))"
         return (
-            f"CASE WHEN {self._text} RLIKE {_whole(_PLAIN_NUMBER)} THEN try_cast({plain} AS {target}) "
-            f"WHEN {self._is_readable_number()} THEN try_cast({other} AS {target}) END"
+            f"CASE WHEN {text} RLIKE {_whole(_PLAIN_NUMBER)} THEN try_cast({plain} AS {target}) "
+            f"WHEN {self._is_readable_number(cell)} THEN try_cast({other} AS {target}) END"
         )

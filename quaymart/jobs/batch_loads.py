@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.loading.batch import QUARANTINE, REFUSED_FILES, Mode, run_batch_load
+from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.facts import with_natural_keys
-from quaymart.loading.warehouse import Warehouse
+from quaymart.loading.warehouse import QUARANTINE, REFUSED_FILES, Warehouse
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.plans.warehouse_audits import compare_tables, row_counts
 from quaymart.sources.sheet import sheet_path
-from quaymart.sources.star import Star, table_folder
+from quaymart.sources.star import Star
 from quaymart.sources.workbooks import WORKBOOKS
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import output_folder
@@ -29,7 +29,7 @@ def batch_warehouse_load(
 def workbook_warehouse_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the uploaded workbooks into a new star schema, and count what was written and what was refused."""
     target = output_folder(spark, "warehouse", output).path
-    uploads = table_folder(Folder(spark, location), WORKBOOKS).path
+    uploads = Folder(spark, location).table(WORKBOOKS).path
     report = run_batch_load(spark, uploads, target, source_format="uploads")
     warehouse = Warehouse.open(spark, target)
     return union_all(

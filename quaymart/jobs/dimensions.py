@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
-from quaymart.loading.batch import QUARANTINE, Mode, RawBatch, load_batch
-from quaymart.loading.members import key_absent_members
-from quaymart.loading.screening import POSITION, SERIAL, screen, stage
-from quaymart.loading.warehouse import Warehouse
+from quaymart.loading.batch import Mode, RawBatch, load_batch
+from quaymart.loading.screening import screen
+from quaymart.loading.staging import POSITION, stage
+from quaymart.loading.warehouse import QUARANTINE, Warehouse
+from quaymart.model.record import fields_named
 from quaymart.model.star import BERTH, CALL, DATE, EQUIPMENT, PORT, SERVICE, SHIP_OWNER, VESSEL, Dimension
-from quaymart.operators.cleaning import FAULTS
-from quaymart.operators.joins import look_up
-from quaymart.operators.rows import union_all
-from quaymart.sources.sheet import ROW_NO, read_sheet, sheet_path, sheet_values
-from quaymart.sources.star import Star, table_folder
+from quaymart.operators.cleaning import clean
+from quaymart.operators.joins import absent_from, look_up
+from quaymart.operators.ordered import OrderedGroups
+from quaymart.operators.rows import first_per_key, union_all
+from quaymart.sources.sheet import ROW_NO, raw_sheet, sheet_path
+from quaymart.sources.star import Star
 from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import replace_table
 
@@ -30,17 +31,14 @@ GROWING_DIMENSIONS = (VESSEL, BERTH, EQUIPMENT)
 def sheet_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Split the sheet into the typed table ``loadable`` and the raw ``quarantine``, and say why rows were refused."""
     folder = output_folder(spark, "screened_sheet", output)
-    batch = RawBatch(read_sheet(spark, sheet_path(spark, location)))
+    batch = RawBatch(raw_sheet(spark, location))
     with Scratch(spark) as scratch:
         screening = screen(stage(batch.checked(), scratch).records, scratch)
-        loadable = screening.loadable.drop(FAULTS, SERIAL, POSITION)
         quarantine, _ = side_by_side(
             spark,
             [
-                lambda: replace_table(
-                    table_folder(folder, QUARANTINE), batch.with_raw_cells(scratch.save(screening.refused))
-                ),
-                lambda: replace_table(table_folder(folder, LOADABLE), loadable),
+                lambda: replace_table(folder.table(QUARANTINE), screening.refused(batch.positioned, scratch)),
+                lambda: replace_table(folder.table(LOADABLE), screening.loadable().drop(POSITION)),
             ],
         )
     return quarantine.select(ROW_NO, "reasons", "bad_fields")
@@ -82,22 +80,23 @@ def build_flat_dimensions(spark: SparkSession, location: str, output: str | None
 
 
 def extend_surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
-    """Consecutive keys after the stored ones for the sheet's new vessels, berths and units, in sheet order."""
-    star, scratch = Star(spark, location), Scratch.lasting(spark)
-
-    def new_keys(dimension: Dimension) -> DataFrame:
-        key = dimension.natural_key
-        rows = sheet_values(spark, location, key).dropna()
-        candidates = rows.groupBy(key).agg(F.min(ROW_NO).alias(POSITION))
-        members, _ = key_absent_members(candidates, dimension, star.read(dimension), scratch, rows)
-        return members.selectExpr(
-            f"'{dimension.name}' AS dimension",
-            f"{key} AS natural_key",
-            f"{POSITION} AS first_row_no",
-            f"{dimension.key} AS member_key",
-        )
-
-    return union_all(side_by_side(spark, (partial(new_keys, dimension) for dimension in GROWING_DIMENSIONS)))
+    """Consecutive keys after the stored ones for the sheet's new vessels, berths and units, in sheet order.
+
+    A key is a running sum, which starts with the highest stored key and goes up by one per new member.
+    """
+    star, sheet = Star(spark, location), raw_sheet(spark, location)
+
+    def steps(dimension: Dimension) -> DataFrame:
+        key, stored = dimension.natural_key, star.read(dimension)
+        rows = clean(sheet, fields_named(key))
+        new = absent_from(first_per_key(rows, [key], ROW_NO), stored, key, rows).dropna()
+        start = stored.selectExpr("false AS is_new", f"coalesce(max({dimension.key}), 0) AS step")
+        rest = new.selectExpr("true AS is_new", "1L AS step", f"{key} AS natural_key", f"{ROW_NO} AS first_row_no")
+        return union_all([start, rest]).withColumn("dimension", F.lit(dimension.name))
+
+    ordered = OrderedGroups.of(union_all(map(steps, GROWING_DIMENSIONS)), ["dimension"], ["is_new", "first_row_no"])
+    members = ordered.with_sum_before("last_key", "step").rows.where("is_new")
+    return members.selectExpr("dimension", "natural_key", "first_row_no", "last_key + 1 AS member_key")
 
 
 def _build(spark: SparkSession, location: str, output: str | None, dimensions: Sequence[Dimension]) -> Warehouse:

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
-from quaymart.loading.batch import MALFORMED_LINES
-from quaymart.model.record import MESSAGE_FIELDS, fields_named
+from quaymart.loading.warehouse import MALFORMED_LINES
+from quaymart.model.record import FIELDS, MESSAGE_FIELDS, fields_named
 from quaymart.model.star import DIMENSIONS, FACT, TABLES
-from quaymart.operators.cleaning import clean
-from quaymart.operators.rows import literal_table, spread, union_all
+from quaymart.operators.cleaning import check, clean
+from quaymart.operators.rows import literal_table, union_all
+from quaymart.operators.sizes import spread
 from quaymart.plans.warehouse_audits import compare_tables
-from quaymart.sources.database import URL_VARIABLE, Database
+from quaymart.sources.database import Database
 from quaymart.sources.flat_files import read_csv, read_json_lines
 from quaymart.sources.json_records import encoded_record
 from quaymart.sources.messages import MESSAGES, OFFSET, FolderTopic, Topic, decode_messages
-from quaymart.sources.sheet import ROW_NO, read_sheet, sheet_path
-from quaymart.sources.star import Star, table_folder
+from quaymart.sources.sheet import ROW_NO, raw_sheet
+from quaymart.sources.star import Star
 from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import replace_table
 
@@ -46,22 +47,24 @@ def import_flat_files(
         union_all(frame.withColumn("file_format", F.lit(name)) for name, frame in zip(readers, frames))
         for frames in zip(*side_by_side(spark, readers.values()))
     )
-    replace_table(table_folder(output_folder(spark, "flat_files", output), MALFORMED_LINES), malformed)
-    return clean(rows)
+    replace_table(output_folder(spark, "flat_files", output).table(MALFORMED_LINES), malformed)
+    return clean(rows, FIELDS)
 
 
 def replay_sheet(sheet: DataFrame, topic: Topic) -> None:
     """Send every row of a sheet to ``topic`` as the message that the stream load expects."""
-    records = clean(spread(sheet, ROW_NO), MESSAGE_FIELDS)
+    records = check(spread(sheet, ROW_NO), MESSAGE_FIELDS)
     sent_at = F.localtimestamp().alias("received_at")
     topic.send(records.select(F.col(ROW_NO).alias(OFFSET), sent_at, encoded_record().alias("payload")))
 
 
 def publish_operation_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Replay the sheet into a folder of messages, and return each with a few values decoded from it."""
-    topic = FolderTopic(table_folder(output_folder(spark, "replay", output), MESSAGES).path)
-    replay_sheet(read_sheet(spark, sheet_path(spark, location)), topic)
-    fields = fields_named("call_key", "arrived_at", "vessel_name", "is_specific_call", "containers_handled", "delay_weight")
+    topic = FolderTopic(output_folder(spark, "replay", output).table(MESSAGES).path)
+    replay_sheet(raw_sheet(spark, location), topic)
+    fields = fields_named(
+        "call_key", "arrived_at", "vessel_name", "is_specific_call", "containers_handled", "delay_weight"
+    )
     decoded = decode_messages(topic.read(spark), fields).withColumn("arvl_dt_text", F.col("arvl_dt"))
     return clean(decoded, fields).selectExpr(
         f"{OFFSET} AS {ROW_NO}",
@@ -95,17 +98,13 @@ def export_warehouse_to_database(spark: SparkSession, location: str) -> DataFram
     The environment names the database. A single-process session may leave it unnamed, and
     then rehearses the export on the embedded Derby that comes with Spark.
     """
-    star = Star(spark, location)
-    database = Database.from_environment() or _embedded_database(spark)
-    first, second = export_warehouse(star, database), export_warehouse(star, database)
-    inserted = [(name, first[name], second[name]) for name in first]
-    compared = compare_tables(star.read, partial(database.read, spark))
-    return literal_table(spark, inserted, "table_name string, inserted_first bigint, inserted_second bigint").join(
-        compared.selectExpr("table_name", "rows_unchanged AS rows_equal"), "table_name"
+    star, named = Star(spark, location), Database.from_environment()
+    with nullcontext(named) if named else Database.embedded(spark) as database:
+        first, second = export_warehouse(star, database), export_warehouse(star, database)
+        compared = compare_tables(star.read, partial(database.read, spark))
+        equal = dict(compared.select("table_name", "rows_unchanged").take(len(TABLES)))
+    return literal_table(
+        spark,
+        [(name, first[name], second[name], equal[name]) for name in first],
+        "table_name string, inserted_first bigint, inserted_second bigint, rows_equal bigint",
     )
-
-
-def _embedded_database(spark: SparkSession) -> Database:
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {URL_VARIABLE} to a database that every executor can reach")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.loading.compaction import compact
 from quaymart.model.star import CALL, FACT
-from quaymart.operators.joins import broadcast_if_small, look_up
-from quaymart.sources.star import Star, table_folder
+from quaymart.operators.joins import look_up
+from quaymart.operators.sizes import broadcast_if_small
+from quaymart.plans.warehouse_audits import compare_tables
+from quaymart.sources.star import Star
 from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import replace_table
 
@@ -33,6 +36,12 @@ def remove_duplicate_facts(spark: SparkSession, location: str, output: str | Non
     """Write the fact table without the copies that reprocessing left, and list those copies."""
     facts, folder = Star(spark, location).facts, output_folder(spark, "cleaned_facts", output)
     with Scratch(spark) as scratch:
-        removed = replace_table(table_folder(folder, REMOVED_FACTS), duplicate_facts(facts, scratch))
-    replace_table(table_folder(folder, FACT.name), facts.join(broadcast_if_small(removed.select(FACT.key)), FACT.key, "anti"))
+        removed = replace_table(folder.table(REMOVED_FACTS), duplicate_facts(facts, scratch))
+    replace_table(folder.table(FACT.name), facts.join(broadcast_if_small(removed.select(FACT.key)), FACT.key, "anti"))
     return removed
+
+
+def compact_warehouse(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Rewrite a warehouse in few, large files with its facts in date order, and show that no row changed."""
+    source = Star(spark, location)
+    return compare_tables(source.read, compact(source, output_folder(spark, "warehouse", output).path).read)

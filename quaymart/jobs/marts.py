@@ -2,56 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.catalog import STANDARD_REPORTS, Report
 from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import RawBatch
-from quaymart.loading.screening import screen, stage
-from quaymart.model.star import CALL, DATE
+from quaymart.loading.screening import screen
+from quaymart.loading.staging import stage
+from quaymart.model.star import ARRIVAL_KEY, CALL, DATE
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import literal_table
-from quaymart.plans import overview, ports, terminal, trends, vessels, warehouse_audits
-from quaymart.plans.common import ARRIVAL_KEY, with_arrival_month
-from quaymart.sources.sheet import read_sheet, sheet_path
-from quaymart.sources.star import Star, table_folder
+from quaymart.plans import trends
+from quaymart.plans.common import with_arrival_month
+from quaymart.sources.sheet import raw_sheet
+from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import UpsertTable, read_table, replace_table
 
-Report = Callable[[SparkSession, str], DataFrame]
-
-# The standard analyses. Each is published under its function's name.
-STANDARD_REPORTS: tuple[Report, ...] = (
-    warehouse_audits.warehouse_row_counts,
-    warehouse_audits.fact_null_counts,
-    ports.port_summary,
-    overview.operation_details,
-    vessels.vessel_productivity,
-    vessels.most_active_vessels,
-    vessels.most_delayed_vessels,
-    terminal.berth_utilization,
-    terminal.berth_comparison,
-    vessels.service_performance,
-    terminal.equipment_productivity,
-    terminal.containers_by_equipment_type,
-    trends.monthly_trend,
-    trends.busiest_days,
-    overview.delay_statistics,
-    overview.delay_distribution,
-    ports.port_idle_time,
-    overview.productivity_averages,
-    ports.port_productivity_ranking,
-    vessels.ship_owner_statistics,
-    overview.container_type_distribution,
-    vessels.vessel_vs_port_average,
-    vessels.efficiency_index_ranking,
-    overview.export_summary,
-)
-
 _MONTH = ("year", "month")
 _TREND_INPUTS = ("call_key", "containers_handled", "operation_time", "status")
 
@@ -65,7 +36,7 @@ def publish_marts(spark: SparkSession, location: str, output: str | None = None)
     star.register_views()
 
     def publish(report: Report) -> tuple[str, int]:
-        written = replace_table(table_folder(marts, report.__name__), report(spark, star.folder.path))
+        written = replace_table(marts.table(report.__name__), report(spark, star.folder.path))
         return report.__name__, written.count()
 
     counts = side_by_side(spark, (partial(publish, report) for report in STANDARD_REPORTS))
@@ -74,14 +45,14 @@ def publish_marts(spark: SparkSession, location: str, output: str | None = None)
 
 def read_mart(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The current version of a published report."""
-    return read_table(table_folder(Folder(spark, output), name))
+    return read_table(Folder(spark, output).table(name))
 
 
 class MonthlyTrendMart:
     """The monthly trend as a table in which a refresh writes only the months that new facts touch."""
 
     def __init__(self, output: Folder):
-        self._table = UpsertTable(table_folder(output, "current_monthly_trend"), _MONTH)
+        self._table = UpsertTable(output.table("current_monthly_trend"), _MONTH)
 
     def read(self) -> DataFrame:
         """One row per month, with the ``revision`` that last wrote it."""
@@ -114,12 +85,12 @@ class MonthlyTrendMart:
 def incremental_mart_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish the stored monthly trend, then refresh it for the loadable rows of the sheet."""
     star, mart = Star(spark, location), MonthlyTrendMart(output_folder(spark, "marts", output))
-    sheet = RawBatch(read_sheet(spark, sheet_path(spark, location)))
+    sheet = RawBatch(raw_sheet(spark, location))
     with Scratch(spark) as scratch:
 
         def loadable_rows() -> DataFrame:
             staged = stage(sheet.checked(), scratch, ("arrived_at", *_TREND_INPUTS))
-            return screen(staged.records, scratch, star.read(CALL)).loadable
+            return screen(staged.records, scratch, star.read(CALL)).loadable()
 
         _, loadable = side_by_side(spark, [lambda: mart.publish(star), loadable_rows])
         added = loadable.withColumns({"year": F.year("arrived_at"), "month": F.month("arrived_at")})

@@ -11,7 +11,19 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.warehouse import Warehouse, highest_key
-from quaymart.model.star import BERTH, CALL, EQUIPMENT, FACT, PORT, SERVICE, SHIP_OWNER, TABLES, VESSEL, Dimension, Table
+from quaymart.model.star import (
+    BERTH,
+    CALL,
+    EQUIPMENT,
+    FACT,
+    PORT,
+    SERVICE,
+    SHIP_OWNER,
+    TABLES,
+    VESSEL,
+    Dimension,
+    Table,
+)
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import union_all
 from quaymart.plans.ports import per_port, summary_figures
@@ -39,7 +51,8 @@ def stream_warehouse_load(spark: SparkSession, location: str, output: str | None
     """Stream the messages into a copy of the stored warehouse, and return the added facts with natural keys."""
     stored = Star(spark, location)
     warehouse = _stream_into_copy(stored, location, output, TABLES)
-    return with_natural_keys(warehouse.facts.where(F.col(FACT.key) > highest_key(stored.facts, FACT)), warehouse)
+    added = warehouse.facts.where(F.col(FACT.key) > highest_key(stored.facts, FACT.key))
+    return with_natural_keys(added, warehouse)
 
 
 def stream_dimension_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.learning.training import DEFAULT_CUTOFF, encoder, save_model, split_by_arrival
+from quaymart.learning.training import DEFAULT_CUTOFF, encoder, load_model, report_quality, save_model, split_by_arrival
 from quaymart.model.record import DELAYED, NOT_DELAYED
-from quaymart.model.star import CALL, PORT, SERVICE, VESSEL
+from quaymart.model.star import ARRIVAL_KEY, CALL, PORT, SERVICE, VESSEL
 from quaymart.operators.joins import look_up
-from quaymart.plans.common import ARRIVAL_KEY, first_facts, is_delayed, with_arrival
+from quaymart.plans.common import first_facts, is_delayed, with_arrival
 from quaymart.sources.star import Star
 from quaymart.storage.scratch import output_folder
 
@@ -55,10 +55,12 @@ def predict_call_delay(
     learner = LogisticRegression(
         family="binomial", regParam=PRIOR_STRENGTH / examples, standardization=False, maxIter=30, tol=1e-4
     )
-    model = learner.fit(encode.transform(training))
-    scored = model.transform(encode.transform(held_out))
-    quality = {"training_calls": examples, "area_under_roc": BinaryClassificationEvaluator().evaluate(scored)}
-    save_model(output_folder(spark, "delay_model", output), [*encode.stages, model], quality)
+    folder = output_folder(spark, "delay_model", output)
+    save_model(folder, [*encode.stages, learner.fit(encode.transform(training))])
+    # Unlike a freshly fitted model, a saved one holds no reference to the session, which tasks cannot carry.
+    scored = load_model(folder).transform(held_out)
+    area = None if held_out.isEmpty() else BinaryClassificationEvaluator().evaluate(scored)
+    report_quality(folder, training_calls=examples, area_under_roc=area)
     return scored.select(CALL.key, "is_delayed", vector_to_array("probability")[1].alias("delay_probability"))
 
 

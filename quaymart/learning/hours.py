@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.derived import CONTAINER_KINDS
-from quaymart.learning.training import DEFAULT_CUTOFF, encoder, save_model, split_by_arrival
-from quaymart.model.star import CALL, EQUIPMENT, FACT, PORT, VESSEL
+from quaymart.learning.training import DEFAULT_CUTOFF, encoder, report_quality, save_model, split_by_arrival
+from quaymart.model.star import ARRIVAL_KEY, CALL, EQUIPMENT, FACT, PORT, VESSEL
 from quaymart.operators.joins import look_up
-from quaymart.plans.common import ARRIVAL_KEY, with_arrival
+from quaymart.plans.common import with_arrival
 from quaymart.sources.star import Star
 from quaymart.storage.scratch import output_folder
 
@@ -61,8 +61,9 @@ def predict_operation_hours(
     hours = F.exp(F.least("prediction", F.lit(longest))).alias("predicted_hours")
     predicted = model.transform(encode.transform(held_out)).select(CALL.key, "actual_hours", hours)
     error = predicted.selectExpr("percentile_approx(abs(predicted_hours - actual_hours), 0.5)").first()[0]
-    quality = {"training_calls": examples, "median_absolute_error": error}
-    save_model(output_folder(spark, "hours_model", output), [*encode.stages, model], quality)
+    folder = output_folder(spark, "hours_model", output)
+    save_model(folder, [*encode.stages, model])
+    report_quality(folder, training_calls=examples, median_absolute_error=error)
     return predicted
 
 

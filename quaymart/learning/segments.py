@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.model.star import VESSEL
-from quaymart.sources.star import Star, table_folder
+from quaymart.sources.star import Star
 from quaymart.storage.scratch import materialize, output_folder
 from quaymart.storage.tables import replace_table
 
@@ -27,11 +27,14 @@ def vessel_segments(spark: SparkSession, location: str, output: str | None = Non
     """Every vessel that has all three figures, with its segment. The centres are written to ``output``."""
     star = Star(spark, location)
     # The sums are exact, so the means do not depend on how the facts are partitioned.
-    means = [F.try_divide(F.sum(column), F.count(column)).cast("double").alias(name) for name, column in FIGURES.items()]
+    means = [F.try_divide(F.sum(of), F.count(of)).cast("double").alias(name) for name, of in FIGURES.items()]
     per_vessel = star.facts.groupBy(VESSEL.key).agg(*means).dropna()
-    fleet = _with_segments(materialize(star.read(VESSEL, "imo").join(per_vessel, VESSEL.key).drop(VESSEL.key)), segments)
-    centres = fleet.groupBy("segment").agg(F.count("imo").alias("vessels"), *(F.avg(name).alias(name) for name in FIGURES))
-    replace_table(table_folder(output_folder(spark, "vessel_segments", output), SEGMENT_CENTRES), centres)
+    named = star.read(VESSEL, "imo").join(per_vessel, VESSEL.key).drop(VESSEL.key)
+    fleet = _with_segments(materialize(named), segments)
+    centres = fleet.groupBy("segment").agg(
+        F.count("imo").alias("vessels"), *(F.avg(name).alias(name) for name in FIGURES)
+    )
+    replace_table(output_folder(spark, "vessel_segments", output).table(SEGMENT_CENTRES), centres)
     return fleet
 
 

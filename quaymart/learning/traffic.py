@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.model.star import PORT
-from quaymart.plans.common import ARRIVAL_KEY, first_facts, with_arrival, with_port_name
+from quaymart.model.star import ARRIVAL_KEY, PORT
+from quaymart.plans.common import first_facts, with_arrival, with_port_name
 from quaymart.sources.star import Star
 from quaymart.storage.scratch import materialize
 
@@ -57,11 +57,13 @@ def _calls_by_season(star: Star, first_month: date) -> DataFrame:
     """Twelve rows per port with earlier calls: that month's calls two years ago, one year ago and now."""
     calls = with_port_name(with_arrival(first_facts(star, PORT.key, ARRIVAL_KEY), star, "full_date"), star)
     ahead = (F.year("full_date") - first_month.year) * 12 + F.month("full_date") - first_month.month
+    # A port has one entry per calendar month, however many calls it has.
+    by_month = F.map_from_entries(F.collect_list(F.struct("ahead", "count")))
     histories = (
         calls.groupBy("port_name", ahead.alias("ahead"))
         .count()
         .groupBy("port_name")
-        .agg(F.min("ahead").alias("first"), F.map_from_entries(F.collect_list(F.struct("ahead", "count"))).alias("calls"))
+        .agg(F.min("ahead").alias("first"), by_month.alias("calls"))
     )
     return (
         histories.where("first < 0")

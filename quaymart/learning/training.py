@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel, Transformer
@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.rows import literal_table
-from quaymart.sources.star import table_folder
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import materialize
-from quaymart.storage.tables import next_version
+from quaymart.storage.tables import current_version, next_version, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +39,19 @@ def encoder(numbers: Sequence[str], categories: Sequence[str], buckets: int) ->
     return PipelineModel([hasher, VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")])
 
 
-def save_model(output: Folder, stages: Sequence[Transformer], quality: Mapping[str, float | None]) -> None:
-    """Keep the model and its quality on the held-out calls as the next version under ``output``."""
-    log.info("quality of the model in %s: %s", output.path, dict(quality))
-    with next_version(output) as version:
-        PipelineModel(list(stages)).save((version / MODEL).path)
-        report = literal_table(output.spark, list(quality.items()), "metric string, value double")
-        report.write.parquet(table_folder(version, QUALITY).path)
+def save_model(output: Folder, stages: Sequence[Transformer]) -> None:
+    """Keep a model as the next version under ``output``."""
+    with next_version(output / MODEL) as version:
+        PipelineModel(list(stages)).save(version.path)
+
+
+def load_model(output: Folder) -> PipelineModel:
+    """The model that was saved last under ``output``."""
+    return PipelineModel.load(current_version(output / MODEL).path)
+
+
+def report_quality(output: Folder, **quality: float | None) -> None:
+    """Log how well the model did on the held-out calls, and keep that beside it as the table ``quality``."""
+    log.info("quality of the model in %s: %s", output.path, quality)
+    figures = literal_table(output.spark, list(quality.items()), "metric string, value double")
+    replace_table(output.table(QUALITY), figures)

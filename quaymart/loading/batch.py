@@ -7,17 +7,16 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymart.loading.increment import Increment, LoadReport, load_increment
-from quaymart.loading.screening import POSITION
-from quaymart.loading.warehouse import Warehouse
-from quaymart.model.star import CALL, FACT, TABLES, Table
+from quaymart.loading.staging import POSITION
+from quaymart.loading.warehouse import MALFORMED_LINES, QUARANTINE, REFUSED_FILES, Warehouse
+from quaymart.model.star import FACT, TABLES, Table
 from quaymart.operators.cleaning import check
-from quaymart.operators.joins import broadcast_if_small
-from quaymart.operators.rows import spread
+from quaymart.operators.sizes import spread
 from quaymart.sources.flat_files import read_csv, read_json_lines
 from quaymart.sources.sheet import ROW_NO, read_sheet
 from quaymart.sources.workbooks import FILE_ID, SHEET_ROW, read_workbook_folder, unpack_workbooks
@@ -25,10 +24,6 @@ from quaymart.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
-REFUSED_FILES = "refused_files"
-MALFORMED_LINES = "malformed_lines"
-
 # The spellings that turn the full-reload switch on, in any case.
 SWITCH_ON = ("true", "1", "yes")
 
@@ -54,15 +49,14 @@ class RawBatch:
     order: Sequence[str] = (ROW_NO,)
     set_aside: dict[str, DataFrame] = field(default_factory=dict)
 
-    def checked(self) -> DataFrame:
-        return check(spread(self._positioned(), POSITION))
-
-    def with_raw_cells(self, refused: DataFrame) -> DataFrame:
-        """The refused rows as they came, with ``reasons`` and ``bad_fields``."""
-        return self._positioned().join(broadcast_if_small(refused.drop(CALL.key)), POSITION).drop(POSITION)
+    @cached_property
+    def positioned(self) -> DataFrame:
+        """The rows with their ``position``, which is a struct if the order takes several columns."""
+        return self.rows.selectExpr("*", f"({', '.join(self.order)}) AS {POSITION}")
 
-    def _positioned(self) -> DataFrame:
-        return self.rows.withColumn(POSITION, F.struct(*self.order) if len(self.order) > 1 else F.col(*self.order))
+    def checked(self) -> DataFrame:
+        """The rows with clean values and ``faults`` in place of their raw cells."""
+        return check(spread(self.positioned, POSITION))
 
 
 def _from_lines(rows: DataFrame, malformed: DataFrame) -> RawBatch:
@@ -119,12 +113,11 @@ def load_batch(
     with Scratch(warehouse.spark) as scratch:
         batch = READERS[source_format](warehouse.spark, source, scratch)
         for name, rows in batch.set_aside.items():
-            warehouse.side_table(name).append(rows, load_id)
-        increment = Increment(load_id, batch.checked(), warehouse.side_table(QUARANTINE), batch.with_raw_cells)
+            warehouse.side_table(name).append_once(rows, load_id)
+        increment = Increment(load_id, batch.positioned, batch.checked(), warehouse.side_table(QUARANTINE))
         return load_increment(warehouse, increment, scratch, tables)
 
 
 def _next_load_id(warehouse: Warehouse, source: str) -> str:
     """An id that stays the same until a load of ``source`` has finished under it."""
-    prefix = f"batch-{hashlib.sha256(source.encode()).hexdigest()[:12]}-"
-    return f"{prefix}{1 + sum(part.startswith(prefix) for part in warehouse.table(FACT).parts())}"
+    return warehouse.table(FACT).next_part(f"batch-{hashlib.sha256(source.encode()).hexdigest()[:12]}-")

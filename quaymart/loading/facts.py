@@ -4,28 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quaymart.functions.calendar import day_of
-from quaymart.loading.screening import SERIAL
+from quaymart.loading.staging import SERIAL
 from quaymart.model.star import CALL, DATE, DATE_ROLES, FACT, FACT_DIMENSIONS, FACT_VALUES, SHIP_OWNER, VESSEL
 from quaymart.operators.joins import look_up
 from quaymart.sources.star import Star
 
+_NATURAL_KEYS = tuple(dimension.natural_key for dimension in FACT_DIMENSIONS)
+
 # The clean values from which a record's nine surrogate keys are found.
-KEY_INPUTS = (*(dimension.natural_key for dimension in FACT_DIMENSIONS), *DATE_ROLES.values())
+KEY_INPUTS = (*_NATURAL_KEYS, *DATE_ROLES.values())
 
 
-def with_surrogate_keys(records: DataFrame, star: Star) -> DataFrame:
-    """Add the nine keys of the members that each record names; null where ``star`` has no such member."""
+def with_surrogate_keys(records: DataFrame, star: Star, *kept: str) -> DataFrame:
+    """The columns ``kept`` of each record, and its nine keys, which are null where ``star`` has no such member."""
     calendar = star.keys_by_natural_key(DATE)
     members = {dimension.natural_key: star.keys_by_natural_key(dimension) for dimension in FACT_DIMENSIONS}
-    dates = {role: calendar.toDF(role, f"{role}_key") for role in DATE_ROLES}
-    return look_up(records.withColumns({role: day_of(time) for role, time in DATE_ROLES.items()}), members | dates)
+    members |= {role: calendar.toDF(role, f"{role}_key") for role in DATE_ROLES}
+    days = (f"date({time}) AS {role}" for role, time in DATE_ROLES.items())
+    return look_up(records.selectExpr(*kept, *_NATURAL_KEYS, *days), members).drop(*members)
 
 
-def as_facts(loadable: DataFrame, star: Star, first_key: int) -> DataFrame:
-    """One row of the fact table per loadable record."""
-    keyed = loadable.selectExpr(f"{SERIAL} + {first_key}L AS {FACT.key}", CALL.key, *KEY_INPUTS, *FACT_VALUES)
-    return with_surrogate_keys(keyed, star).selectExpr(*FACT.columns)
+def as_facts(loadable: DataFrame, star: Star) -> DataFrame:
+    """One row of the fact table per loadable record, under the record's serial."""
+    kept = (f"{SERIAL} AS {FACT.key}", CALL.key, *FACT_VALUES)
+    return with_surrogate_keys(loadable, star, *kept).selectExpr(*FACT.columns)
 
 
 def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:
@@ -34,19 +36,7 @@ def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:
     members = {dimension.key: star.read(dimension, dimension.natural_key) for dimension in FACT_DIMENSIONS}
     members[VESSEL.key] = star.read(VESSEL, "imo", "vessel_name", SHIP_OWNER.key)
     members[CALL.key] = star.read(CALL, "call_id")
-    dates = {f"{role}_key": calendar.toDF(f"{role}_key", role) for role in DATE_ROLES}
-    named = look_up(look_up(facts, members | dates), {SHIP_OWNER.key: star.read(SHIP_OWNER, "ship_owner_id")})
-    return named.selectExpr(
-        FACT.key,
-        CALL.key,
-        "call_id",
-        "imo",
-        "vessel_name",
-        "ship_owner_id",
-        "port_name",
-        "berth_id",
-        "service_id",
-        "eqp_id",
-        *DATE_ROLES,
-        *FACT_VALUES,
-    )
+    members |= {f"{role}_key": calendar.toDF(f"{role}_key", role) for role in DATE_ROLES}
+    named = look_up(look_up(facts, members), {SHIP_OWNER.key: star.read(SHIP_OWNER, "ship_owner_id")})
+    names = ("call_id", "imo", "vessel_name", "ship_owner_id", "port_name", "berth_id", "service_id", "eqp_id")
+    return named.selectExpr(FACT.key, CALL.key, *names, *DATE_ROLES, *FACT_VALUES)

@@ -1,13 +1,13 @@
 """Loads one increment of records, be it a whole sheet or a micro-batch of messages.
 
-Every step can be repeated without harm and the facts are written last. A load that fails
+Every step can be repeated without harm and the facts become visible last. A load that fails
 anywhere is therefore finished by running it again under the same load id.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -15,27 +15,29 @@ from pyspark.sql import DataFrame
 from quaymart.concurrency import side_by_side
 from quaymart.loading.facts import as_facts
 from quaymart.loading.members import add_members, describing_values
-from quaymart.loading.screening import screen, stage
+from quaymart.loading.screening import screen
+from quaymart.loading.staging import stage
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.star import CALL, FACT, TABLES, Dimension, Table
 from quaymart.storage.scratch import Scratch
-from quaymart.storage.tables import AppendTable
+from quaymart.storage.tables import AppendTable, write_rows
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Increment:
-    """Records to load, and how their source keeps those that are refused.
+    """Records to load: ``originals`` as they came, and ``checked`` with their clean values and ``faults``.
 
-    ``checked`` has a unique ``position``, the clean values and ``faults``. ``with_evidence``
-    adds the original input to the refused positions, for the table ``rejects``.
+    Both have a unique ``position``. Refused originals go to ``rejects``, together with the clean
+    values named in ``reject_values``. The calls in ``lost_calls`` stay refused.
     """
 
     load_id: str
+    originals: DataFrame
     checked: DataFrame
     rejects: AppendTable
-    with_evidence: Callable[[DataFrame], DataFrame]
+    reject_values: Sequence[str] = ()
     lost_calls: DataFrame | None = None
 
 
@@ -52,34 +54,37 @@ class LoadReport:
     def outcome(self) -> str:
         return "loaded" if self.rows_written else "skipped"
 
-    @property
-    def facts_written(self) -> int:
-        return self.rows_written.get(FACT.name, 0)
+    def __str__(self) -> str:
+        written = "".join(f", {rows} to {table}" for table, rows in self.rows_written.items())
+        return f"{self.load_id} {self.outcome}: {self.rows_read} read, {self.rows_refused} refused{written}"
 
 
 def load_increment(
     warehouse: Warehouse, increment: Increment, scratch: Scratch, tables: Sequence[Table] = TABLES
 ) -> LoadReport:
-    """Set refused records aside, and add the others to ``tables``."""
+    """Set refused records aside, and add the others to ``tables``.
+
+    The costly steps, parsing the input and writing the facts, do not hold up other loads.
+    """
     dimensions = [table for table in tables if isinstance(table, Dimension)]
     staged = stage(increment.checked, scratch, None if FACT in tables else describing_values(dimensions))
     with warehouse.turn():
-        screening = screen(staged.records, scratch, warehouse.stored(CALL), increment.lost_calls)
-        written, refused = side_by_side(
-            warehouse.spark,
-            [
-                lambda: add_members(warehouse, screening, scratch, dimensions),
-                lambda: _set_aside(scratch.save(screening.refused), increment),
-            ],
-        )
-        first_key = warehouse.reserve_fact_keys(staged.serials)
-    if FACT in tables:
-        facts = as_facts(screening.loadable, warehouse, first_key)
-        written[FACT.name] = warehouse.table(FACT).append(facts, increment.load_id) or 0
-    log.info("%s: %d rows read, %d refused, written: %s", increment.load_id, staged.count, refused, written)
-    return LoadReport(increment.load_id, staged.count, refused, written)
+        records = staged.numbered_from(warehouse.reserve_keys(staged.serials))
+        screening = screen(records, scratch, warehouse.stored(CALL), increment.lost_calls)
+        loadable = screening.loadable()
+        written = add_members(warehouse, loadable, dimensions)
 
+    def set_aside() -> int:
+        rejects = screening.refused(increment.originals, scratch, *increment.reject_values)
+        return increment.rejects.append_once(rejects, increment.load_id)
 
-def _set_aside(refused: DataFrame, increment: Increment) -> int:
-    written = increment.rejects.append(increment.with_evidence(refused), increment.load_id)
-    return refused.count() if written is None else written
+    if FACT in tables:
+        with warehouse.table(FACT).new_part(increment.load_id) as part:
+            written[FACT.name], refused = side_by_side(
+                warehouse.spark, [lambda: write_rows(as_facts(loadable, warehouse), part), set_aside]
+            )
+    else:
+        refused = set_aside()
+    report = LoadReport(increment.load_id, staged.count, refused, written)
+    log.info("%s", report)
+    return report

@@ -1,23 +1,24 @@
-"""Adds the members that records name and a dimension lacks. The first description of a member stays."""
+"""Adds the members that records name and a dimension lacks. The first description of a member stays.
+
+A record names at most one member of a dimension, so a new member can take the ``serial`` of its
+first record as its key. Calls bring their own key, and dates are numbered in calendar order.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
-from quaymart.functions.calendar import calendar_attributes, day_of
-from quaymart.loading.screening import POSITION, Screening
+from quaymart.functions.calendar import calendar_attributes
+from quaymart.loading.staging import POSITION, SERIAL
 from quaymart.loading.warehouse import Warehouse, highest_key
 from quaymart.model.star import CALL, DATE, DATE_ROLES, DIMENSIONS, Dimension
 from quaymart.operators.joins import absent_from, look_up
-from quaymart.operators.ordered import number_rows
 from quaymart.operators.rows import first_per_key
-from quaymart.storage.folders import numbered
-from quaymart.storage.scratch import Scratch
 
 
 def describing_values(dimensions: Sequence[Dimension]) -> set[str]:
@@ -29,81 +30,46 @@ def describing_values(dimensions: Sequence[Dimension]) -> set[str]:
     }
 
 
-def first_descriptions(records: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per natural key in ``records``, with all attributes from its first record.
-
-    A date's ``position`` is the date itself, so that the calendar is numbered in its own order.
-    """
-    key = dimension.natural_key
-    if dimension is DATE:
-        days = records.select(F.explode(F.array(*map(day_of, DATE_ROLES.values()))).alias(key))
-        return days.dropna().distinct().withColumns({POSITION: F.col(key), **calendar_attributes(key)})
-    named = records.select(POSITION, key, *dimension.attributes).where(F.col(key).isNotNull())
-    return first_per_key(named, [key], POSITION)
-
-
-def key_absent_members(
-    candidates: DataFrame,
-    dimension: Dimension,
-    stored: DataFrame | None,
-    scratch: Scratch,
-    bound: DataFrame | None = None,
-) -> tuple[DataFrame, int]:
-    """The ``candidates`` that ``stored`` lacks, with the next keys in order of ``position``, and their number.
-
-    ``bound`` is the table that the candidates come from, whose size is known.
-    """
-    if stored is not None:
-        candidates = absent_from(candidates, stored, dimension.natural_key, bound)
-    members, count = number_rows(candidates, POSITION, dimension.key, scratch)
-    highest = highest_key(stored, dimension) if count else 0
-    return members.withColumn(dimension.key, F.col(dimension.key) + highest), count
-
-
 def add_members(
-    warehouse: Warehouse,
-    screening: Screening,
-    scratch: Scratch,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
+    warehouse: Warehouse, loadable: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[str, int]:
     """Insert the absent members during a turn, and return how many each dimension gained.
 
     Running it again adds nothing, so a load that stopped halfway can simply start over.
+    A dimension is written after its parent, and side by side with all others.
     """
 
-    def prepare(dimension: Dimension) -> _Insert:
-        insert = _Insert(warehouse, dimension, screening, scratch)
-        if dimension.parent is None:
-            insert.write()
-        return insert
-
-    inserts = side_by_side(warehouse.spark, (partial(prepare, dimension) for dimension in dimensions))
-    side_by_side(warehouse.spark, (insert.write for insert in inserts if insert.dimension.parent))
-    return {insert.dimension.name: insert.count for insert in inserts}
-
-
-class _Insert:
-    """The new members of one dimension, keyed and ready to be written once their parents are."""
-
-    def __init__(self, warehouse: Warehouse, dimension: Dimension, screening: Screening, scratch: Scratch):
-        self.dimension = dimension
-        self._warehouse = warehouse
-        self._parts_seen = len(warehouse.table(dimension).parts())
-        if dimension is CALL:
-            self._members, self.count = screening.new_calls, screening.new_calls.count()
-        else:
-            records = screening.loadable
-            self._members, self.count = key_absent_members(
-                first_descriptions(records, dimension), dimension, warehouse.stored(dimension), scratch, records
-            )
-
-    def write(self) -> None:
-        if self._parts_seen and not self.count:
-            return
-        members, parent = self._members, self.dimension.parent
-        if parent:
-            members = look_up(members, {parent.natural_key: self._warehouse.keys_by_natural_key(parent)})
-        table = self._warehouse.table(self.dimension)
-        # The part's number is taken only if another load has written although this one had the turn.
-        if table.append(members.select(*self.dimension.columns), numbered(self._parts_seen + 1)) is None:
-            raise RuntimeError(f"{self.dimension.name} changed after this load's turn ran out; start the load again")
+    def add_family(head: Dimension) -> dict[str, int]:
+        family = [head, *(dimension for dimension in dimensions if dimension.parent is head)]
+        return {dimension.name: _add(warehouse, loadable, dimension) for dimension in family}
+
+    heads = [dimension for dimension in dimensions if dimension.parent not in dimensions]
+    families = side_by_side(warehouse.spark, (partial(add_family, head) for head in heads))
+    return {name: count for family in families for name, count in family.items()}
+
+
+def _add(warehouse: Warehouse, records: DataFrame, dimension: Dimension) -> int:
+    table = warehouse.table(dimension)
+    # Should this load's turn run out, a rival takes the part's number first, and this load fails.
+    part = table.next_part()
+    stored = warehouse.stored(dimension)
+    members = _new_dates(records, stored) if dimension is DATE else _new_members(records, stored, dimension)
+    if parent := dimension.parent:
+        members = look_up(members, {parent.natural_key: warehouse.keys_by_natural_key(parent)}, source=records)
+    return table.append_if_any(members.selectExpr(*dimension.columns), part)
+
+
+def _new_members(records: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
+    natural_key = dimension.natural_key
+    key = [] if dimension is CALL else [f"{SERIAL} AS {dimension.key}"]
+    named = records.where(f"{natural_key} IS NOT NULL").selectExpr(POSITION, natural_key, *key, *dimension.attributes)
+    return absent_from(first_per_key(named, [natural_key], POSITION), stored, natural_key, named)
+
+
+def _new_dates(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    day = DATE.natural_key
+    times = ", ".join(f"date({time})" for time in DATE_ROLES.values())
+    days = absent_from(records.selectExpr(f"explode(array({times})) AS {day}").dropna().distinct(), stored, day)
+    # The calendar bounds this window, however many records there are.
+    key = F.row_number().over(Window.orderBy(day)).cast("bigint") + highest_key(stored, DATE.key)
+    return days.withColumns({DATE.key: key, **calendar_attributes(day)})

@@ -1,85 +1,60 @@
 """Decides which records may be loaded.
 
 A record is refused for a faulty cell, or because its call claims a call id that another call
-holds. Records are in source order by their unique ``position``, and the first claim wins.
+holds. A call claims the id of its first sound record, and the first claim wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from quaymart.loading.staging import POSITION
 from quaymart.model.record import Fault
 from quaymart.model.star import CALL
-from quaymart.operators.cleaning import FAULTS, fault_reasons, faulty_fields, is_sound, sole_fault
+from quaymart.operators.cleaning import FAULTS, IS_SOUND, fault_reasons, faulty_fields, sole_fault
 from quaymart.operators.joins import absent_from, look_up
 from quaymart.operators.rows import first_per_key
+from quaymart.operators.sizes import broadcast_if_small, is_small
 from quaymart.storage.scratch import Scratch
 
-POSITION = "position"
-SERIAL = "serial"
-
-
-@dataclass(frozen=True)
-class Staged:
-    """Checked records on disk. Each has a unique ``serial`` from 0 to below ``serials``, with gaps."""
-
-    records: DataFrame
-    count: int
-    serials: int
-
 
 @dataclass(frozen=True)
 class Screening:
-    """The loadable records, the calls that they add, and the ``position`` and reasons of the refused."""
+    """Staged records, and the keys of the calls among them that lost their claim."""
 
-    loadable: DataFrame
-    new_calls: DataFrame
-    refused: DataFrame
-
-
-def stage(checked: DataFrame, scratch: Scratch, values: Collection[str] | None = None) -> Staged:
-    """Parse and check the input once, keeping all its clean values or only those named in ``values``."""
-    if values is not None:
-        needed = {POSITION, FAULTS, *CALL.columns, *values}
-        checked = checked.selectExpr(*(column for column in checked.columns if column in needed))
-    totals = Observation()
-    numbered = checked.withColumn(SERIAL, F.monotonically_increasing_id())
-    records = scratch.save(
-        numbered.observe(totals, F.count(SERIAL).alias("count"), F.zeroifnull(F.max(SERIAL) + 1).alias("serials"))
-    )
-    return Staged(records, **totals.get)
+    records: DataFrame
+    lost_calls: DataFrame
+
+    def loadable(self) -> DataFrame:
+        """The records without any fault."""
+        return look_up(self.records.where(IS_SOUND).drop(FAULTS), {CALL.key: self.lost_calls}, "anti")
+
+    def refused(self, originals: DataFrame, scratch: Scratch, *values: str) -> DataFrame:
+        """The ``originals`` at the positions of all other records, with ``reasons``, ``bad_fields`` and ``values``."""
+        judged = self.records.selectExpr(*sorted({POSITION, FAULTS, CALL.key, *values}))
+        conflicting = look_up(judged.where(IS_SOUND), {CALL.key: self.lost_calls}, "semi")
+        verdicts = (
+            judged.where(f"NOT {IS_SOUND}")
+            .unionByName(conflicting.withColumn(FAULTS, sole_fault(Fault.CALL_ID_CONFLICT, "call_id")))
+            .select(POSITION, fault_reasons().alias("reasons"), faulty_fields().alias("bad_fields"), *values)
+        )
+        if not is_small(verdicts):
+            # Few records are refused, but only their written size can show that the input need not be shuffled.
+            verdicts = scratch.save(verdicts)
+        return originals.join(broadcast_if_small(verdicts), POSITION).drop(POSITION)
 
 
 def screen(
-    records: DataFrame,
-    scratch: Scratch,
-    stored_calls: DataFrame | None = None,
-    lost_before: DataFrame | None = None,
+    records: DataFrame, scratch: Scratch, stored_calls: DataFrame | None = None, lost_before: DataFrame | None = None
 ) -> Screening:
-    """Judge staged ``records`` against ``stored_calls``; the call keys in ``lost_before`` keep losing."""
-    sound = records.where(is_sound())
-    claims = first_per_key(sound.select(POSITION, *CALL.columns), [CALL.key], POSITION)
-    if stored_calls is not None:
-        claims = absent_from(claims, stored_calls, CALL.key, bound=records)
-    claims = scratch.save(claims)
-
-    contenders = claims if lost_before is None else claims.join(lost_before.distinct(), CALL.key, "anti")
-    has_id = F.col("call_id").isNotNull()
-    winners = first_per_key(contenders.where(has_id), ["call_id"], POSITION)
-    if stored_calls is not None:
-        winners = absent_from(winners, stored_calls, "call_id", bound=claims)
-    new_calls = scratch.save(winners.unionByName(contenders.where(~has_id)).select(*CALL.columns))
-
-    losers = scratch.save(claims.select(CALL.key).join(new_calls, CALL.key, "anti"))
-    conflicting = look_up(sound.select(POSITION, CALL.key), {CALL.key: losers}, "semi")
-    refused = (
-        records.where(~is_sound())
-        .select(POSITION, CALL.key, FAULTS)
-        .unionByName(conflicting.withColumn(FAULTS, sole_fault(Fault.CALL_ID_CONFLICT, "call_id")))
-        .select(POSITION, CALL.key, fault_reasons().alias("reasons"), faulty_fields().alias("bad_fields"))
-    )
-    return Screening(look_up(sound, {CALL.key: losers}, "anti"), new_calls, refused)
+    """Judge staged ``records`` against ``stored_calls``. The distinct call keys in ``lost_before`` keep losing."""
+    sound = records.where(IS_SOUND).selectExpr(POSITION, CALL.key, "call_id")
+    claims = absent_from(first_per_key(sound, [CALL.key], POSITION), stored_calls, CALL.key, sound)
+    named = claims.where("call_id IS NOT NULL")
+    earliest = first_per_key(absent_from(named, lost_before, CALL.key, sound), ["call_id"], POSITION)
+    lost = named.join(absent_from(earliest, stored_calls, "call_id", sound), CALL.key, "anti")
+    if lost_before is not None:
+        lost = lost.unionByName(look_up(claims.where("call_id IS NULL"), {CALL.key: lost_before}, "semi", sound))
+    return Screening(records, scratch.save(lost.selectExpr(CALL.key)))

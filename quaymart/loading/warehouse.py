@@ -6,7 +6,7 @@
         dim_vessel.parquet/part=<number>/     the members that one load added
         fact_port_operations.parquet/part=<load id>/
         quarantine.parquet/part=<load id>/    likewise dead_letters, refused_files, malformed_lines
-        _turns/  _fact_keys/                  who may add members now, and the keys given out
+        _turns/  _keys/                       who may add members now, and the keys given out
 
 A load is finished exactly when its part of the fact table exists.
 """
@@ -18,15 +18,25 @@ from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
-from quaymart.model.star import FACT, TABLES, Table
-from quaymart.sources.star import Star, table_folder
+from quaymart.model.star import CALL, DATE, FACT, TABLES, Table
+from quaymart.operators.rows import union_all
+from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder, numbered
 from quaymart.storage.tables import AppendTable, current_version, first_version, next_version
 from quaymart.storage.turns import take_turn
 
+# The tables that draw their keys from the warehouse's one sequence.
+SEQUENCED_TABLES = tuple(table for table in TABLES if table not in (CALL, DATE))
+
+# The tables for input that was set aside: rows, whole workbooks, lines of flat files, and messages.
+QUARANTINE = "quarantine"
+REFUSED_FILES = "refused_files"
+MALFORMED_LINES = "malformed_lines"
+DEAD_LETTERS = "dead_letters"
+SIDE_TABLES = (QUARANTINE, REFUSED_FILES, MALFORMED_LINES, DEAD_LETTERS)
+
 _KEYS_UP_TO = "up-to-"
 
 
@@ -38,7 +48,7 @@ class Warehouse(Star):
         """The warehouse at ``location``. Its nine tables are created if absent and kept if present."""
         root = Folder(spark, location)
         version = current_version(root)
-        if version is None and table_folder(root, FACT.name).exists():
+        if version is None and root.table(FACT.name).exists():
             raise ValueError(f"{location} holds plain tables; copy them into a warehouse before loading")
         return cls._with_tables(version or first_version(root))
 
@@ -54,12 +64,12 @@ class Warehouse(Star):
         """A warehouse at ``location`` with copies of these tables of ``source``; the others are empty."""
         with cls.replacement(source.spark, location) as copy:
             side_by_side(source.spark, (partial(copy._copy_table, source, table) for table in tables))
-        return cls.open(source.spark, location)
+        return cls(source.spark, location)
 
     @classmethod
     def _with_tables(cls, version: Folder) -> Warehouse:
         for table in TABLES:
-            table_folder(version, table.name).create()
+            version.table(table.name).create()
         return cls(version.spark, version.path)
 
     def _copy_table(self, source: Star, table: Table) -> None:
@@ -67,11 +77,11 @@ class Warehouse(Star):
 
     def side_table(self, name: str, schema: str | None = None) -> AppendTable:
         """A table for input that was set aside."""
-        return AppendTable(table_folder(self.folder, name), schema)
+        return AppendTable(self.folder.table(name), schema)
 
     def stored(self, table: Table) -> DataFrame | None:
         """A table as it is now, or None if nothing was ever written to it."""
-        return self.read(table) if self.table(table).parts() else None
+        return self.read(table) if self.table(table).part_count() else None
 
     def has_facts(self) -> bool:
         facts = self.stored(FACT)
@@ -81,14 +91,19 @@ class Warehouse(Star):
         """Keeps other loads from adding members or taking keys for the length of a ``with`` block."""
         return take_turn(self.folder / "_turns")
 
-    def reserve_fact_keys(self, count: int) -> int:
-        """The first of ``count`` unused fact keys. Call it during a turn; a failed load leaves a gap."""
-        given_out = self.folder / "_fact_keys"
-        highest = given_out.highest_number(_KEYS_UP_TO) or highest_key(self.stored(FACT), FACT)
-        (given_out / f"{_KEYS_UP_TO}{highest + count}").create()
+    def reserve_keys(self, count: int) -> int:
+        """The first of ``count`` keys that no table uses. Call it during a turn; a failed load leaves a gap."""
+        given_out = self.folder / "_keys"
+        highest = given_out.highest_number(_KEYS_UP_TO) or self._highest_stored_key()
+        (given_out / f"{_KEYS_UP_TO}{numbered(highest + count)}").create()
         return highest + 1
 
+    def _highest_stored_key(self) -> int:
+        stored = {table.key: self.stored(table) for table in SEQUENCED_TABLES}
+        keys = [rows.selectExpr(f"{key} AS key") for key, rows in stored.items() if rows is not None]
+        return max(0, highest_key(union_all(keys), "key")) if keys else 0
+
 
-def highest_key(rows: DataFrame | None, table: Table) -> int:
-    """The highest key among the ``rows`` of a table, or 0 if there are none."""
-    return 0 if rows is None else rows.agg(F.zeroifnull(F.max(table.key))).first()[0]
+def highest_key(rows: DataFrame | None, key: str) -> int:
+    """The highest ``key`` among ``rows``, or 0 if there are none."""
+    return 0 if rows is None else rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]

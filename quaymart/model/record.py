@@ -29,28 +29,41 @@ class Fault(str, Enum):
 
 
 @dataclass(frozen=True)
-class Field:
-    """One field of the record, under each of its three names.
+class Domain:
+    """The values that a field may take.
 
-    ``source`` is the JSON key and workbook header, ``column`` the column of raw cells in a
-    sheet, and ``name`` the column of clean values, as the warehouse calls it.
+    A ``required`` field refuses its record if it is missing, and a field that ``can_refuse`` does
+    so if it is unusable. Text that is ``all_digits`` may come with the ``.0`` of a spreadsheet's float.
     """
 
-    source: str
-    column: str
-    name: str
     kind: Kind
     max_length: int | None = None
     scale: int = 2
+    required: bool = False
     can_refuse: bool = True
+    all_digits: bool = False
 
     @property
     def sql_type(self) -> str:
         return f"decimal(10,{self.scale})" if self.kind is Kind.MEASURE else self.kind.value
 
 
+@dataclass(frozen=True)
+class Field:
+    """One field of the record, under each of its three names.
+
+    ``source`` is the JSON key and workbook header, ``column`` the column of raw cells in a
+    sheet, and ``name`` the column of clean values, as the warehouse calls it.
+    """
+
+    source: str
+    column: str
+    name: str
+    domain: Domain
+
+
 def _field(kind: Kind, source: str, name: str | None = None, **traits) -> Field:
-    return Field(source, source.lower(), name or source.lower(), kind, **traits)
+    return Field(source, source.lower(), name or source.lower(), Domain(kind, **traits))
 
 
 def _text(source: str, max_length: int, name: str | None = None) -> Field:
@@ -71,7 +84,7 @@ def _time(source: str, name: str) -> Field:
 
 # The fields that terminals send, in sheet order, with the warehouse's length limits.
 FIELDS: tuple[Field, ...] = (
-    _field(Kind.KEY, "Call_Key"),
+    _field(Kind.KEY, "Call_Key", required=True),
     _text("Call_ID", 100),
     _time("Arvl_Dt", "arrived_at"),
     _time("Dptr_Dt", "departed_at"),
@@ -88,7 +101,7 @@ FIELDS: tuple[Field, ...] = (
     _text("BerthID", 50, "berth_id"),
     _text("BerthCustomGrouping", 100, "berth_custom_grouping"),
     _text("VesselName", 255, "vessel_name"),
-    _text("IMO", 20),
+    _field(Kind.TEXT, "IMO", max_length=20, all_digits=True),
     _text("RadioCode", 50, "radio_code"),
     _text("VesselClass", 100, "vessel_class"),
     _measure("LOA"),

@@ -20,7 +20,7 @@ def column_type(column: str) -> str:
     """The SQL type of a warehouse column."""
     if column.endswith("_key"):
         return "bigint"
-    return _CALENDAR_TYPES.get(column) or FIELD_BY_NAME[column].sql_type
+    return _CALENDAR_TYPES.get(column) or FIELD_BY_NAME[column].domain.sql_type
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,8 @@ DATE_ROLES = {
     "first_movement_date": "first_moved_at",
     "last_movement_date": "last_moved_at",
 }
+ARRIVAL_KEY = "arrival_date_key"
+DEPARTURE_KEY = "departure_date_key"
 
 # The values that a fact takes over from its record, in table order.
 FACT_VALUES = (

@@ -2,58 +2,77 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.cells import Cell
+from quaymart.functions.cells import CellRule
 from quaymart.model.record import FIELDS, Fault, Field
 
 FAULTS = "faults"
+IS_SOUND = f"{FAULTS} = ''"
 
 _RAW_COLUMNS = frozenset(field.column for field in FIELDS)
 
 
-def cells_of(raw: DataFrame, fields: Sequence[Field]) -> list[Cell]:
-    """The raw cells of ``fields``. Raises ``ValueError`` if a column is absent."""
-    types = {column.name: column.dataType for column in raw.schema}
+def cell_rules(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> dict[Field, CellRule]:
+    """The rule that reads each field from its raw column. Raises ``ValueError`` if a column is absent."""
+    types = dict(raw.dtypes)
     absent = [field.column for field in fields if field.column not in types]
     if absent:
         raise ValueError(f"the input lacks the columns {', '.join(absent)}")
-    return [Cell(field, types[field.column]) for field in fields]
+    return {field: CellRule(field.domain, types[field.column]) for field in fields}
 
 
-def clean(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """The clean values of ``fields`` under their clean names, after the columns that are no field."""
-    values = [f"{cell.value()} AS {cell.field.name}" for cell in cells_of(raw, fields)]
+def fields_by_rule(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> dict[CellRule, list[Field]]:
+    """``fields``, grouped by the rule that reads them."""
+    groups = defaultdict(list)
+    for field, rule in cell_rules(raw, fields).items():
+        groups[rule].append(field)
+    return groups
+
+
+def clean(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The clean values of a few ``fields`` under their clean names, after the columns that are no field."""
+    values = [f"{rule.value(field.column)} AS {field.name}" for field, rule in cell_rules(raw, fields).items()]
     return raw.selectExpr(*_other_columns(raw), *values)
 
 
 def check(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
-    """As ``clean``, with a column ``faults``: a list of ``column:fault``, empty for a sound record."""
-    cells = cells_of(raw, fields)
-    faults = [
-        f"CASE WHEN _{cell.field.name} IS NULL THEN '{cell.field.column}:' || {cell.fault()} END"
-        for cell in cells
-        if cell.field.can_refuse
-    ]
-    return raw.selectExpr("*", *(f"{cell.value()} AS _{cell.field.name}" for cell in cells)).selectExpr(
-        *_other_columns(raw),
-        *(f"_{field.name} AS {field.name}" for field in fields),
-        f"concat_ws(',', {', '.join(faults)}) AS {FAULTS}",
+    """As ``clean``, for whole records. Adds ``faults``: a list of ``column:fault``, empty for a sound record.
+
+    Each rule runs over the list of all cells that it reads. Written out for 66 columns, the rules
+    would generate so much code that compiling it takes longer than most loads.
+    """
+    lists, values, faults = [], {}, []
+    for number, (rule, alike) in enumerate(fields_by_rule(raw, fields).items()):
+        cells, cleaned = f"_cells_{number}", f"_values_{number}"
+        columns = ", ".join(field.column for field in alike)
+        lists.append(f"array({columns}) AS {cells}")
+        lists.append(f"transform(array({columns}), cell -> {rule.value('cell')}) AS {cleaned}")
+        values |= {field: f"get({cleaned}, {at}) AS {field.name}" for at, field in enumerate(alike)}
+        if rule.domain.can_refuse:
+            labels = ", ".join(f"'{field.column}:'" for field in alike)
+            fault = f"array({labels})[at] || {rule.fault(f'{cells}[at]')}"
+            faults.append(f"transform({cleaned}, (value, at) -> IF(value IS NULL, {fault}, NULL))")
+    others = _other_columns(raw)
+    return raw.selectExpr(*others, *lists).selectExpr(
+        *others, *(values[field] for field in fields), f"concat_ws(',', {', '.join(faults)}) AS {FAULTS}"
     )
 
 
-def is_sound() -> Column:
-    return F.col(FAULTS) == ""
-
-
 def sole_fault(fault: Fault, column: str) -> Column:
     """The ``faults`` of a record that has just this one."""
     return F.lit(f"{column}:{fault.value}")
 
 
+def each_fault() -> str:
+    """A generator of (column, fault) for each fault of a record. A sound record gives one row with no fault."""
+    return f"explode(str_to_map({FAULTS}, ',', ':'))"
+
+
 def fault_reasons() -> Column:
     """A record's distinct faults, sorted and joined by commas."""
     return _listed(r":(\w+)")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from quaymart.operators.joins import look_up
 from quaymart.shipping import ship_with_tasks
 from quaymart.storage.scratch import Scratch
-from quaymart.storage.tables import counted
 
 COMPONENT = "component"
 EDGES_PER_MERGE = 2_000_000
@@ -44,9 +43,8 @@ def _labels(edges: DataFrame) -> DataFrame:
         labels = pieces.groupBy("node").agg(F.min("piece").alias("label"))
         passes.append(labels)
         links = pieces.join(labels, "node").where("piece != label").select("piece", "label").distinct()
-        links, observed = counted(links.toDF("node", "neighbour"))
-        edges = scratch.save(links)
-        if not observed.get["rows"]:
+        edges, remaining = scratch.save_counted(links.toDF("node", "neighbour"))
+        if not remaining:
             break
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -58,7 +56,8 @@ def _labels(edges: DataFrame) -> DataFrame:
 def _pieces(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every piece that it lies in."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    ranked = both_ways.orderBy("node", "neighbour").select("*", *(F.xxhash64(F.lit(seed), end) for end in edges.columns))
+    ranks = (F.xxhash64(F.lit(seed), end) for end in edges.columns)
+    ranked = both_ways.orderBy("node", "neighbour").select("*", *ranks)
     node_type = edges.dtypes[0][1]
     return ranked.mapInArrow(partial(_merge_chunks, EDGES_PER_MERGE), f"node {node_type}, piece {node_type}")
 

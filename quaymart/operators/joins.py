@@ -4,34 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.rows import estimated_bytes
+from quaymart.operators.sizes import is_small
 
 Key = str | tuple[str, ...]
 
-# Tables up to this size, such as the ports and the calendar, are broadcast whatever the session's limit.
-ALWAYS_SMALL_BYTES = 256 * 1024
-
 # A key is hot if it holds this share of a sample, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
 HOT_SAMPLE = 0.01
+SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, ALWAYS_SMALL_BYTES)
-
-
-def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast if ``rows`` are small, or have at most one row per row of a small ``bound``."""
-    return F.broadcast(rows) if is_small(rows if bound is None else bound) else rows
-
-
 def look_up(
     rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "left", source: DataFrame | None = None
 ) -> DataFrame:
@@ -39,7 +26,8 @@ def look_up(
 
     A small table is broadcast. If only ``rows`` are small, as in a micro-batch, their keys
     filter the table at its scan. If both are large, the rows of hot keys, null among them,
-    are salted over all partitions. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    are salted over all partitions by a hash of their columns, so ``rows`` should be narrow
+    and carry an id. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     Where ``rows`` are costly, name the stored table that they and their keys come from as
     ``source``, which is then measured and sampled in their place.
@@ -53,25 +41,27 @@ def look_up(
             large[key] = table
     if large and is_small(source):
         for key, table in large.items():
-            joined = joined.join(_named_by(table, source, key), _columns(key), how)
+            joined = joined.join(F.broadcast(_named_by(table, source, key)), _columns(key), how)
     elif large:
         for (key, table), hot in zip(large.items(), _hot_hashes(source, list(large))):
             joined = _salted_join(joined, table, key, hot, how)
     return joined
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Key, bound: DataFrame | None = None) -> DataFrame:
-    """The ``rows``, unique by ``key``, that ``stored`` lacks.
+def absent_from(rows: DataFrame, stored: DataFrame | None, key: Key, source: DataFrame | None = None) -> DataFrame:
+    """The ``rows``, unique by ``key``, that ``stored`` lacks; all of them if nothing is stored.
 
-    ``bound`` holds all their keys, and is ``rows`` itself by default. If it is small and
-    ``stored`` is not, it filters ``stored`` at the scan, so that history is never shuffled.
+    ``source`` is the table that their keys come from, by default ``rows`` itself. If it is
+    small and ``stored`` is not, it filters ``stored`` at the scan, so history is never shuffled.
     """
-    stored = stored.select(*_columns(key))
-    bound = rows if bound is None else bound
+    if stored is None:
+        return rows
+    stored = stored.selectExpr(*_columns(key))
+    source = rows if source is None else source
     if is_small(stored):
         stored = F.broadcast(stored)
-    elif is_small(bound.select(*_columns(key))):
-        stored = _named_by(stored, bound, key)
+    elif is_small(source.selectExpr(*_columns(key))):
+        stored = _named_by(stored, source, key)
     return rows.join(stored, _columns(key), "anti")
 
 
@@ -79,17 +69,19 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _hash(key: Key) -> Column:
-    return F.xxhash64(*_columns(key))
+def _hash(key: Key) -> str:
+    return f"xxhash64({', '.join(_columns(key))})"
 
 
 def _named_by(table: DataFrame, small_rows: DataFrame, key: Key) -> DataFrame:
-    return table.join(F.broadcast(small_rows.select(*_columns(key))), _columns(key), "semi")
+    """The rows of ``table`` whose key occurs in ``small_rows``."""
+    return table.join(F.broadcast(small_rows.selectExpr(*_columns(key))), _columns(key), "semi")
 
 
 def _hot_hashes(rows: DataFrame, keys: list[Key]) -> list[list[int]]:
     """For each key, the hashes of its most frequent values. The sample only steers partitioning."""
-    hashes = rows.sample(HOT_SAMPLE, seed=0).select(*(_hash(key).alias(f"key_{at}") for at, key in enumerate(keys)))
+    sample = rows.sample(HOT_SAMPLE, seed=0)
+    hashes = sample.selectExpr(*(f"{_hash(key)} AS key_{at}" for at, key in enumerate(keys)))
     return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
 
 
@@ -97,8 +89,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Key, hot: list[int], ho
     if not hot:
         return rows.join(table, _columns(key), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"xxhash64({', '.join(_columns(key))}) IN ({', '.join(f'{value}L' for value in hot)})")
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    is_hot = f"{_hash(key)} IN ({', '.join(f'{value}L' for value in hot)})"
+    salts = f"IF({is_hot}, {SALTS_PER_PARTITION * partitions}, 1)"
+    spread = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS {_SALT}")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {_SALT}")
     return spread.join(repeated, [*_columns(key), _SALT], how).drop(_SALT)

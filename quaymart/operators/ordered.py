@@ -1,4 +1,4 @@
-"""Row numbers, running totals and predecessors without a task per group.
+"""Running totals, ranks and predecessors without a task per group.
 
 A window sends each group to one task, and the placeholder vessel or the busiest port can
 hold a third of the rows. Here the rows are range-partitioned into slices of even size, which
@@ -15,28 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quaymart.storage.scratch import Scratch, materialize
+from quaymart.storage.scratch import materialize
 
 _SLICE = "_slice"
-_SLOT = "_slot"
 _CARRY = "_carry"
 
 
-def number_rows(rows: DataFrame, order: str, name: str, scratch: Scratch) -> tuple[DataFrame, int]:
-    """``rows`` with a column ``name`` that counts from 1 by ``order`` without gaps, and their number."""
-    placed = scratch.save(
-        rows.orderBy(order).withColumns({_SLICE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
-    )
-    one_row_per_slice = placed.groupBy(_SLICE).agg(F.min(_SLOT), F.count(_SLOT)).collect()
-    shifts = [0] * (max((row[_SLICE] for row in one_row_per_slice), default=0) + 1)
-    total = 0
-    for index, first_slot, size in sorted(one_row_per_slice):
-        shifts[index] = total + 1 - first_slot
-        total += size
-    number = F.expr(f"{_SLOT} + array({', '.join(f'{shift}L' for shift in shifts)})[{_SLICE}]")
-    return placed.withColumn(name, number).drop(_SLICE, _SLOT), total
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within their group, to which columns about the earlier rows can be added."""

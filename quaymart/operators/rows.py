@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-_BYTES_PER_CORE = 16 * 1024 * 1024
+from pyspark.sql.types import StructType
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -17,8 +17,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     It is an aggregate rather than a window, so a hot key is reduced before the shuffle.
     """
     others = [column for column in rows.columns if column not in keys and column != order]
-    firsts = [F.min_by(column, order).alias(column) for column in others]
-    return rows.groupBy(*keys).agg(F.min(order).alias(order), *firsts)
+    firsts = [f"min({order}) AS {order}", *(f"min_by({column}, {order}) AS {column}" for column in others)]
+    return rows.groupBy(*keys).agg(*map(F.expr, firsts))
 
 
 def top_ranked(rows: DataFrame, score: Column, ties: Sequence[str], limit: int) -> DataFrame:
@@ -47,8 +47,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of figures that a job has gathered, as a DataFrame that needs no Python worker."""
-    structs = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(structs))
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), fields.names), fields)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -57,20 +57,4 @@ def computed_once(rows: DataFrame) -> DataFrame:
     Catalyst copies a column's expression into every filter that it pushes down, which would
     run a costly parser several times per row.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
-
-
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows``, dealt out by the unique ``key`` if their files are too few and small to keep all cores busy.
-
-    Large inputs have splits enough, and are returned as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, key)
-    return rows
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It is close for stored tables, and too high after a filter or join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.selectExpr("inline(array(struct(*)))")

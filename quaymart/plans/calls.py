@@ -7,11 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.model.star import BERTH, CALL, DATE, FACT, PORT, VESSEL
+from quaymart.model.star import ARRIVAL_KEY, BERTH, CALL, DATE, FACT, PORT, VESSEL
 from quaymart.operators.components import COMPONENT, with_components
-from quaymart.operators.joins import broadcast_if_small, look_up
+from quaymart.operators.joins import look_up
 from quaymart.operators.ordered import OrderedGroups
-from quaymart.plans.common import ARRIVAL_KEY, first_facts, is_delayed, with_arrival, with_port_name
+from quaymart.operators.sizes import broadcast_if_small
+from quaymart.plans.common import first_facts, is_delayed, with_arrival, with_port_name
 from quaymart.sources.star import Star
 from quaymart.storage.scratch import materialize
 

@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.model.record import DELAYED
-from quaymart.model.star import CALL, DATE, FACT, PORT
+from quaymart.model.star import ARRIVAL_KEY, CALL, DATE, FACT, PORT
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import first_per_key
 from quaymart.sources.star import Star
 
-ARRIVAL_KEY = "arrival_date_key"
-
 
 def calls() -> Column:
     return F.count_distinct("call_key")

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.exact import mean
-from quaymart.model.star import CALL, DATE, PORT, VESSEL
+from quaymart.model.star import ARRIVAL_KEY, CALL, DATE, DEPARTURE_KEY, PORT, VESSEL
 from quaymart.operators.joins import look_up
 from quaymart.operators.ordered import OrderedGroups
 from quaymart.operators.pagerank import pagerank
-from quaymart.plans.common import ARRIVAL_KEY, first_facts, vessels, with_arrival, with_port_name
+from quaymart.plans.common import first_facts, vessels, with_arrival, with_port_name
 from quaymart.sources.star import Star
 from quaymart.storage.scratch import materialize
 
-_DEPARTURE_KEY = "departure_date_key"
-
 
 def port_to_port_legs(spark: SparkSession, location: str) -> DataFrame:
     """Legs, vessels and mean days at sea for each ordered pair of ports."""
@@ -45,11 +43,11 @@ def port_network_rank(spark: SparkSession, location: str) -> DataFrame:
 
 def _legs(star: Star) -> DataFrame:
     """One row for each two consecutive calls of a vessel at different ports."""
-    first = first_facts(star, VESSEL.key, PORT.key, ARRIVAL_KEY, _DEPARTURE_KEY).dropna(subset=VESSEL.key)
+    first = first_facts(star, VESSEL.key, PORT.key, ARRIVAL_KEY, DEPARTURE_KEY).dropna(subset=VESSEL.key)
     located = look_up(with_arrival(first, star, "full_date"), {PORT.key: star.read(PORT)}, "semi")
-    calls = look_up(located, {_DEPARTURE_KEY: star.read(DATE, "full_date").toDF(_DEPARTURE_KEY, "departed")})
+    calls = look_up(located, {DEPARTURE_KEY: star.read(DATE, "full_date").toDF(DEPARTURE_KEY, "departed")})
     return (
-        OrderedGroups.of(calls.drop(_DEPARTURE_KEY), [VESSEL.key], ["full_date", CALL.key])
+        OrderedGroups.of(calls.drop(DEPARTURE_KEY), [VESSEL.key], ["full_date", CALL.key])
         .with_previous("previous", PORT.key, "departed")
         .rows.select(
             VESSEL.key,

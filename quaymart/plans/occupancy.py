@@ -28,12 +28,13 @@ def berth_occupancy(spark: SparkSession, location: str) -> DataFrame:
     begins = F.greatest("begins", month.cast("timestamp_ntz"))
     ends = F.least("departed_at", F.add_months(month, 1).cast("timestamp_ntz"))
     hours = F.sum(micros_between(begins, ends)) / MICROS_PER_HOUR
+    month_hours = 24 * F.dayofmonth(F.last_day(month))
     months = F.sequence(month_of("begins"), month_of("departed_at"), F.expr("INTERVAL 1 MONTH"))
     return (
         spans.withColumn("month_start", F.explode(months))
         .where(begins < ends)
         .groupBy(*berth, "month_start")
-        .agg(hours.alias("occupied_hours"), (100 * hours / (24 * F.dayofmonth(F.last_day(month)))).alias("occupancy_pct"))
+        .agg(hours.alias("occupied_hours"), (100 * hours / month_hours).alias("occupancy_pct"))
     )
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.exact import mean, percent
 from quaymart.model.record import DELAYED, NOT_DELAYED
-from quaymart.model.star import BERTH, DATE, PORT, SERVICE, VESSEL
+from quaymart.model.star import ARRIVAL_KEY, BERTH, DATE, PORT, SERVICE, VESSEL
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import labelled_rows
-from quaymart.plans.common import ARRIVAL_KEY, calls, containers, vessels
+from quaymart.plans.common import calls, containers, vessels
 from quaymart.sources.star import Star
 
 # The bands of delay weight, each with the weight that it stays below.

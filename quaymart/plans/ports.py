@@ -90,7 +90,8 @@ def operational_kpis(spark: SparkSession, location: str) -> DataFrame:
 def owner_port_share(spark: SparkSession, location: str, leaders: int = 3) -> DataFrame:
     """Each port's leading ship owners, ties included, and their share of all the port's containers."""
     star = Star(spark, location)
-    per_vessel = star.facts.where("containers_handled > 0").groupBy(PORT.key, VESSEL.key).agg(containers().alias("moved"))
+    handled = star.facts.where("containers_handled > 0")
+    per_vessel = handled.groupBy(PORT.key, VESSEL.key).agg(containers().alias("moved"))
     per_owner = (
         per_vessel.join(star.read(VESSEL, SHIP_OWNER.key), VESSEL.key, "left")
         .groupBy(PORT.key, SHIP_OWNER.key)

@@ -7,40 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.cells import Cell
+from quaymart.functions.cells import CellRule
 from quaymart.functions.derived import IDENTIFIER_INPUTS, MEASURE_INPUTS, derived_identifiers, derived_measures
 from quaymart.loading.facts import KEY_INPUTS, with_surrogate_keys
-from quaymart.model.record import FIELD_BY_NAME, FIELDS, Kind, fields_named
+from quaymart.model.record import FIELDS, FIELD_BY_NAME, Field, fields_named
 from quaymart.model.star import CALL, DATE, DIMENSIONS, FACT_LINKS, Dimension
-from quaymart.operators.cleaning import cells_of, clean
+from quaymart.operators.cleaning import check, clean, each_fault, fields_by_rule
 from quaymart.operators.joins import look_up
-from quaymart.operators.rows import labelled_rows, union_all
-from quaymart.sources.messages import OFFSET, FolderTopic, message_values
-from quaymart.sources.sheet import ROW_NO, read_sheet, sheet_path, sheet_values
+from quaymart.operators.rows import labelled_rows, literal_table, union_all
+from quaymart.operators.sizes import spread
+from quaymart.sources.messages import OFFSET, FolderTopic, check_messages, message_values
+from quaymart.sources.sheet import ROW_NO, raw_sheet, sheet_values
 from quaymart.sources.star import Star
 
-# Clean values of every kind fit one of these columns without loss, so none has to be printed as text.
-_VALUE_COLUMNS = {
-    Kind.KEY: "bigint",
-    Kind.COUNT: "bigint",
-    Kind.FLAG: "bigint",
-    Kind.MEASURE: "decimal(12,4)",
-    Kind.TEXT: "string",
-    Kind.TIME: "timestamp_ntz",
-}
-
 
 def sheet_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """For each raw column: its missing, unusable and usable cells, and its exact number of distinct values."""
-    raw = read_sheet(spark, sheet_path(spark, location))
-    cells = cells_of(raw, FIELDS)
-    judged = raw.selectExpr(
-        *(f"{cell.value()} AS value_{at}" for at, cell in enumerate(cells)),
-        *(f"{cell.is_missing()} AS missing_{at}" for at, cell in enumerate(cells)),
-    )
-    melted = judged.selectExpr(f"inline(array({', '.join(_melted(at, cell) for at, cell in enumerate(cells))}))")
+    raw = raw_sheet(spark, location)
+    cells = union_all(_judged_cells(raw, rule, fields) for rule, fields in fields_by_rule(raw).items())
     figures = (
-        melted.groupBy(*melted.columns)
+        cells.groupBy(*cells.columns)
         .count()
         .groupBy("at")
         .agg(
@@ -50,22 +36,43 @@ def sheet_column_profile(spark: SparkSession, location: str) -> DataFrame:
             F.expr("count_if(usable) AS distinct_values"),
         )
     )
-    names = ", ".join(f"'{field.column}'" for field in FIELDS)
-    columns = spark.range(1, numPartitions=1).selectExpr(f"posexplode(array({names})) AS (at, column_name)")
+    columns = literal_table(spark, list(enumerate(field.column for field in FIELDS)), "at int, column_name string")
     return columns.join(figures, "at", "left").drop("at").fillna(0)
 
 
-def _melted(at: int, cell: Cell) -> str:
-    values = (
-        f"cast({f'value_{at}' if sql_type == _VALUE_COLUMNS[cell.field.kind] else 'NULL'} AS {sql_type})"
-        for sql_type in dict.fromkeys(_VALUE_COLUMNS.values())
+def _judged_cells(raw: DataFrame, rule: CellRule, fields: Sequence[Field]) -> DataFrame:
+    """One row per cell of ``fields``, with its clean value in a column that is named after its kind."""
+    pairs = ", ".join(f"{FIELDS.index(field)}, {field.column}" for field in fields)
+    cells = raw.selectExpr(f"stack({len(fields)}, {pairs}) AS (at, cell)")
+    return cells.selectExpr("at", "cell", f"{rule.value('cell')} AS value").selectExpr(
+        "at",
+        f"value IS NULL AND {rule.is_missing('cell')} AS missing",
+        "value IS NOT NULL AS usable",
+        f"value AS {rule.domain.kind.name.lower()}_value",
+    )
+
+
+def fault_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Which cells make records unloadable, to tell the senders: a count and a first example per field and fault.
+
+    The example is a row number of the sheet or an offset of the feed, in which each offset counts once.
+    """
+    sheet = check(spread(raw_sheet(spark, location), ROW_NO))
+    feed = check_messages(spread(FolderTopic.at(spark, location).read(spark), OFFSET))
+    faults = union_all(
+        records.selectExpr(f"'{source}' AS source", f"{place} AS place", f"{each_fault()} AS (field, fault)")
+        for source, records, place in (("sheet", sheet, ROW_NO), ("feed", feed, OFFSET))
+    )
+    return (
+        faults.where("fault IS NOT NULL")
+        .groupBy("source", "field", "fault")
+        .agg(F.count_distinct("place").alias("records"), F.min("place").alias("first_example"))
     )
-    return f"struct({at} AS at, missing_{at} AS missing, value_{at} IS NOT NULL AS usable, {', '.join(values)})"
 
 
 def dimension_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Natural keys that the sheet describes in several ways, of which a load would keep only the first."""
-    raw = read_sheet(spark, sheet_path(spark, location))
+    raw = raw_sheet(spark, location)
     variants = union_all(_variants(raw, dimension) for dimension in DIMENSIONS if dimension is not DATE)
     return (
         variants.groupBy("dimension", "natural_key")
@@ -93,8 +100,8 @@ def resolve_fact_keys(spark: SparkSession, location: str) -> DataFrame:
     star = Star(spark, location)
     rows = sheet_values(spark, location, CALL.key, *KEY_INPUTS)
     stored_calls = star.read(CALL).selectExpr(CALL.key, "true AS call_known")
-    keyed = look_up(with_surrogate_keys(rows, star).select(ROW_NO, *FACT_LINKS), {CALL.key: stored_calls}, source=rows)
-    return keyed.drop(CALL.key).fillna({"call_known": False})
+    keyed = with_surrogate_keys(rows, star, ROW_NO, CALL.key).select(ROW_NO, *FACT_LINKS)
+    return look_up(keyed, {CALL.key: stored_calls}, source=rows).drop(CALL.key).fillna({"call_known": False})
 
 
 def derived_measure_audit(spark: SparkSession, location: str) -> DataFrame:

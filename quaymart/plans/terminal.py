@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.exact import mean, percent, ratio, sample_deviation
-from quaymart.model.star import BERTH, EQUIPMENT, PORT
+from quaymart.model.star import BERTH, EQUIPMENT, FACT, PORT
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import union_all
 from quaymart.plans.common import calls, containers, with_port_name
@@ -48,7 +48,7 @@ def equipment_productivity(spark: SparkSession, location: str) -> DataFrame:
     """Calls worked, hours and containers per unit. Facts that find no unit form one row of nulls."""
     star = Star(spark, location)
     units = star.read(EQUIPMENT, "eqp_id", "eqp_type", "eqp_type_custom")
-    facts = star.facts.select(EQUIPMENT.key, "call_key", "operating_time_avg", "containers_handled")
+    facts = star.facts.select(FACT.key, EQUIPMENT.key, "call_key", "operating_time_avg", "containers_handled")
     figures = (
         calls().alias("operations"),
         mean("operating_time_avg").alias("avg_operating_hours"),
@@ -77,7 +77,7 @@ def containers_by_equipment_type(spark: SparkSession, location: str) -> DataFram
     }
     typed = star.read(EQUIPMENT, "equipment_type").where("equipment_type IS NOT NULL")
     return (
-        look_up(star.facts.select(EQUIPMENT.key, "call_key", *sums), {EQUIPMENT.key: typed}, "inner")
+        look_up(star.facts.select(FACT.key, EQUIPMENT.key, "call_key", *sums), {EQUIPMENT.key: typed}, "inner")
         .groupBy("equipment_type")
         .agg(*(F.sum(column).alias(name) for column, name in sums.items()), calls().alias("operations"))
         .orderBy(F.desc("operations"), "equipment_type")

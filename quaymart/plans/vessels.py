@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.exact import mean, percent, precise_mean, ratio
-from quaymart.model.star import PORT, SERVICE, SHIP_OWNER, VESSEL
-from quaymart.operators.joins import broadcast_if_small, look_up
+from quaymart.model.star import FACT, PORT, SERVICE, SHIP_OWNER, VESSEL
+from quaymart.operators.joins import look_up
 from quaymart.operators.rows import top_ranked
+from quaymart.operators.sizes import broadcast_if_small
 from quaymart.plans.common import calls, containers, delayed_rows, vessels, with_port_name
 from quaymart.sources.star import Star
 
@@ -132,7 +133,7 @@ def efficiency_index_ranking(spark: SparkSession, location: str, top: int = 20,
 def ship_owner_statistics(spark: SparkSession, location: str) -> DataFrame:
     """Active fleet, calls, containers, hours and delay weight of every owner that has a name."""
     star = Star(spark, location)
-    facts = star.facts.select(VESSEL.key, "call_key", "containers_handled", "operation_time", "delay_weight")
+    facts = star.facts.select(FACT.key, VESSEL.key, "call_key", "containers_handled", "operation_time", "delay_weight")
     totals = (
         look_up(facts, {VESSEL.key: star.read(VESSEL, SHIP_OWNER.key)}, "inner")
         .groupBy(SHIP_OWNER.key)

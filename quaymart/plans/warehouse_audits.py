@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.model.star import DIMENSIONS, FACT, FACT_LINKS, TABLES, Table
+from quaymart.model.star import CALL, DIMENSIONS, FACT, FACT_LINKS, PORT, TABLES, Table
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.sources.star import Star
 
 # The fact columns whose nulls are watched.
 WATCHED_COLUMNS = ("call_key", "vessel_key", "berth_key", "containers_handled")
 
+# What every fact of a call should agree on.
+CALL_COLUMNS = ("vessel_key", "port_key", "berth_key", "arrival_date_key", "containers_handled", "status")
+
 # Every foreign key: its table, its column, and the dimension that it points to.
 FOREIGN_KEYS = (
     *((FACT, column, dimension) for column, dimension in FACT_LINKS.items()),
@@ -110,7 +113,8 @@ def referential_audit(spark: SparkSession, location: str) -> DataFrame:
     keys = []
     for table in dict.fromkeys(table for table, _, _ in FOREIGN_KEYS):
         pairs = [f"{link}, {column}" for link, (owner, column, _) in links.items() if owner is table]
-        keys.append(star.read(table).selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (link, key)", "true AS is_use"))
+        uses = f"stack({len(pairs)}, {', '.join(pairs)}) AS (link, key)"
+        keys.append(star.read(table).selectExpr(uses, "true AS is_use"))
     for link, (_, _, dimension) in links.items():
         keys.append(star.read(dimension).selectExpr(f"{link} AS link", f"{dimension.key} AS key", "false AS is_use"))
     figures = (
@@ -128,3 +132,39 @@ def referential_audit(spark: SparkSession, location: str) -> DataFrame:
     names = [(link, table.name, column) for link, (table, column, _) in links.items()]
     named = literal_table(spark, names, "link int, table_name string, column_name string")
     return named.join(figures, "link", "left").drop("link").fillna(0)
+
+
+def call_inconsistencies(spark: SparkSession, location: str) -> DataFrame:
+    """The calls whose facts disagree on a figure that belongs to the call itself, and on which.
+
+    Reports per call believe the first fact, so these are the calls that they may get wrong.
+    A null disagrees with nothing.
+    """
+    differing = (F.when(F.min(column) != F.max(column), column) for column in sorted(CALL_COLUMNS))
+    return (
+        Star(spark, location)
+        .facts.groupBy(CALL.key)
+        .agg(F.count("*").alias("fact_rows"), F.concat_ws(",", *differing).alias("differing_columns"))
+        .where("differing_columns != ''")
+    )
+
+
+def port_name_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Ports whose names differ only in case or outer spaces, and so split their figures in every report.
+
+    Each comes with its facts, and with the ``main_name`` of its group: the spelling with the most facts.
+    """
+    star = Star(spark, location)
+    ports = star.read(PORT, "port_name").join(star.facts.groupBy(PORT.key).count(), PORT.key, "left")
+    # A window sees the spellings of one port.
+    alike = Window.partitionBy(F.lower(F.trim("port_name")))
+    return (
+        ports.select(
+            "port_name",
+            F.zeroifnull("count").alias("fact_rows"),
+            F.first("port_name").over(alike.orderBy(F.desc("count"), "port_name")).alias("main_name"),
+            F.count("*").over(alike).alias("spellings"),
+        )
+        .where("spellings > 1")
+        .drop("spellings")
+    )

@@ -18,7 +18,9 @@ _CELLS = [field.column for field in FIELDS]
 _FILE = "_metadata.file_path AS file"
 
 
-def read_csv(spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None) -> tuple[DataFrame, DataFrame]:
+def read_csv(
+    spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The raw rows of RFC 4180 files, and their malformed lines as ``file`` and ``line``.
 
     Each file's header must list ``row_no`` and the 66 columns in sheet order. The line end is
@@ -44,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, scratch: Scratch, line_end: str | N
 def read_json_lines(spark: SparkSession, path: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The raw rows of files with one object per line, keyed by sheet column, and their malformed lines."""
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(_FILE, "value").where("value != ''")
-    text_keys = [field.column for field in FIELDS if field.kind is Kind.TEXT]
+    text_keys = [field.column for field in FIELDS if field.domain.kind is Kind.TEXT]
     decoded = decode_objects(lines, "value", {key: key for key in (ROW_NO, *_CELLS)}, text_keys)
     row_no = f"try_cast({ROW_NO} AS bigint)"
     line = f"IF({row_no} IS NULL, value, NULL) AS line"

@@ -34,10 +34,11 @@ def decode_objects(rows: DataFrame, text: str, columns: Mapping[str, str], text_
     is_whole = (parsed.error.isNull() & (F.size(parsed.items) == 2) & F.get(parsed.items, 1).isNull()).eqNullSafe(True)
     found = F.when(is_whole, F.get(parsed.items, 0))
     texts = F.expr(f"concat_ws(' ', '', {', '.join(f'get(_parsed.items, 0).{key}' for key in text_keys) or 'NULL'})")
+    is_faithful = is_whole & ~texts.rlike(_REPRINTED_FLOAT)
     quoted = F.regexp_replace(text, _UP_TO_AWKWARD_VALUE, '$1"$2"')
     return (
         rows.withColumn("_parsed", _parse(F.col(text), columns))
-        .withColumn("_parsed", F.when(is_whole & ~texts.rlike(_REPRINTED_FLOAT), parsed).otherwise(_parse(quoted, columns)))
+        .withColumn("_parsed", F.when(is_faithful, parsed).otherwise(_parse(quoted, columns)))
         .withColumn("_object", F.explode(F.array(found)))
         .selectExpr(
             *rows.columns,
@@ -61,7 +62,7 @@ def encoded_record() -> Column:
 
 
 def _json_value(field: Field) -> str:
-    if field.kind is not Kind.TIME:
+    if field.domain.kind is not Kind.TIME:
         return field.name
     # The cast drops a fraction's trailing zeros; date_format would go through the session's time zone.
     text = f"replace(string({field.name}), ' ', 'T')"

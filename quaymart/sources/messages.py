@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quaymart.model.record import MESSAGE_FIELDS, Fault, Field, Kind, fields_named
 from quaymart.operators.cleaning import FAULTS, check, clean, sole_fault
+from quaymart.operators.sizes import leaves_cores_idle
 from quaymart.sources.json_records import IS_CORRUPT, decode_objects
-from quaymart.sources.star import table_folder
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import AppendTable
 
@@ -39,7 +39,7 @@ class FolderTopic:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> FolderTopic:
         """The messages that a location holds."""
-        return cls(table_folder(Folder(spark, location), MESSAGES).path)
+        return cls(Folder(spark, location).table(MESSAGES).path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything delivered so far, as a table."""
@@ -54,6 +54,8 @@ class FolderTopic:
         # The file source takes a single file only if it is written as a pattern.
         parent, slash, name = self.path.rpartition("/")
         messages = reader.parquet(self.path if Folder(spark, self.path).is_folder() else f"{parent}{slash}{{{name}}}")
+        if leaves_cores_idle(self.read(spark)):
+            messages = messages.repartition(OFFSET)
         last_skipped = self._last_skipped_offset(progress, start)
         return messages if last_skipped is None else messages.where(F.col(OFFSET) > last_skipped)
 
@@ -61,7 +63,7 @@ class FolderTopic:
         """Deliver ``messages`` all at once."""
         topic = Folder(messages.sparkSession, self.path)
         with topic.draft() as draft:
-            messages.select(OFFSET, "received_at", "payload").write.mode("append").parquet(draft.path)
+            messages.select(OFFSET, "received_at", "payload").write.parquet(draft.path)
             draft.publish_next(topic, "delivery=")
 
     def _last_skipped_offset(self, progress: Folder, start: StartPosition) -> int | None:
@@ -79,15 +81,22 @@ class KafkaTopic:
     name: str
     max_messages_per_batch: int | None = None
 
-    def source_options(self, start: StartPosition) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.name, "startingOffsets": start}
+    def source_options(self, start: StartPosition, tasks: int) -> dict[str, str]:
+        """The reader's options. A busy partition is cut into ranges, so that ``tasks`` tasks parse it."""
+        options = {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.name,
+            "startingOffsets": start,
+            "minPartitions": str(tasks),
+        }
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return options
 
     def stream(self, progress: Folder, start: StartPosition = "earliest") -> DataFrame:
         """The messages as a stream. ``start`` matters only while ``progress`` holds no earlier run."""
-        return from_kafka(progress.spark.readStream.format("kafka").options(**self.source_options(start)).load())
+        options = self.source_options(start, progress.spark.sparkContext.defaultParallelism)
+        return from_kafka(progress.spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
         """Deliver the payloads of ``messages``. The broker gives them their offsets and times."""
@@ -109,7 +118,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, fields: Sequence[Field] = MESSAGE_FIELDS) -> DataFrame:
     """Add ``is_corrupt`` and the raw cells of ``fields``, as a sheet would hold them."""
-    text_keys = [field.source for field in fields if field.kind is Kind.TEXT]
+    text_keys = [field.source for field in fields if field.domain.kind is Kind.TEXT]
     return decode_objects(messages, "payload", {field.source: field.column for field in fields}, text_keys)
 
 

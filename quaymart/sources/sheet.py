@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.model.record import FIELDS, fields_named
-from quaymart.operators.cleaning import cells_of, clean
+from quaymart.model.record import fields_named
+from quaymart.operators.cleaning import cell_rules, clean
 from quaymart.operators.rows import computed_once
-from quaymart.sources.star import table_folder
 from quaymart.storage.folders import Folder
 
 SHEET = "operation_sheet"
@@ -16,16 +15,20 @@ ROW_NO = "row_no"
 
 def sheet_path(spark: SparkSession, location: str) -> str:
     """Where a location keeps its sheet."""
-    return table_folder(Folder(spark, location), SHEET).path
+    return Folder(spark, location).table(SHEET).path
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """``row_no`` and the 66 raw columns, picked by name. Raises ``ValueError`` if one is absent."""
     raw = spark.read.parquet(path)
-    return raw.selectExpr(ROW_NO, *(cell.field.column for cell in cells_of(raw, FIELDS)))
+    return raw.selectExpr(ROW_NO, *(field.column for field in cell_rules(raw)))
+
+
+def raw_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """The sheet that a location keeps."""
+    return read_sheet(spark, sheet_path(spark, location))
 
 
 def sheet_values(spark: SparkSession, location: str, *names: str) -> DataFrame:
     """``row_no`` and a few clean values of every row of a location's sheet, faulty rows too."""
-    raw = read_sheet(spark, sheet_path(spark, location))
-    return computed_once(clean(raw, fields_named(*names)))
+    return computed_once(clean(raw_sheet(spark, location), fields_named(*names)))

@@ -12,11 +12,6 @@ from quaymart.storage.folders import Folder
 from quaymart.storage.tables import AppendTable, current_version
 
 
-def table_folder(location: Folder, name: str) -> Folder:
-    """Where a location keeps the table ``name``: a Parquet file, or a folder of them."""
-    return location / f"{name}.parquet"
-
-
 class Star:
     """The star schema at a location: a warehouse that the loads keep, or a plain folder of the nine tables."""
 
@@ -26,16 +21,17 @@ class Star:
         self.folder = current_version(folder) or folder
 
     def table(self, table: Table) -> AppendTable:
-        return AppendTable(table_folder(self.folder, table.name), table.schema)
+        return AppendTable(self.folder.table(table.name), table.schema)
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         """A table as it is now. If ``columns`` are given, only its key and these."""
         rows = self.table(table).read()
-        return rows.select(table.key, *columns) if columns else rows
+        return rows.selectExpr(table.key, *columns) if columns else rows
 
     def keys_by_natural_key(self, dimension: Dimension) -> DataFrame:
         """Each natural key with its member's key. Should one be stored twice, the older member counts."""
-        return self.read(dimension).groupBy(dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
+        oldest = F.expr(f"min({dimension.key}) AS {dimension.key}")
+        return self.read(dimension).groupBy(dimension.natural_key).agg(oldest)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -27,7 +27,9 @@ def first_tab_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         tab = book.find("{*}sheets/{*}sheet")
         tab_path = links[next(value for name, value in tab.items() if name.endswith("}id"))]
         reader = _CellReader(
-            _shared_strings(archive, links.get("sharedStrings")), _date_styles(archive, links.get("styles")), _epoch(book)
+            _shared_strings(archive, links.get("sharedStrings")),
+            _date_styles(archive, links.get("styles")),
+            _epoch(book),
         )
         number = 0
         for row in _elements(archive, tab_path, "row"):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 def numbered(number: int) -> str:
     """A name that sorts as the number does."""
-    return f"{number:010d}"
+    return f"{number:019d}"
 
 
 class Folder:
@@ -25,16 +25,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
-    def _statuses(self) -> list:
-        return list(self._file_system.listStatus(self._hadoop_path)) if self.is_folder() else []
+    def table(self, name: str) -> Folder:
+        """Where this location keeps the table ``name``: a Parquet file, or a folder of them."""
+        return self / f"{name}.parquet"
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -45,46 +42,60 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """What follows ``prefix`` in the names of the entries that start with it, sorted."""
-        names = (status.getPath().getName() for status in self._statuses())
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    def count(self, prefix: str) -> int:
+        """The number of entries whose name starts with ``prefix``."""
+        return len(self._entries(prefix))
+
+    def names_descending(self, prefix: str) -> Iterator[str]:
+        """What follows ``prefix`` in the names of the entries that start with it, the greatest first."""
+        return (entry.getPath().getName().removeprefix(prefix) for entry in reversed(self._entries(prefix)))
 
     def highest_number(self, prefix: str) -> int:
-        """The highest number that follows ``prefix`` in an entry's name, or 0."""
-        return max(map(int, self.names(prefix)), default=0)
+        """The highest ``numbered`` that follows ``prefix`` in an entry's name, or 0."""
+        return int(next(self.names_descending(prefix), 0))
 
     def change_times(self) -> dict[str, float]:
         """When each entry was last changed, in seconds since the epoch."""
-        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in self._statuses()}
-
-    def set_change_time(self, seconds: float) -> None:
-        self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries("")}
 
     @contextmanager
     def draft(self) -> Iterator[OwnFolder]:
-        """A new sub-folder that Spark's readers skip. It is removed again unless it gets published."""
+        """A sub-folder that Spark's readers skip. It is removed again unless it gets published."""
         draft = OwnFolder(self, "_draft")
         try:
             yield draft
         finally:
             draft.remove()
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _entries(self, prefix: str) -> Sequence:
+        """Sorted by name. They stay in the JVM, so a long listing costs only the entries that are read."""
+        return self._file_system.globStatus((self / f"{prefix}*")._hadoop_path) or ()
+
 
 class OwnFolder(Folder):
     """A folder under a random name that this run chose. Only these are ever moved or removed."""
 
     def __init__(self, parent: Folder, label: str):
-        self._name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self._name}")
-        self.create()
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
+        self.create()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def set_change_time(self, seconds: float) -> None:
+        self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
+
     def publish_as(self, target: Folder) -> bool:
         """Rename the folder to ``target`` in one step; False if that name is taken."""
         if target.exists():
@@ -93,15 +104,14 @@ class OwnFolder(Folder):
         if not target.exists():
             raise OSError(f"could not rename {self.path} to {target.path}")
         # If a rival took the name a moment earlier, Hadoop has moved this folder into the rival's.
-        stray = target / self._name
+        stray = target / self.name
         if stray.exists():
             self._file_system.rename(stray._hadoop_path, self._hadoop_path)
             return False
         return renamed
 
-    def publish_next(self, parent: Folder, prefix: str) -> str:
-        """Rename the folder to ``prefix`` and the next free number in ``parent``, and return that name."""
-        while True:
-            name = prefix + numbered(parent.highest_number(prefix) + 1)
-            if self.publish_as(parent / name):
-                return name
+    def publish_next(self, parent: Folder, prefix: str) -> None:
+        """Rename the folder to ``prefix`` and the next free number in ``parent``."""
+        number = parent.highest_number(prefix) + 1
+        while not self.publish_as(parent / f"{prefix}{numbered(number)}"):
+            number += 1

@@ -12,9 +12,13 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.storage.folders import Folder, OwnFolder
+from quaymart.storage.tables import RowCounter
 
 log = logging.getLogger(__name__)
 
+# Dictionaries and success markers cost more than they save on a table that is read only a few times.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -57,10 +61,14 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and return them as read back."""
         path = OwnFolder(self._folder, "table").path
-        # Dictionaries take longer to build than they save on a table that is read only a few times.
-        rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """As ``save``, and also return the number of rows."""
+        counter = RowCounter(rows)
+        return self.save(counter.rows), counter.count
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and keep them for as long as the application runs."""

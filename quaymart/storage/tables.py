@@ -1,9 +1,8 @@
 """Parquet tables that change only by whole, finished writes.
 
 Every write goes to a hidden draft folder, which one rename makes visible. Readers therefore
-never see half a write, a repeated write under the same name is ignored, and nothing that was
-stored is ever removed. The file system must rename folders atomically, as it also must for
-Structured Streaming checkpoints.
+never see half a write, and nothing that was stored is ever removed. The file system must rename
+folders atomically, as it also must for Structured Streaming checkpoints.
 """
 
 from __future__ import annotations
@@ -15,16 +14,30 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaymart.storage.folders import Folder, numbered
+from quaymart.storage.folders import Folder, OwnFolder, numbered
 
 PART = "part"
 _VERSION = "version="
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """``rows``, and an observation that holds their number as ``rows`` once they are written."""
-    observation = Observation()
-    return rows.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+class RowCounter:
+    """Counts ``rows`` while they are written, which saves a second pass over them."""
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.expr("count(*) AS rows"))
+
+    @property
+    def count(self) -> int:
+        """Waits until ``rows`` have been written."""
+        return self._observation.get["rows"]
+
+
+def write_rows(rows: DataFrame, folder: Folder) -> int:
+    """Write ``rows`` as Parquet files into a new folder, and return their number."""
+    counter = RowCounter(rows)
+    counter.rows.write.parquet(folder.path)
+    return counter.count
 
 
 class AppendTable:
@@ -34,25 +47,58 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
 
-    def parts(self) -> list[str]:
-        return self.folder.names(f"{PART}=")
+    def part_count(self) -> int:
+        return self.folder.count(f"{PART}=")
+
+    def next_part(self, prefix: str = "") -> str:
+        """``prefix`` and the number after that of its last finished part."""
+        return prefix + numbered(self.folder.highest_number(f"{PART}={prefix}") + 1)
+
+    def parts_descending(self) -> Iterator[str]:
+        return self.folder.names_descending(f"{PART}=")
 
     def has(self, part: str) -> bool:
         return self._part_folder(part).exists()
 
     def read(self, part: str | None = None) -> DataFrame:
         """The rows of one part, or of all that are finished now."""
-        reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet((self._part_folder(part) if part else self.folder).path)
-
-    def append(self, rows: DataFrame, part: str) -> int | None:
-        """Add ``rows`` as a part and return their number, or None if that part exists already."""
-        rows, written = counted(rows)
+        folder = self._part_folder(part) if part else self.folder
+        return folder.spark.read.load(folder.path, "parquet", self.schema, recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, part: str) -> int:
+        """Add ``rows`` as a new part, and return their number."""
+        with self.new_part(part) as draft:
+            return write_rows(rows, draft)
+
+    def append_once(self, rows: DataFrame, part: str) -> int:
+        """Add ``rows`` unless an earlier attempt has, and return the number of rows in the part."""
+        if self.has(part):
+            return AppendTable(self.folder, rows.schema.toDDL()).read(part).count()
+        return self.append(rows, part)
+
+    def append_empty(self, part: str) -> None:
+        """Mark ``part`` as finished without adding rows."""
+        self._part_folder(part).create()
+
+    def append_if_any(self, rows: DataFrame, part: str) -> int:
+        """As ``append``, but only a table's first part may be empty, so that quiet loads leave no files."""
         with self.folder.draft() as draft:
-            rows.write.mode("append").parquet(draft.path)
-            return written.get["rows"] if draft.publish_as(self._part_folder(part)) else None
+            count = write_rows(rows, draft)
+            if count or not self.part_count():
+                self.publish(draft, part)
+            return count
+
+    @contextmanager
+    def new_part(self, part: str) -> Iterator[Folder]:
+        """A folder to write to, which becomes ``part`` if the block succeeds."""
+        with self.folder.draft() as draft:
+            yield draft
+            self.publish(draft, part)
+
+    def publish(self, draft: OwnFolder, part: str) -> None:
+        """Make a finished draft visible as ``part``."""
+        if not draft.publish_as(self._part_folder(part)):
+            raise FileExistsError(f"another job has written part {part} of {self.folder.path}")
 
     def _part_folder(self, part: str) -> Folder:
         return self.folder / f"{PART}={part}"
@@ -74,14 +120,11 @@ class UpsertTable:
 
     def last_revision(self) -> int:
         """The number of the newest revision, or -1 if there is none."""
-        return max((int(part.removesuffix(self._FULL)) for part in self._table.parts()), default=-1)
+        return int(next(self._table.parts_descending(), "-1").removesuffix(self._FULL))
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
-        """Insert or replace ``rows``, which are unique by key. A revision is applied only once."""
-        if revision <= self.last_revision():
-            # A replayed micro-batch must still be computed, or its streaming state is not saved.
-            rows.write.format("noop").mode("append").save()
-        elif len(self._live_parts()) < self._max_parts:
+        """Insert or replace ``rows``, which are unique by key, as a revision after the last."""
+        if len(self._live_parts()) < self._max_parts:
             self._table.append(rows, numbered(revision))
         else:
             changes = rows.withColumn(PART, F.lit(numbered(revision)))
@@ -92,14 +135,19 @@ class UpsertTable:
         return self._table.read(live[0]) if len(live) == 1 else self._newest(self._history())
 
     def _live_parts(self) -> list[str]:
-        parts = self._table.parts()
-        return parts[max((at for at, part in enumerate(parts) if part.endswith(self._FULL)), default=0) :]
+        """The newest full part and all after it, newest first."""
+        live = []
+        for part in self._table.parts_descending():
+            live.append(part)
+            if part.endswith(self._FULL):
+                break
+        return live
 
     def _history(self) -> DataFrame:
         folder, live = self._table.folder, self._live_parts()
         if not live:
             raise FileNotFoundError(f"nothing has been written to {folder.path} yet")
-        schema = self._table.read(live[-1]).schema.toDDL()
+        schema = self._table.read(live[0]).schema.toDDL()
         reader = folder.spark.read.schema(f"{schema}, {PART} string").option("basePath", folder.path)
         return reader.parquet(*(f"{folder.path}/{PART}={part}" for part in live))
 
@@ -110,8 +158,8 @@ class UpsertTable:
 
 def current_version(location: Folder) -> Folder | None:
     """The newest finished version under ``location``, if there is one."""
-    versions = location.names(_VERSION)
-    return location / f"{_VERSION}{versions[-1]}" if versions else None
+    newest = location.highest_number(_VERSION)
+    return location / f"{_VERSION}{numbered(newest)}" if newest else None
 
 
 def first_version(location: Folder) -> Folder:
@@ -120,7 +168,7 @@ def first_version(location: Folder) -> Folder:
 
 @contextmanager
 def next_version(location: Folder) -> Iterator[Folder]:
-    """An empty folder that replaces the current version if the block succeeds.
+    """A folder to write to, which replaces the current version if the block succeeds.
 
     Earlier versions stay on disk, for readers that are still running and for rolling back.
     """
@@ -132,7 +180,7 @@ def next_version(location: Folder) -> Iterator[Folder]:
 def replace_table(location: Folder, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as the next version of a table, and return them as read back."""
     with next_version(location) as version:
-        rows.write.mode("append").parquet(version.path)
+        rows.write.parquet(version.path)
     return read_table(location, rows.schema)
 
 

@@ -1,52 +1,51 @@
-"""Lets loads in different processes take turns at a warehouse, first come, first served."""
+"""Lets loads in different processes take turns at a warehouse."""
 
 from __future__ import annotations
 
+import random
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from quaymart.storage.folders import Folder
+from quaymart.storage.folders import Folder, OwnFolder
 
 LEASE_SECONDS = 120.0
-_POLL_SECONDS = 0.1
-_TICKET = "ticket-"
+_MAX_PAUSE_SECONDS = 0.5
 
 
 @contextmanager
-def take_turn(queue: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Draw a numbered ticket, and enter the block once every earlier ticket has expired.
+def take_turn(claims: Folder, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
+    """Enter the block once nobody else is in it.
 
-    A ticket's holder keeps renewing it and lets it expire on leaving. If the holder dies, it
-    expires after ``lease_seconds``, so nobody has to clear a stale lock.
+    The holder keeps renewing its claim. If it dies, the claim expires after ``lease_seconds``,
+    so nobody has to clear a stale lock.
     """
-    ticket = _draw_ticket(queue)
+    claim = _sole_claim(claims, lease_seconds)
     finished = threading.Event()
 
     def renew() -> None:
         while not finished.wait(lease_seconds / 4):
-            (queue / ticket).set_change_time(time.time())
+            claim.set_change_time(time.time())
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
-        while _is_anyone_ahead(queue, ticket, lease_seconds):
-            time.sleep(_POLL_SECONDS)
         yield
     finally:
         finished.set()
         renewer.join()
-        (queue / ticket).set_change_time(1)
-
-
-def _draw_ticket(queue: Folder) -> str:
-    with queue.draft() as draft:
-        # A rename may replace an empty folder, so a ticket must have content.
-        (draft / "drawn").create()
-        return draft.publish_next(queue, _TICKET)
-
-
-def _is_anyone_ahead(queue: Folder, ticket: str, lease_seconds: float) -> bool:
-    oldest_valid = time.time() - lease_seconds
-    return any(_TICKET < name < ticket and renewed > oldest_valid for name, renewed in queue.change_times().items())
+        claim.remove()
+
+
+def _sole_claim(claims: Folder, lease_seconds: float) -> OwnFolder:
+    """Everyone claims first and looks second, so of two rivals at least one sees the other and withdraws."""
+    while True:
+        claim = OwnFolder(claims, "claim")
+        claim.create()
+        renewed = claims.change_times()
+        now = renewed.pop(claim.name)
+        if all(now - then > lease_seconds for then in renewed.values()):
+            return claim
+        claim.remove()
+        time.sleep(random.uniform(0, _MAX_PAUSE_SECONDS))

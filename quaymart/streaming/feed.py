@@ -54,13 +54,27 @@ class Feed:
             return timed.withWatermark(_BROKER_TIME, self.redelivery_horizon)
         return messages
 
-    def run(self, rows: DataFrame, progress: Folder, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start a query that hands each micro-batch's new or changed ``rows`` to ``write``.
-
-        After a crash ``write`` is given the last micro-batch again, under the same number.
+    def run(
+        self,
+        rows: DataFrame,
+        progress: Folder,
+        write: Callable[[DataFrame, int], object],
+        is_written: Callable[[int], bool],
+    ) -> StreamingQuery:
+        """Start a query that hands each micro-batch's new or changed ``rows`` and its number to ``write``.
+
+        After a crash Spark replays the last micro-batch, which is skipped if it ``is_written``.
         """
+
+        def write_once(batch: DataFrame, number: int) -> None:
+            if is_written(number):
+                # It must still be computed, or its streaming state is not saved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                write(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.drop(_BROKER_TIME).writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+        writer = rows.drop(_BROKER_TIME).writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_once)
         with _stream_defaults(rows.sparkSession):
             return writer.option("checkpointLocation", progress.path).start()
 

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.functions.exact import mean
 from quaymart.model.star import PORT
-from quaymart.operators.joins import absent_from, broadcast_if_small
+from quaymart.operators.joins import absent_from
 from quaymart.operators.rows import first_per_key
+from quaymart.operators.sizes import broadcast_if_small
 from quaymart.plans.common import with_port_name
 from quaymart.sources.messages import MESSAGE_SCHEMA, OFFSET, message_values
-from quaymart.sources.star import Star, table_folder
+from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder, numbered
 from quaymart.storage.scratch import Scratch, materialize, output_folder
 from quaymart.storage.tables import AppendTable
@@ -32,11 +33,11 @@ _SLOW_SCHEMA = (
 
 def unique_messages(output: Folder) -> AppendTable:
     """The first copy of every payload, with its SHA-256 ``digest``. The stream load can read it as a topic."""
-    return AppendTable(table_folder(output, UNIQUE_MESSAGES), f"{MESSAGE_SCHEMA}, digest binary")
+    return AppendTable(output.table(UNIQUE_MESSAGES), f"{MESSAGE_SCHEMA}, digest binary")
 
 
 def slow_operations(output: Folder) -> AppendTable:
-    return AppendTable(table_folder(output, SLOW_OPERATIONS), _SLOW_SCHEMA)
+    return AppendTable(output.table(SLOW_OPERATIONS), _SLOW_SCHEMA)
 
 
 def start_resend_filter(feed: Feed, output: Folder) -> StreamingQuery:
@@ -51,13 +52,13 @@ def start_resend_filter(feed: Feed, output: Folder) -> StreamingQuery:
     def pass_on(messages: DataFrame, batch_number: int) -> None:
         firsts = first_per_key(messages, ["digest"], OFFSET)
         with Scratch(output.spark) as scratch:
-            if passed.parts():
+            if passed.part_count():
                 firsts = absent_from(scratch.save(firsts), passed.read(), "digest")
             passed.append(firsts, numbered(batch_number))
 
     progress = output / "_progress" / UNIQUE_MESSAGES
     digested = feed.messages(progress).dropna(subset="payload").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    return feed.run(digested, progress, pass_on)
+    return feed.run(digested, progress, pass_on, lambda number: passed.has(numbered(number)))
 
 
 def start_slow_operation_watch(feed: Feed, history: Star, output: Folder) -> StreamingQuery:
@@ -76,7 +77,12 @@ def start_slow_operation_watch(feed: Feed, history: Star, output: Folder) -> Str
     )
     table = slow_operations(output)
     table.folder.create()
-    return feed.run(flagged, progress, lambda rows, batch_number: table.append(rows, numbered(batch_number)))
+    return feed.run(
+        flagged,
+        progress,
+        write=lambda rows, number: table.append_if_any(rows, numbered(number)),
+        is_written=lambda number: table.has(numbered(number)),
+    )
 
 
 def stream_drop_resends(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -20,8 +20,7 @@ from quaymart.operators.rows import union_all
 from quaymart.plans.common import containers, delayed_rows
 from quaymart.plans.estimates import distinct_sketch
 from quaymart.sources.json_records import IS_CORRUPT
-from quaymart.sources.messages import OFFSET, message_values
-from quaymart.sources.star import table_folder
+from quaymart.sources.messages import MESSAGE_SCHEMA, OFFSET, message_values
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import output_folder
 from quaymart.storage.tables import UpsertTable
@@ -48,12 +47,16 @@ class LiveTable:
 
     def start(self, feed: Feed, output: Folder) -> StreamingQuery:
         """Keep the table under ``output`` current, going on from the progress recorded there."""
-        progress = output / "_progress" / self.name
-        return feed.run(self.aggregate(feed.messages(progress)), progress, self._table(output).upsert)
+        progress, table = output / "_progress" / self.name, self._table(output)
+        rows = self.aggregate(feed.messages(progress))
+        return feed.run(rows, progress, table.upsert, lambda number: number <= table.last_revision())
 
     def read(self, output: Folder) -> DataFrame:
-        """The table as of the last finished micro-batch."""
-        return self.present(self._table(output).read())
+        """The table as of the last finished micro-batch, and empty before the first."""
+        table = self._table(output)
+        if table.last_revision() < 0:
+            return self.present(self.aggregate(output.spark.createDataFrame([], MESSAGE_SCHEMA)))
+        return self.present(table.read())
 
     def catch_up(self, spark: SparkSession, location: str, output: str | None) -> DataFrame:
         """Stream the messages at ``location`` that are new to ``output``, and return the table."""
@@ -62,7 +65,7 @@ class LiveTable:
         return self.read(folder)
 
     def _table(self, output: Folder) -> UpsertTable:
-        return UpsertTable(table_folder(output, self.name), self.keys)
+        return UpsertTable(output.table(self.name), self.keys)
 
 
 def _feed_health(deliveries: DataFrame) -> DataFrame:
@@ -111,7 +114,8 @@ def _window_kpis(deliveries: DataFrame) -> DataFrame:
 
 
 def _delay_windows(deliveries: DataFrame) -> DataFrame:
-    messages = once_per_offset(message_values(deliveries, "port_name", "status", "delay_weight").dropna(subset="port_name"))
+    values = message_values(deliveries, "port_name", "status", "delay_weight")
+    messages = once_per_offset(values.dropna(subset="port_name"))
     windows = messages.groupBy("port_name", F.window("received_at", ALERT_WINDOW, ALERT_SLIDE)).agg(
         F.count("*").alias("messages"),
         delayed_rows().alias("delayed_messages"),
@@ -159,7 +163,9 @@ def _sessions(unit_slots: DataFrame) -> DataFrame:
     Unlike ``session_window``, this shows open sessions, drops no late message, and gives a busy
     call's task one row per half hour rather than every message.
     """
-    slots = unit_slots.groupBy("call_key", "slot").agg(F.min("first_at").alias("opens"), F.max("last_at").alias("closes"))
+    slots = unit_slots.groupBy("call_key", "slot").agg(
+        F.min("first_at").alias("opens"), F.max("last_at").alias("closes")
+    )
     in_order = Window.partitionBy("call_key").orderBy("slot")
     after_pause = F.col("opens") > F.lag("closes").over(in_order) + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
     numbered = slots.withColumn("after_pause", after_pause).select(
@@ -200,7 +206,8 @@ CALL_SESSIONS = LiveTable("call_sessions", ("call_key", "slot", "eqp_id"), _sess
 DAILY_ESTIMATES = LiveTable("daily_estimates", ("port_name", "received_date"), _daily_estimates)
 
 LIVE_TABLES = {
-    table.name: table for table in (FEED_HEALTH, WINDOW_KPIS, DELAY_ALERTS, VESSEL_STATUS, CALL_SESSIONS, DAILY_ESTIMATES)
+    table.name: table
+    for table in (FEED_HEALTH, WINDOW_KPIS, DELAY_ALERTS, VESSEL_STATUS, CALL_SESSIONS, DAILY_ESTIMATES)
 }
 
 
