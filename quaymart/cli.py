@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.catalog import REPORTS, STANDARD_REPORTS
 from quaymart.jobs.exchange import export_warehouse, replay_sheet
-from quaymart.jobs.marts import publish_marts
+from quaymart.jobs.marts import MonthlyTrendMart, publish_marts
 from quaymart.loading.batch import READERS, Mode, run_batch_load
 from quaymart.loading.compaction import compact
 from quaymart.session import build_session
@@ -86,6 +86,13 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     publish_marts(spark, options.warehouse, options.output).show(len(STANDARD_REPORTS), truncate=False)
 
 
+def _trend(spark: SparkSession, options: Namespace) -> None:
+    """Store the monthly trend, or with --after replace only the months that some loads touched."""
+    star, mart = Star(spark, options.warehouse), MonthlyTrendMart(Folder(spark, options.output))
+    revision = mart.refresh_after(star, options.after) if options.after else mart.publish(star)
+    mart.read().where(f"revision = {revision}").orderBy("year", "month", ascending=False).show()
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Insert the warehouse's new rows into the database that the environment names."""
     database = Database.from_environment()
@@ -173,6 +180,8 @@ def _parser() -> ArgumentParser:
     command("watch", _watch, "topic", "warehouse", "output", shares=feed)
     command("replay", _replay, "source", "topic", shares=kafka)
     command("publish", _publish, "warehouse", "output")
+    trend = command("trend", _trend, "warehouse", "output")
+    trend.add_argument("--after", nargs="+", metavar="LOAD_ID", help="the ids that the loads logged")
     command("export", _export, "warehouse")
     command("compact", _compact, "source", "warehouse")
     report = command("report", _report, "source", shares=result)

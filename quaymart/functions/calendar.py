@@ -35,7 +35,6 @@ def period_start(time: str, minutes: int) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time), minute)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds on the clock from ``start`` to ``end``, with no daylight saving in between."""
-    seconds = (end - start).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+def micros_between(start: str, end: str) -> str:
+    """SQL for the microseconds on the clock from ``start`` to ``end``, with no daylight saving in between."""
+    return f"bigint(CAST({end} - {start} AS decimal(18,6)) * 1000000)"

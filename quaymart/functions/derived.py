@@ -1,16 +1,13 @@
 """The rules by which a terminal derives some fields of a record from its others.
 
-Each function maps the clean name of a derived field to its expression over clean values.
-A null input gives a null result.
+Each function maps the clean name of a derived field to its SQL over clean values. A null input
+gives a null result. Measures are worked out in whole hundredths, which is exact and fast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from quaymart.functions.calendar import MICROS_PER_HOUR, micros_between
-from quaymart.functions.exact import ratio, scaled_ratio, whole_quotient
+from quaymart.functions.exact import in_units, rounded_quotient
 
 # The kinds of move that add up to a call's containers.
 CONTAINER_KINDS = ("te_tc20", "te_tc40", "te_deba", "te_emba")
@@ -32,28 +29,26 @@ MEASURE_INPUTS = (
 IDENTIFIER_INPUTS = ("ship_owner_name", "call_key", "imo")
 
 
-def _at_least_one(column: str) -> Column:
-    return F.when(F.col(column) < 1, 1).otherwise(F.col(column))
+def derived_measures() -> dict[str, str]:
+    """Durations, the container total and productivities. Work of under an hour counts as one hour."""
+    stay = rounded_quotient(micros_between("arrived_at", "departed_at"), f"{MICROS_PER_HOUR // 100}")
+    containers = " + ".join(f"bigint({kind})" for kind in CONTAINER_KINDS)
 
+    def per_hour(hours: str) -> str:
+        return rounded_quotient(f"({containers}) * 10000", in_units(f"IF({hours} < 1, 1, {hours})", 2))
 
-def derived_measures() -> dict[str, Column]:
-    """Durations, the container total and productivities. Work of under an hour counts as one hour."""
-    stay = micros_between(F.col("arrived_at"), F.col("departed_at"))
-    stay_hundredths = scaled_ratio(stay, F.lit(MICROS_PER_HOUR))
-    containers = sum(F.col(kind).cast("bigint") for kind in CONTAINER_KINDS)
     return {
-        "duration_in_hours": stay_hundredths / 100,
-        "duration_in_minutes": whole_quotient(stay_hundredths * 60, F.lit(100)),
-        "anchorage_time_in_day": ratio(F.col("anchorage_time_in_hours"), F.lit(24)),
+        "duration_in_hours": f"{stay} / 100",
+        "duration_in_minutes": f"{stay} * 60 div 100",
+        "anchorage_time_in_day": f"{rounded_quotient(in_units('anchorage_time_in_hours', 2), '24')} / 100",
         "containers_handled": containers,
-        **{name: ratio(containers, _at_least_one(hours)) for name, hours in PRODUCTIVITY_HOURS.items()},
+        **{name: f"{per_hour(hours)} / 100" for name, hours in PRODUCTIVITY_HOURS.items()},
     }
 
 
-def derived_identifiers() -> dict[str, Column]:
+def derived_identifiers() -> dict[str, str]:
     """The call id and the radio code that the naming rules give."""
-    owner_code = F.upper(F.substring("ship_owner_name", 1, 3))
     return {
-        "call_id": F.concat(owner_code, F.lit("_"), F.col("call_key").cast("string")),
-        "radio_code": F.concat(F.lit("RC"), F.right("imo", F.lit(4))),
+        "call_id": "upper(left(ship_owner_name, 3)) || '_' || string(call_key)",
+        "radio_code": "'RC' || right(imo, 4)",
     }

@@ -2,7 +2,7 @@
 
 ``round(avg(x), 2)`` rounds twice, because Spark's decimal average keeps only four extra
 places, and doubles depend on the order of addition. These functions give the same cent on
-any cluster. All return doubles.
+any cluster.
 """
 
 from __future__ import annotations
@@ -11,35 +11,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_quotient(numerator: Column, denominator: Column) -> Column:
-    """The quotient cut toward zero, as a bigint; null if the denominator is zero."""
-    return F.call_function("div", numerator, F.when(denominator != 0, denominator))
+def in_units(measure: str, places: int) -> str:
+    """SQL for a measure of up to ``places`` places as a whole number of its last place. It is exact to 15 digits."""
+    return f"bigint(rint(double({measure}) * {10**places}))"
 
 
-def scaled_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """The rounded ratio of two integers or decimals, in whole units of its last place."""
-    one_more_place = whole_quotient(numerator * F.expr(f"{10 ** (places + 1)}BD"), denominator)
-    return F.call_function("div", F.round(one_more_place, -1), F.lit(10))
+def rounded_quotient(numerator: str, denominator: str) -> str:
+    """SQL for the nearest whole number to the quotient of two bigints, of which the second is positive."""
+    return f"((2 * ({numerator}) + IF({numerator} < 0, -1, 1) * ({denominator})) div (2 * ({denominator})))"
+
+
+def total(measure: str) -> Column:
+    """Aggregate: the exact sum of a measure of up to four places, as a decimal.
+
+    Spark adds decimals of this width as heap objects. Adding their upper and lower 20 bits as
+    plain integers is faster, halves the shuffled state, and cannot overflow below 8e12 rows.
+    """
+    units = in_units(measure, 4)
+    upper, lower = f"sum(shiftright({units}, 20))", f"sum({units} & {2**20 - 1})"
+    return F.expr(f"CAST(({upper} * {2**20}BD + {lower}) * 0.0001 AS decimal(25,4))")
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
-    """The ratio of two integers or decimals; null if either is null or the denominator is zero."""
-    return scaled_ratio(numerator, denominator, places) / 10**places
+    """The ratio of two integers or decimals as a double; null if either is null or the denominator is zero."""
+    return _scaled_ratio(numerator, denominator, places) / 10**places
 
 
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, to two places."""
-    return scaled_ratio(part, whole, 4) / 100
+    return _scaled_ratio(part, whole, 4) / 100
 
 
-def mean(values: Column | str, places: int = 2) -> Column:
+def mean(measure: str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null values."""
-    return ratio(F.sum(values), F.count(values), places)
+    return ratio(total(measure), F.expr(f"count({measure})"), places)
 
 
-def precise_mean(values: Column | str) -> Column:
+def precise_mean(measure: str) -> Column:
     """Aggregate: the mean as a decimal of 20 places, for formulas that round only their result."""
-    return F.try_divide(F.sum(values).cast("decimal(22,4)"), F.count(values)).cast("decimal(30,20)")
+    return F.try_divide(total(measure).cast("decimal(22,4)"), F.count(measure)).cast("decimal(30,20)")
 
 
 def sample_deviation(column: str) -> Column:
@@ -48,11 +58,19 @@ def sample_deviation(column: str) -> Column:
     The floating-point deviation finds the two nearest hundredths. Exact sums of squares then
     decide between them, unless those exceed 38 digits.
     """
-    cents = (F.col(column) * 100).cast("decimal(12,0)")
-    count = F.count(cents).cast("decimal(19,0)")
-    spread = F.try_subtract(F.try_multiply(count, F.sum(cents * cents)), F.try_multiply(F.sum(cents), F.sum(cents)))
+    cents = F.expr(in_units(column, 2))
+    count, plain = F.count(cents).cast("decimal(19,0)"), (total(column) * 100).cast("decimal(23,0)")
+    squares = F.sum(cents.cast("decimal(11,0)") * cents.cast("decimal(11,0)"))
+    spread = F.try_subtract(F.try_multiply(count, squares), F.try_multiply(plain, plain))
     estimate = F.stddev_samp(cents)
     below = F.floor(estimate)
     twice_midpoint = (2 * below + 1).cast("decimal(13,0)")
     goes_up = F.try_multiply(spread, F.lit(4)) >= F.try_multiply(twice_midpoint * twice_midpoint, count * (count - 1))
     return (below + F.coalesce(goes_up, estimate - below >= 0.5).cast("int")) / 100
+
+
+def _scaled_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """The rounded ratio in whole units of its last place. One more place, cut off, decides the rounding."""
+    scaled = numerator * F.expr(f"{10 ** (places + 1)}BD")
+    one_more_place = F.call_function("div", scaled, F.when(denominator != 0, denominator))
+    return F.call_function("div", F.round(one_more_place, -1), F.lit(10))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.facts import with_natural_keys
-from quaymart.loading.warehouse import QUARANTINE, REFUSED_FILES, Warehouse
+from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import QUARANTINE, REFUSED_FILES
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.plans.warehouse_audits import compare_tables, row_counts
 from quaymart.sources.sheet import sheet_path
@@ -35,9 +36,9 @@ def workbook_warehouse_load(spark: SparkSession, location: str, output: str | No
     return union_all(
         [
             row_counts(warehouse).toDF("item", "row_count"),
-            warehouse.side_table(REFUSED_FILES).read().selectExpr("'files_refused' AS item", "count(*) AS row_count"),
+            warehouse.read(REFUSED_FILES).selectExpr("'files_refused' AS item", "count(*) AS row_count"),
             literal_table(spark, [("rows_read", report.rows_read)], "item string, row_count bigint"),
-            warehouse.side_table(QUARANTINE).read().selectExpr("'rows_quarantined' AS item", "count(*) AS row_count"),
+            warehouse.read(QUARANTINE).selectExpr("'rows_quarantined' AS item", "count(*) AS row_count"),
         ]
     )
 

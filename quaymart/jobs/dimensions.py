@@ -11,8 +11,9 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import Mode, RawBatch, load_batch
 from quaymart.loading.screening import screen
 from quaymart.loading.staging import POSITION, stage
-from quaymart.loading.warehouse import QUARANTINE, Warehouse
+from quaymart.loading.warehouse import Warehouse
 from quaymart.model.record import fields_named
+from quaymart.model.rejects import QUARANTINE
 from quaymart.model.star import BERTH, CALL, DATE, EQUIPMENT, PORT, SERVICE, SHIP_OWNER, VESSEL, Dimension
 from quaymart.operators.cleaning import clean
 from quaymart.operators.joins import absent_from, look_up
@@ -37,7 +38,7 @@ def sheet_quarantine(spark: SparkSession, location: str, output: str | None = No
         quarantine, _ = side_by_side(
             spark,
             [
-                lambda: replace_table(folder.table(QUARANTINE), screening.refused(batch.positioned, scratch)),
+                lambda: replace_table(folder.table(QUARANTINE.name), screening.refused(batch.positioned)),
                 lambda: replace_table(folder.table(LOADABLE), screening.loadable().drop(POSITION)),
             ],
         )

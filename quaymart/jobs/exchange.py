@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
-from quaymart.loading.warehouse import MALFORMED_LINES
 from quaymart.model.record import FIELDS, MESSAGE_FIELDS, fields_named
+from quaymart.model.rejects import MALFORMED_LINES
 from quaymart.model.star import DIMENSIONS, FACT, TABLES
 from quaymart.operators.cleaning import check, clean
 from quaymart.operators.rows import literal_table, union_all
@@ -47,7 +47,7 @@ def import_flat_files(
         union_all(frame.withColumn("file_format", F.lit(name)) for name, frame in zip(readers, frames))
         for frames in zip(*side_by_side(spark, readers.values()))
     )
-    replace_table(output_folder(spark, "flat_files", output).table(MALFORMED_LINES), malformed)
+    replace_table(output_folder(spark, "flat_files", output).table(MALFORMED_LINES.name), malformed)
     return clean(rows, FIELDS)
 
 

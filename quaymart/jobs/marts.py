@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import RawBatch
 from quaymart.loading.screening import screen
 from quaymart.loading.staging import stage
-from quaymart.model.star import ARRIVAL_KEY, CALL, DATE
+from quaymart.model.star import ARRIVAL_KEY, CALL, DATE, FACT
 from quaymart.operators.joins import look_up
-from quaymart.operators.rows import literal_table
-from quaymart.plans import trends
+from quaymart.operators.rows import literal_table, union_all
 from quaymart.plans.common import with_arrival_month
+from quaymart.plans.trends import monthly_figures
 from quaymart.sources.sheet import raw_sheet
 from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder
@@ -35,12 +36,13 @@ def publish_marts(spark: SparkSession, location: str, output: str | None = None)
     star, marts = Star(spark, location), output_folder(spark, "marts", output)
     star.register_views()
 
-    def publish(report: Report) -> tuple[str, int]:
+    def publish(report: Report) -> DataFrame:
         written = replace_table(marts.table(report.__name__), report(spark, star.folder.path))
-        return report.__name__, written.count()
+        return written.selectExpr(f"'{report.__name__}' AS mart", "1L AS row_count")
 
-    counts = side_by_side(spark, (partial(publish, report) for report in STANDARD_REPORTS))
-    return literal_table(spark, counts, "mart string, row_count bigint")
+    rows = side_by_side(spark, (partial(publish, report) for report in STANDARD_REPORTS))
+    zeros = literal_table(spark, [(report.__name__, 0) for report in STANDARD_REPORTS], "mart string, row_count bigint")
+    return union_all([zeros, *rows]).groupBy("mart").agg(F.sum("row_count").alias("row_count"))
 
 
 def read_mart(spark: SparkSession, output: str, name: str) -> DataFrame:
@@ -49,7 +51,10 @@ def read_mart(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 
 class MonthlyTrendMart:
-    """The monthly trend as a table in which a refresh writes only the months that new facts touch."""
+    """The monthly trend as a table in which a refresh writes only the months that new facts touch.
+
+    Each method that writes returns the number of its revision.
+    """
 
     def __init__(self, output: Folder):
         self._table = UpsertTable(output.table("current_monthly_trend"), _MONTH)
@@ -59,29 +64,41 @@ class MonthlyTrendMart:
         return self._table.read()
 
     def publish(self, star: Star) -> int:
-        """Write every month of ``star``, and return the revision."""
+        """Write every month of ``star``."""
         return self._write(with_arrival_month(star.facts, star))
 
-    def refresh(self, star: Star, earlier: DataFrame, added: DataFrame, scratch: Scratch) -> int:
-        """Recompute the months of the ``added`` rows, which carry ``year`` and ``month``; return the revision.
+    def refresh_after(self, star: Star, load_ids: Sequence[str]) -> int:
+        """Recompute the months to which these finished loads of ``star`` have added facts."""
+        added = union_all(star.table(FACT).read(load_id) for load_id in load_ids)
+        with Scratch(star.spark) as scratch:
+            return self._write(_facts_in_months_of(with_arrival_month(added, star), star, scratch))
 
-        Distinct calls do not add up, so the ``earlier`` facts of those months are read again.
-        The range of their date keys lets the scan skip the files of other months.
-        """
-        added = added.select(*_MONTH, *_TREND_INPUTS).dropna(subset=_MONTH)
-        touched = scratch.save(added.select(*_MONTH).distinct())
-        calendar = star.read(DATE, "cal_year", "cal_month").toDF(ARRIVAL_KEY, *_MONTH)
-        days = look_up(calendar, {_MONTH: touched}, "semi")
-        first_key, last_key = days.agg(F.min(ARRIVAL_KEY), F.max(ARRIVAL_KEY)).first()
-        in_range = earlier.where(F.col(ARRIVAL_KEY).between(first_key, last_key))
-        return self._write(look_up(in_range, {ARRIVAL_KEY: days}, "inner").select(added.columns).unionByName(added))
+    def refresh_with(self, star: Star, records: DataFrame) -> int:
+        """Recompute the months of clean ``records`` as they are with these records added to ``star`` as facts."""
+        added = records.selectExpr("year(arrived_at) AS year", "month(arrived_at) AS month", *_TREND_INPUTS)
+        added = added.dropna(subset=_MONTH)
+        with Scratch(star.spark) as scratch:
+            return self._write(_facts_in_months_of(added, star, scratch).unionByName(added))
 
     def _write(self, rows: DataFrame) -> int:
         revision = self._table.last_revision() + 1
-        self._table.upsert(trends.monthly_figures(rows).withColumn("revision", F.lit(revision)), revision)
+        self._table.upsert(monthly_figures(rows).withColumn("revision", F.lit(revision)), revision)
         return revision
 
 
+def _facts_in_months_of(rows: DataFrame, star: Star, scratch: Scratch) -> DataFrame:
+    """The stored facts of the months that ``rows`` touch. They are needed again, as distinct calls do not add up.
+
+    The range of their date keys lets the scan skip the files of other months.
+    """
+    touched = scratch.save(rows.select(*_MONTH).distinct())
+    calendar = star.read(DATE, "cal_year", "cal_month").toDF(ARRIVAL_KEY, *_MONTH)
+    days = look_up(calendar, {_MONTH: touched}, "semi")
+    first_key, last_key = days.agg(F.min(ARRIVAL_KEY), F.max(ARRIVAL_KEY)).first()
+    in_range = star.facts.where(F.col(ARRIVAL_KEY).between(first_key, last_key))
+    return look_up(in_range, {ARRIVAL_KEY: days}, "inner").select(*_MONTH, *_TREND_INPUTS)
+
+
 def incremental_mart_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish the stored monthly trend, then refresh it for the loadable rows of the sheet."""
     star, mart = Star(spark, location), MonthlyTrendMart(output_folder(spark, "marts", output))
@@ -93,6 +110,5 @@ def incremental_mart_refresh(spark: SparkSession, location: str, output: str | N
             return screen(staged.records, scratch, star.read(CALL)).loadable()
 
         _, loadable = side_by_side(spark, [lambda: mart.publish(star), loadable_rows])
-        added = loadable.withColumns({"year": F.year("arrived_at"), "month": F.month("arrived_at")})
-        revision = mart.refresh(star, star.facts, added, scratch)
+        revision = mart.refresh_with(star, loadable)
     return mart.read().withColumn("refreshed", F.col("revision") == revision).drop("revision")

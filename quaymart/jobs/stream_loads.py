@@ -11,6 +11,7 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.warehouse import Warehouse, highest_key
+from quaymart.model.rejects import DEAD_LETTERS
 from quaymart.model.star import (
     BERTH,
     CALL,
@@ -26,7 +27,7 @@ from quaymart.model.star import (
 )
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import union_all
-from quaymart.plans.ports import per_port, summary_figures
+from quaymart.plans.ports import port_dashboard
 from quaymart.plans.warehouse_audits import uniqueness_audit
 from quaymart.sources.messages import OFFSET
 from quaymart.sources.sheet import sheet_path
@@ -34,7 +35,7 @@ from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import output_folder
 from quaymart.streaming.feed import Feed
-from quaymart.streaming.load import dead_letter_table, start_stream_load
+from quaymart.streaming.load import start_stream_load
 
 # The attribute that describes a member of each dimension in a list of them all.
 MEMBER_LABELS = {
@@ -65,7 +66,7 @@ def stream_dimension_upsert(spark: SparkSession, location: str, output: str | No
 def stream_dead_letters(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The messages that the stored warehouse would refuse, unchanged and with their reasons."""
     warehouse = _stream_into_copy(Star(spark, location), location, output, (CALL,))
-    return dead_letter_table(warehouse).read().select(OFFSET, "received_at", "payload", "reasons")
+    return warehouse.read(DEAD_LETTERS).select(OFFSET, "received_at", "payload", "reasons")
 
 
 def batch_then_stream_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -73,8 +74,7 @@ def batch_then_stream_report(spark: SparkSession, location: str, output: str | N
     target = output_folder(spark, "warehouse", output)
     run_batch_load(spark, sheet_path(spark, location), target.path)
     _stream(location, target, TABLES)
-    figures = per_port(Star(spark, target.path), fact_rows=F.count("*"), **summary_figures())
-    return figures.drop("avg_berth_operation_hours")
+    return port_dashboard(Star(spark, target.path), fact_rows=F.count("*")).drop("avg_berth_operation_hours")
 
 
 def concurrent_batch_and_stream_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.loading.increment import Increment, LoadReport, load_increment
 from quaymart.loading.staging import POSITION
-from quaymart.loading.warehouse import MALFORMED_LINES, QUARANTINE, REFUSED_FILES, Warehouse
+from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import MALFORMED_LINES, QUARANTINE, REFUSED_FILES, RejectTable
 from quaymart.model.star import FACT, TABLES, Table
 from quaymart.operators.cleaning import check
 from quaymart.operators.sizes import spread
 from quaymart.sources.flat_files import read_csv, read_json_lines
-from quaymart.sources.sheet import ROW_NO, read_sheet
-from quaymart.sources.workbooks import FILE_ID, SHEET_ROW, read_workbook_folder, unpack_workbooks
+from quaymart.sources.sheet import FILE_ID, ROW_NO, read_sheet
+from quaymart.sources.workbooks import read_workbook_folder, unpack_workbooks
 from quaymart.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ class RawBatch:
 
     rows: DataFrame
     order: Sequence[str] = (ROW_NO,)
-    set_aside: dict[str, DataFrame] = field(default_factory=dict)
+    set_aside: dict[RejectTable, DataFrame] = field(default_factory=dict)
 
     @cached_property
     def positioned(self) -> DataFrame:
@@ -60,12 +61,12 @@ class RawBatch:
 
 
 def _from_lines(rows: DataFrame, malformed: DataFrame) -> RawBatch:
-    return RawBatch(rows, set_aside={MALFORMED_LINES: malformed})
+    return RawBatch(rows, (ROW_NO, FILE_ID), {MALFORMED_LINES: malformed})
 
 
 def _from_workbooks(files: DataFrame, scratch: Scratch) -> RawBatch:
     rows, refused = unpack_workbooks(files, scratch)
-    return RawBatch(rows, (FILE_ID, SHEET_ROW), {REFUSED_FILES: refused})
+    return RawBatch(rows, (FILE_ID, ROW_NO), {REFUSED_FILES: refused})
 
 
 # How each input format is read: a Parquet sheet, its exports, .xlsx files, or a Parquet table of uploaded ones.
@@ -112,9 +113,9 @@ def load_batch(
         return LoadReport(load_id)
     with Scratch(warehouse.spark) as scratch:
         batch = READERS[source_format](warehouse.spark, source, scratch)
-        for name, rows in batch.set_aside.items():
-            warehouse.side_table(name).append_once(rows, load_id)
-        increment = Increment(load_id, batch.positioned, batch.checked(), warehouse.side_table(QUARANTINE))
+        for table, rows in batch.set_aside.items():
+            warehouse.set_aside(table, rows, load_id)
+        increment = Increment(load_id, batch.positioned, batch.checked(), QUARANTINE)
         return load_increment(warehouse, increment, scratch, tables)
 
 

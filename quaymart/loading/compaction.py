@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quaymart.concurrency import side_by_side
-from quaymart.loading.warehouse import SIDE_TABLES, Warehouse
-from quaymart.model.star import ARRIVAL_KEY, DIMENSIONS, FACT, TABLES
+from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import REJECT_TABLES, RejectTable
+from quaymart.model.star import ARRIVAL_KEY, DIMENSIONS, FACT, TABLES, Table
 from quaymart.sources.star import Star
 from quaymart.storage.folders import numbered
 from quaymart.storage.tables import AppendTable
@@ -20,27 +21,25 @@ def compact(source: Star, location: str) -> Warehouse:
     Facts are clustered by arrival date, so that a scan for some months skips the other files.
     Stop the loads first. They go on afterwards where they left off, and the old version stays.
     """
-    names = [*(table.name for table in TABLES), *SIDE_TABLES]
 
-    def part_counts() -> dict[str, int]:
-        return {name: AppendTable(source.folder.table(name)).part_count() for name in names}
+    def part_counts() -> dict[Table | RejectTable, int]:
+        return {table: source.table(table).part_count() for table in (*TABLES, *REJECT_TABLES)}
 
     before = part_counts()
-    merged = {table.name: source.read(table).orderBy(table.key) for table in DIMENSIONS}
-    merged[FACT.name] = source.facts.orderBy(ARRIVAL_KEY, FACT.key)
-    for name in filter(before.get, SIDE_TABLES):
-        merged[name] = AppendTable(source.folder.table(name)).read().hint("rebalance")
+    merged = {table: source.read(table).hint("rebalance") for table in REJECT_TABLES if before[table]}
+    merged |= {table: source.read(table).orderBy(table.key) for table in DIMENSIONS}
+    merged[FACT] = source.facts.orderBy(ARRIVAL_KEY, FACT.key)
     with Warehouse.replacement(source.spark, location) as target:
-        side_by_side(source.spark, (partial(_rewrite, source, target, *entry) for entry in merged.items()))
+        rewrites = (partial(_rewrite, rows, source.table(table), target.table(table)) for table, rows in merged.items())
+        side_by_side(source.spark, rewrites)
         if part_counts() != before:
             raise RuntimeError(f"a load wrote to {source.folder.path} meanwhile; stop it and compact again")
     return Warehouse(source.spark, location)
 
 
-def _rewrite(source: Star, target: Warehouse, name: str, rows: DataFrame) -> None:
-    old, new = AppendTable(source.folder.table(name)), AppendTable(target.folder.table(name))
+def _rewrite(rows: DataFrame, old: AppendTable, new: AppendTable) -> None:
     new.append(rows, numbered(1))
-    # A load id is its source and a number. Each source's last load stays known, in case it is replayed.
+    # A load id is its origin and a number. Each origin's last load stays known, in case it is replayed.
     last_loads = {}
     for load_id in old.parts_descending():
         last_loads.setdefault(load_id.rpartition("-")[0], load_id)

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quaymart.loading.staging import SERIAL
-from quaymart.model.star import CALL, DATE, DATE_ROLES, FACT, FACT_DIMENSIONS, FACT_VALUES, SHIP_OWNER, VESSEL
-from quaymart.operators.joins import look_up
+from quaymart.model.star import (
+    CALL,
+    DATE,
+    DATE_ROLES,
+    FACT,
+    FACT_DIMENSIONS,
+    FACT_LINKS,
+    FACT_VALUES,
+    SHIP_OWNER,
+    VESSEL,
+)
+from quaymart.operators.joins import look_up, look_up_for_wide
 from quaymart.sources.star import Star
 
 _NATURAL_KEYS = tuple(dimension.natural_key for dimension in FACT_DIMENSIONS)
@@ -15,19 +25,20 @@ _NATURAL_KEYS = tuple(dimension.natural_key for dimension in FACT_DIMENSIONS)
 KEY_INPUTS = (*_NATURAL_KEYS, *DATE_ROLES.values())
 
 
-def with_surrogate_keys(records: DataFrame, star: Star, *kept: str) -> DataFrame:
-    """The columns ``kept`` of each record, and its nine keys, which are null where ``star`` has no such member."""
+def with_surrogate_keys(records: DataFrame, star: Star, row_id: str, *kept: str) -> DataFrame:
+    """Each record's unique ``row_id``, its columns ``kept``, and its nine keys; null where ``star`` has no member."""
     calendar = star.keys_by_natural_key(DATE)
     members = {dimension.natural_key: star.keys_by_natural_key(dimension) for dimension in FACT_DIMENSIONS}
     members |= {role: calendar.toDF(role, f"{role}_key") for role in DATE_ROLES}
     days = (f"date({time}) AS {role}" for role, time in DATE_ROLES.items())
-    return look_up(records.selectExpr(*kept, *_NATURAL_KEYS, *days), members).drop(*members)
+    named = records.selectExpr(row_id, *kept, *_NATURAL_KEYS, *days)
+    return look_up_for_wide(named, row_id, members).drop(*members)
 
 
 def as_facts(loadable: DataFrame, star: Star) -> DataFrame:
     """One row of the fact table per loadable record, under the record's serial."""
-    kept = (f"{SERIAL} AS {FACT.key}", CALL.key, *FACT_VALUES)
-    return with_surrogate_keys(loadable, star, *kept).selectExpr(*FACT.columns)
+    keyed = with_surrogate_keys(loadable, star, SERIAL, CALL.key, *FACT_VALUES)
+    return keyed.selectExpr(f"{SERIAL} AS {FACT.key}", *FACT_LINKS, *FACT_VALUES)
 
 
 def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:
@@ -37,6 +48,7 @@ def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:
     members[VESSEL.key] = star.read(VESSEL, "imo", "vessel_name", SHIP_OWNER.key)
     members[CALL.key] = star.read(CALL, "call_id")
     members |= {f"{role}_key": calendar.toDF(f"{role}_key", role) for role in DATE_ROLES}
-    named = look_up(look_up(facts, members), {SHIP_OWNER.key: star.read(SHIP_OWNER, "ship_owner_id")})
+    owners = {SHIP_OWNER.key: star.read(SHIP_OWNER, "ship_owner_id")}
+    named = look_up(look_up_for_wide(facts, FACT.key, members), owners)
     names = ("call_id", "imo", "vessel_name", "ship_owner_id", "port_name", "berth_id", "service_id", "eqp_id")
     return named.selectExpr(FACT.key, CALL.key, *names, *DATE_ROLES, *FACT_VALUES)

@@ -18,9 +18,10 @@ from quaymart.loading.members import add_members, describing_values
 from quaymart.loading.screening import screen
 from quaymart.loading.staging import stage
 from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import RejectTable
 from quaymart.model.star import CALL, FACT, TABLES, Dimension, Table
 from quaymart.storage.scratch import Scratch
-from quaymart.storage.tables import AppendTable, write_rows
+from quaymart.storage.tables import write_rows
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class Increment:
     load_id: str
     originals: DataFrame
     checked: DataFrame
-    rejects: AppendTable
+    rejects: RejectTable
     reject_values: Sequence[str] = ()
     lost_calls: DataFrame | None = None
 
@@ -75,8 +76,8 @@ def load_increment(
         written = add_members(warehouse, loadable, dimensions)
 
     def set_aside() -> int:
-        rejects = screening.refused(increment.originals, scratch, *increment.reject_values)
-        return increment.rejects.append_once(rejects, increment.load_id)
+        rejects = screening.refused(increment.originals, *increment.reject_values)
+        return warehouse.set_aside(increment.rejects, rejects, increment.load_id)
 
     if FACT in tables:
         with warehouse.table(FACT).new_part(increment.load_id) as part:

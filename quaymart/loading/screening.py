@@ -26,12 +26,14 @@ class Screening:
 
     records: DataFrame
     lost_calls: DataFrame
+    scratch: Scratch
 
     def loadable(self) -> DataFrame:
-        """The records without any fault."""
-        return look_up(self.records.where(IS_SOUND).drop(FAULTS), {CALL.key: self.lost_calls}, "anti")
+        """The records without any fault, in a form that is cheap to read once for every table."""
+        loadable = look_up(self.records.where(IS_SOUND).drop(FAULTS), {CALL.key: self.lost_calls}, "anti")
+        return loadable if is_small(self.lost_calls) else self.scratch.save(loadable)
 
-    def refused(self, originals: DataFrame, scratch: Scratch, *values: str) -> DataFrame:
+    def refused(self, originals: DataFrame, *values: str) -> DataFrame:
         """The ``originals`` at the positions of all other records, with ``reasons``, ``bad_fields`` and ``values``."""
         judged = self.records.selectExpr(*sorted({POSITION, FAULTS, CALL.key, *values}))
         conflicting = look_up(judged.where(IS_SOUND), {CALL.key: self.lost_calls}, "semi")
@@ -42,7 +44,7 @@ class Screening:
         )
         if not is_small(verdicts):
             # Few records are refused, but only their written size can show that the input need not be shuffled.
-            verdicts = scratch.save(verdicts)
+            verdicts = self.scratch.save(verdicts)
         return originals.join(broadcast_if_small(verdicts), POSITION).drop(POSITION)
 
 
@@ -57,4 +59,4 @@ def screen(
     lost = named.join(absent_from(earliest, stored_calls, "call_id", sound), CALL.key, "anti")
     if lost_before is not None:
         lost = lost.unionByName(look_up(claims.where("call_id IS NULL"), {CALL.key: lost_before}, "semi", sound))
-    return Screening(records, scratch.save(lost.selectExpr(CALL.key)))
+    return Screening(records, scratch.save(lost.selectExpr(CALL.key)), scratch)

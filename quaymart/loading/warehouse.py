@@ -20,23 +20,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.concurrency import side_by_side
+from quaymart.model.rejects import REJECT_TABLES, RejectTable
 from quaymart.model.star import CALL, DATE, FACT, TABLES, Table
-from quaymart.operators.rows import union_all
+from quaymart.operators.rows import conformed, union_all
 from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder, numbered
-from quaymart.storage.tables import AppendTable, current_version, first_version, next_version
+from quaymart.storage.tables import current_version, first_version, next_version
 from quaymart.storage.turns import take_turn
 
 # The tables that draw their keys from the warehouse's one sequence.
 SEQUENCED_TABLES = tuple(table for table in TABLES if table not in (CALL, DATE))
 
-# The tables for input that was set aside: rows, whole workbooks, lines of flat files, and messages.
-QUARANTINE = "quarantine"
-REFUSED_FILES = "refused_files"
-MALFORMED_LINES = "malformed_lines"
-DEAD_LETTERS = "dead_letters"
-SIDE_TABLES = (QUARANTINE, REFUSED_FILES, MALFORMED_LINES, DEAD_LETTERS)
-
 _KEYS_UP_TO = "up-to-"
 
 
@@ -45,7 +39,7 @@ class Warehouse(Star):
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Warehouse:
-        """The warehouse at ``location``. Its nine tables are created if absent and kept if present."""
+        """The warehouse at ``location``. Its tables are created if absent and kept if present."""
         root = Folder(spark, location)
         version = current_version(root)
         if version is None and root.table(FACT.name).exists():
@@ -68,18 +62,18 @@ class Warehouse(Star):
 
     @classmethod
     def _with_tables(cls, version: Folder) -> Warehouse:
-        for table in TABLES:
+        for table in (*TABLES, *REJECT_TABLES):
             version.table(table.name).create()
         return cls(version.spark, version.path)
 
     def _copy_table(self, source: Star, table: Table) -> None:
         self.table(table).append(source.read(table), numbered(1))
 
-    def side_table(self, name: str, schema: str | None = None) -> AppendTable:
-        """A table for input that was set aside."""
-        return AppendTable(self.folder.table(name), schema)
+    def set_aside(self, table: RejectTable, rows: DataFrame, load_id: str) -> int:
+        """Keep refused input, unless an earlier attempt at the load has, and return how many rows are kept."""
+        return self.table(table).append_once(conformed(rows, table.schema), load_id)
 
-    def stored(self, table: Table) -> DataFrame | None:
+    def stored(self, table: Table | RejectTable) -> DataFrame | None:
         """A table as it is now, or None if nothing was ever written to it."""
         return self.read(table) if self.table(table).part_count() else None
 

@@ -48,6 +48,19 @@ def look_up(
     return joined
 
 
+def look_up_for_wide(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left ``look_up`` that shuffles ``rows`` once at most, however many of ``tables`` are large.
+
+    Only their unique ``row_id`` and the keys pass through the joins with the large tables.
+    """
+    large = {} if is_small(rows) else {key: table for key, table in tables.items() if not is_small(table)}
+    if len(large) < 2:
+        return look_up(rows, tables)
+    found = look_up(rows.selectExpr(row_id, *large), large)
+    small = {key: table for key, table in tables.items() if key not in large}
+    return look_up(rows.drop(*large).join(found, row_id), small)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame | None, key: Key, source: DataFrame | None = None) -> DataFrame:
     """The ``rows``, unique by ``key``, that ``stored`` lacks; all of them if nothing is stored.
 

@@ -51,6 +51,13 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), fields.names), fields)
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``; a column that they lack is null."""
+    present = set(rows.columns)
+    types = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+    return rows.selectExpr(*(f"CAST({name if name in present else 'NULL'} AS {types[name]}) {name}" for name in types))
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """``rows``, behind a step that filters cannot be pushed through.
 

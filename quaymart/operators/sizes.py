@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ALWAYS_SMALL_BYTES = 256 * 1024
 
 # Less compressed input than this is not worth a task of its own.
-MIN_TASK_BYTES = 512 * 1024
+MIN_TASK_BYTES = 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.functions.exact import total
 from quaymart.model.star import ARRIVAL_KEY, BERTH, CALL, DATE, FACT, PORT, VESSEL
 from quaymart.operators.components import COMPONENT, with_components
 from quaymart.operators.joins import look_up
@@ -33,7 +34,7 @@ def call_summary(spark: SparkSession, location: str) -> DataFrame:
         "turnaround_hours": F.min_by("duration_in_hours", FACT.key),
         "fact_rows": F.count(FACT.key),
         "equipment_units": F.count_distinct("equipment_key"),
-        "equipment_hours": F.sum("eqp_operating_time").cast("double"),
+        "equipment_hours": total("eqp_operating_time").cast("double"),
         "is_delayed": F.bool_or(is_delayed()),
     }
     per_call = star.facts.groupBy(CALL.key).agg(

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from quaymart.model.record import DELAYED
 from quaymart.model.star import ARRIVAL_KEY, CALL, DATE, FACT, PORT
+from quaymart.operators.grouping import Distinct
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import first_per_key
 from quaymart.sources.star import Star
 
+# The distinct counts for ``summarize``. Reports with many small groups use the plain aggregates below.
+CALLS = Distinct("call_key")
+VESSELS = Distinct("vessel_key")
+
 
 def calls() -> Column:
     return F.count_distinct("call_key")

@@ -24,15 +24,14 @@ def berth_occupancy(spark: SparkSession, location: str) -> DataFrame:
         .rows.withColumn("begins", F.greatest("arrived_at", "covered_until"))
         .where("begins < departed_at")
     )
-    month = F.col("month_start")
-    begins = F.greatest("begins", month.cast("timestamp_ntz"))
-    ends = F.least("departed_at", F.add_months(month, 1).cast("timestamp_ntz"))
-    hours = F.sum(micros_between(begins, ends)) / MICROS_PER_HOUR
-    month_hours = 24 * F.dayofmonth(F.last_day(month))
+    begins = "greatest(begins, CAST(month_start AS timestamp_ntz))"
+    ends = "least(departed_at, CAST(add_months(month_start, 1) AS timestamp_ntz))"
+    hours = F.expr(f"sum({micros_between(begins, ends)}) / {MICROS_PER_HOUR}")
+    month_hours = 24 * F.dayofmonth(F.last_day("month_start"))
     months = F.sequence(month_of("begins"), month_of("departed_at"), F.expr("INTERVAL 1 MONTH"))
     return (
         spans.withColumn("month_start", F.explode(months))
-        .where(begins < ends)
+        .where(f"{begins} < {ends}")
         .groupBy(*berth, "month_start")
         .agg(hours.alias("occupied_hours"), (100 * hours / month_hours).alias("occupancy_pct"))
     )

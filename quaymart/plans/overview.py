@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quaymart.functions.exact import mean, percent
 from quaymart.model.record import DELAYED, NOT_DELAYED
 from quaymart.model.star import ARRIVAL_KEY, BERTH, DATE, PORT, SERVICE, VESSEL
+from quaymart.operators.grouping import Distinct, summarize
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import labelled_rows
-from quaymart.plans.common import calls, containers, vessels
+from quaymart.plans.common import CALLS, VESSELS, containers
 from quaymart.sources.star import Star
 
 # The bands of delay weight, each with the weight that it stays below.
@@ -26,14 +27,15 @@ DELAY_BANDS = {
 
 def export_summary(spark: SparkSession, location: str) -> DataFrame:
     """The warehouse in one row, for a reporting tool. Keys count whether or not they find a member."""
-    return Star(spark, location).facts.agg(
-        F.lit("Summary").alias("report_type"),
-        calls().alias("total_calls"),
-        containers().alias("total_containers"),
-        vessels().alias("unique_vessels"),
-        F.count_distinct("port_key").alias("ports"),
-        mean("operation_time").alias("avg_operation_hours"),
-    )
+    return summarize(
+        Star(spark, location).facts,
+        [],
+        total_calls=CALLS,
+        total_containers=containers(),
+        unique_vessels=VESSELS,
+        ports=Distinct(PORT.key),
+        avg_operation_hours=mean("operation_time"),
+    ).selectExpr("'Summary' AS report_type", "*")
 
 
 def delay_statistics(spark: SparkSession, location: str) -> DataFrame:
@@ -41,7 +43,7 @@ def delay_statistics(spark: SparkSession, location: str) -> DataFrame:
     return _metrics(
         Star(spark, location).facts,
         {
-            "Total Operations": calls(),
+            "Total Operations": CALLS,
             "Delayed Operations": F.sum(F.col("status").eqNullSafe(DELAYED).cast("int")),
             "Non-Delayed Operations": F.sum(F.col("status").eqNullSafe(NOT_DELAYED).cast("int")),
             "Avg Delay Weight": mean("delay_weight", 4),
@@ -53,11 +55,11 @@ def delay_statistics(spark: SparkSession, location: str) -> DataFrame:
 def productivity_averages(spark: SparkSession, location: str) -> DataFrame:
     """Mean gross, net and berth productivity, each over its own positive readings."""
     readings = {
-        "Avg Vessel Gross Productivity": F.col("vessel_gross_prdvty"),
-        "Avg Vessel Net Productivity": F.col("vessel_net_prdvty"),
-        "Avg Berth Productivity": F.col("berth_prdvty"),
+        "Avg Vessel Gross Productivity": "vessel_gross_prdvty",
+        "Avg Vessel Net Productivity": "vessel_net_prdvty",
+        "Avg Berth Productivity": "berth_prdvty",
     }
-    means = {metric: mean(F.when(reading > 0, reading)) for metric, reading in readings.items()}
+    means = {metric: mean(f"IF({reading} > 0, {reading}, NULL)") for metric, reading in readings.items()}
     return _metrics(Star(spark, location).facts, means)
 
 
@@ -110,8 +112,7 @@ def operation_details(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _metrics(facts: DataFrame, metrics: dict[str, Column]) -> DataFrame:
-    """One row of ``metric`` and ``value`` per aggregate, all from a single scan."""
-    totals = facts.agg(F.array(*(value.cast("double") for value in metrics.values())).alias("figures"))
-    rows = {metric: {"value": totals.figures[index]} for index, metric in enumerate(metrics)}
-    return totals.select(labelled_rows("metric", rows))
+def _metrics(facts: DataFrame, metrics: dict[str, Column | Distinct]) -> DataFrame:
+    """One row of ``metric`` and ``value`` per aggregate."""
+    pairs = ", ".join(f"'{metric}', double(`{metric}`)" for metric in metrics)
+    return summarize(facts, [], **metrics).selectExpr(f"stack({len(metrics)}, {pairs}) AS (metric, value)")

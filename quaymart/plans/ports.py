@@ -5,36 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.functions.exact import mean, percent, ratio
+from quaymart.functions.exact import mean, percent, ratio, total
 from quaymart.model.star import PORT, SHIP_OWNER, VESSEL
+from quaymart.operators.grouping import Distinct, summarize
 from quaymart.operators.joins import look_up
-from quaymart.plans.common import calls, containers, delayed_rows, vessels, with_port_name
+from quaymart.plans.common import CALLS, VESSELS, containers, delayed_rows, with_port_name
 from quaymart.sources.star import Star
 
 
-def per_port(star: Star, **figures: Column) -> DataFrame:
+def per_port(star: Star, **figures: Column | Distinct) -> DataFrame:
     """These aggregates for every port with facts, after its ``port_name``."""
-    totals = star.facts.groupBy(PORT.key).agg(*(figure.alias(name) for name, figure in figures.items()))
-    return with_port_name(totals, star).select("port_name", *figures)
+    return with_port_name(summarize(star.facts, [PORT.key], **figures), star).selectExpr("port_name", *figures)
 
 
-def summary_figures() -> dict[str, Column]:
-    """The aggregates of the port summary. Delays count facts, so their percentage of calls may exceed 100."""
-    return {
-        "total_calls": calls(),
-        "unique_vessels": vessels(),
-        "total_containers": containers(),
-        "avg_berth_operation_hours": mean("berth_operation_time"),
-        "avg_total_operation_hours": mean("operation_time"),
-        "delayed_calls": delayed_rows(),
-        "delay_percentage": percent(delayed_rows(), calls()),
-    }
+def port_dashboard(star: Star, **first_figures: Column) -> DataFrame:
+    """The figures of the port summary. Delays count facts, so their percentage of calls may exceed 100."""
+    return per_port(
+        star,
+        **first_figures,
+        total_calls=CALLS,
+        unique_vessels=VESSELS,
+        total_containers=containers(),
+        avg_berth_operation_hours=mean("berth_operation_time"),
+        avg_total_operation_hours=mean("operation_time"),
+        delayed_calls=delayed_rows(),
+    ).withColumn("delay_percentage", percent(F.col("delayed_calls"), F.col("total_calls")))
 
 
 def port_summary(spark: SparkSession, location: str) -> DataFrame:
     """Calls, vessels, containers, working hours and delays, with the busiest port first."""
-    summary = per_port(Star(spark, location), **summary_figures())
-    return summary.orderBy(F.desc_nulls_first("total_containers"), "port_name")
+    return port_dashboard(Star(spark, location)).orderBy(F.desc_nulls_first("total_containers"), "port_name")
 
 
 def port_idle_time(spark: SparkSession, location: str) -> DataFrame:
@@ -44,7 +44,7 @@ def port_idle_time(spark: SparkSession, location: str) -> DataFrame:
         avg_idle_before=mean("idle_time_before_ops"),
         avg_idle_after=mean("idle_time_after_ops"),
         avg_anchorage_hours=mean("anchorage_time_in_hours"),
-        calls=calls(),
+        calls=CALLS,
     ).orderBy(F.desc_nulls_first("avg_idle_before"), "port_name")
 
 
@@ -52,7 +52,7 @@ def port_productivity_ranking(spark: SparkSession, location: str) -> DataFrame:
     """All ports ranked by mean berth productivity. A port that reports none ranks first."""
     ports = per_port(
         Star(spark, location),
-        calls=calls(),
+        calls=CALLS,
         avg_berth_productivity=mean("berth_prdvty"),
         avg_vessel_productivity=mean("vessel_gross_prdvty"),
     )
@@ -82,7 +82,7 @@ def operational_kpis(spark: SparkSession, location: str) -> DataFrame:
         gate_moves=F.sum("gate_moves"),
         damaged_per_1000=ratio(F.sum("damaged_containers").cast("decimal(20,0)") * 1000, containers()),
         avg_truck_time=mean("truck_processing_time"),
-        crane_hours=F.sum("crane_operating_hours").cast("double"),
+        crane_hours=total("crane_operating_hours").cast("double"),
         moves_per_cycle=ratio(containers(), F.sum("operating_cycles")),
     )
 

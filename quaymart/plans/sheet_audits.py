@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.cells import CellRule
@@ -14,7 +14,7 @@ from quaymart.model.record import FIELDS, FIELD_BY_NAME, Field, fields_named
 from quaymart.model.star import CALL, DATE, DIMENSIONS, FACT_LINKS, Dimension
 from quaymart.operators.cleaning import check, clean, each_fault, fields_by_rule
 from quaymart.operators.joins import look_up
-from quaymart.operators.rows import labelled_rows, literal_table, union_all
+from quaymart.operators.rows import literal_table, union_all
 from quaymart.operators.sizes import spread
 from quaymart.sources.messages import OFFSET, FolderTopic, check_messages, message_values
 from quaymart.sources.sheet import ROW_NO, raw_sheet, sheet_values
@@ -115,17 +115,13 @@ def derived_identifier_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _disagreements(
-    spark: SparkSession, location: str, derived: dict[str, Column], inputs: Sequence[str], sql_type: str
+    spark: SparkSession, location: str, derived: dict[str, str], inputs: Sequence[str], sql_type: str
 ) -> DataFrame:
-    pairs = {
-        FIELD_BY_NAME[name].column: {"reported": F.col(name).cast(sql_type), "derived": value.cast(sql_type)}
-        for name, value in derived.items()
-    }
-    return (
-        sheet_values(spark, location, *inputs, *derived)
-        .select(ROW_NO, labelled_rows("field_name", pairs))
-        .where("derived IS NOT NULL AND reported IS DISTINCT FROM derived")
-    )
+    values = sheet_values(spark, location, *inputs, *derived)
+    worked_out = values.selectExpr(ROW_NO, *derived, *(f"{rule} AS derived_{name}" for name, rule in derived.items()))
+    pairs = (f"'{FIELD_BY_NAME[name].column}', {sql_type}({name}), {sql_type}(derived_{name})" for name in derived)
+    fields = f"stack({len(derived)}, {', '.join(pairs)}) AS (field_name, reported, derived)"
+    return worked_out.selectExpr(ROW_NO, fields).where("derived IS NOT NULL AND reported IS DISTINCT FROM derived")
 
 
 def batch_stream_reconciliation(spark: SparkSession, location: str) -> DataFrame:

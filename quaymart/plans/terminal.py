@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.exact import mean, percent, ratio, sample_deviation
+from quaymart.functions.exact import mean, percent, ratio, sample_deviation, total
 from quaymart.model.star import BERTH, EQUIPMENT, FACT, PORT
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import union_all
@@ -89,8 +89,8 @@ def equipment_performance(spark: SparkSession, location: str) -> DataFrame:
     star = Star(spark, location)
     operating, networking = F.sum("eqp_operating_time"), F.sum("eqp_networking_time")
     per_unit = star.facts.groupBy(EQUIPMENT.key).agg(
-        operating.alias("eqp_operating_time"),
-        networking.alias("eqp_networking_time"),
+        total("eqp_operating_time").cast("decimal(20,2)").alias("eqp_operating_time"),
+        total("eqp_networking_time").cast("decimal(20,2)").alias("eqp_networking_time"),
         F.count("eqp_operating_time").alias("timed"),
     )
     return (

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.exact import mean, percent, precise_mean, ratio
+from quaymart.functions.exact import mean, percent, precise_mean, ratio, total
 from quaymart.model.star import FACT, PORT, SERVICE, SHIP_OWNER, VESSEL
+from quaymart.operators.grouping import summarize
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import top_ranked
 from quaymart.operators.sizes import broadcast_if_small
-from quaymart.plans.common import calls, containers, delayed_rows, vessels, with_port_name
+from quaymart.plans.common import CALLS, VESSELS, calls, containers, delayed_rows, vessels, with_port_name
 from quaymart.sources.star import Star
 
 # In the efficiency index, a delay weight of 1 costs as much as this many hours.
@@ -87,7 +88,7 @@ def vessel_vs_port_average(spark: SparkSession, location: str, top: int = 20, mi
     port_means = star.facts.groupBy(PORT.key).agg(mean("operation_time").alias("port_avg_operation_time"))
     ports = broadcast_if_small(with_port_name(port_means, star), bound=star.read(PORT))
     pairs = star.facts.groupBy(VESSEL.key, PORT.key).agg(
-        calls().alias("calls"), F.sum("operation_time").alias("hours"), F.count("operation_time").alias("timed")
+        calls().alias("calls"), total("operation_time").alias("hours"), F.count("operation_time").alias("timed")
     )
     excess_hours = F.col("hours") - F.col("port_avg_operation_time").cast("decimal(10,2)") * F.col("timed")
     return (
@@ -160,17 +161,15 @@ def service_performance(spark: SparkSession, location: str) -> DataFrame:
     services = star.read(SERVICE)
     # Grouping by a number rather than by two texts keeps the shuffled rows narrow.
     known = services.select(SERVICE.key, F.col(SERVICE.key).alias("found_key"))
-    totals = (
-        look_up(star.facts, {SERVICE.key: known})
-        .groupBy(F.col("found_key").alias(SERVICE.key))
-        .agg(
-            calls().alias("total_calls"),
-            vessels().alias("unique_vessels"),
-            containers().alias("total_containers"),
-            mean("operation_time").alias("avg_operation_hours"),
-            mean("berth_prdvty").alias("avg_berth_productivity"),
-            delayed_rows().alias("delayed_calls"),
-        )
+    totals = summarize(
+        look_up(star.facts, {SERVICE.key: known}).withColumn(SERVICE.key, F.col("found_key")),
+        [SERVICE.key],
+        total_calls=CALLS,
+        unique_vessels=VESSELS,
+        total_containers=containers(),
+        avg_operation_hours=mean("operation_time"),
+        avg_berth_productivity=mean("berth_prdvty"),
+        delayed_calls=delayed_rows(),
     )
     return (
         totals.join(services, SERVICE.key, "left")

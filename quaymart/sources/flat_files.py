@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from quaymart.model.record import FIELDS, Kind
 from quaymart.sources.json_records import decode_objects
-from quaymart.sources.sheet import ROW_NO
+from quaymart.sources.sheet import FILE_ID, ROW_NO
 from quaymart.storage.scratch import Scratch
 
 _CELLS = [field.column for field in FIELDS]
-_FILE = "_metadata.file_path AS file"
+_FILE = f"_metadata.file_path AS {FILE_ID}"
 
 
 def read_csv(
     spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The raw rows of RFC 4180 files, and their malformed lines as ``file`` and ``line``.
+    """The raw rows of RFC 4180 files, and each malformed ``line``, both with their path as ``file_id``.
 
     Each file's header must list ``row_no`` and the 66 columns in sheet order. The line end is
     detected per file, and line breaks of that kind inside cells then become ``\\n``; give
@@ -55,4 +55,4 @@ def read_json_lines(spark: SparkSession, path: str, scratch: Scratch) -> tuple[D
 
 def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_malformed = F.col("line").isNotNull()
-    return parsed.where(~is_malformed).drop("file", "line"), parsed.where(is_malformed).select("file", "line")
+    return parsed.where(~is_malformed).drop("line"), parsed.where(is_malformed).select(FILE_ID, "line")

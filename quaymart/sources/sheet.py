@@ -12,6 +12,9 @@ from quaymart.storage.folders import Folder
 SHEET = "operation_sheet"
 ROW_NO = "row_no"
 
+# Where rows come from many files, this column tells apart those with the same number.
+FILE_ID = "file_id"
+
 
 def sheet_path(spark: SparkSession, location: str) -> str:
     """Where a location keeps its sheet."""

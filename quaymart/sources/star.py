@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.model.rejects import RejectTable
 from quaymart.model.star import FACT, TABLES, Dimension, Table
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import AppendTable, current_version
@@ -20,10 +21,10 @@ class Star:
         folder = Folder(spark, location)
         self.folder = current_version(folder) or folder
 
-    def table(self, table: Table) -> AppendTable:
+    def table(self, table: Table | RejectTable) -> AppendTable:
         return AppendTable(self.folder.table(table.name), table.schema)
 
-    def read(self, table: Table, *columns: str) -> DataFrame:
+    def read(self, table: Table | RejectTable, *columns: str) -> DataFrame:
         """A table as it is now. If ``columns`` are given, only its key and these."""
         rows = self.table(table).read()
         return rows.selectExpr(table.key, *columns) if columns else rows

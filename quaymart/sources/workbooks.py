@@ -14,12 +14,11 @@ from quaymart.model.record import FIELDS
 from quaymart.operators.joins import look_up
 from quaymart.operators.sizes import spread
 from quaymart.shipping import ship_with_tasks
+from quaymart.sources.sheet import FILE_ID, ROW_NO
 from quaymart.sources.xlsx import first_tab_rows
 from quaymart.storage.scratch import Scratch
 
 WORKBOOKS = "workbook_files"
-FILE_ID = "file_id"
-SHEET_ROW = "sheet_row"
 
 _ROWS_PER_BATCH = 2048
 
@@ -39,7 +38,7 @@ def unpack_workbooks(files: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
     ship_with_tasks(__name__, first_tab_rows.__module__)
     files = spread(files.select(FILE_ID, "file_name", "file_bytes"), FILE_ID)
     cells = ", ".join(f"{field.column} string" for field in FIELDS)
-    schema = f"{FILE_ID} {dict(files.dtypes)[FILE_ID]}, file_name string, reason string, {SHEET_ROW} bigint, {cells}"
+    schema = f"{FILE_ID} {dict(files.dtypes)[FILE_ID]}, file_name string, reason string, {ROW_NO} bigint, {cells}"
     unpacked = scratch.save(files.mapInArrow(partial(_unpack, {f.source: f.column for f in FIELDS}), schema))
     is_refusal = F.col("reason").isNotNull()
     refused = scratch.save(unpacked.where(is_refusal).select(FILE_ID, "file_name", "reason"))
@@ -49,7 +48,7 @@ def unpack_workbooks(files: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
 
 
 def _unpack(columns: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [FILE_ID, "file_name", "reason", SHEET_ROW, *columns.values()]
+    names = [FILE_ID, "file_name", "reason", ROW_NO, *columns.values()]
     for batch in batches:
         types = [batch.schema.field(FILE_ID).type, pa.string(), pa.string(), pa.int64(), *[pa.string()] * len(columns)]
         rows = (

@@ -72,9 +72,7 @@ class AppendTable:
 
     def append_once(self, rows: DataFrame, part: str) -> int:
         """Add ``rows`` unless an earlier attempt has, and return the number of rows in the part."""
-        if self.has(part):
-            return AppendTable(self.folder, rows.schema.toDDL()).read(part).count()
-        return self.append(rows, part)
+        return self.read(part).count() if self.has(part) else self.append(rows, part)
 
     def append_empty(self, part: str) -> None:
         """Mark ``part`` as finished without adding rows."""

@@ -5,13 +5,18 @@ import pytest
 from quaymart.definitions import definition
 from quaymart.jobs.batch_loads import workbook_warehouse_load
 from quaymart.jobs.drills import PlannedStop, StoppingWarehouse
+from quaymart.jobs.marts import MonthlyTrendMart
 from quaymart.loading.batch import Mode, load_batch, run_batch_load
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.staging import SERIAL, stage
-from quaymart.loading.warehouse import QUARANTINE, Warehouse
-from quaymart.model.star import DIMENSIONS, FACT, PORT, TABLES, VESSEL
+from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import QUARANTINE
+from quaymart.model.star import CALL, DATE, DIMENSIONS, FACT, PORT, TABLES, VESSEL
+from quaymart.plans.trends import monthly_trend
 from quaymart.plans.warehouse_audits import warehouse_row_counts
+from quaymart.sources.sheet import sheet_path
 from quaymart.sources.star import Star
+from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import Scratch
 from tests.builders import record_workbook, write_sheet, write_tables
 from tests.comparing import rows_of, run_sql
@@ -39,7 +44,7 @@ def test_a_load_reports_what_it_did_and_a_second_start_touches_nothing(spark, sh
     report = run_batch_load(spark, sheet, location)
     assert (report.outcome, report.rows_read, report.rows_refused) == ("loaded", 4, 2)
     assert report.rows_written == dict(rows_of(warehouse_row_counts(spark, location)))
-    quarantine = Warehouse(spark, location).side_table(QUARANTINE).read()
+    quarantine = Warehouse(spark, location).read(QUARANTINE)
     assert rows_of(quarantine, "row_no", "loa", "reasons") == [
         (2, None, "call_id_conflict"),
         (3, "12 approx", "bad_type"),
@@ -57,11 +62,32 @@ def test_a_stopped_load_is_finished_with_its_keys_kept(spark, sheet, location):
     members = {dimension: rows_of(warehouse.read(dimension)) for dimension in DIMENSIONS}
     assert members[VESSEL] and not warehouse.has_facts()
 
-    assert load_batch(warehouse, sheet).rows_refused == warehouse.side_table(QUARANTINE).read().count() == 2
+    assert load_batch(warehouse, sheet).rows_refused == warehouse.read(QUARANTINE).count() == 2
     assert {dimension: rows_of(warehouse.read(dimension)) for dimension in DIMENSIONS} == members
     assert rows_of(with_natural_keys(warehouse.facts, warehouse), "call_key", "ship_owner_id") == [(0, "O1"), (1, "O1")]
 
 
+def test_loads_of_different_formats_share_one_quarantine(spark, tiny, location, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "north.json").write_text('{"row_no": 1, "call_key": -1, "operation_time": "long"}')
+    (exports / "south.json").write_text('{"row_no": 1, "call_key": -2}')
+    first = run_batch_load(spark, sheet_path(spark, tiny), location, tables=[CALL])
+    assert run_batch_load(spark, str(exports), location, Mode.APPEND, "json", [CALL]).rows_written == {CALL.name: 1}
+    quarantine = rows_of(Star(spark, location).read(QUARANTINE), "file_id", "operation_time")
+    assert len(quarantine) == first.rows_refused + 1 and quarantine[0] == (f"file:{exports}/north.json", "long")
+
+
+def test_a_refresh_after_a_load_rewrites_only_the_months_it_touched(spark, tiny, location, tmp_path):
+    late_and_new = ({"call_key": -1, "arvl_dt": "2022-05-05"}, {"call_key": -2, "arvl_dt": "2030-01-01"})
+    mart = MonthlyTrendMart(Folder(spark, tmp_path / "marts"))
+    mart.publish(Warehouse.copy_of(Star(spark, tiny), location, [DATE, FACT]))
+    report = run_batch_load(spark, write_sheet(tmp_path / "in", *late_and_new), location, Mode.APPEND)
+    revision = mart.refresh_after(Star(spark, location), [report.load_id])
+    assert rows_of(mart.read().where(f"revision = {revision}"), "year", "month") == [(2022, 5), (2030, 1)]
+    assert rows_of(mart.read().drop("revision")) == rows_of(monthly_trend(spark, location))
+
+
 def test_a_failed_full_reload_leaves_the_old_warehouse(spark, tiny, location):
     before = Warehouse.copy_of(Star(spark, tiny), location, [PORT]).read(PORT).count()
     with pytest.raises(ValueError, match="lacks the columns"):

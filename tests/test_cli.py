@@ -3,7 +3,8 @@
 import pytest
 
 from quaymart.cli import FULL_RELOAD_VARIABLE, main
-from quaymart.loading.warehouse import MALFORMED_LINES, Warehouse
+from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import MALFORMED_LINES
 from quaymart.sources.database import URL_VARIABLE
 from quaymart.storage.folders import Folder
 from quaymart.streaming.filters import slow_operations
@@ -52,7 +53,7 @@ def test_the_environment_can_turn_the_full_reload_on(spark, run, tiny, tmp_path,
     run("load", tmp_path / "export.json", tmp_path / "warehouse", "--format", "json")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert rows_of(warehouse.facts, "call_key") == [(7,)]
-    assert rows_of(warehouse.side_table(MALFORMED_LINES).read(), "line") == [("not a record",)]
+    assert rows_of(warehouse.read(MALFORMED_LINES), "line") == [("not a record",)]
 
 
 def test_an_export_needs_a_database(run, tiny, monkeypatch):

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from quaymart.functions.calendar import calendar_attributes, micros_between, period_start
-from quaymart.functions.exact import mean, percent, ratio, sample_deviation
+from quaymart.functions.exact import mean, percent, ratio, rounded_quotient, sample_deviation, total
 from quaymart.operators.rows import literal_table
 from tests.comparing import rows_of
 
@@ -34,6 +34,15 @@ def test_a_ratio_without_a_divisor_is_null(spark):
     assert rows_of(table.select(ratio(F.col("top"), F.col("bottom")))) == [(None,)] * 3
 
 
+def test_totals_and_whole_quotients_are_exact(spark):
+    dice = random.Random(4)
+    values = [Decimal(dice.randrange(1 - 10**10, 10**10)) / 10**places for places in (2, 4) for _ in range(2000)]
+    table = literal_table(spark, [(value,) for value in values], "x decimal(12,4)")
+    assert rows_of(table.agg(total("x"))) == [(sum(values),)]
+    quotients = spark.range(-9, 10).selectExpr("id", rounded_quotient("id", "4"))
+    assert rows_of(quotients) == [(n, round(100 * rounded(Fraction(n, 400)))) for n in range(-9, 10)]
+
+
 def test_means_and_deviations_match_exact_arithmetic(spark):
     dice = random.Random(2)
     groups = [[Decimal(dice.randrange(-4, 9)) / 100 for _ in range(dice.choice([2, 4, 9]))] for _ in range(300)]
@@ -60,5 +69,5 @@ def test_calendar_attributes_around_new_year(spark):
 def test_clock_arithmetic_ignores_daylight_saving(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 01:00:00' AS a, TIMESTAMP_NTZ '2024-03-10 02:44:59.5' AS b")
-    found = times.select(micros_between(F.col("a"), F.col("b")), period_start("b", 15))
+    found = times.select(F.expr(micros_between("a", "b")), period_start("b", 15))
     assert rows_of(found) == [(6_299_500_000, datetime(2024, 3, 10, 2, 30))]

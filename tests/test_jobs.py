@@ -7,8 +7,9 @@ import pytest
 from quaymart.catalog import STANDARD_REPORTS
 from quaymart.definitions import definition
 from quaymart.jobs import batch_loads, dimensions, drills, exchange, maintenance, marts, stream_loads
-from quaymart.loading.warehouse import DEAD_LETTERS, QUARANTINE, Warehouse
+from quaymart.loading.warehouse import Warehouse
 from quaymart.model.record import MESSAGE_FIELDS
+from quaymart.model.rejects import DEAD_LETTERS, QUARANTINE
 from quaymart.model.star import FACT
 from quaymart.operators.cleaning import check
 from quaymart.plans.warehouse_audits import referential_audit
@@ -93,7 +94,7 @@ def test_loads_that_run_at_once_double_nothing_and_lose_nothing(spark, odd, tmp_
     assert set(rows_of(audit, "clashing_keys", "doubled_members")) == {(0, 0)}
     assert set(rows_of(referential_audit(spark, str(tmp_path)), "orphan_rows")) == {(0,)}
     warehouse = Warehouse(spark, str(tmp_path))
-    refused = sum(warehouse.side_table(name).read().count() for name in (QUARANTINE, DEAD_LETTERS))
+    refused = sum(warehouse.read(name).count() for name in (QUARANTINE, DEAD_LETTERS))
     records = "SELECT count(DISTINCT msg_offset) + (SELECT count(*) FROM operation_sheet) FROM operation_messages"
     assert [(warehouse.facts.count() + refused,)] == run_sql(records, odd)[1]
 

@@ -1,6 +1,7 @@
 """The operators against brute force, and their balance when one key holds a third of the rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quaymart.definitions import definition
 from quaymart.operators import components, sizes
-from quaymart.operators.joins import absent_from, look_up
+from quaymart.operators.grouping import Distinct, summarize
+from quaymart.operators.joins import absent_from, look_up, look_up_for_wide
 from quaymart.operators.ordered import OrderedGroups
 from quaymart.operators.pagerank import pagerank
 from quaymart.operators.rows import first_per_key, literal_table
@@ -44,6 +46,24 @@ def test_every_method_of_look_up_equals_a_plain_join(skewed, labels, as_if_large
     assert rows_of(look_up(rows, {"key": labels}, how)) == rows_of(rows.join(labels, "key", how))
 
 
+def test_wide_rows_are_shuffled_once_for_several_large_tables(skewed, labels, as_if_large, capsys):
+    rows = materialize(skewed.selectExpr("*", "id % 7 AS other", "'wide' AS payload"))
+    tables = {"key": labels, "other": labels.toDF("other", "other_label")}
+    found = look_up_for_wide(rows, "id", tables)
+    found.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*payload", capsys.readouterr().out)) == 1
+    plain = rows.join(tables["key"], "key", "left").join(tables["other"], "other", "left")
+    assert rows_of(found, *plain.columns) == rows_of(plain)
+
+
+@pytest.mark.parametrize("group", [[], ["key"]])
+def test_summarize_equals_one_aggregation(skewed, group):
+    rows = skewed.selectExpr("*", "nullif(id % 5, 0) AS kind")
+    found = summarize(rows, group, kinds=Distinct("kind"), total=F.sum("kind"), ids=Distinct("id"))
+    plain = rows.groupBy(*group).agg(F.count_distinct("kind"), F.sum("kind"), F.count_distinct("id"))
+    assert rows_of(found) == rows_of(plain)
+
+
 def test_look_up_spreads_hot_keys(skewed, labels, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     assert largest_share(skewed.join(labels, "key", "left")) > 1 / 3

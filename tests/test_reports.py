@@ -36,16 +36,22 @@ def test_on_empty_tables(spark, empty, report):
 
 def test_a_report_reads_only_its_columns(spark, tiny, capsys):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(ports.port_idle_time(spark, tiny), capsys))
-    assert sorted(schema.count(":") for schema in schemas) == [2, 5]
+    assert sorted(re.findall(r"(\w+):", schema) for schema in schemas) == [
+        ["call_key", "port_key"],
+        ["port_key", "idle_time_before_ops", "idle_time_after_ops", "anchorage_time_in_hours"],
+        ["port_key", "port_name"],
+    ]
 
 
 def test_a_filter_reaches_the_scan(spark, tiny, capsys):
     assert "GreaterThan(containers_handled,0)" in plan_of(overview.container_type_distribution(spark, tiny), capsys)
 
 
-@pytest.mark.parametrize("report", [overview.delay_statistics, overview.productivity_averages])
-def test_several_metrics_share_one_scan(spark, tiny, capsys, report):
-    assert plan_of(report(spark, tiny), capsys).count("ReadSchema") == 1
+@pytest.mark.parametrize("report", [overview.delay_statistics, overview.productivity_averages, overview.export_summary])
+def test_several_metrics_read_no_column_twice(spark, tiny, capsys, report):
+    schemas = re.findall(r"ReadSchema: (.*)", plan_of(report(spark, tiny), capsys))
+    columns = re.findall(r"(\w+):", "".join(schemas))
+    assert len(columns) == len(set(columns)) > 2
 
 
 def test_a_ranking_is_cut_before_its_window(spark, tiny, capsys):

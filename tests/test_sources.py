@@ -124,7 +124,7 @@ def test_workbooks_give_back_their_cells_or_are_refused_whole(spark):
     files = literal_table(spark, [(at, "upload.xlsx", content) for at, content in enumerate(uploads)], schema)
     with Scratch(spark) as scratch:
         rows, refused = unpack_workbooks(files, scratch)
-        assert rows_of(rows, "file_id", "sheet_row") == [(0, 2), (0, 4), (1, 2)]
+        assert rows_of(rows, "file_id", "row_no") == [(0, 2), (0, 4), (1, 2)]
         assert rows_of(rows, *records[0]) == [tuple(record.values()) for record in records]
         reasons = {at: reason.partition(":")[0] for at, reason in rows_of(refused, "file_id", "reason")}
     assert reasons == {3: "missing_columns", 4: "unreadable", 5: "unreadable", 6: "missing_columns", 7: "unreadable"}

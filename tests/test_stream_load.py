@@ -5,12 +5,13 @@ import pytest
 from quaymart.loading.compaction import compact
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.warehouse import Warehouse
+from quaymart.model.rejects import DEAD_LETTERS
 from quaymart.model.star import CALL, FACT, VESSEL
 from quaymart.plans.warehouse_audits import uniqueness_audit
 from quaymart.sources.messages import FolderTopic
 from quaymart.sources.star import Star
 from quaymart.streaming.feed import Feed
-from quaymart.streaming.load import dead_letter_table, start_stream_load
+from quaymart.streaming.load import start_stream_load
 from tests.builders import deliver, message
 from tests.comparing import assert_as_defined, rows_of
 from tests.odd_tables import odd_tables
@@ -42,7 +43,7 @@ def test_the_result_does_not_depend_on_how_the_stream_is_split(spark, odd, locat
 
     added = warehouse.facts.join(stored.facts, FACT.key, "anti")
     assert_as_defined(with_natural_keys(added, warehouse), "stream_warehouse_load", odd)
-    assert_as_defined(dead_letter_table(warehouse).read(), "stream_dead_letters", odd)
+    assert_as_defined(warehouse.read(DEAD_LETTERS), "stream_dead_letters", odd)
     assert set(rows_of(uniqueness_audit(spark, location), "clashing_keys", "doubled_members")) == {(0, 0)}
     assert len(reports) == 3
     assert sum(report.rows_read for report in reports) == len({sent["msg_offset"] for sent in messages})
@@ -53,7 +54,7 @@ def test_a_call_that_lost_its_id_keeps_losing(run_after):
     later = [message(4, call_key=2, call_id="B"), message(5, call_key=3), message(6, call_key=4, call_id="B")]
     warehouse = run_after(first, later, tables=[CALL])
     assert rows_of(warehouse.read(CALL, "call_id")) == [(1, "A"), (4, "B")]
-    assert rows_of(dead_letter_table(warehouse).read(), "msg_offset") == [(2,), (3,), (4,), (5,)]
+    assert rows_of(warehouse.read(DEAD_LETTERS), "msg_offset") == [(2,), (3,), (4,), (5,)]
 
 
 def test_starting_at_the_latest_skips_only_the_first_backlog(run_after):
@@ -74,4 +75,4 @@ def test_a_crashed_micro_batch_is_not_doubled_even_after_a_compaction(spark, loc
     assert rows_of(warehouse.read(VESSEL)) == vessels
     assert rows_of(warehouse.facts, "call_key", "vessel_key") == [(1, vessels[0][0]), (3, vessels[0][0])]
     assert warehouse.facts.select(FACT.key).distinct().count() == 2
-    assert rows_of(dead_letter_table(warehouse).read(), "msg_offset", "reasons") == [(2, "null_call_key")]
+    assert rows_of(warehouse.read(DEAD_LETTERS), "msg_offset", "reasons") == [(2, "null_call_key")]
