@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.model.star import ARRIVAL_KEY, PORT
@@ -42,7 +42,7 @@ def forecast_port_calls(
     prior_calls = SEASON_PRIOR_CALLS * F.lit(network_shares)[F.col("season")]
     share = (F.col("older") + F.col("recent") + prior_calls) / (older + recent + SEASON_PRIOR_CALLS)
     return (
-        counts.withColumn("forecast_calls", last_year * growth * share)
+        counts.withColumn("forecast_calls", _poisson_median(last_year * growth * share))
         .where(F.col("season") < months)
         .select(
             "port_name",
@@ -53,6 +53,11 @@ def forecast_port_calls(
     )
 
 
+def _poisson_median(expected: Column) -> Column:
+    """The count that is as often too high as too low. For a small port it errs less than the mean does."""
+    return F.greatest(F.floor(expected + 1 / 3 - F.try_divide(F.lit(0.02), expected)), F.lit(0)).cast("double")
+
+
 def _calls_by_season(star: Star, first_month: date) -> DataFrame:
     """Twelve rows per port with earlier calls: that month's calls two years ago, one year ago and now."""
     calls = with_port_name(with_arrival(first_facts(star, PORT.key, ARRIVAL_KEY), star, "full_date"), star)

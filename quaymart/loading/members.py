@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
 from quaymart.functions.calendar import calendar_attributes
 from quaymart.loading.staging import POSITION, SERIAL
-from quaymart.loading.warehouse import Warehouse, highest_key
+from quaymart.loading.warehouse import Warehouse
 from quaymart.model.star import CALL, DATE, DATE_ROLES, DIMENSIONS, Dimension
 from quaymart.operators.joins import absent_from, look_up
 from quaymart.operators.rows import first_per_key
@@ -67,9 +67,17 @@ def _new_members(records: DataFrame, stored: DataFrame | None, dimension: Dimens
 
 
 def _new_dates(records: DataFrame, stored: DataFrame | None) -> DataFrame:
-    day = DATE.natural_key
+    day, key = DATE.natural_key, DATE.key
     times = ", ".join(f"date({time})" for time in DATE_ROLES.values())
-    days = absent_from(records.selectExpr(f"explode(array({times})) AS {day}").dropna().distinct(), stored, day)
-    # The calendar bounds this window, however many records there are.
-    key = F.row_number().over(Window.orderBy(day)).cast("bigint") + highest_key(stored, DATE.key)
-    return days.withColumns({DATE.key: key, **calendar_attributes(day)})
+    days = records.selectExpr(f"explode(array({times})) AS {day}", f"bigint(NULL) AS {key}")
+    if stored is not None:
+        days = days.unionByName(stored.selectExpr(day, key))
+    # The calendar bounds this list, however many records there are.
+    absent = F.expr(f"sort_array(collect_list({day}) FILTER (WHERE {key} IS NULL)) AS absent")
+    return (
+        days.groupBy(day)
+        .agg(F.max(key).alias(key))
+        .agg(absent, F.expr(f"coalesce(max({key}), 0) AS highest"))
+        .selectExpr("highest", f"posexplode(absent) AS (at, {day})")
+        .withColumns({key: F.expr("highest + 1 + at"), **calendar_attributes(day)})
+    )

@@ -98,6 +98,6 @@ class Warehouse(Star):
         return max(0, highest_key(union_all(keys), "key")) if keys else 0
 
 
-def highest_key(rows: DataFrame | None, key: str) -> int:
+def highest_key(rows: DataFrame, key: str) -> int:
     """The highest ``key`` among ``rows``, or 0 if there are none."""
-    return 0 if rows is None else rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
+    return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]

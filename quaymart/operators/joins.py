@@ -7,15 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.sizes import is_small
+from quaymart.operators.sizes import estimated_bytes, is_small
 
 Key = str | tuple[str, ...]
 
 # A key is hot if it holds this share of a sample, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
-HOT_SAMPLE = 0.01
 SALTS_PER_PARTITION = 4
 
+# The sample is this share of the rows, and less where that would exceed SAMPLE_BYTES.
+SAMPLE_SHARE = 0.01
+SAMPLE_BYTES = 16 * 1024 * 1024
+
 _SALT = "_salt"
 
 
@@ -93,7 +96,7 @@ def _named_by(table: DataFrame, small_rows: DataFrame, key: Key) -> DataFrame:
 
 def _hot_hashes(rows: DataFrame, keys: list[Key]) -> list[list[int]]:
     """For each key, the hashes of its most frequent values. The sample only steers partitioning."""
-    sample = rows.sample(HOT_SAMPLE, seed=0)
+    sample = rows.sample(min(SAMPLE_SHARE, SAMPLE_BYTES / (1 + estimated_bytes(rows))), seed=0)
     hashes = sample.selectExpr(*(f"{_hash(key)} AS key_{at}" for at, key in enumerate(keys)))
     return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
 

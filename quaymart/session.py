@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,7 +22,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str = "quaymart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the defaults that ``spark-submit`` has not set otherwise."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in {"spark.app.name": name, **DEFAULT_SETTINGS}.items():
+    chosen = list((settings or {}).items())
+    # Python sees the settings of spark-submit only once it is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
+    for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

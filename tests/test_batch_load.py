@@ -1,25 +1,28 @@
 """The batch job's guarantees when it is stopped, repeated or given files."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quaymart.definitions import definition
 from quaymart.jobs.batch_loads import workbook_warehouse_load
 from quaymart.jobs.drills import PlannedStop, StoppingWarehouse
 from quaymart.jobs.marts import MonthlyTrendMart
-from quaymart.loading.batch import Mode, load_batch, run_batch_load
+from quaymart.loading.batch import Mode, RawBatch, load_batch, run_batch_load
 from quaymart.loading.facts import with_natural_keys
+from quaymart.loading.increment import Increment, load_increment
 from quaymart.loading.staging import SERIAL, stage
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.rejects import QUARANTINE
 from quaymart.model.star import CALL, DATE, DIMENSIONS, FACT, PORT, TABLES, VESSEL
 from quaymart.plans.trends import monthly_trend
 from quaymart.plans.warehouse_audits import warehouse_row_counts
-from quaymart.sources.sheet import sheet_path
+from quaymart.sources.sheet import raw_sheet, sheet_path
 from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder
-from quaymart.storage.scratch import Scratch
+from quaymart.storage.scratch import Scratch, materialize
 from tests.builders import record_workbook, write_sheet, write_tables
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_as_defined, rows_of, run_sql
 from tests.odd_tables import odd_tables
 
 RECORDS = (
@@ -67,6 +70,22 @@ def test_a_stopped_load_is_finished_with_its_keys_kept(spark, sheet, location):
     assert rows_of(with_natural_keys(warehouse.facts, warehouse), "call_key", "ship_owner_id") == [(0, "O1"), (1, "O1")]
 
 
+def test_a_load_survives_tasks_that_die_halfway(spark, odd, location):
+    @F.udf("boolean")
+    def survives(row_no):
+        if row_no % 50 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return True
+
+    sheet = materialize(raw_sheet(spark, odd).repartition(4))
+    batch, warehouse = RawBatch(sheet.where(survives("row_no"))), Warehouse.open(spark, location)
+    with Scratch(spark) as scratch:
+        report = load_increment(warehouse, Increment("only", batch.positioned, batch.checked(), QUARANTINE), scratch)
+    assert report.rows_read == report.rows_refused + report.rows_written[FACT.name] == sheet.count()
+    assert_as_defined(with_natural_keys(warehouse.facts, warehouse), "batch_warehouse_load", odd)
+    assert_as_defined(warehouse.read(QUARANTINE), "sheet_quarantine", odd)
+
+
 def test_loads_of_different_formats_share_one_quarantine(spark, tiny, location, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()

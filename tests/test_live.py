@@ -1,17 +1,17 @@
 """The live tables and filters: right at the end, however the stream was split and restarted."""
 
-from collections import Counter
 from shutil import copytree, ignore_patterns
 
 import pytest
 
-from quaymart.sources.messages import FolderTopic, message_values
+from quaymart.definitions import definition
+from quaymart.sources.messages import FolderTopic
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import UpsertTable
 from quaymart.streaming import filters, live
 from quaymart.streaming.feed import Feed
-from tests.builders import NOON, deliver, message
-from tests.comparing import assert_as_defined, rows_of
+from tests.builders import NOON, deliver, message, write_tables
+from tests.comparing import assert_as_defined, rows_of, run_sql
 from tests.odd_tables import odd_tables
 
 each_stream = pytest.mark.parametrize(
@@ -103,16 +103,15 @@ def test_a_horizon_forgets_old_offsets_but_not_old_figures(spark, tmp_path, tabl
     assert sum(state.numRowsDroppedByWatermark for run in query.recentProgress for state in run.stateOperators) == 1
 
 
-def test_daily_estimates_are_close(spark, data_dir):
-    location = str(data_dir / "sf0.1")
-    names = ("port_name", "call_key", "imo")
-    values = message_values(FolderTopic.at(spark, location).read(spark), *names).dropna(subset="port_name")
-    rows = rows_of(values.selectExpr("date(received_at)", *names))
-    deliveries = Counter((day, port) for day, port, _, _ in rows)
-    calls = Counter(seen[:2] for seen in {(day, port, call) for day, port, call, _ in rows if call is not None})
-    vessels = Counter(seen[:2] for seen in {(day, port, imo) for day, port, _, imo in rows if imo is not None})
-    table = live.live_approx_distinct(spark, location)
-    estimates = {(row.received_date, row.port_name): row for row in table.collect()}
-    assert {group: row.deliveries for group, row in estimates.items()} == deliveries
-    for group, row in estimates.items():
-        assert (row.approx_calls, row.approx_vessels) == pytest.approx((calls[group], vessels[group]), rel=0.05, abs=2)
+def test_daily_estimates_are_close_across_a_restart(tmp_path, run_after):
+    busy = [message(1000 + at, port_name="Dunmere", call_key=at % 2500, imo=at % 900) for at in range(3000)]
+    messages = odd_tables()["operation_messages"] + busy
+    run_after(live.live_approx_distinct, messages[::2])
+    estimates = rows_of(run_after(live.live_approx_distinct, messages[1::2]))
+    statement = f"""
+        SELECT port_name, received_at::DATE, sum(deliveries), count(DISTINCT call_key), count(DISTINCT imo)
+        FROM ({definition("message_records")}) WHERE port_name IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    exact = run_sql(statement, write_tables(tmp_path / "all", operation_messages=messages))[1]
+    assert [row[:3] for row in estimates] == [row[:3] for row in exact]
+    for estimate, figures in zip(estimates, exact):
+        assert estimate[3:] == pytest.approx(figures[3:], rel=0.05, abs=2)
