@@ -30,9 +30,8 @@ def month_of(time: str) -> Column:
 
 
 def period_start(time: str, minutes: int) -> Column:
-    """The start of the clock period that holds a time; ``minutes`` must divide an hour."""
-    minute = F.minute(time) - F.minute(time) % minutes
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time), minute)
+    """The start of the clock period that holds a time. Rows without a time are dropped."""
+    return F.window(time, f"{minutes} minutes").start
 
 
 def micros_between(start: str, end: str) -> str:

@@ -39,6 +39,9 @@ class Folder:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._file_system.getScheme() == "file"
+
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

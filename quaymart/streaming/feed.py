@@ -22,6 +22,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark's usual way of writing checkpoints starts several processes per file on a local disk.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _BROKER_TIME = "_broker_time"
 _settings_lock = threading.Lock()
 
@@ -75,7 +81,7 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.drop(_BROKER_TIME).writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_once)
-        with _stream_defaults(rows.sparkSession):
+        with _stream_defaults(progress):
             return writer.option("checkpointLocation", progress.path).start()
 
 
@@ -85,9 +91,10 @@ def once_per_offset(messages: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(progress: Folder) -> Iterator[None]:
     """Fill in unset settings while a query starts; it keeps a copy of them."""
-    defaults = dict(_STATE_SETTINGS)
+    spark = progress.spark
+    defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if progress.is_on_local_disk() else {})
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
