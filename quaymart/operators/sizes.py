@@ -42,10 +42,10 @@ def leaves_cores_idle(stored: DataFrame) -> bool:
     return splits < cores and len(stored.inputFiles()) < tasks_for(stored, cores)
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
-    """A table that is about to be parsed, dealt out by its unique ``key`` if it would leave cores idle."""
+def spread(stored: DataFrame, *key: str) -> DataFrame:
+    """A table that is about to be parsed, dealt out if it would leave cores idle. A unique ``key`` saves a sort."""
     if leaves_cores_idle(stored):
-        return stored.repartition(tasks_for(stored, stored.sparkSession.sparkContext.defaultParallelism), key)
+        return stored.repartition(tasks_for(stored, stored.sparkSession.sparkContext.defaultParallelism), *key)
     return stored
 
 

@@ -58,7 +58,7 @@ def fault_summary(spark: SparkSession, location: str) -> DataFrame:
     The example is a row number of the sheet or an offset of the feed, in which each offset counts once.
     """
     sheet = check(spread(raw_sheet(spark, location), ROW_NO))
-    feed = check_messages(spread(FolderTopic.at(spark, location).read(spark), OFFSET))
+    feed = check_messages(spread(FolderTopic.at(spark, location).read(spark)))
     faults = union_all(
         records.selectExpr(f"'{source}' AS source", f"{place} AS place", f"{each_fault()} AS (field, fault)")
         for source, records, place in (("sheet", sheet, ROW_NO), ("feed", feed, OFFSET))
@@ -128,7 +128,8 @@ def batch_stream_reconciliation(spark: SparkSession, location: str) -> DataFrame
     """The sheet against the message feed, call by call: who has it, and whether their containers agree."""
     values = (CALL.key, "containers_handled")
     sheet = sheet_values(spark, location, *values)
-    stream = message_values(FolderTopic.at(spark, location).read(spark), *values).select(OFFSET, *values).distinct()
+    messages = spread(FolderTopic.at(spark, location).read(spark))
+    stream = message_values(messages, *values).select(OFFSET, *values).distinct()
     calls = (
         union_all([sheet, stream])
         .groupBy(CALL.key)

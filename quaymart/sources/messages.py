@@ -23,6 +23,10 @@ MESSAGES = "operation_messages"
 OFFSET = "msg_offset"
 MESSAGE_SCHEMA = "msg_offset bigint, received_at timestamp_ntz, payload string"
 
+# A feed that may repeat an offset has this further column, which deals out the copies of a message over tasks.
+LANE = "_lane"
+LANES = 256
+
 StartPosition = Literal["earliest", "latest"]
 
 # Kafka counts offsets per partition. This many low bits of msg_offset hold the partition.
@@ -31,7 +35,7 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder to which messages are added as Parquet files. Files are read oldest first."""
+    """A folder to which messages are added as Parquet files, some more than once. Files are read oldest first."""
 
     path: str
     max_files_per_batch: int | None = None
@@ -54,8 +58,9 @@ class FolderTopic:
         # The file source takes a single file only if it is written as a pattern.
         parent, slash, name = self.path.rpartition("/")
         messages = reader.parquet(self.path if Folder(spark, self.path).is_folder() else f"{parent}{slash}{{{name}}}")
+        messages = messages.selectExpr("*", f"_metadata.row_index % {LANES} AS {LANE}")
         if leaves_cores_idle(self.read(spark)):
-            messages = messages.repartition(OFFSET)
+            messages = messages.repartition(OFFSET, LANE)
         last_skipped = self._last_skipped_offset(progress, start)
         return messages if last_skipped is None else messages.where(F.col(OFFSET) > last_skipped)
 

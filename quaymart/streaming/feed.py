@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaymart.sources.messages import OFFSET, FolderTopic, StartPosition, Topic
+from quaymart.sources.messages import LANE, OFFSET, FolderTopic, StartPosition, Topic
 from quaymart.storage.folders import Folder
 
 # State is kept off the heap, and each micro-batch uploads only its changes. A session's own choice wins.
@@ -37,9 +37,9 @@ class Feed:
     """Where messages come from, and how they are read.
 
     Without an ``interval``, such as ``"10 seconds"``, a query works off what has been delivered
-    and stops. By default every offset is remembered and no message is dropped for coming late.
-    A ``redelivery_horizon``, such as the topic's retention, bounds that memory: offsets that the
-    broker received longer ago than this are forgotten, and no longer accepted.
+    and stops. By default every offset of a folder is remembered, and no message is dropped for
+    coming late. A ``redelivery_horizon``, such as ``"7 days"``, bounds that memory: offsets that
+    the broker received longer ago than this are forgotten, and no longer accepted.
     """
 
     topic: Topic
@@ -80,14 +80,21 @@ class Feed:
                 write(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.drop(_BROKER_TIME).writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_once)
+        writer = rows.drop(_BROKER_TIME, LANE).writeStream.outputMode("update").trigger(**trigger)
         with _stream_defaults(progress):
-            return writer.option("checkpointLocation", progress.path).start()
+            return writer.foreachBatch(write_once).option("checkpointLocation", progress.path).start()
 
 
 def once_per_offset(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries, within and across micro-batches."""
-    return messages.dropDuplicates([column for column in (OFFSET, _BROKER_TIME) if column in messages.columns])
+    """Drop redeliveries, within and across micro-batches.
+
+    The copies of a message are first thinned out lane by lane, so that a flood of them does not
+    fall to one task. Spark reads each Kafka offset only once, so that feed needs no state at all.
+    """
+    if LANE not in messages.columns:
+        return messages
+    key = [column for column in (OFFSET, _BROKER_TIME) if column in messages.columns]
+    return messages.dropDuplicates([*key, LANE]).drop(LANE).dropDuplicates(key)
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from quaymart.operators.rows import union_all
 from quaymart.plans.common import containers, delayed_rows
 from quaymart.plans.estimates import distinct_sketch
 from quaymart.sources.json_records import IS_CORRUPT
-from quaymart.sources.messages import MESSAGE_SCHEMA, OFFSET, message_values
+from quaymart.sources.messages import LANES, MESSAGE_SCHEMA, OFFSET, message_values
 from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import output_folder
 from quaymart.storage.tables import UpsertTable
@@ -33,8 +33,6 @@ ALERT_WINDOW = "6 hours"
 ALERT_SLIDE = "1 hour"
 ALERT_MIN_MESSAGES = 5
 
-_CALL_SALTS = 256
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -95,7 +93,7 @@ def _window_kpis(deliveries: DataFrame) -> DataFrame:
     # The salted step first thins out a call that has a large share of the messages.
     first_sightings = (
         in_windows("call_key")
-        .select(*window, "call_key", F.pmod(F.hash(OFFSET), F.lit(_CALL_SALTS)).alias("salt"))
+        .selectExpr(*window, "call_key", f"pmod(hash(*), {LANES}) AS salt")
         .distinct()
         .drop("salt")
         .distinct()

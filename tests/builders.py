@@ -62,10 +62,11 @@ def deliver(topic: Path, messages: list[dict]) -> None:
     topic.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(messages, pa.schema(_SCHEMAS["operation_messages"]))
     number = len(list(topic.iterdir()))
-    path = topic / f"{number}.parquet"
-    pq.write_table(table, path)
+    hidden = topic / "_unfinished"
+    pq.write_table(table, hidden)
     # Files are read in the order of their times, which must therefore differ.
-    os.utime(path, (NOON.timestamp() + number,) * 2)
+    os.utime(hidden, (NOON.timestamp() + number,) * 2)
+    hidden.rename(topic / f"{number}.parquet")
 
 
 def text_row(cells: list) -> str:

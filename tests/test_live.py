@@ -5,7 +5,7 @@ from shutil import copytree, ignore_patterns
 import pytest
 
 from quaymart.definitions import definition
-from quaymart.sources.messages import FolderTopic
+from quaymart.sources.messages import LANES, FolderTopic
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import UpsertTable
 from quaymart.streaming import filters, live
@@ -86,6 +86,28 @@ def test_a_replayed_micro_batch_counts_once(run_after, monkeypatch):
     assert rows_of(counts, "deliveries", "messages") == [(3, 2)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path):
+    deliver(tmp_path / "topic", [message(1)] * 5000)
+    query = live.FEED_HEALTH.start(Feed(FolderTopic(str(tmp_path / "topic"))), Folder(spark, tmp_path))
+    query.awaitTermination()
+    passed_on = [state.numRowsUpdated for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert sorted(passed_on) == [1, LANES]
+    assert rows_of(live.FEED_HEALTH.read(Folder(spark, tmp_path)), "deliveries", "messages") == [(5000, 1)]
+
+
+def test_a_table_can_be_read_while_its_stream_runs(spark, tmp_path):
+    output = Folder(spark, tmp_path)
+    deliver(tmp_path / "topic", [])
+    query = live.FEED_HEALTH.start(Feed(FolderTopic(str(tmp_path / "topic")), interval="100 milliseconds"), output)
+    try:
+        for offset in (1, 2):
+            deliver(tmp_path / "topic", [message(offset)])
+            query.processAllAvailable()
+            assert query.isActive and rows_of(live.FEED_HEALTH.read(output), "messages") == [(offset,)]
+    finally:
+        query.stop()
+
+
 def test_a_table_is_empty_before_the_first_message(spark, tmp_path):
     board = live.VESSEL_STATUS.read(Folder(spark, tmp_path))
     assert board.columns[0] == "imo" and board.isEmpty()

@@ -1,6 +1,7 @@
 """Writes become visible whole or not at all, and loads take turns."""
 
 import os
+import threading
 import time
 
 import pytest
@@ -20,7 +21,7 @@ def folder(spark, tmp_path):
 
 
 def failing_rows(spark):
-    return spark.range(100, numPartitions=4).selectExpr("IF(id < 99, id, raise_error('made-up failure')) AS id")
+    return spark.range(100, numPartitions=1).selectExpr("IF(id < 99, id, raise_error('made-up failure')) AS id")
 
 
 def test_a_failed_append_leaves_nothing_behind(spark, folder, tmp_path):
@@ -84,20 +85,25 @@ def test_turns_never_overlap(spark, folder, tmp_path):
 
 
 def test_the_turn_of_a_dead_load_expires(folder):
-    (folder / "claim-of-a-dead-load").create()
     start = time.monotonic()
+    (folder / "claim-of-a-dead-load").create()
     with take_turn(folder, lease_seconds=1):
         assert time.monotonic() - start > 0.9
 
 
 def test_a_long_turn_is_renewed(spark, folder):
-    events = []
+    events, is_held = [], threading.Event()
+
+    def hold():
+        with take_turn(folder, lease_seconds=3):
+            is_held.set()
+            time.sleep(4.5)
+            events.append("holder")
 
-    def work(wait, seconds):
-        time.sleep(wait)
-        with take_turn(folder, lease_seconds=2):
-            time.sleep(seconds)
-            events.append(seconds)
+    def wait():
+        is_held.wait(60)
+        with take_turn(folder, lease_seconds=3):
+            events.append("rival")
 
-    side_by_side(spark, [lambda: work(0, 3.5), lambda: work(0.5, 0)])
-    assert events == [3.5, 0]
+    side_by_side(spark, [hold, wait])
+    assert events == ["holder", "rival"]

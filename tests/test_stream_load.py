@@ -8,7 +8,7 @@ from quaymart.loading.warehouse import Warehouse
 from quaymart.model.rejects import DEAD_LETTERS
 from quaymart.model.star import CALL, FACT, VESSEL
 from quaymart.plans.warehouse_audits import uniqueness_audit
-from quaymart.sources.messages import FolderTopic
+from quaymart.sources.messages import FolderTopic, KafkaTopic, from_kafka
 from quaymart.sources.star import Star
 from quaymart.streaming.feed import Feed
 from quaymart.streaming.load import start_stream_load
@@ -57,6 +57,23 @@ def test_a_call_that_lost_its_id_keeps_losing(run_after):
     assert rows_of(warehouse.read(DEAD_LETTERS), "msg_offset") == [(2,), (3,), (4,), (5,)]
 
 
+def test_records_in_kafkas_shape_load_without_streaming_state(spark, tmp_path, location):
+    class RecordedKafkaTopic(KafkaTopic):
+        def stream(self, progress, start):
+            return from_kafka(spark.readStream.schema(records.schema).parquet(self.name))
+
+    records = spark.sql("""
+        SELECT partition, 0L AS offset, TIMESTAMP '2025-01-01' AS timestamp, binary(payload) AS value
+        FROM VALUES (0, '{"Call_Key": 1}'), (1, '{"Call_Key": 2}'), (2, 'heartbeat') AS sent (partition, payload)""")
+    records.write.parquet(str(tmp_path / "records"))
+    feed = Feed(RecordedKafkaTopic("broker.invalid:9092", str(tmp_path / "records")))
+    query = start_stream_load(spark, feed, location, str(tmp_path / "progress"), [CALL])
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert rows_of(Star(spark, location).read(CALL), "call_key") == [(1,), (2,)]
+    assert rows_of(Star(spark, location).read(DEAD_LETTERS), "payload") == [("heartbeat",)]
+
+
 def test_starting_at_the_latest_skips_only_the_first_backlog(run_after):
     run_after([message(1, call_key=1)], start="latest", tables=[CALL])
     warehouse = run_after([message(2, call_key=2)], start="latest", tables=[CALL])
