@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.joins import look_up
-from quaymart.shipping import ship_with_tasks
 from quaymart.storage.scratch import Scratch
+from quaymart.workers import ship_with_tasks
 
 COMPONENT = "component"
 EDGES_PER_MERGE = 2_000_000

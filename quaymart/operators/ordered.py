@@ -26,14 +26,16 @@ class OrderedGroups:
     """Rows in order within their group, to which columns about the earlier rows can be added."""
 
     _sliced: DataFrame
+    _one_slice_per_task: DataFrame
     _group: Sequence[str]
     _order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """``group`` must not be null, and ``order``, which ascends, must be unique within a group."""
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+        sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+        # A window's own hash partitioning could send several slices of a hot group to the same task.
+        return cls(sliced, sliced.repartitionById(len(sliced.inputFiles()), _SLICE), group, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -67,12 +69,12 @@ class OrderedGroups:
             .where(F.col(_CARRY).isNotNull())
         )
         sliced = (
-            self._sliced.withColumn(name, aggregate(value).over(_earlier(piece, self._order)))
+            self._one_slice_per_task.withColumn(name, aggregate(value).over(_earlier(piece, self._order)))
             .join(F.broadcast(carries), piece, "left")
             .withColumn(name, merge(F.col(name), F.col(_CARRY)))
             .drop(_CARRY)
         )
-        return replace(self, _sliced=sliced)
+        return replace(self, _sliced=sliced, _one_slice_per_task=sliced)
 
 
 def _earlier(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from quaymart.model.record import FIELDS
 from quaymart.operators.joins import look_up
 from quaymart.operators.sizes import spread
-from quaymart.shipping import ship_with_tasks
 from quaymart.sources.sheet import FILE_ID, ROW_NO
 from quaymart.sources.xlsx import first_tab_rows
 from quaymart.storage.scratch import Scratch
+from quaymart.workers import ship_with_tasks
 
 WORKBOOKS = "workbook_files"
 

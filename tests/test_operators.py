@@ -103,6 +103,7 @@ def test_ordered_groups_equal_windows(skewed, as_if_large, configure):
     ordered = OrderedGroups.of(rows, ["key"], ["id"])
     found = ordered.with_sum_before("sum", "value").with_max_before("max", "value").with_previous("previous", "value")
     assert rows_of(found.rows, "id", "sum", "max", "previous.value") == rows_of(wanted)
+    assert largest_share(found.rows.where("sum < 1e9")) < 2 / 16
 
 
 @pytest.mark.parametrize("node", [int, str])
