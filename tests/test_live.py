@@ -108,6 +108,12 @@ def test_a_table_can_be_read_while_its_stream_runs(spark, tmp_path):
         query.stop()
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, run_after):
+    before = spark.conf.getAll
+    run_after(live.live_vessel_status, [message(1)])
+    assert spark.conf.getAll == before
+
+
 def test_a_table_is_empty_before_the_first_message(spark, tmp_path):
     board = live.VESSEL_STATUS.read(Folder(spark, tmp_path))
     assert board.columns[0] == "imo" and board.isEmpty()

@@ -103,6 +103,7 @@ def test_ordered_groups_equal_windows(skewed, as_if_large, configure):
     ordered = OrderedGroups.of(rows, ["key"], ["id"])
     found = ordered.with_sum_before("sum", "value").with_max_before("max", "value").with_previous("previous", "value")
     assert rows_of(found.rows, "id", "sum", "max", "previous.value") == rows_of(wanted)
+    # The filter keeps the optimizer from dropping the window.
     assert largest_share(found.rows.where("sum < 1e9")) < 2 / 16
 
 
@@ -144,7 +145,7 @@ def test_port_network_rank(spark, request, tables):
     location = request.getfixturevalue(tables)
     legs = [row[:3] for row in run_sql(definition("port_to_port_legs"), location)[1]]
     ranks = rows_of(port_network_rank(spark, location))
-    assert {port: score for port, *_, score in ranks} == pytest.approx(legs and exact_pagerank(legs, 0.85) or {})
+    assert {port: score for port, *_, score in ranks} == pytest.approx(exact_pagerank(legs, 0.85) if legs else {})
     for port, legs_in, legs_out, _ in ranks:
         assert legs_in == sum(count for _, target, count in legs if target == port)
         assert legs_out == sum(count for source, _, count in legs if source == port)

@@ -4,6 +4,8 @@ import csv
 import json
 from datetime import datetime
 
+from pyspark.sql import DataFrameWriter
+
 from quaymart.model.record import FIELDS
 from quaymart.model.star import PORT
 from quaymart.operators.cleaning import fault_reasons
@@ -139,6 +141,22 @@ def test_an_export_inserts_only_absent_keys_and_changes_no_row(spark):
         assert rows_of(database.read(spark, PORT)) == [*first, (99, "new", "XB")]
 
 
+def test_an_export_survives_a_task_that_is_repeated_after_its_commit(spark, monkeypatch):
+    insert = DataFrameWriter.jdbc
+
+    def insert_twice(writer, *arguments):
+        monkeypatch.undo()
+        insert(writer, *arguments)
+        insert(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
+    ports = [(1, "Dunmere", None), (2, "Brakwater", "XA")]
+    with Database.embedded(spark) as database:
+        database.create_if_absent(spark, PORT)
+        assert database.insert_absent(literal_table(spark, ports, PORT.schema), PORT) == 2
+        assert rows_of(database.read(spark, PORT)) == ports
+
+
 def test_the_environment_names_the_database():
     assert Database.from_environment({}) is None
     # These credentials are made up for the test.

@@ -3,13 +3,14 @@
 import os
 import threading
 import time
+from types import SimpleNamespace
 
 import pytest
 
 from quaymart.concurrency import side_by_side
 from quaymart.operators.rows import literal_table
 from quaymart.storage.folders import Folder
-from quaymart.storage.scratch import Scratch
+from quaymart.storage.scratch import Scratch, shared_folder
 from quaymart.storage.tables import AppendTable, UpsertTable, read_table, replace_table, write_rows
 from quaymart.storage.turns import take_turn
 from tests.comparing import rows_of
@@ -71,6 +72,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     assert not Folder(spark, file).exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_turns_never_overlap(spark, folder, tmp_path):
     events = []
 
