@@ -4,7 +4,8 @@ Each pass sorts the edges so that a node's neighbours lie together, and every ta
 nodes that its own edges connect. Only the links between the pieces of different tasks go on to
 the next pass. A piece is named after a pseudo-randomly chosen node, so even a long chain
 shrinks by a constant factor per pass. The edges of a hub are split over tasks by the sort, and
-no task ever holds more than ``EDGES_PER_MERGE`` edges.
+no task ever holds more than ``EDGES_PER_MERGE`` edges. Once the links that are left fit into one
+merge, that merge is the last pass.
 """
 
 from __future__ import annotations
@@ -44,9 +45,9 @@ def _labels(edges: DataFrame) -> DataFrame:
         passes.append(labels)
         links = pieces.join(labels, "node").where("piece != label").select("piece", "label").distinct()
         edges, remaining = scratch.save_counted(links.toDF("node", "neighbour"))
-        if not remaining:
+        if remaining < EDGES_PER_MERGE:
             break
-    labels = passes.pop()
+    labels = scratch.save(_merged(edges.coalesce(1), seed=len(passes))) if remaining else passes.pop()
     for earlier in reversed(passes):
         followed = look_up(earlier, {"label": labels.toDF("label", "later")})
         labels = scratch.save(followed.select("node", F.coalesce("later", "label").alias("label")))
@@ -56,8 +57,11 @@ def _labels(edges: DataFrame) -> DataFrame:
 def _pieces(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with every piece that it lies in."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    ranks = (F.xxhash64(F.lit(seed), end) for end in edges.columns)
-    ranked = both_ways.orderBy("node", "neighbour").select("*", *ranks)
+    return _merged(both_ways.orderBy("node", "neighbour"), seed)
+
+
+def _merged(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.select("*", *(F.xxhash64(F.lit(seed), end) for end in edges.columns))
     node_type = edges.dtypes[0][1]
     return ranked.mapInArrow(partial(_merge_chunks, EDGES_PER_MERGE), f"node {node_type}, piece {node_type}")
 

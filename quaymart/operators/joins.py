@@ -13,6 +13,7 @@ Key = str | tuple[str, ...]
 
 # A key is hot if it holds this share of a sample, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
+MIN_HOT_SAMPLES = 3
 SALTS_PER_PARTITION = 4
 
 # The sample is this share of the rows, and less where that would exceed SAMPLE_BYTES.
@@ -44,7 +45,7 @@ def look_up(
             large[key] = table
     if large and is_small(source):
         for key, table in large.items():
-            joined = joined.join(F.broadcast(_named_by(table, source, key)), _columns(key), how)
+            joined = joined.join(_named_by(table, source, key), _columns(key), how)
     elif large:
         for (key, table), hot in zip(large.items(), _hot_hashes(source, list(large))):
             joined = _salted_join(joined, table, key, hot, how)
@@ -97,8 +98,14 @@ def _named_by(table: DataFrame, small_rows: DataFrame, key: Key) -> DataFrame:
 def _hot_hashes(rows: DataFrame, keys: list[Key]) -> list[list[int]]:
     """For each key, the hashes of its most frequent values. The sample only steers partitioning."""
     sample = rows.sample(min(SAMPLE_SHARE, SAMPLE_BYTES / (1 + estimated_bytes(rows))), seed=0)
-    hashes = sample.selectExpr(*(f"{_hash(key)} AS key_{at}" for at, key in enumerate(keys)))
-    return list(hashes.freqItems(hashes.columns, HOT_SHARE).first())
+    hashes = sample.selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key, hash)")
+    counts = hashes.groupingSets([["key", "hash"], []], "key", "hash").count()
+    total, *frequent = counts.orderBy(F.desc("count"), "key").take(1 + int(len(keys) / HOT_SHARE)) or [None]
+    hot = [[] for _ in keys]
+    for at, value, count in frequent:
+        if count >= max(MIN_HOT_SAMPLES, HOT_SHARE * total["count"] / len(keys)):
+            hot[at].append(value)
+    return hot
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: Key, hot: list[int], how: str) -> DataFrame:
@@ -107,6 +114,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: Key, hot: list[int], ho
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = f"{_hash(key)} IN ({', '.join(f'{value}L' for value in hot)})"
     salts = f"IF({is_hot}, {SALTS_PER_PARTITION * partitions}, 1)"
-    spread = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS {_SALT}")
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    spread = rows.selectExpr("*", f"pmod(hash({', '.join(hashable)}), {salts}) AS {_SALT}")
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {_SALT}")
     return spread.join(repeated, [*_columns(key), _SALT], how).drop(_SALT)

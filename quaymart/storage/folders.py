@@ -99,6 +99,14 @@ class OwnFolder(Folder):
     def set_change_time(self, seconds: float) -> None:
         self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files whose name ends in ``old``."""
+        for name in self.names_descending(""):
+            if name.endswith(old):
+                renamed = self / (name.removesuffix(old) + new)
+                if not self._file_system.rename((self / name)._hadoop_path, renamed._hadoop_path):
+                    raise OSError(f"could not rename {name} to {renamed.path}")
+
     def publish_as(self, target: Folder) -> bool:
         """Rename the folder to ``target`` in one step; False if that name is taken."""
         if target.exists():
