@@ -19,8 +19,6 @@ _PUSH, _MEET, _POP = 1, 0, -1
 # No UTF-8 text holds this byte, so it sorts after every way to go on.
 _BEYOND = b"\xff"
 
-_SO_FAR = Window.partitionBy("slice").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
-
 
 def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Each ``point`` that has prefixes, and the ``stack`` of their entries, the shortest first.
@@ -43,13 +41,14 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         .where("opens < closes")
         .selectExpr("prefix AS key", f"{_PUSH} AS step", "entry", "explode(sequence(opens + 1, closes)) AS slice")
     )
-    depth = F.sum("step").over(_SO_FAR).cast("int")
+    so_far = Window.partitionBy("slice").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    depth = F.sum("step").over(so_far).cast("int")
     nesting = pushes_and_pops.unionByName(reopened, allowMissingColumns=True).select(depth.alias("depth"))
     deepest = nesting.agg(F.max("depth")).first()[0] or 1
 
     # What a level of the stack holds is the entry that was last pushed onto it.
     levels = (
-        F.last(F.when((F.col("step") == _PUSH) & (F.col("depth") == level), F.col("entry")), True).over(_SO_FAR)
+        F.last(F.when((F.col("step") == _PUSH) & (F.col("depth") == level), F.col("entry")), True).over(so_far)
         for level in range(1, deepest + 1)
     )
     return (
