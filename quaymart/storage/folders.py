@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -49,8 +49,17 @@ class Folder:
         """The number of entries whose name starts with ``prefix``."""
         return len(self._entries(prefix))
 
+    def names(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the entries that start with it, in order, fetched in one call."""
+        jvm, entries = self.spark._jvm, self._entries(prefix)
+        if not entries:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/{prefix}")[1:]
+
     def names_descending(self, prefix: str) -> Iterator[str]:
-        """What follows ``prefix`` in the names of the entries that start with it, the greatest first."""
+        """The same names, the greatest first, fetched only as far as they are used."""
         return (entry.getPath().getName().removeprefix(prefix) for entry in reversed(self._entries(prefix)))
 
     def highest_number(self, prefix: str) -> int:
@@ -99,13 +108,12 @@ class OwnFolder(Folder):
     def set_change_time(self, seconds: float) -> None:
         self._file_system.setTimes(self._hadoop_path, int(seconds * 1000), -1)
 
-    def change_suffixes(self, old: str, new: str) -> None:
-        """Rename the files whose name ends in ``old``."""
-        for name in self.names_descending(""):
-            if name.endswith(old):
-                renamed = self / (name.removesuffix(old) + new)
-                if not self._file_system.rename((self / name)._hadoop_path, renamed._hadoop_path):
-                    raise OSError(f"could not rename {name} to {renamed.path}")
+    def rename_files(self, prefix: str, new_name: Callable[[str], str]) -> None:
+        """Rename the files that start with ``prefix``, each to the ``new_name`` of what follows it."""
+        for rest in self.names(prefix):
+            old, new = self / (prefix + rest), self / new_name(rest)
+            if not self._file_system.rename(old._hadoop_path, new._hadoop_path):
+                raise OSError(f"could not rename {old.path} to {new.path}")
 
     def publish_as(self, target: Folder) -> bool:
         """Rename the folder to ``target`` in one step; False if that name is taken."""
