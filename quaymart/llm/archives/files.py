@@ -49,7 +49,7 @@ def write_records(records: DataFrame, path: str, suffix: str, level: int = 1) ->
     target = Folder(records.sparkSession, path)
     with target.draft() as draft:
         members.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(draft.path, "none", lineSep="\0")
-        draft.change_suffixes(".txt", suffix)
+        draft.rename_files("part-", lambda name: name.removesuffix(".txt") + suffix)
         draft.publish_next(target, "batch-")
 
 

@@ -29,6 +29,7 @@ FURNITURE_WORDS = frozenset(
 )
 _STATE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile(r"<[A-Za-z/!]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The open elements that a start tag ends by itself.
@@ -58,6 +59,8 @@ class Node:
 
 def parse(html: str) -> list[Node]:
     """The visible elements in page order, the body first. Missing and stray end tags are mended."""
+    if cut_off_tag := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off_tag.start()]
     builder = _TreeBuilder()
     # Older Pythons raise on a marked section that they do not know. Browsers take any for a comment.
     builder.feed(html.replace("<![", "<!-["))
