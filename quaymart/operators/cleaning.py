@@ -43,23 +43,19 @@ def clean(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def check(raw: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """As ``clean``, for whole records. Adds ``faults``: a list of ``column:fault``, empty for a sound record.
 
-    Each rule runs over the list of all cells that it reads. Written out for 66 columns, the rules
-    would generate so much code that compiling it takes longer than most loads.
+    Only a cell that has no clean value is examined for its fault.
     """
-    lists, values, faults = [], {}, []
-    for number, (rule, alike) in enumerate(fields_by_rule(raw, fields).items()):
-        cells, cleaned = f"_cells_{number}", f"_values_{number}"
-        columns = ", ".join(field.column for field in alike)
-        lists.append(f"array({columns}) AS {cells}")
-        lists.append(f"transform(array({columns}), cell -> {rule.value('cell')}) AS {cleaned}")
-        values |= {field: f"get({cleaned}, {at}) AS {field.name}" for at, field in enumerate(alike)}
-        if rule.domain.can_refuse:
-            labels = ", ".join(f"'{field.column}:'" for field in alike)
-            fault = f"array({labels})[at] || {rule.fault(f'{cells}[at]')}"
-            faults.append(f"transform({cleaned}, (value, at) -> IF(value IS NULL, {fault}, NULL))")
-    others = _other_columns(raw)
-    return raw.selectExpr(*others, *lists).selectExpr(
-        *others, *(values[field] for field in fields), f"concat_ws(',', {', '.join(faults)}) AS {FAULTS}"
+    rules, others = cell_rules(raw, fields), _other_columns(raw)
+    values = (f"{rule.value(field.column)} AS _{field.name}" for field, rule in rules.items())
+    faults = (
+        f"IF(_{field.name} IS NULL, '{field.column}:' || {rule.fault(field.column)}, NULL)"
+        for field, rule in rules.items()
+        if rule.domain.can_refuse
+    )
+    return raw.selectExpr("*", *values).selectExpr(
+        *others,
+        *(f"_{field.name} AS {field.name}" for field in fields),
+        f"concat_ws(',', {', '.join(faults)}) AS {FAULTS}",
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,18 @@ IS_CORRUPT = "is_corrupt"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# Bare values that Spark's parser mishandles: NaN, and floats that it reprints with an exponent.
-_AWKWARD_VALUE = r"(?<=[:,\[\s])(?:NaN|-?[1-9]\d{7,}+\.\d++)(?=\s*+[,}\]])"
+# A name that no payload can know, and so can neither close nor reopen the wrapper in which it is parsed.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# Bare values that Spark's parser mishandles: it refuses NaN, and reprints fractions as doubles.
+_REPRINTED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_AWKWARD_VALUE = rf"(?<=[:,\[\s])(?:NaN|{_REPRINTED})(?=\s*+[,}}\]])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_AWKWARD_VALUE = rf'\G((?:{_STRING}|(?!{_AWKWARD_VALUE})[^"])*+)({_AWKWARD_VALUE})'
-_REPRINTED_FLOAT = r"\.\d++E\d"
+
+# A double keeps a number's value unless it has an exponent, or eight digits on one side of its point.
+_BEYOND_DOUBLES = r"[.eE](?<=\d.)(?:(?<!\.)[+-]?\d|\d{8}|(?<=\d{8}\.))"
+_LOOKS_REPRINTED = r'(?:\d\.\d++(?:E-?\d++)?|Infinity"|\|0)\|'
 
 
 def decode_objects(rows: DataFrame, text: str, columns: Mapping[str, str], text_keys: Sequence[str]) -> DataFrame:
@@ -25,21 +33,21 @@ def decode_objects(rows: DataFrame, text: str, columns: Mapping[str, str], text_
 
     A row is corrupt unless its column ``text`` is exactly one JSON object, in which a bare NaN
     is allowed. It then has no values. Keys match by exact case and unknown ones are ignored.
-    Numbers under ``text_keys`` keep their digits as written.
+    Every number keeps its exact value, and under ``text_keys`` also its spelling.
 
-    The few rows that the strict parser refuses or distorts are parsed again with their awkward
-    values in quotes, which is far cheaper than searching every row for them.
+    The few rows that the strict parser refuses or may distort are parsed again with their awkward
+    values in quotes, which is far cheaper than quoting those of every row.
     """
     parsed = F.col("_parsed")
-    is_whole = (parsed.error.isNull() & (F.size(parsed.items) == 2) & F.get(parsed.items, 1).isNull()).eqNullSafe(True)
-    found = F.when(is_whole, F.get(parsed.items, 0))
-    texts = F.expr(f"concat_ws(' ', '', {', '.join(f'get(_parsed.items, 0).{key}' for key in text_keys) or 'NULL'})")
-    is_faithful = is_whole & ~texts.rlike(_REPRINTED_FLOAT)
+    items = parsed[_SEAL]
+    is_whole = (parsed.error.isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]).eqNullSafe(True)
+    texts = F.concat_ws("|", F.lit(""), *(F.expr(f"get(_parsed.{_SEAL}, 0).{key}") for key in text_keys), F.lit(""))
+    is_faithful = is_whole & ~texts.rlike(_LOOKS_REPRINTED) & ~F.col(text).rlike(_BEYOND_DOUBLES)
     quoted = F.regexp_replace(text, _UP_TO_AWKWARD_VALUE, '$1"$2"')
     return (
         rows.withColumn("_parsed", _parse(F.col(text), columns))
         .withColumn("_parsed", F.when(is_faithful, parsed).otherwise(_parse(quoted, columns)))
-        .withColumn("_object", F.explode(F.array(found)))
+        .withColumn("_object", F.explode(F.array(F.when(is_whole, F.get(items, 0)))))
         .selectExpr(
             *rows.columns,
             f"_object IS NULL AS {IS_CORRUPT}",
@@ -49,10 +57,10 @@ def decode_objects(rows: DataFrame, text: str, columns: Mapping[str, str], text_
 
 
 def _parse(text: Column, keys: Mapping[str, str]) -> Column:
-    """Parse ``text`` as the first of two list items, since ``from_json`` ignores what follows a value."""
+    """Parse ``text`` as a list item before a sealed one, since ``from_json`` ignores what follows a value."""
     cells = ", ".join(f"{key}: string" for key in keys)
-    listed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(listed, f"items array<struct<{cells}>>, error string", _STRICT)
+    listed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(listed, f"{_SEAL} array<struct<{cells}, {_SEAL}: boolean>>, error string", _STRICT)
 
 
 def encoded_record() -> Column:

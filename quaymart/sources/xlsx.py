@@ -58,7 +58,7 @@ class _CellReader:
             return "".join(map(_rich_text, cell))
         value = cell.findtext(cell.tag[:-1] + "v")
         if not value or kind in ("str", "d"):
-            return value
+            return value and _unescaped(value)
         if kind == "s":
             return self.strings[int(value)]
         if kind == "b":
@@ -96,12 +96,20 @@ def _elements(archive: ZipFile, path: str, name: str) -> Iterator[Element]:
 def _rich_text(item: Element) -> str:
     """The text of a string item, plain or in formatted runs, without phonetic hints."""
     return "".join(
-        (child.text or "") if child.tag.endswith("}t") else _rich_text(child)
+        _unescaped(child.text or "") if child.tag.endswith("}t") else _rich_text(child)
         for child in item
         if child.tag.endswith(("}t", "}r"))
     )
 
 
+def _unescaped(text: str) -> str:
+    """Characters that XML cannot hold are written as ``_xHHHH_``, in UTF-16 code units."""
+    if "_x" not in text:
+        return text
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _shared_strings(archive: ZipFile, path: str | None) -> list[str]:
     return [_rich_text(item) for item in _elements(archive, path, "si")] if path else []
 
