@@ -1,7 +1,8 @@
 """Forecasts each port's monthly calls as its yearly volume, times its growth, times the month's share.
 
-A small port's own counts are mostly noise. Its growth and its seasons are therefore drawn toward
-those of all ports together, the less the more calls it has.
+Every month before the forecast counts, each year a little less than the one after it. A small
+port's own counts are mostly noise. Its growth and its seasons are therefore drawn toward those
+of all ports together, the less the more calls it has.
 """
 
 from __future__ import annotations
@@ -20,72 +21,97 @@ from quaymart.storage.scratch import materialize
 GROWTH_PRIOR_CALLS = 2000
 SEASON_PRIOR_CALLS = 5000
 
+# The weight of a year against that of the year after it.
+YEARLY_DISCOUNT = 0.8
+
 # Growth beyond this factor in a year means that records began midway, not that traffic grew.
 MAX_GROWTH = 1.5
 
+# A month in which all ports together have less than this share of a usual month's calls was not being recorded.
+RECORDED_SHARE = 0.25
+
 
 def forecast_port_calls(
     spark: SparkSession, location: str, first_month: date = date(2023, 7, 1), months: int = 6
 ) -> DataFrame:
-    """Forecast up to twelve ``months`` from ``first_month`` on, from the two years before, beside what came."""
+    """Forecast up to twelve ``months`` from ``first_month`` on, from all earlier calls, beside what came."""
     if not 1 <= months <= 12:
         raise ValueError("a forecast covers 1 to 12 months")
-    counts = materialize(_calls_by_season(Star(spark, location), first_month))
-    network_growth, network_shares = _network_pattern(counts)
-
-    port = Window.partitionBy("port_name")
-    older, recent = F.sum("older").over(port), F.sum("recent").over(port)
-    is_new = recent > older * MAX_GROWTH + 3 * F.sqrt(recent + older)
-    own_growth = (recent + GROWTH_PRIOR_CALLS * network_growth) / (older + GROWTH_PRIOR_CALLS)
-    growth = F.when(is_new, network_growth).otherwise(own_growth)
-    last_year = F.when(is_new, recent).otherwise((older + recent) * growth / (1 + growth))
-    prior_calls = SEASON_PRIOR_CALLS * F.lit(network_shares)[F.col("season")]
-    share = (F.col("older") + F.col("recent") + prior_calls) / (older + recent + SEASON_PRIOR_CALLS)
+    counts = materialize(_calls_by_month(Star(spark, location), first_month))
+    # The calendar bounds these totals, however many calls there are.
+    network = _Network(dict(counts.where("ahead < 0").groupBy("ahead").agg(F.sum("count")).collect()))
+    by_month = F.map_from_entries(F.collect_list(F.struct("ahead", "count"))).alias("calls")
+    ports = counts.groupBy("port_name").agg(F.min("ahead").alias("first"), by_month).where("first < 0")
     return (
-        counts.withColumn("forecast_calls", _poisson_median(last_year * growth * share))
+        _expected_calls(ports, network)
         .where(F.col("season") < months)
         .select(
             "port_name",
             F.add_months(F.lit(first_month.replace(day=1)), "season").alias("month_start"),
             "actual_calls",
-            "forecast_calls",
+            _poisson_median(F.col("expected")).alias("forecast_calls"),
         )
     )
 
 
+class _Network:
+    """The pattern of all ports together, from their calls by month: -1 is the last before the forecast."""
+
+    def __init__(self, calls: dict[int, int]):
+        usual = sum(count**2 for count in calls.values()) / max(1, sum(calls.values()))
+        self.months = sorted({*calls, *range(-12, 0)})
+        self.recorded = [month for month, count in calls.items() if count >= RECORDED_SHARE * usual]
+        paired = [month for month in self.recorded if month - 12 in self.recorded]
+        later, earlier = (sum(_weight(month) * calls[month - back] for month in paired) for back in (0, 12))
+        self.growth = later / earlier if 0 < later <= earlier * MAX_GROWTH else 1.0
+        rates = []
+        for season in range(12):
+            alike = [month for month in self.recorded if month % 12 == season]
+            exposure = sum(_weight(month) * self.growth ** (month // 12) for month in alike)
+            rates.append(sum(_weight(month) * calls[month] for month in alike) / exposure if exposure else usual + 1)
+        self.shares = [rate / sum(rates) for rate in rates]
+
+
+def _weight(month: int) -> float:
+    return YEARLY_DISCOUNT ** (-1 - month // 12)
+
+
+def _expected_calls(ports: DataFrame, network: _Network) -> DataFrame:
+    """Twelve rows per port: the ``season`` from 0, its ``expected`` calls in the coming year, and its actual ones."""
+    port, ahead = Window.partitionBy("port_name"), F.col("ahead")
+    years = F.floor(ahead / 12)
+    weight, season = F.pow(F.lit(YEARLY_DISCOUNT), -1 - years), F.pmod(ahead, F.lit(12))
+
+    def calls(month: Column) -> Column:
+        return F.zeroifnull(F.col("calls")[month])
+
+    is_paired = ahead.isin(network.recorded) & (ahead - 12).isin(network.recorded)
+    later, earlier = (F.sum(is_paired.cast("int") * weight * calls(ahead - back)).over(port) for back in (0, 12))
+    is_new = later > earlier * MAX_GROWTH + 3 * F.sqrt(later + earlier)
+    own_growth = (later + GROWTH_PRIOR_CALLS * network.growth) / (earlier + GROWTH_PRIOR_CALLS)
+    history = ports.withColumn("ahead", F.explode(F.lit(network.months))).withColumns(
+        {"is_new": is_new, "growth": F.when(is_new, network.growth).otherwise(own_growth)}
+    )
+    # A month's exposure is what it would have shown of one call in the coming year.
+    was_recorded = ahead.isin(network.recorded) & (~F.col("is_new") | (ahead >= F.col("first")))
+    seasons = history.groupBy("port_name", season.alias("season")).agg(
+        F.sum(weight * calls(ahead)).alias("seen"),
+        F.zeroifnull(F.sum(F.when(was_recorded, weight * F.pow("growth", years)))).alias("exposure"),
+        F.max(calls(season)).alias("actual_calls"),
+    )
+    usual_share = F.lit(network.shares)[F.col("season")]
+    volume = F.zeroifnull(F.try_divide(F.sum("seen").over(port), F.sum(usual_share * F.col("exposure")).over(port)))
+    share = (F.col("seen") + SEASON_PRIOR_CALLS * usual_share) / (volume * F.col("exposure") + SEASON_PRIOR_CALLS)
+    return seasons.withColumn("expected", volume * share)
+
+
 def _poisson_median(expected: Column) -> Column:
     """The count that is as often too high as too low. For a small port it errs less than the mean does."""
     return F.greatest(F.floor(expected + 1 / 3 - F.try_divide(F.lit(0.02), expected)), F.lit(0)).cast("double")
 
 
-def _calls_by_season(star: Star, first_month: date) -> DataFrame:
-    """Twelve rows per port with earlier calls: that month's calls two years ago, one year ago and now."""
+def _calls_by_month(star: Star, first_month: date) -> DataFrame:
+    """The ``count`` of each port's calls by the months that they lie ``ahead`` of ``first_month``."""
     calls = with_port_name(with_arrival(first_facts(star, PORT.key, ARRIVAL_KEY), star, "full_date"), star)
     ahead = (F.year("full_date") - first_month.year) * 12 + F.month("full_date") - first_month.month
-    # A port has one entry per calendar month, however many calls it has.
-    by_month = F.map_from_entries(F.collect_list(F.struct("ahead", "count")))
-    histories = (
-        calls.groupBy("port_name", ahead.alias("ahead"))
-        .count()
-        .groupBy("port_name")
-        .agg(F.min("ahead").alias("first"), by_month.alias("calls"))
-    )
-    return (
-        histories.where("first < 0")
-        .withColumn("season", F.expr("explode(sequence(0, 11))"))
-        .selectExpr(
-            "port_name",
-            "season",
-            "zeroifnull(calls[season - 24]) AS older",
-            "zeroifnull(calls[season - 12]) AS recent",
-            "zeroifnull(calls[season]) AS actual_calls",
-        )
-    )
-
-
-def _network_pattern(counts: DataFrame) -> tuple[float, list[float]]:
-    """The yearly growth of all ports together, and each of the twelve months' share of their calls."""
-    seasons = sorted(counts.groupBy("season").agg(F.sum("older"), F.sum("recent")).collect())
-    older, recent = sum(row[1] for row in seasons), sum(row[2] for row in seasons)
-    growth = recent / older if 0 < recent <= older * MAX_GROWTH else 1.0
-    return growth, [(row[1] + row[2] + 1) / (older + recent + 12) for row in seasons] or [1 / 12] * 12
+    return calls.groupBy("port_name", ahead.alias("ahead")).count()

@@ -1,70 +1,57 @@
-"""Weighted PageRank."""
+"""Weighted PageRank by power iteration over a table of edges."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quaymart.operators.joins import look_up
+from quaymart.operators.sizes import is_small
 from quaymart.storage.scratch import Scratch
 
-# Iteration stops when the scores together move by less than this.
-TOLERANCE = 1e-12
+# Iteration stops when the scores together move by less than this from one saved state to the next.
+TOLERANCE = 1e-11
+STEPS_PER_SAVE = 6
 
-# A graph this small, such as the one between ports, is not worth one cluster job per iteration.
-MAX_LOCAL_EDGES = 100_000
 
-
-def pagerank(edges: DataFrame, damping: float = 0.85, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score``, for a stored table of (source, target, positive weight).
 
     A node passes on ``damping`` of its score in proportion to the weights of its edges, or
     evenly to all nodes if it has none. The scores add up to 1.
     """
-    edges = edges.toDF("source", "target", "weight")
-    if edges.count() <= max_local_edges:
-        return edges.sparkSession.createDataFrame(_iterate_locally(edges.toArrow(), damping))
-    return _iterate_on_cluster(edges, damping)
-
-
-def _iterate_locally(edges: pa.Table, damping: float) -> pa.Table:
-    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("source", "target")]).dictionary_encode()
-    size = len(ends.dictionary)
-    source, target = np.split(ends.indices.to_numpy(), 2)
-    weight = edges["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight, size)[source]
-    score, before = np.ones(size) / size, np.zeros(size)
-    while np.abs(score - before).sum() >= TOLERANCE:
-        received = np.bincount(target, share * score[source], size)
-        score, before = received + (1 - received.sum()) / size, score
-    return pa.table({"node": ends.dictionary, "score": score})
-
-
-def _iterate_on_cluster(edges: DataFrame, damping: float) -> DataFrame:
-    scratch = Scratch.lasting(edges.sparkSession)
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes = scratch.save(ends.groupBy("node").agg(F.sum("weight").alias("weight_out")))
-    size, with_edges = nodes.agg(F.count("node"), F.count("weight_out")).first()
-    scores, moved, passed_on = nodes.withColumn("score", F.lit(1 / size)), 1.0, damping * with_edges / size
+    edges, scratch = edges.toDF("source", "target", "weight"), Scratch.lasting(edges.sparkSession)
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (source, weight)")
+    nodes, size = scratch.save_counted(ends.groupBy("source").agg(F.sum("weight").alias("weight_out")))
+    scores = nodes.selectExpr("source", f"1D / {max(size, 1)} AS score")
+    shares = scratch.save(_shares(edges, nodes, damping))
+    mass, kept = 1.0, damping * nodes.where("weight_out IS NOT NULL").count() / max(size, 1)
+    moved = 1.0 if size else 0.0
     while moved >= TOLERANCE:
-        senders = scores.selectExpr("node AS source", "score / weight_out AS per_weight")
-        received = (
-            look_up(edges, {"source": senders})
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(damping * F.col("per_weight") * F.col("weight")).alias("received"))
-        )
-        updated = F.zeroifnull("received") + (1 - passed_on) / size
+        # What does not flow along edges is spread evenly. That amount is held fixed from save to save.
+        stepped = scores.withColumn("score", F.col("score") / mass).withColumn("before", F.col("score"))
+        for _ in range(STEPS_PER_SAVE):
+            stepped = _step(shares, stepped, (1 - kept / mass) / size, is_small(nodes))
         totals = Observation()
-        scores = scratch.save(
-            scores.join(received, "node", "left")
-            .observe(
-                totals,
-                F.sum(F.abs(updated - F.col("score"))).alias("moved"),
-                F.sum(F.when(F.col("weight_out").isNotNull(), damping * updated)).alias("passed_on"),
-            )
-            .select("node", "weight_out", updated.alias("score"))
-        )
-        moved, passed_on = totals.get["moved"], totals.get["passed_on"]
-    return scores.select("node", "score")
+        figures = {"moved": "abs(score - before)", "mass": "score", "kept": f"IF(has_edges, {damping}D * score, 0)"}
+        scores = scratch.save(stepped.observe(totals, *(F.expr(f"sum({v}) AS {k}") for k, v in figures.items())))
+        moved, mass, kept = (totals.get[name] for name in figures)
+    return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's score that each edge carries, and an empty loop that keeps every node in play."""
+    share = f"{damping}D * weight / weight_out AS share"
+    carrying = look_up(edges, {"source": nodes}).selectExpr("source", "target", share)
+    loops = nodes.selectExpr("source", "source AS target", "0D AS share", "weight_out IS NOT NULL AS has_edges")
+    return carrying.unionByName(loops, allowMissingColumns=True)
+
+
+def _step(shares: DataFrame, scores: DataFrame, even_part: float, few_nodes: bool) -> DataFrame:
+    scores = scores.select("source", "score", "before")
+    flows = shares.join(F.broadcast(scores), "source") if few_nodes else look_up(shares, {"source": scores}, "inner")
+    return flows.groupBy(F.col("target").alias("source")).agg(
+        (F.sum(F.col("share") * F.col("score")) + even_part).alias("score"),
+        F.max(F.when(F.isnotnull("has_edges"), F.col("before"))).alias("before"),
+        F.max("has_edges").alias("has_edges"),
+    )

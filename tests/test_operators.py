@@ -132,12 +132,17 @@ def exact_pagerank(edges, damping):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
 
 
-@pytest.mark.parametrize("damping, max_local_edges", [(0.85, 100), (0.05, 0)], ids=["small graph", "large graph"])
-def test_pagerank_finds_the_fixed_point(spark, damping, max_local_edges):
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "dead end", 5), ("unvisited", "a", 1)]
-    table = literal_table(spark, edges, "source string, target string, weight bigint")
-    scores = dict(rows_of(pagerank(table, damping, max_local_edges)))
-    assert scores == pytest.approx(exact_pagerank(edges, damping), abs=1e-10)
+def test_pagerank_finds_the_fixed_point(spark):
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "dead end", 5), ("unvisited", "a", 1), ("b", "b", 1)]
+    scores = dict(rows_of(pagerank(literal_table(spark, edges, "source string, target string, weight bigint"))))
+    assert scores == pytest.approx(exact_pagerank(edges, 0.85), abs=1e-10)
+
+
+def test_pagerank_of_a_graph_with_a_hub_and_no_broadcast(spark, as_if_large):
+    dice = random.Random(5)
+    edges = [(at, target, dice.randint(1, 9)) for at in range(150) for target in {0, *dice.sample(range(160), 80)}]
+    table = materialize(literal_table(spark, edges, "source int, target int, weight int"))
+    assert dict(rows_of(pagerank(table))) == pytest.approx(exact_pagerank(edges, 0.85), abs=1e-10)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
