@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.catalog import REPORTS, STANDARD_REPORTS
-from quaymart.jobs.exchange import export_warehouse, replay_sheet
+from quaymart.jobs.delivery import export_warehouse, export_with_constraints, import_warehouse, start_stream_export
+from quaymart.jobs.exchange import replay_sheet
 from quaymart.jobs.marts import MonthlyTrendMart, publish_marts
+from quaymart.jobs.repairs import merge_members, read_corrections
 from quaymart.loading.batch import READERS, Mode, run_batch_load
 from quaymart.loading.compaction import compact
+from quaymart.loading.corrections import apply_corrections
+from quaymart.loading.warehouse import Warehouse
+from quaymart.plans.identity import vessel_identity_clusters
 from quaymart.session import build_session
 from quaymart.sources.database import URL_VARIABLE, Database
 from quaymart.sources.messages import FolderTopic, KafkaTopic, Topic
@@ -52,7 +57,20 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Load messages into the warehouse, each offset exactly once."""
-    _await([start_stream_load(spark, _feed(options), options.warehouse, options.progress)])
+    load = (spark, _feed(options), options.warehouse, options.progress)
+    _await([start_stream_export(*load, _database()) if options.export else start_stream_load(*load)])
+
+
+def _correct(spark: SparkSession, options: Namespace) -> None:
+    """Load the corrected versions of refused rows and messages that a folder holds."""
+    warehouse = Warehouse.open(spark, options.warehouse)
+    _deliver(apply_corrections(warehouse, *read_corrections(spark, options.source)), options)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge variant port names, and the ship numbers that a folder's sheet shows to be one. Stop the loads first."""
+    members = merge_members(spark, options.warehouse, vessel_identity_clusters(spark, options.source))
+    _deliver(members.where("member_key != main_key"), options)
 
 
 def _live(spark: SparkSession, options: Namespace) -> None:
@@ -95,10 +113,17 @@ def _trend(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Insert the warehouse's new rows into the database that the environment names."""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit(f"set {URL_VARIABLE} to the database's JDBC URL")
-    print(export_warehouse(Star(spark, options.warehouse), database))
+    star = Star(spark, options.warehouse)
+    if options.withhold_to:
+        withheld = export_with_constraints(star, _database(), Folder(spark, options.withhold_to))
+        print({f"withheld_{table.name}": rows.count() for table, rows in withheld.items()})
+    else:
+        print(export_warehouse(star, _database()))
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Start a warehouse from the star schema in the database that the environment names."""
+    import_warehouse(spark, _database(), options.warehouse)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -117,6 +142,13 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _database() -> Database:
+    database = Database.from_environment()
+    if database is None:
+        raise SystemExit(f"set {URL_VARIABLE} to the database's JDBC URL")
+    return database
+
+
 def _topic(options: Namespace, batch_size: int | None = None) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic, batch_size)
@@ -124,7 +156,7 @@ def _topic(options: Namespace, batch_size: int | None = None) -> Topic:
 
 
 def _feed(options: Namespace) -> Feed:
-    return Feed(_topic(options, options.batch_size), options.start, options.interval, options.redelivery_horizon)
+    return Feed(_topic(options, options.batch_size), options.start, options.interval)
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -161,7 +193,6 @@ def _parser() -> ArgumentParser:
     feed.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="where a first run begins")
     feed.add_argument("--interval", help="such as '10 seconds'; without it, work off the backlog and stop")
     feed.add_argument("--batch-size", type=int, help="the most Kafka messages, or files, in one micro-batch")
-    feed.add_argument("--redelivery-horizon", help="such as '7 days'; without it, remember every offset")
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -173,6 +204,9 @@ def _parser() -> ArgumentParser:
         modes.add_argument(flag, dest="mode", action="store_const", const=mode, help=f"if it holds facts, {mode.value}")
     stream = command("stream", _stream, "topic", "warehouse", shares=feed)
     stream.add_argument("--progress", required=True, help="the lasting folder from which a restart goes on")
+    stream.add_argument("--export", action="store_true", help="also deliver every micro-batch to the database")
+    command("correct", _correct, "source", "warehouse", shares=result)
+    command("merge", _merge, "source", "warehouse", shares=result)
     live = command("live", _live, "topic", "output", shares=feed)
     live.add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=list(LIVE_TABLES))
     command("board", _board, "source", shares=result).add_argument("table", choices=LIVE_TABLES)
@@ -182,7 +216,9 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, "warehouse", "output")
     trend = command("trend", _trend, "warehouse", "output")
     trend.add_argument("--after", nargs="+", metavar="LOAD_ID", help="the ids that the loads logged")
-    command("export", _export, "warehouse")
+    export = command("export", _export, "warehouse")
+    export.add_argument("--withhold-to", help="enforce unique and foreign keys, and keep the rows that break them here")
+    command("import", _import, "warehouse")
     command("compact", _compact, "source", "warehouse")
     report = command("report", _report, "source", shares=result)
     report.add_argument("name", choices=REPORTS, metavar="name", help=f"one of {', '.join(REPORTS)}")

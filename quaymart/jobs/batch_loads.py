@@ -18,11 +18,22 @@ from quaymart.storage.scratch import output_folder
 
 
 def batch_warehouse_load(
-    spark: SparkSession, location: str, output: str | None = None, full_reload: bool = False
+    spark: SparkSession, location: str, output: str | None = None, full_reload: bool | str = False
 ) -> DataFrame:
     """Load the sheet into a new star schema, and return its facts as read through its dimensions."""
     target = output_folder(spark, "warehouse", output).path
-    run_batch_load(spark, sheet_path(spark, location), target, Mode.FULL_RELOAD if full_reload else Mode.INITIAL)
+    run_batch_load(spark, sheet_path(spark, location), target, Mode.from_switch(full_reload))
+    return _named_facts(spark, target)
+
+
+def load_csv_exports(spark: SparkSession, exports: str, output: str | None = None) -> DataFrame:
+    """Load a folder of CSV files into a new star schema, and return its facts as read through its dimensions."""
+    target = output_folder(spark, "warehouse", output).path
+    run_batch_load(spark, exports, target, source_format="csv")
+    return _named_facts(spark, target)
+
+
+def _named_facts(spark: SparkSession, target: str) -> DataFrame:
     star = Star(spark, target)
     return with_natural_keys(star.facts, star)
 

@@ -1,53 +1,36 @@
-"""Moves data across the warehouse's borders: flat files in, messages and database tables out."""
+"""Moves records across the warehouse's borders: flat files in, and messages out."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import nullcontext
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
 from quaymart.model.record import FIELDS, MESSAGE_FIELDS, fields_named
-from quaymart.model.rejects import MALFORMED_LINES
-from quaymart.model.star import DIMENSIONS, FACT, TABLES
+from quaymart.model.rejects import MALFORMED_LINES, REFUSED_FILES
 from quaymart.operators.cleaning import check, clean
-from quaymart.operators.rows import literal_table, union_all
+from quaymart.operators.rows import union_all
 from quaymart.operators.sizes import spread
-from quaymart.plans.warehouse_audits import compare_tables
-from quaymart.sources.database import Database
-from quaymart.sources.flat_files import read_csv, read_json_lines
+from quaymart.sources.flat_files import read_json_lines, read_sheet_csv
 from quaymart.sources.json_records import encoded_record
 from quaymart.sources.messages import MESSAGES, OFFSET, FolderTopic, Topic, decode_messages
 from quaymart.sources.sheet import ROW_NO, raw_sheet
-from quaymart.sources.star import Star
 from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import replace_table
 
-# Tables are exported after those that they point to.
-_EXPORT_ORDER = (
-    tuple(dimension for dimension in DIMENSIONS if not dimension.parent),
-    tuple(dimension for dimension in DIMENSIONS if dimension.parent),
-    (FACT,),
-)
-
 
-def import_flat_files(
-    spark: SparkSession, csv_path: str, json_path: str, output: str | None = None, csv_line_end: str | None = None
-) -> DataFrame:
-    """The clean records of both folders with their ``file_format``. Malformed lines go to a table in ``output``."""
-    scratch = Scratch.lasting(spark)
-    readers = {
-        "csv": lambda: read_csv(spark, csv_path, scratch, csv_line_end),
-        "json": lambda: read_json_lines(spark, json_path, scratch),
-    }
+def import_flat_files(spark: SparkSession, csv_path: str, json_path: str, output: str | None = None) -> DataFrame:
+    """The clean records of a sheet's exports, with their ``file_format``. What is no record goes to ``output``."""
+    scratch, folder = Scratch.lasting(spark), output_folder(spark, "flat_files", output)
+    (*from_csv, refused), from_json = side_by_side(
+        spark, [lambda: read_sheet_csv(spark, csv_path, scratch), lambda: read_json_lines(spark, json_path, scratch)]
+    )
     rows, malformed = (
-        union_all(frame.withColumn("file_format", F.lit(name)) for name, frame in zip(readers, frames))
-        for frames in zip(*side_by_side(spark, readers.values()))
+        union_all(frame.withColumn("file_format", F.lit(name)) for name, frame in zip(("csv", "json"), frames))
+        for frames in zip(from_csv, from_json)
     )
-    replace_table(output_folder(spark, "flat_files", output).table(MALFORMED_LINES.name), malformed)
+    replace_table(folder.table(MALFORMED_LINES.name), malformed)
+    replace_table(folder.table(REFUSED_FILES.name), refused)
     return clean(rows, FIELDS)
 
 
@@ -77,34 +60,3 @@ def publish_operation_events(spark: SparkSession, location: str, output: str | N
         "containers_handled",
         "delay_weight",
     )
-
-
-def export_warehouse(star: Star, database: Database) -> Mapping[str, int]:
-    """Bring the database up to date with the warehouse, and return the rows inserted per table."""
-    # Facts are listed first, so that a load running meanwhile cannot leave one without its members.
-    snapshot = {table: star.read(table) for table in reversed(TABLES)}
-    for table in TABLES:
-        database.create_if_absent(star.spark, table)
-    inserted = {}
-    for tables in _EXPORT_ORDER:
-        counts = side_by_side(star.spark, (partial(database.insert_absent, snapshot[table], table) for table in tables))
-        inserted.update(zip((table.name for table in tables), counts))
-    return inserted
-
-
-def export_warehouse_to_database(spark: SparkSession, location: str) -> DataFrame:
-    """Export the warehouse twice, to show that the second run adds nothing and every row arrived unchanged.
-
-    The environment names the database. A single-process session may leave it unnamed, and
-    then rehearses the export on the embedded Derby that comes with Spark.
-    """
-    star, named = Star(spark, location), Database.from_environment()
-    with nullcontext(named) if named else Database.embedded(spark) as database:
-        first, second = export_warehouse(star, database), export_warehouse(star, database)
-        compared = compare_tables(star.read, partial(database.read, spark))
-        equal = dict(compared.select("table_name", "rows_unchanged").take(len(TABLES)))
-    return literal_table(
-        spark,
-        [(name, first[name], second[name], equal[name]) for name in first],
-        "table_name string, inserted_first bigint, inserted_second bigint, rows_equal bigint",
-    )

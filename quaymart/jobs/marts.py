@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.batch import RawBatch
 from quaymart.loading.screening import screen
 from quaymart.loading.staging import stage
-from quaymart.model.star import ARRIVAL_KEY, CALL, DATE, FACT
-from quaymart.operators.joins import look_up
+from quaymart.model.star import ARRIVAL_KEY, ARRIVAL_MONTH, CALL, DATE, FACT
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.plans.common import with_arrival_month
 from quaymart.plans.trends import monthly_figures
@@ -26,6 +26,7 @@ from quaymart.storage.tables import UpsertTable, read_table, replace_table
 
 _MONTH = ("year", "month")
 _TREND_INPUTS = ("call_key", "containers_handled", "operation_time", "status")
+_MAX_KEY_RANGES = 64
 
 
 def publish_marts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -70,15 +71,13 @@ class MonthlyTrendMart:
     def refresh_after(self, star: Star, load_ids: Sequence[str]) -> int:
         """Recompute the months to which these finished loads of ``star`` have added facts."""
         added = union_all(star.table(FACT).read(load_id) for load_id in load_ids)
-        with Scratch(star.spark) as scratch:
-            return self._write(_facts_in_months_of(with_arrival_month(added, star), star, scratch))
+        return self._write(facts_in_months_of(with_arrival_month(added, star), star))
 
     def refresh_with(self, star: Star, records: DataFrame) -> int:
         """Recompute the months of clean ``records`` as they are with these records added to ``star`` as facts."""
         added = records.selectExpr("year(arrived_at) AS year", "month(arrived_at) AS month", *_TREND_INPUTS)
         added = added.dropna(subset=_MONTH)
-        with Scratch(star.spark) as scratch:
-            return self._write(_facts_in_months_of(added, star, scratch).unionByName(added))
+        return self._write(facts_in_months_of(added, star).unionByName(added))
 
     def _write(self, rows: DataFrame) -> int:
         revision = self._table.last_revision() + 1
@@ -86,17 +85,35 @@ class MonthlyTrendMart:
         return revision
 
 
-def _facts_in_months_of(rows: DataFrame, star: Star, scratch: Scratch) -> DataFrame:
+def facts_in_months_of(rows: DataFrame, star: Star) -> DataFrame:
     """The stored facts of the months that ``rows`` touch. They are needed again, as distinct calls do not add up.
 
-    The range of their date keys lets the scan skip the files of other months.
+    The folders of other months are not opened. In files that lie in no month's folder, the ranges
+    of the months' date keys let the scan skip row groups.
     """
-    touched = scratch.save(rows.select(*_MONTH).distinct())
+    touched = rows.select(*_MONTH).distinct().withColumn("is_touched", F.lit(True))
     calendar = star.read(DATE, "cal_year", "cal_month").toDF(ARRIVAL_KEY, *_MONTH)
-    days = look_up(calendar, {_MONTH: touched}, "semi")
-    first_key, last_key = days.agg(F.min(ARRIVAL_KEY), F.max(ARRIVAL_KEY)).first()
-    in_range = star.facts.where(F.col(ARRIVAL_KEY).between(first_key, last_key))
-    return look_up(in_range, {ARRIVAL_KEY: days}, "inner").select(*_MONTH, *_TREND_INPUTS)
+    # The calendar has one row per day, however many facts there are.
+    days = calendar.join(touched, list(_MONTH), "left").select(ARRIVAL_KEY, *_MONTH, "is_touched").collect()
+    runs = [list(run) for is_touched, run in groupby(sorted(days), lambda day: day.is_touched) if is_touched]
+    wanted = [day[:3] for run in runs for day in run]
+
+    folder = F.regexp_extract("_metadata.file_path", f"/{ARRIVAL_MONTH}=([^/]+)/[^/]+$", 1)
+    in_folders = folder.isin("", *{str(100 * year + month) for _, year, month in wanted})
+    ranges = _widened([(run[0][0], run[-1][0]) for run in runs])
+    in_ranges = " OR ".join(f"{ARRIVAL_KEY} >= {low} AND {ARRIVAL_KEY} <= {high}" for low, high in ranges)
+    months = F.broadcast(literal_table(star.spark, wanted, f"{ARRIVAL_KEY} bigint, year int, month int"))
+    facts = star.facts.where(in_folders).where(in_ranges or "false")
+    return facts.join(months, ARRIVAL_KEY).select(*_MONTH, *_TREND_INPUTS)
+
+
+def _widened(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most ``_MAX_KEY_RANGES`` ranges that cover the given ascending ones, and leave out the widest gaps."""
+    if len(ranges) <= _MAX_KEY_RANGES:
+        return ranges
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    starts = [0, *sorted(by_gap[: _MAX_KEY_RANGES - 1])]
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in zip(starts, [*starts[1:], len(ranges)])]
 
 
 def incremental_mart_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

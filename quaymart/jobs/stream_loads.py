@@ -69,12 +69,18 @@ def stream_dead_letters(spark: SparkSession, location: str, output: str | None =
     return warehouse.read(DEAD_LETTERS).select(OFFSET, "received_at", "payload", "reasons")
 
 
-def batch_then_stream_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Run the whole system: load the sheet, stream the messages into the same warehouse, summarise its ports."""
+def load_sheet_then_messages(spark: SparkSession, location: str, output: str | None = None) -> Warehouse:
+    """Load the sheet, and stream the messages into the same warehouse. Starting it again adds only new messages."""
     target = output_folder(spark, "warehouse", output)
     run_batch_load(spark, sheet_path(spark, location), target.path)
     _stream(location, target, TABLES)
-    return port_dashboard(Star(spark, target.path), fact_rows=F.count("*")).drop("avg_berth_operation_hours")
+    return Warehouse(spark, target.path)
+
+
+def batch_then_stream_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Run the whole system: load the sheet and the messages, and summarise the warehouse's ports."""
+    warehouse = load_sheet_then_messages(spark, location, output)
+    return port_dashboard(warehouse, fact_rows=F.count("*")).drop("avg_berth_operation_hours")
 
 
 def concurrent_batch_and_stream_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ def concurrent_batch_and_stream_load(spark: SparkSession, location: str, output:
 
 def _stream(location: str, target: Folder, tables: Sequence[Table]) -> None:
     feed = Feed.backlog(target.spark, location)
-    progress = Warehouse.open(target.spark, target.path).folder / "_progress"
+    progress = Warehouse.open(target.spark, target.path).progress()
     start_stream_load(target.spark, feed, target.path, progress.path, tables).awaitTermination()
 
 

@@ -18,7 +18,7 @@ from quaymart.model.rejects import MALFORMED_LINES, QUARANTINE, REFUSED_FILES, R
 from quaymart.model.star import FACT, TABLES, Table
 from quaymart.operators.cleaning import check
 from quaymart.operators.sizes import spread
-from quaymart.sources.flat_files import read_csv, read_json_lines
+from quaymart.sources.flat_files import FILE_NO, CsvFiles, read_csv, read_json_lines, read_sheet_csv
 from quaymart.sources.sheet import FILE_ID, ROW_NO, read_sheet
 from quaymart.sources.workbooks import read_workbook_folder, unpack_workbooks
 from quaymart.storage.scratch import Scratch
@@ -37,8 +37,8 @@ class Mode(Enum):
     FULL_RELOAD = "replace it"
 
     @classmethod
-    def from_switch(cls, full_reload: str | None) -> Mode:
-        """The mode for a full-reload switch that is given as text."""
+    def from_switch(cls, full_reload: bool | str | None) -> Mode:
+        """The mode for a full-reload switch, which may be given as text."""
         return cls.FULL_RELOAD if str(full_reload).lower() in SWITCH_ON else cls.INITIAL
 
 
@@ -60,6 +60,10 @@ class RawBatch:
         return check(spread(self.positioned, POSITION))
 
 
+def _from_exports(files: CsvFiles, *order: str) -> RawBatch:
+    return RawBatch(files.rows, order, {MALFORMED_LINES: files.malformed, REFUSED_FILES: files.refused})
+
+
 def _from_lines(rows: DataFrame, malformed: DataFrame) -> RawBatch:
     return RawBatch(rows, (ROW_NO, FILE_ID), {MALFORMED_LINES: malformed})
 
@@ -69,10 +73,12 @@ def _from_workbooks(files: DataFrame, scratch: Scratch) -> RawBatch:
     return RawBatch(rows, (FILE_ID, ROW_NO), {REFUSED_FILES: refused})
 
 
-# How each input format is read: a Parquet sheet, its exports, .xlsx files, or a Parquet table of uploaded ones.
+# How each input format is read: a Parquet sheet, the terminals' CSV exports, a sheet's own exports as CSV
+# or JSON lines, .xlsx files, or a Parquet table of uploaded ones.
 READERS: dict[str, Callable[[SparkSession, str, Scratch], RawBatch]] = {
     "parquet": lambda spark, path, scratch: RawBatch(read_sheet(spark, path)),
-    "csv": lambda spark, path, scratch: _from_lines(*read_csv(spark, path, scratch)),
+    "csv": lambda spark, path, scratch: _from_exports(read_csv(spark, path, scratch), FILE_NO, ROW_NO),
+    "sheet-csv": lambda spark, path, scratch: _from_exports(read_sheet_csv(spark, path, scratch), ROW_NO, FILE_NO),
     "json": lambda spark, path, scratch: _from_lines(*read_json_lines(spark, path, scratch)),
     "xlsx": lambda spark, path, scratch: _from_workbooks(read_workbook_folder(spark, path), scratch),
     "uploads": lambda spark, path, scratch: _from_workbooks(spark.read.parquet(path), scratch),
@@ -107,15 +113,13 @@ def load_batch(
     tables: Sequence[Table] = TABLES,
 ) -> LoadReport:
     """As ``run_batch_load``, into a warehouse that is already open."""
-    load_id = _next_load_id(warehouse, source)
+    load_id = _next_load_id(warehouse, f"{source_format} {source}")
     if mode is Mode.INITIAL and warehouse.has_facts():
         log.info("%s already holds facts; nothing is loaded", warehouse.folder.path)
         return LoadReport(load_id)
     with Scratch(warehouse.spark) as scratch:
         batch = READERS[source_format](warehouse.spark, source, scratch)
-        for table, rows in batch.set_aside.items():
-            warehouse.set_aside(table, rows, load_id)
-        increment = Increment(load_id, batch.positioned, batch.checked(), QUARANTINE)
+        increment = Increment(load_id, batch.checked(), {QUARANTINE: batch.positioned}, batch.set_aside)
         return load_increment(warehouse, increment, scratch, tables)
 
 

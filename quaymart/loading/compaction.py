@@ -2,47 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quaymart.concurrency import side_by_side
 from quaymart.loading.warehouse import Warehouse
-from quaymart.model.rejects import REJECT_TABLES, RejectTable
-from quaymart.model.star import ARRIVAL_KEY, DIMENSIONS, FACT, TABLES, Table
+from quaymart.model.rejects import REJECT_TABLES, REPLACED, RejectTable
+from quaymart.model.star import ARRIVAL_KEY, FACT, TABLES, Table
 from quaymart.sources.star import Star
 from quaymart.storage.folders import numbered
-from quaymart.storage.tables import AppendTable
 
 
-def compact(source: Star, location: str) -> Warehouse:
+def compact(source: Star, location: str, changed: Mapping[Table | RejectTable, DataFrame] | None = None) -> Warehouse:
     """Write all rows of ``source`` as the next version at ``location``, which may be its own.
 
     Facts are clustered by arrival date, so that a scan for some months skips the other files.
     Stop the loads first. They go on afterwards where they left off, and the old version stays.
+    The tables in ``changed`` get the rows given there instead.
     """
 
     def part_counts() -> dict[Table | RejectTable, int]:
         return {table: source.table(table).part_count() for table in (*TABLES, *REJECT_TABLES)}
 
     before = part_counts()
-    merged = {table: source.read(table).hint("rebalance") for table in REJECT_TABLES if before[table]}
-    merged |= {table: source.read(table).orderBy(table.key) for table in DIMENSIONS}
-    merged[FACT] = source.facts.orderBy(ARRIVAL_KEY, FACT.key)
+    tables = (*TABLES, *(table for table in REJECT_TABLES if before[table] and table is not REPLACED))
+    contents = {table: source.read(table) for table in tables} | dict(changed or {})
     with Warehouse.replacement(source.spark, location) as target:
-        rewrites = (partial(_rewrite, rows, source.table(table), target.table(table)) for table, rows in merged.items())
-        side_by_side(source.spark, rewrites)
+        side_by_side(source.spark, (partial(_rewrite, target, table, rows) for table, rows in contents.items()))
+        target.continue_from(source)
         if part_counts() != before:
             raise RuntimeError(f"a load wrote to {source.folder.path} meanwhile; stop it and compact again")
     return Warehouse(source.spark, location)
 
 
-def _rewrite(rows: DataFrame, old: AppendTable, new: AppendTable) -> None:
-    new.append(rows, numbered(1))
-    # A load id is its origin and a number. Each origin's last load stays known, in case it is replayed.
-    last_loads = {}
-    for load_id in old.parts_descending():
-        last_loads.setdefault(load_id.rpartition("-")[0], load_id)
-    for origin, load_id in last_loads.items():
-        if origin:
-            new.append_empty(load_id)
+def _rewrite(target: Warehouse, table: Table | RejectTable, rows: DataFrame) -> None:
+    if isinstance(table, RejectTable):
+        arranged = rows.hint("rebalance")
+    else:
+        arranged = rows.orderBy(ARRIVAL_KEY, FACT.key) if table is FACT else rows.orderBy(table.key)
+    target.table(table).append(arranged, numbered(1))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from quaymart.loading.staging import SERIAL
 from quaymart.model.star import (
+    ARRIVAL_MONTH,
     CALL,
     DATE,
     DATE_ROLES,
@@ -17,7 +18,10 @@ from quaymart.model.star import (
     VESSEL,
 )
 from quaymart.operators.joins import look_up, look_up_for_wide
+from quaymart.operators.sizes import is_small
 from quaymart.sources.star import Star
+from quaymart.storage.folders import Folder
+from quaymart.storage.tables import write_rows
 
 _NATURAL_KEYS = tuple(dimension.natural_key for dimension in FACT_DIMENSIONS)
 
@@ -35,10 +39,15 @@ def with_surrogate_keys(records: DataFrame, star: Star, row_id: str, *kept: str)
     return look_up_for_wide(named, row_id, members).drop(*members)
 
 
-def as_facts(loadable: DataFrame, star: Star) -> DataFrame:
-    """One row of the fact table per loadable record, under the record's serial."""
-    keyed = with_surrogate_keys(loadable, star, SERIAL, CALL.key, *FACT_VALUES)
-    return keyed.selectExpr(f"{SERIAL} AS {FACT.key}", *FACT_LINKS, *FACT_VALUES)
+def write_facts(loadable: DataFrame, star: Star, part: Folder) -> int:
+    """Write one fact per loadable record, under its serial, into a folder per month of arrival, and count them."""
+    month = f"year(arrived_at) * 100 + month(arrived_at) AS {ARRIVAL_MONTH}"
+    keyed = with_surrogate_keys(loadable, star, SERIAL, CALL.key, month, *FACT_VALUES)
+    facts = keyed.selectExpr(f"{SERIAL} AS {FACT.key}", *FACT_LINKS, *FACT_VALUES, ARRIVAL_MONTH)
+    if is_small(loadable):
+        # Each task would otherwise write a sliver of every month.
+        facts = facts.repartition(star.spark.sparkContext.defaultParallelism, ARRIVAL_MONTH)
+    return write_rows(facts, part, ARRIVAL_MONTH)
 
 
 def with_natural_keys(facts: DataFrame, star: Star) -> DataFrame:

@@ -7,56 +7,65 @@ anywhere is therefore finished by running it again under the same load id.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quaymart.concurrency import side_by_side
-from quaymart.loading.facts import as_facts
-from quaymart.loading.members import add_members, describing_values
-from quaymart.loading.screening import screen
-from quaymart.loading.staging import stage
+from quaymart.loading.facts import write_facts
+from quaymart.loading.members import add_calls, add_members, describing_values
+from quaymart.loading.screening import Screening, screen
+from quaymart.loading.staging import SERIAL, stage
 from quaymart.loading.warehouse import Warehouse
-from quaymart.model.rejects import RejectTable
+from quaymart.model.rejects import LOST_CALLS, REJECT_KEY, REPLACED, RejectTable
 from quaymart.model.star import CALL, FACT, TABLES, Dimension, Table
+from quaymart.operators.joins import absent_from
+from quaymart.storage.folders import Folder
 from quaymart.storage.scratch import Scratch
-from quaymart.storage.tables import write_rows
 
 log = logging.getLogger(__name__)
 
+# Corrected records have this column, with the key of the refused record that each takes the place of.
+REPLACES = "replaces"
+
 
 @dataclass(frozen=True)
 class Increment:
-    """Records to load: ``originals`` as they came, and ``checked`` with their clean values and ``faults``.
+    """Records to load: ``checked``, with their clean values and ``faults``, and the ``originals`` as they came.
 
-    Both have a unique ``position``. Refused originals go to ``rejects``, together with the clean
-    values named in ``reject_values``. The calls in ``lost_calls`` stay refused.
+    Both have a unique ``position``. Originals are listed under the table that takes them if they
+    are refused. ``set_aside`` is written as it is. With ``lasting_losses``, a call that lost its
+    claim in an earlier such increment stays refused.
     """
 
     load_id: str
-    originals: DataFrame
     checked: DataFrame
-    rejects: RejectTable
-    reject_values: Sequence[str] = ()
-    lost_calls: DataFrame | None = None
+    originals: Mapping[RejectTable, DataFrame]
+    set_aside: Mapping[RejectTable, DataFrame] = field(default_factory=dict)
+    lasting_losses: bool = False
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``rows_written`` is by table name, and empty if the load was skipped."""
+    """What a load did. ``rows_written`` is by table name, and empty if the load was skipped.
+
+    ``set_aside`` counts the input that held no records, such as refused files and malformed lines.
+    """
 
     load_id: str
     rows_read: int = 0
     rows_refused: int = 0
     rows_written: dict[str, int] = field(default_factory=dict)
+    set_aside: dict[str, int] = field(default_factory=dict)
 
     @property
     def outcome(self) -> str:
         return "loaded" if self.rows_written else "skipped"
 
     def __str__(self) -> str:
-        written = "".join(f", {rows} to {table}" for table, rows in self.rows_written.items())
+        written = "".join(f", {rows} to {table}" for table, rows in (self.rows_written | self.set_aside).items())
         return f"{self.load_id} {self.outcome}: {self.rows_read} read, {self.rows_refused} refused{written}"
 
 
@@ -65,27 +74,48 @@ def load_increment(
 ) -> LoadReport:
     """Set refused records aside, and add the others to ``tables``.
 
-    The costly steps, parsing the input and writing the facts, do not hold up other loads.
+    All passes over the records happen between turns, so they do not hold up other loads.
     """
-    dimensions = [table for table in tables if isinstance(table, Dimension)]
+    load_id, dimensions = increment.load_id, [table for table in tables if isinstance(table, Dimension)]
     staged = stage(increment.checked, scratch, None if FACT in tables else describing_values(dimensions))
     with warehouse.turn():
         records = staged.numbered_from(warehouse.reserve_keys(staged.serials))
-        screening = screen(records, scratch, warehouse.stored(CALL), increment.lost_calls)
-        loadable = screening.loadable()
-        written = add_members(warehouse, loadable, dimensions)
-
-    def set_aside() -> int:
-        rejects = screening.refused(increment.originals, *increment.reject_values)
-        return warehouse.set_aside(increment.rejects, rejects, increment.load_id)
-
-    if FACT in tables:
-        with warehouse.table(FACT).new_part(increment.load_id) as part:
-            written[FACT.name], refused = side_by_side(
-                warehouse.spark, [lambda: write_rows(as_facts(loadable, warehouse), part), set_aside]
-            )
+    lost_before = warehouse.stored(LOST_CALLS) if increment.lasting_losses else None
+    written, set_aside = {}, {}
+    if CALL in tables:
+        written[CALL.name], lost_calls = add_calls(warehouse, records, scratch, lost_before)
+        screening = Screening(records, lost_calls, scratch)
     else:
-        refused = set_aside()
-    report = LoadReport(increment.load_id, staged.count, refused, written)
+        screening = screen(records, scratch, warehouse.stored(CALL))
+
+    def refuse() -> int:
+        for table, rows in increment.set_aside.items():
+            set_aside[table.name] = warehouse.set_aside(table, rows, load_id)
+        if REPLACES in records.columns:
+            warehouse.set_aside(REPLACED, records.select(REPLACES, SERIAL).toDF(REJECT_KEY, "successor"), load_id)
+        if increment.lasting_losses:
+            _remember_losses(warehouse, absent_from(screening.lost_calls, lost_before, CALL.key), load_id)
+        refused = {table: screening.refused(rows, SERIAL) for table, rows in increment.originals.items()}
+        return sum(
+            warehouse.set_aside(table, rows.withColumnRenamed(SERIAL, REJECT_KEY), load_id)
+            for table, rows in refused.items()
+        )
+
+    def admit(part: Folder) -> None:
+        loadable = screening.loadable()
+        written.update(add_members(warehouse, loadable, scratch, [table for table in dimensions if table is not CALL]))
+        if FACT in tables:
+            written[FACT.name] = write_facts(loadable, warehouse, part)
+        part.create()
+
+    with warehouse.table(FACT).new_part(load_id) as part:
+        rows_refused, _ = side_by_side(warehouse.spark, [refuse, partial(admit, part)])
+    report = LoadReport(load_id, staged.count, rows_refused, written, set_aside)
     log.info("%s", report)
     return report
+
+
+def _remember_losses(warehouse: Warehouse, lost_calls: DataFrame, load_id: str) -> None:
+    """Most increments have none, and leave no file for the later ones to open."""
+    if not lost_calls.isEmpty():
+        warehouse.set_aside(LOST_CALLS, lost_calls, load_id)

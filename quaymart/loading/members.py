@@ -2,6 +2,9 @@
 
 A record names at most one member of a dimension, so a new member can take the ``serial`` of its
 first record as its key. Calls bring their own key, and dates are numbered in calendar order.
+
+Records are reduced to one candidate per member before a turn at the warehouse is taken, so a large
+load does not hold up the others. Adding again adds nothing, so a stopped load can start over.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from pyspark.sql import functions as F
 
 from quaymart.concurrency import side_by_side
 from quaymart.functions.calendar import calendar_attributes
+from quaymart.loading.screening import claims_of, losers, settle
 from quaymart.loading.staging import POSITION, SERIAL
 from quaymart.loading.warehouse import Warehouse
-from quaymart.model.star import CALL, DATE, DATE_ROLES, DIMENSIONS, Dimension
+from quaymart.model.star import CALL, DATE, DATE_ROLES, Dimension
 from quaymart.operators.joins import absent_from, look_up
 from quaymart.operators.rows import first_per_key
+from quaymart.operators.sizes import is_small
+from quaymart.storage.scratch import Scratch
 
 
 def describing_values(dimensions: Sequence[Dimension]) -> set[str]:
@@ -30,46 +36,69 @@ def describing_values(dimensions: Sequence[Dimension]) -> set[str]:
     }
 
 
+def add_calls(
+    warehouse: Warehouse, records: DataFrame, scratch: Scratch, lost_before: DataFrame | None
+) -> tuple[int, DataFrame]:
+    """Insert the new calls that win their claim. Returns their number, and the keys of those that lose."""
+    claims, table = _reduced(claims_of(records), scratch), warehouse.table(CALL)
+    with warehouse.turn():
+        # Should this load's turn run out, a rival takes the part's number first, and this load fails.
+        part = table.next_part()
+        verdicts = settle(claims, scratch, warehouse.stored(CALL), lost_before)
+        added = table.append_if_any(verdicts.where("has_won").selectExpr(*CALL.columns), part)
+    return added, losers(verdicts, scratch)
+
+
 def add_members(
-    warehouse: Warehouse, loadable: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+    warehouse: Warehouse, loadable: DataFrame, scratch: Scratch, dimensions: Sequence[Dimension]
 ) -> dict[str, int]:
-    """Insert the absent members during a turn, and return how many each dimension gained.
+    """Insert the absent members of dimensions other than the calls, and return how many each gained.
 
-    Running it again adds nothing, so a load that stopped halfway can simply start over.
     A dimension is written after its parent, and side by side with all others.
     """
+    reductions = (partial(_candidates, loadable, dimension, scratch) for dimension in dimensions)
+    candidates = dict(zip(dimensions, side_by_side(warehouse.spark, reductions)))
 
     def add_family(head: Dimension) -> dict[str, int]:
         family = [head, *(dimension for dimension in dimensions if dimension.parent is head)]
-        return {dimension.name: _add(warehouse, loadable, dimension) for dimension in family}
+        return {dimension.name: _add(warehouse, candidates[dimension], dimension) for dimension in family}
 
     heads = [dimension for dimension in dimensions if dimension.parent not in dimensions]
-    families = side_by_side(warehouse.spark, (partial(add_family, head) for head in heads))
+    with warehouse.turn():
+        families = side_by_side(warehouse.spark, (partial(add_family, head) for head in heads))
     return {name: count for family in families for name, count in family.items()}
 
 
-def _add(warehouse: Warehouse, records: DataFrame, dimension: Dimension) -> int:
-    table = warehouse.table(dimension)
-    # Should this load's turn run out, a rival takes the part's number first, and this load fails.
-    part = table.next_part()
-    stored = warehouse.stored(dimension)
-    members = _new_dates(records, stored) if dimension is DATE else _new_members(records, stored, dimension)
-    if parent := dimension.parent:
-        members = look_up(members, {parent.natural_key: warehouse.keys_by_natural_key(parent)}, source=records)
-    return table.append_if_any(members.selectExpr(*dimension.columns), part)
+def _reduced(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Candidates from little input cost less to compute during the turn than to write out before it."""
+    return candidates if is_small(candidates) else scratch.save(candidates)
 
 
-def _new_members(records: DataFrame, stored: DataFrame | None, dimension: Dimension) -> DataFrame:
+def _candidates(records: DataFrame, dimension: Dimension, scratch: Scratch) -> DataFrame:
     natural_key = dimension.natural_key
-    key = [] if dimension is CALL else [f"{SERIAL} AS {dimension.key}"]
-    named = records.where(f"{natural_key} IS NOT NULL").selectExpr(POSITION, natural_key, *key, *dimension.attributes)
-    return absent_from(first_per_key(named, [natural_key], POSITION), stored, natural_key, named)
+    if dimension is DATE:
+        times = ", ".join(f"date({time})" for time in DATE_ROLES.values())
+        return _reduced(records.selectExpr(f"explode(array({times})) AS {natural_key}").distinct(), scratch)
+    named = records.where(f"{natural_key} IS NOT NULL")
+    described = named.selectExpr(POSITION, natural_key, f"{SERIAL} AS {dimension.key}", *dimension.attributes)
+    return _reduced(first_per_key(described, [natural_key], POSITION), scratch)
+
+
+def _add(warehouse: Warehouse, candidates: DataFrame, dimension: Dimension) -> int:
+    table = warehouse.table(dimension)
+    part, stored = table.next_part(), warehouse.stored(dimension)
+    if dimension is DATE:
+        members = _new_dates(candidates, stored)
+    else:
+        members = absent_from(candidates, stored, dimension.natural_key)
+    if parent := dimension.parent:
+        members = look_up(members, {parent.natural_key: warehouse.keys_by_natural_key(parent)}, source=candidates)
+    return table.append_if_any(members.selectExpr(*dimension.columns), part)
 
 
-def _new_dates(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _new_dates(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
     day, key = DATE.natural_key, DATE.key
-    times = ", ".join(f"date({time})" for time in DATE_ROLES.values())
-    days = records.selectExpr(f"explode(array({times})) AS {day}", f"bigint(NULL) AS {key}")
+    days = candidates.selectExpr(day, f"bigint(NULL) AS {key}")
     if stored is not None:
         days = days.unionByName(stored.selectExpr(day, key))
     # The calendar bounds this list, however many records there are.

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quaymart.loading.staging import POSITION
 from quaymart.model.record import Fault
@@ -48,15 +49,42 @@ class Screening:
         return originals.join(broadcast_if_small(verdicts), POSITION).drop(POSITION)
 
 
-def screen(
-    records: DataFrame, scratch: Scratch, stored_calls: DataFrame | None = None, lost_before: DataFrame | None = None
-) -> Screening:
-    """Judge staged ``records`` against ``stored_calls``. The distinct call keys in ``lost_before`` keep losing."""
-    sound = records.where(IS_SOUND).selectExpr(POSITION, CALL.key, "call_id")
-    claims = absent_from(first_per_key(sound, [CALL.key], POSITION), stored_calls, CALL.key, sound)
-    named = claims.where("call_id IS NOT NULL")
-    earliest = first_per_key(absent_from(named, lost_before, CALL.key, sound), ["call_id"], POSITION)
-    lost = named.join(absent_from(earliest, stored_calls, "call_id", sound), CALL.key, "anti")
-    if lost_before is not None:
-        lost = lost.unionByName(look_up(claims.where("call_id IS NULL"), {CALL.key: lost_before}, "semi", sound))
-    return Screening(records, scratch.save(lost.selectExpr(CALL.key)), scratch)
+def screen(records: DataFrame, scratch: Scratch, stored_calls: DataFrame | None = None) -> Screening:
+    """Judge staged ``records`` against ``stored_calls``."""
+    verdicts = settle(claims_of(records), scratch, stored_calls)
+    return Screening(records, losers(verdicts, scratch), scratch)
+
+
+def claims_of(records: DataFrame) -> DataFrame:
+    """The first sound record of each call, with what the records hold of the call's attributes."""
+    described = [column for column in CALL.columns if column in records.columns]
+    return first_per_key(records.where(IS_SOUND).selectExpr(POSITION, *described), [CALL.key], POSITION)
+
+
+def settle(
+    claims: DataFrame, scratch: Scratch, stored_calls: DataFrame | None, lost_before: DataFrame | None = None
+) -> DataFrame:
+    """The claims of the calls that are not stored, each with ``has_won``. The calls in ``lost_before`` keep losing."""
+    known = None if stored_calls is None else scratch.save(_concerned(stored_calls, claims))
+    new = absent_from(claims, known, CALL.key)
+    admitted = absent_from(new, lost_before, CALL.key, claims).selectExpr(POSITION, CALL.key, "call_id")
+    # A call without an id has no rival, so it forms a group of its own.
+    rivals = admitted.withColumn("alone", F.when(F.isnull("call_id"), F.col(CALL.key)))
+    winners = absent_from(first_per_key(rivals, ["call_id", "alone"], POSITION), known, "call_id", claims)
+    judged = new.join(winners.selectExpr(CALL.key, "true AS has_won"), CALL.key, "left")
+    return scratch.save(judged.fillna({"has_won": False}))
+
+
+def losers(verdicts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The keys of the calls that lost. They are few, but only their written size can show that."""
+    lost = verdicts.where("NOT has_won").selectExpr(CALL.key)
+    return lost if is_small(lost) else scratch.save(lost)
+
+
+def _concerned(stored_calls: DataFrame, claims: DataFrame) -> DataFrame:
+    """The stored calls that have the key or the id of a claim, from one scan."""
+
+    def is_claimed(column: str) -> Column:
+        return F.col(column).isin(broadcast_if_small(claims.selectExpr(column).distinct(), claims))
+
+    return stored_calls.selectExpr(CALL.key, "call_id").where(is_claimed(CALL.key) | is_claimed("call_id"))

@@ -4,11 +4,13 @@
 
     <location>/version=<n>/                   a full reload starts the next version
         dim_vessel.parquet/part=<number>/     the members that one load added
-        fact_port_operations.parquet/part=<load id>/
-        quarantine.parquet/part=<load id>/    likewise dead_letters, refused_files, malformed_lines
+        fact_port_operations.parquet/part=<load id>/arrival_month=<yyyymm>/
+        quarantine.parquet/part=<load id>~<attempt>/      likewise the other tables of refused input
         _turns/  _keys/                       who may add members now, and the keys given out
+    <location>/_progress/                     how far the warehouse's own stream has come
 
-A load is finished exactly when its part of the fact table exists.
+A load is finished exactly when its part of the fact table exists, be it empty. Only then does
+what it refused count.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from quaymart.concurrency import side_by_side
 from quaymart.model.rejects import REJECT_TABLES, RejectTable
 from quaymart.model.star import CALL, DATE, FACT, TABLES, Table
 from quaymart.operators.rows import conformed, union_all
-from quaymart.sources.star import Star
+from quaymart.sources.star import ATTEMPT, Star
 from quaymart.storage.folders import Folder, numbered
 from quaymart.storage.tables import current_version, first_version, next_version
 from quaymart.storage.turns import take_turn
@@ -32,6 +34,7 @@ from quaymart.storage.turns import take_turn
 SEQUENCED_TABLES = tuple(table for table in TABLES if table not in (CALL, DATE))
 
 _KEYS_UP_TO = "up-to-"
+_CONTINUES = "_continues-"
 
 
 class Warehouse(Star):
@@ -70,8 +73,24 @@ class Warehouse(Star):
         self.table(table).append(source.read(table), numbered(1))
 
     def set_aside(self, table: RejectTable, rows: DataFrame, load_id: str) -> int:
-        """Keep refused input, unless an earlier attempt at the load has, and return how many rows are kept."""
-        return self.table(table).append_once(conformed(rows, table.schema), load_id)
+        """Keep refused input in place of what earlier attempts at the load refused, and return its rows."""
+        rejects = self.table(table)
+        return rejects.append(conformed(rows, table.schema), rejects.next_part(load_id + ATTEMPT))
+
+    def continue_from(self, earlier: Star) -> None:
+        """Take over the finished loads, the key sequence and the stream progress of the version that this rewrites."""
+        # A load id is its origin and a number. Each origin's last load stays known, in case it is replayed.
+        last_loads = {load_id.rpartition("-")[0]: load_id for load_id in earlier.table(FACT).parts()}
+        for origin, load_id in last_loads.items():
+            if origin:
+                self.table(FACT).append_empty(load_id)
+        if given_out := (earlier.folder / "_keys").highest_number(_KEYS_UP_TO):
+            (self.folder / "_keys" / f"{_KEYS_UP_TO}{numbered(given_out)}").create()
+        (self.folder / f"{_CONTINUES}{_first_of_line(earlier.folder)}").create()
+
+    def progress(self) -> Folder:
+        """A folder for a stream's progress, which outlasts rewrites. A full reload or a fresh copy gets a new one."""
+        return Folder(self.spark, self.folder.path.rpartition("/")[0]) / "_progress" / _first_of_line(self.folder)
 
     def stored(self, table: Table | RejectTable) -> DataFrame | None:
         """A table as it is now, or None if nothing was ever written to it."""
@@ -98,6 +117,11 @@ class Warehouse(Star):
         return max(0, highest_key(union_all(keys), "key")) if keys else 0
 
 
+def _first_of_line(version: Folder) -> str:
+    """The name of the version that this one goes back to through rewrites."""
+    return next(version.names_descending(_CONTINUES), version.name.rpartition("=")[2])
+
+
 def highest_key(rows: DataFrame, key: str) -> int:
     """The highest ``key`` among ``rows``, or 0 if there are none."""
     return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]

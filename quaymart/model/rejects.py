@@ -1,4 +1,4 @@
-"""The tables beside the star schema that keep input which could not be loaded."""
+"""The tables beside the star schema that keep what is not, or no longer, part of it."""
 
 from __future__ import annotations
 
@@ -13,15 +13,29 @@ class RejectTable:
     schema: str
 
 
-_VERDICT = "reasons string, bad_fields string"
+# A refused record's number from the warehouse's key sequence, and the correction that last replaced it, if any.
+REJECT_KEY = "reject_key"
+CORRECTION_ID = "correction_id"
+
+_VERDICT = f"reasons string, bad_fields string, {REJECT_KEY} bigint, {CORRECTION_ID} bigint"
 _RAW_CELLS = ", ".join(f"{field.column} string" for field in FIELDS)
 
 # Rows of a batch. Their cells are kept as text, so that rows from every format fit the one table.
 QUARANTINE = RejectTable("quarantine", f"file_id string, file_name string, row_no bigint, {_VERDICT}, {_RAW_CELLS}")
 REFUSED_FILES = RejectTable("refused_files", "file_id string, file_name string, reason string")
 MALFORMED_LINES = RejectTable("malformed_lines", "file_id string, line string")
-DEAD_LETTERS = RejectTable(
-    "dead_letters", f"msg_offset bigint, received_at timestamp_ntz, payload string, {_VERDICT}, call_key bigint"
+DEAD_LETTERS = RejectTable("dead_letters", f"msg_offset bigint, received_at timestamp_ntz, payload string, {_VERDICT}")
+
+# The calls of the stream that lost their claim on a call id.
+LOST_CALLS = RejectTable("lost_calls", "call_key bigint")
+
+# The refused records that a correction replaced, each with the key of the fact or refused record that it became.
+REPLACED = RejectTable("replaced_rejects", f"{REJECT_KEY} bigint, successor bigint")
+
+# The members that were merged into another.
+MERGED_MEMBERS = RejectTable(
+    "merged_members",
+    "dimension string, member_key bigint, natural_key string, main_key bigint, main_natural_key string",
 )
 
-REJECT_TABLES = (QUARANTINE, REFUSED_FILES, MALFORMED_LINES, DEAD_LETTERS)
+REJECT_TABLES = (QUARANTINE, REFUSED_FILES, MALFORMED_LINES, DEAD_LETTERS, LOST_CALLS, REPLACED, MERGED_MEMBERS)

@@ -93,6 +93,9 @@ DATE_ROLES = {
 ARRIVAL_KEY = "arrival_date_key"
 DEPARTURE_KEY = "departure_date_key"
 
+# Loaded facts lie in folders with this name and their year and month of arrival, such as 202405. It is no column.
+ARRIVAL_MONTH = "arrival_month"
+
 # The values that a fact takes over from its record, in table order.
 FACT_VALUES = (
     "lean_operation_time",

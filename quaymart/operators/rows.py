@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -48,7 +49,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of figures that a job has gathered, as a DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), fields.names), fields)
+    columns = [[row[at] for row in rows] for at in range(len(fields))]
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

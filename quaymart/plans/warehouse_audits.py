@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaymart.model.star import CALL, DIMENSIONS, FACT, FACT_LINKS, PORT, TABLES, Table
+from quaymart.model.constraints import FOREIGN_KEYS
+from quaymart.model.star import CALL, FACT, PORT, TABLES, Table
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.sources.star import Star
 
@@ -17,12 +18,6 @@ WATCHED_COLUMNS = ("call_key", "vessel_key", "berth_key", "containers_handled")
 # What every fact of a call should agree on.
 CALL_COLUMNS = ("vessel_key", "port_key", "berth_key", "arrival_date_key", "containers_handled", "status")
 
-# Every foreign key: its table, its column, and the dimension that it points to.
-FOREIGN_KEYS = (
-    *((FACT, column, dimension) for column, dimension in FACT_LINKS.items()),
-    *((child, child.parent.key, child.parent) for child in DIMENSIONS if child.parent),
-)
-
 
 def per_table(figures: Callable[[Table], DataFrame]) -> DataFrame:
     """The one row of ``figures`` of each of the nine tables, after its ``table_name``."""

@@ -1,4 +1,4 @@
-"""Reads folders of CSV or JSON-lines exports of the sheet.
+"""Reads folders of CSV or JSON-lines exports.
 
 Every cell is read as text, so that an unreadable value is a fault of its record, as in any
 other source. Only a line that is no record at all is malformed.
@@ -6,41 +6,59 @@ other source. Only a line that is no record at all is malformed.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.model.record import FIELDS, Kind
+from quaymart.model.rejects import REFUSED_FILES
+from quaymart.operators.joins import look_up
+from quaymart.operators.rows import literal_table, union_all
 from quaymart.sources.json_records import decode_objects
 from quaymart.sources.sheet import FILE_ID, ROW_NO
 from quaymart.storage.scratch import Scratch
 
+# A CSV file's place among all files, in the order of their names.
+FILE_NO = "file_no"
+
+MAX_HEADER_LENGTH = 100_000
+
 _CELLS = [field.column for field in FIELDS]
 _FILE = f"_metadata.file_path AS {FILE_ID}"
+_LINE_ID = "monotonically_increasing_id() AS line_id"
+_PLACE = "place_in_file"
+
 
+class CsvFiles(NamedTuple):
+    """The raw rows of a folder, its malformed lines, and the files that were refused whole."""
 
-def read_csv(
-    spark: SparkSession, path: str, scratch: Scratch, line_end: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The raw rows of RFC 4180 files, and each malformed ``line``, both with their path as ``file_id``.
+    rows: DataFrame
+    malformed: DataFrame
+    refused: DataFrame
 
-    Each file's header must list ``row_no`` and the 66 columns in sheet order. The line end is
-    detected per file, and line breaks of that kind inside cells then become ``\\n``; give
-    ``line_end="\\n"`` to keep those exactly.
+
+def read_csv(spark: SparkSession, path: str, scratch: Scratch) -> CsvFiles:
+    """RFC 4180 files whose headers hold the 66 source names, in any order and among any others.
+
+    ``row_no`` counts a file's records from 1, and ``file_id`` is its path. A file that lacks a name
+    is refused. In a file whose lines end in CR LF, that pair also becomes a line feed inside cells.
+    As cells may hold line breaks, each file is read by one task.
     """
-    schema = ", ".join([f"{ROW_NO} bigint", *(f"{cell} string" for cell in _CELLS), "line string"])
-    lines = spark.read.csv(
-        path,
-        schema,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        lineSep=line_end,
-        columnNameOfCorruptRecord="line",
-        recursiveFileLookup=True,
-    )
-    line = f"coalesce(line, IF({ROW_NO} IS NULL, to_csv(struct({ROW_NO}, {', '.join(_CELLS)})), NULL)) AS line"
-    return _split(scratch.save(lines.selectExpr(_FILE, line, ROW_NO, *_CELLS)))
+    files = _read_by_header(spark, path, scratch, {field.source: field.column for field in FIELDS})
+    return files._replace(rows=files.rows.withColumnRenamed(_PLACE, ROW_NO))
+
+
+def read_sheet_csv(spark: SparkSession, path: str, scratch: Scratch) -> CsvFiles:
+    """As ``read_csv``, for files that are headed by a sheet's own columns and bring their ``row_no``."""
+    files = _read_by_header(spark, path, scratch, {column: column for column in (ROW_NO, *_CELLS)})
+    row_no = F.col(ROW_NO).try_cast("bigint")
+    line = F.when(row_no.isNull(), F.to_csv(F.struct(ROW_NO, *_CELLS)))
+    rows, unnumbered = _split(files.rows.drop(_PLACE).withColumns({"line": line, ROW_NO: row_no}))
+    return CsvFiles(rows, files.malformed.union(unnumbered), files.refused)
 
 
 def read_json_lines(spark: SparkSession, path: str, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +71,56 @@ def read_json_lines(spark: SparkSession, path: str, scratch: Scratch) -> tuple[D
     return _split(scratch.save(decoded.selectExpr(_FILE, line, f"{row_no} AS {ROW_NO}", *_CELLS)))
 
 
+def _read_by_header(spark: SparkSession, path: str, scratch: Scratch, columns: Mapping[str, str]) -> CsvFiles:
+    """Files with equally many columns are parsed together, and each row then picks its cells by its file's header."""
+    layouts, refused, by_width = [], [], defaultdict(list)
+    for number, (name, file, header) in enumerate(_headers(spark, path)):
+        if absent := [wanted for wanted in columns if wanted not in header]:
+            refused.append((file, name, f"missing_columns: {', '.join(absent)}"))
+        else:
+            layouts.append((file, name, number, [header.index(wanted) for wanted in columns]))
+            by_width[len(header)].append(file)
+    lines = scratch.save(union_all(_csv_lines(spark, path, *alike) for alike in by_width.items() or [(1, [])]))
+    starts = lines.groupBy(FILE_ID).agg(F.min("line_id").alias("first_id"))
+    known = literal_table(spark, layouts, f"{FILE_ID} string, file_name string, {FILE_NO} int, places array<int>")
+    records, malformed = _split(lines)
+    rows = look_up(records, {FILE_ID: scratch.save(known.join(starts, FILE_ID))}, "inner").selectExpr(
+        FILE_ID,
+        "file_name",
+        FILE_NO,
+        f"line_id - first_id + 1 AS {_PLACE}",
+        *(f"cells[places[{at}]] AS {column}" for at, column in enumerate(columns.values())),
+    )
+    return CsvFiles(rows, malformed, literal_table(spark, refused, REFUSED_FILES.schema))
+
+
+def _headers(spark: SparkSession, path: str) -> list[tuple[str, str, list[str]]]:
+    """The name, path and header of each file, by name. Like Spark's own listing, this has one entry per file."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.selectExpr("_metadata.file_name", _FILE, "value", _LINE_ID)
+    first_line = F.substring(F.min_by("value", "line_id"), 1, MAX_HEADER_LENGTH).alias("header")
+    files = numbered.where("value != ''").groupBy("file_name", FILE_ID).agg(first_line)
+    layouts = files.groupBy("header").agg(F.collect_list(F.struct("file_name", FILE_ID))).collect()
+    parsed = ((next(csv.reader([header])), alike) for header, alike in layouts)
+    return sorted((*file, header) for header, alike in parsed for file in alike)
+
+
+def _csv_lines(spark: SparkSession, path: str, width: int, files: Sequence[str]) -> DataFrame:
+    """The ``cells`` of each line after the header, or the whole ``line`` if there are not ``width`` of them."""
+    cells = [f"cell_{at}" for at in range(width)]
+    lines = spark.read.csv(
+        path,
+        ", ".join(f"{name} string" for name in (*cells, "line")),
+        header=True,
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="line",
+        recursiveFileLookup=True,
+    )
+    chosen = lines.where(F.col("_metadata.file_path").isin(files))
+    return chosen.selectExpr(_FILE, "line", f"array({', '.join(cells)}) AS cells", _LINE_ID)
+
+
 def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_malformed = F.col("line").isNotNull()
     return parsed.where(~is_malformed).drop("line"), parsed.where(is_malformed).select(FILE_ID, "line")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ MESSAGES = "operation_messages"
 OFFSET = "msg_offset"
 MESSAGE_SCHEMA = "msg_offset bigint, received_at timestamp_ntz, payload string"
 
-# A feed that may repeat an offset has this further column, which deals out the copies of a message over tasks.
-LANE = "_lane"
-LANES = 256
+# Unless a topic says otherwise, a backlog is worked off in micro-batches of this size.
+BYTES_PER_BATCH = 4 * 1024**3
+MESSAGES_PER_BATCH = 20_000_000
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -39,6 +39,7 @@ class FolderTopic:
 
     path: str
     max_files_per_batch: int | None = None
+    repeats_offsets: ClassVar[bool] = True
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> FolderTopic:
@@ -55,12 +56,13 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # The file source takes a single file only if it is written as a pattern.
         parent, slash, name = self.path.rpartition("/")
         messages = reader.parquet(self.path if Folder(spark, self.path).is_folder() else f"{parent}{slash}{{{name}}}")
-        messages = messages.selectExpr("*", f"_metadata.row_index % {LANES} AS {LANE}")
         if leaves_cores_idle(self.read(spark)):
-            messages = messages.repartition(OFFSET, LANE)
+            messages = messages.repartition(OFFSET, "_metadata.row_index")
         last_skipped = self._last_skipped_offset(progress, start)
         return messages if last_skipped is None else messages.where(F.col(OFFSET) > last_skipped)
 
@@ -85,18 +87,17 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     max_messages_per_batch: int | None = None
+    repeats_offsets: ClassVar[bool] = False
 
     def source_options(self, start: StartPosition, tasks: int) -> dict[str, str]:
         """The reader's options. A busy partition is cut into ranges, so that ``tasks`` tasks parse it."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch or MESSAGES_PER_BATCH),
         }
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options
 
     def stream(self, progress: Folder, start: StartPosition = "earliest") -> DataFrame:
         """The messages as a stream. ``start`` matters only while ``progress`` holds no earlier run."""

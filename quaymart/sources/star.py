@@ -7,11 +7,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.model.rejects import RejectTable
+from quaymart.model.rejects import DEAD_LETTERS, QUARANTINE, REJECT_KEY, REPLACED, RejectTable
 from quaymart.model.star import FACT, TABLES, Dimension, Table
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import AppendTable, current_version
 
+# A part of refused input is named by its load, this mark, and the number of the attempt that wrote it.
+ATTEMPT = "~"
+
 
 class Star:
     """The star schema at a location: a warehouse that the loads keep, or a plain folder of the nine tables."""
@@ -26,6 +29,8 @@ class Star:
 
     def read(self, table: Table | RejectTable, *columns: str) -> DataFrame:
         """A table as it is now. If ``columns`` are given, only its key and these."""
+        if isinstance(table, RejectTable):
+            return self._rejects(table)
         rows = self.table(table).read()
         return rows.selectExpr(table.key, *columns) if columns else rows
 
@@ -43,3 +48,12 @@ class Star:
         """Make the nine tables available to ``spark.sql`` by name."""
         for table in TABLES:
             self.read(table).createOrReplaceTempView(table.name)
+
+    def _rejects(self, table: RejectTable) -> DataFrame:
+        """What the last attempt at each finished load refused, unless a correction has replaced it since."""
+        finished = set(self.table(FACT).parts())
+        last_attempts = {part.partition(ATTEMPT)[0]: part for part in self.table(table).parts()}
+        rows = self.table(table).read_parts([part for load_id, part in last_attempts.items() if load_id in finished])
+        if table in (QUARANTINE, DEAD_LETTERS) and self.table(REPLACED).part_count():
+            return rows.join(self._rejects(REPLACED), REJECT_KEY, "anti").select(rows.columns)
+        return rows

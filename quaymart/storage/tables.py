@@ -7,10 +7,10 @@ folders atomically, as it also must for Structured Streaming checkpoints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,10 @@ class RowCounter:
         return self._observation.get["rows"]
 
 
-def write_rows(rows: DataFrame, folder: Folder) -> int:
+def write_rows(rows: DataFrame, folder: Folder, *partitioned_by: str) -> int:
     """Write ``rows`` as Parquet files into a new folder, and return their number."""
     counter = RowCounter(rows)
-    counter.rows.write.parquet(folder.path)
+    counter.rows.write.parquet(folder.path, partitionBy=list(partitioned_by) or None)
     return counter.count
 
 
@@ -54,6 +54,9 @@ class AppendTable:
         """``prefix`` and the number after that of its last finished part."""
         return prefix + numbered(self.folder.highest_number(f"{PART}={prefix}") + 1)
 
+    def parts(self) -> list[str]:
+        return self.folder.names(f"{PART}=")
+
     def parts_descending(self) -> Iterator[str]:
         return self.folder.names_descending(f"{PART}=")
 
@@ -65,15 +68,16 @@ class AppendTable:
         folder = self._part_folder(part) if part else self.folder
         return folder.spark.read.load(folder.path, "parquet", self.schema, recursiveFileLookup=True)
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of these parts. The others are not even listed."""
+        paths = [self._part_folder(part).path for part in parts]
+        return self.folder.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, part: str) -> int:
         """Add ``rows`` as a new part, and return their number."""
         with self.new_part(part) as draft:
             return write_rows(rows, draft)
 
-    def append_once(self, rows: DataFrame, part: str) -> int:
-        """Add ``rows`` unless an earlier attempt has, and return the number of rows in the part."""
-        return self.read(part).count() if self.has(part) else self.append(rows, part)
-
     def append_empty(self, part: str) -> None:
         """Mark ``part`` as finished without adding rows."""
         self._part_folder(part).create()
@@ -105,16 +109,20 @@ class AppendTable:
 class UpsertTable:
     """A table with one current row per key, in which an update costs only the rows it changes.
 
-    Each revision is a part with the changed rows, and readers take a key's newest row. After
+    Each revision is a part with the changed rows. Readers take a key's newest row, or, given
+    ``combine``, merge its rows with the aggregate that this returns for each column. After
     ``max_parts`` revisions the next one is written in full, so that they never merge more.
     """
 
     _FULL = "-full"
 
-    def __init__(self, folder: Folder, keys: Sequence[str], max_parts: int = 64):
+    def __init__(
+        self, folder: Folder, keys: Sequence[str], max_parts: int = 64, combine: Callable[[str], Column] | None = None
+    ):
         self._table = AppendTable(folder)
         self._keys = list(keys)
         self._max_parts = max_parts
+        self._combine = combine or (lambda column: F.max_by(column, PART))
 
     def last_revision(self) -> int:
         """The number of the newest revision, or -1 if there is none."""
@@ -126,11 +134,11 @@ class UpsertTable:
             self._table.append(rows, numbered(revision))
         else:
             changes = rows.withColumn(PART, F.lit(numbered(revision)))
-            self._table.append(self._newest(changes.unionByName(self._history())), numbered(revision) + self._FULL)
+            self._table.append(self._merged(changes.unionByName(self._history())), numbered(revision) + self._FULL)
 
     def read(self) -> DataFrame:
         live = self._live_parts()
-        return self._table.read(live[0]) if len(live) == 1 else self._newest(self._history())
+        return self._table.read(live[0]) if len(live) == 1 else self._merged(self._history())
 
     def _live_parts(self) -> list[str]:
         """The newest full part and all after it, newest first."""
@@ -149,9 +157,10 @@ class UpsertTable:
         reader = folder.spark.read.schema(f"{schema}, {PART} string").option("basePath", folder.path)
         return reader.parquet(*(f"{folder.path}/{PART}={part}" for part in live))
 
-    def _newest(self, history: DataFrame) -> DataFrame:
-        row = F.struct(*(column for column in history.columns if column != PART))
-        return history.groupBy(*self._keys).agg(F.max_by(row, PART).alias("_row")).select("_row.*")
+    def _merged(self, history: DataFrame) -> DataFrame:
+        columns = {name: kind for name, kind in history.dtypes if name != PART}
+        values = (self._combine(name).cast(columns[name]).alias(name) for name in columns if name not in self._keys)
+        return history.groupBy(*self._keys).agg(*values).select(*columns)
 
 
 def current_version(location: Folder) -> Folder | None:

@@ -8,11 +8,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaymart.sources.messages import LANE, OFFSET, FolderTopic, StartPosition, Topic
+from quaymart.sources.messages import FolderTopic, StartPosition, Topic
 from quaymart.storage.folders import Folder
+from quaymart.streaming.ledger import OffsetLedger
 
 # State is kept off the heap, and each micro-batch uploads only its changes. A session's own choice wins.
 _STATE_SETTINGS = {
@@ -28,7 +28,6 @@ _LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
-_BROKER_TIME = "_broker_time"
 _settings_lock = threading.Lock()
 
 
@@ -37,15 +36,12 @@ class Feed:
     """Where messages come from, and how they are read.
 
     Without an ``interval``, such as ``"10 seconds"``, a query works off what has been delivered
-    and stops. By default every offset of a folder is remembered, and no message is dropped for
-    coming late. A ``redelivery_horizon``, such as ``"7 days"``, bounds that memory: offsets that
-    the broker received longer ago than this are forgotten, and no longer accepted.
+    and stops. No message is ever dropped for coming late.
     """
 
     topic: Topic
     start: StartPosition = "earliest"
     interval: str | None = None
-    redelivery_horizon: str | None = None
 
     @classmethod
     def backlog(cls, spark: SparkSession, location: str) -> Feed:
@@ -54,18 +50,18 @@ class Feed:
 
     def messages(self, progress: Folder) -> DataFrame:
         """The stream of deliveries for the query that records its progress in ``progress``."""
-        messages = self.topic.stream(progress, self.start)
-        if self.redelivery_horizon:
-            timed = messages.withColumn(_BROKER_TIME, F.col("received_at").cast("timestamp"))
-            return timed.withWatermark(_BROKER_TIME, self.redelivery_horizon)
-        return messages
+        return self.topic.stream(progress, self.start)
+
+    def ledger(self, progress: Folder) -> OffsetLedger:
+        """What tells that query's new messages from redeliveries."""
+        return OffsetLedger(progress / "ledger", self.topic.repeats_offsets)
 
     def run(
         self,
         rows: DataFrame,
         progress: Folder,
         write: Callable[[DataFrame, int], object],
-        is_written: Callable[[int], bool],
+        is_written: Callable[[int], bool] = lambda number: False,
     ) -> StreamingQuery:
         """Start a query that hands each micro-batch's new or changed ``rows`` and its number to ``write``.
 
@@ -80,23 +76,11 @@ class Feed:
                 write(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.drop(_BROKER_TIME, LANE).writeStream.outputMode("update").trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").trigger(**trigger)
         with _stream_defaults(progress):
             return writer.foreachBatch(write_once).option("checkpointLocation", progress.path).start()
 
 
-def once_per_offset(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries, within and across micro-batches.
-
-    The copies of a message are first thinned out lane by lane, so that a flood of them does not
-    fall to one task. Spark reads each Kafka offset only once, so that feed needs no state at all.
-    """
-    if LANE not in messages.columns:
-        return messages
-    key = [column for column in (OFFSET, _BROKER_TIME) if column in messages.columns]
-    return messages.dropDuplicates([*key, LANE]).drop(LANE).dropDuplicates(key)
-
-
 @contextmanager
 def _stream_defaults(progress: Folder) -> Iterator[None]:
     """Fill in unset settings while a query starts; it keeps a copy of them."""

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.functions.exact import mean
 from quaymart.model.star import PORT
-from quaymart.operators.joins import absent_from
-from quaymart.operators.rows import first_per_key
+from quaymart.operators.rows import union_all
 from quaymart.operators.sizes import broadcast_if_small
 from quaymart.plans.common import with_port_name
 from quaymart.sources.messages import MESSAGE_SCHEMA, OFFSET, message_values
@@ -17,7 +16,7 @@ from quaymart.sources.star import Star
 from quaymart.storage.folders import Folder, numbered
 from quaymart.storage.scratch import Scratch, materialize, output_folder
 from quaymart.storage.tables import AppendTable
-from quaymart.streaming.feed import Feed, once_per_offset
+from quaymart.streaming.feed import Feed
 
 UNIQUE_MESSAGES = "unique_messages"
 SLOW_OPERATIONS = "slow_operations"
@@ -43,22 +42,22 @@ def slow_operations(output: Folder) -> AppendTable:
 def start_resend_filter(feed: Feed, output: Folder) -> StreamingQuery:
     """Pass each distinct payload on once, under its lowest offset, however far apart its copies are.
 
-    The table of passed messages is itself the memory of what was seen. ``dropDuplicates`` would
-    keep an arbitrary copy, and send all copies of a payload to one task.
+    Keyed state counts the deliveries of each digest. A payload is new if all of them lie in the
+    present micro-batch, so only that batch's digests are looked up. ``dropDuplicates`` would keep
+    an arbitrary copy, and send all copies of a payload to one task.
     """
     passed = unique_messages(output)
     passed.folder.create()
 
-    def pass_on(messages: DataFrame, batch_number: int) -> None:
-        firsts = first_per_key(messages, ["digest"], OFFSET)
-        with Scratch(output.spark) as scratch:
-            if passed.part_count():
-                firsts = absent_from(scratch.save(firsts), passed.read(), "digest")
-            passed.append(firsts, numbered(batch_number))
+    def pass_on(messages_and_totals: DataFrame, batch_number: int) -> None:
+        first = F.min_by(F.struct(OFFSET, "received_at", "payload"), OFFSET).alias("first")
+        payloads = messages_and_totals.groupBy("digest").agg(first, (F.count(OFFSET) == F.max("count")).alias("is_new"))
+        passed.append(payloads.where("is_new").select("first.*", "digest"), numbered(batch_number))
 
     progress = output / "_progress" / UNIQUE_MESSAGES
     digested = feed.messages(progress).dropna(subset="payload").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    return feed.run(digested, progress, pass_on, lambda number: passed.has(numbered(number)))
+    with_totals = union_all([digested, digested.groupBy("digest").count()])
+    return feed.run(with_totals, progress, pass_on, lambda number: passed.has(numbered(number)))
 
 
 def start_slow_operation_watch(feed: Feed, history: Star, output: Folder) -> StreamingQuery:
@@ -72,17 +71,18 @@ def start_slow_operation_watch(feed: Feed, history: Star, output: Folder) -> Str
         .join(broadcast_if_small(ports), "port_name")
         .where(F.col("operation_time") > SLOW_FACTOR * F.col("usual"))
     )
-    flagged = once_per_offset(slow).selectExpr(
+    flagged = slow.selectExpr(
         OFFSET, *values, "double(usual) AS port_avg_operation_time", "double(operation_time - usual) AS difference"
     )
     table = slow_operations(output)
     table.folder.create()
-    return feed.run(
-        flagged,
-        progress,
-        write=lambda rows, number: table.append_if_any(rows, numbered(number)),
-        is_written=lambda number: table.has(numbered(number)),
-    )
+
+    def write(deliveries: DataFrame, batch_number: int) -> None:
+        with Scratch(output.spark) as scratch:
+            new = feed.ledger(progress).enter(deliveries, batch_number, scratch).new
+            table.append_if_any(new, numbered(batch_number))
+
+    return feed.run(flagged, progress, write, lambda number: table.has(numbered(number)))
 
 
 def stream_drop_resends(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -1,30 +1,33 @@
 """Tables for the real-time dashboard, kept current from the feed.
 
-Each is a streaming aggregation whose changed rows are upserted into a table, which can be read
-at any time. They use clean values and ignore faults in other fields. There is no watermark on
-event time: messages come years late, and still count.
+Each micro-batch is parsed once and summarised into figures that can be combined, such as sums,
+maxima and sketches. It appends them to a table, which can be read at any time, so it costs what
+it holds and the query keeps no state. The tables use clean values and ignore faults in other
+fields. There is no watermark: messages come years late, and still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.functions.calendar import day_of, period_start
-from quaymart.functions.exact import mean
-from quaymart.operators.rows import union_all
+from quaymart.functions.exact import ratio
+from quaymart.operators.joins import look_up
+from quaymart.operators.rows import literal_table, union_all
 from quaymart.plans.common import containers, delayed_rows
 from quaymart.plans.estimates import distinct_sketch
 from quaymart.sources.json_records import IS_CORRUPT
-from quaymart.sources.messages import LANES, MESSAGE_SCHEMA, OFFSET, message_values
+from quaymart.sources.messages import MESSAGE_SCHEMA, OFFSET, message_values
 from quaymart.storage.folders import Folder
-from quaymart.storage.scratch import output_folder
+from quaymart.storage.scratch import Scratch, output_folder
 from quaymart.storage.tables import UpsertTable
-from quaymart.streaming.feed import Feed, once_per_offset
+from quaymart.streaming.feed import Feed
+from quaymart.streaming.ledger import DELIVERIES, Arrivals
 
 KPI_WINDOW_MINUTES = 15
 SESSION_GAP_MINUTES = 30
@@ -33,27 +36,47 @@ ALERT_WINDOW = "6 hours"
 ALERT_SLIDE = "1 hour"
 ALERT_MIN_MESSAGES = 5
 
+_CALL_DETAILS = ("departed_at", "call_key", "vessel_name", "port_name", "berth_id", "status")
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per ``keys``, which ``aggregate`` computes and ``present`` shows."""
+    """A table that ``summarize`` computes from the clean ``values`` of messages, and ``present`` shows.
+
+    A summary has one row per ``keys``. Those of several micro-batches are added up, but for the
+    columns that have another aggregate in ``combined_by``. Unless the table ``counts_messages``,
+    a redelivery cannot make it wrong, and every delivery is taken as new.
+    """
 
     name: str
     keys: tuple[str, ...]
-    aggregate: Callable[[DataFrame], DataFrame]
+    values: tuple[str, ...]
+    summarize: Callable[[Arrivals], DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combined_by: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    counts_messages: bool = True
 
     def start(self, feed: Feed, output: Folder) -> StreamingQuery:
         """Keep the table under ``output`` current, going on from the progress recorded there."""
         progress, table = output / "_progress" / self.name, self._table(output)
-        rows = self.aggregate(feed.messages(progress))
-        return feed.run(rows, progress, table.upsert, lambda number: number <= table.last_revision())
+
+        def add(deliveries: DataFrame, number: int) -> None:
+            with Scratch(output.spark) as scratch:
+                if self.counts_messages:
+                    arrivals = feed.ledger(progress).enter(deliveries, number, scratch)
+                else:
+                    arrivals = Arrivals.all_new(deliveries)
+                table.upsert(self.summarize(arrivals), number)
+
+        rows = message_values(feed.messages(progress), *self.values)
+        return feed.run(rows, progress, add, lambda number: number <= table.last_revision())
 
     def read(self, output: Folder) -> DataFrame:
         """The table as of the last finished micro-batch, and empty before the first."""
         table = self._table(output)
         if table.last_revision() < 0:
-            return self.present(self.aggregate(output.spark.createDataFrame([], MESSAGE_SCHEMA)))
+            nothing = message_values(literal_table(output.spark, [], MESSAGE_SCHEMA), *self.values)
+            return self.present(self.summarize(Arrivals.all_new(nothing)))
         return self.present(table.read())
 
     def catch_up(self, spark: SparkSession, location: str, output: str | None) -> DataFrame:
@@ -63,16 +86,18 @@ class LiveTable:
         return self.read(folder)
 
     def _table(self, output: Folder) -> UpsertTable:
-        return UpsertTable(output.table(self.name), self.keys)
+        return UpsertTable(output.table(self.name), self.keys, combine=self._combine)
 
+    def _combine(self, column: str) -> Column:
+        return self.combined_by.get(column, F.sum)(column)
 
-def _feed_health(deliveries: DataFrame) -> DataFrame:
-    messages = once_per_offset(message_values(deliveries, "departed_at"))
+
+def _feed_health(arrivals: Arrivals) -> DataFrame:
     return (
-        union_all([messages, deliveries.select("received_at")])
+        union_all([arrivals.new, arrivals.all.select("received_at", DELIVERIES)])
         .groupBy(period_start("received_at", 60).alias("hour_start"))
         .agg(
-            F.count_if(F.isnull(OFFSET)).alias("deliveries"),
+            F.sum(DELIVERIES).alias(DELIVERIES),
             F.count(OFFSET).alias("messages"),
             F.count_if(IS_CORRUPT).alias("corrupt_messages"),
             F.count_if(F.col("received_at") > F.col("departed_at") + F.expr(LATE_AFTER)).alias("late_messages"),
@@ -81,70 +106,61 @@ def _feed_health(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _window_kpis(deliveries: DataFrame) -> DataFrame:
-    window = ["port_name", "window_start"]
-
-    def in_windows(*names: str) -> DataFrame:
-        values = message_values(deliveries, "port_name", "arrived_at", *names)
-        return values.withColumn("window_start", period_start("arrived_at", KPI_WINDOW_MINUTES)).dropna(subset=window)
-
-    messages = once_per_offset(in_windows("containers_handled", "operation_time", "status"))
-    # A streaming aggregate cannot count distinct values, so it is given each call only once.
-    # The salted step first thins out a call that has a large share of the messages.
-    first_sightings = (
-        in_windows("call_key")
-        .selectExpr(*window, "call_key", f"pmod(hash(*), {LANES}) AS salt")
-        .distinct()
-        .drop("salt")
-        .distinct()
-    )
+def _window_calls(arrivals: Arrivals) -> DataFrame:
+    """Distinct calls do not add up, so each call of a window keeps a row of its own."""
+    window_start = period_start("arrived_at", KPI_WINDOW_MINUTES).alias("window_start")
     return (
-        union_all([messages, first_sightings])
-        .groupBy(*window)
+        arrivals.new.dropna(subset=["port_name", "arrived_at"])
+        .groupBy("port_name", window_start, "call_key")
         .agg(
-            F.count(OFFSET).alias("messages"),
-            F.count("call_key").alias("calls"),
+            F.count("*").alias("messages"),
             containers().alias("containers"),
             delayed_rows().alias("delayed_messages"),
-            mean("operation_time").alias("avg_operation_hours"),
+            F.sum("operation_time").alias("hours"),
+            F.count("operation_time").alias("timed_messages"),
         )
     )
 
 
-def _delay_windows(deliveries: DataFrame) -> DataFrame:
-    values = message_values(deliveries, "port_name", "status", "delay_weight")
-    messages = once_per_offset(values.dropna(subset="port_name"))
+def _window_kpis(calls: DataFrame) -> DataFrame:
+    return calls.groupBy("port_name", "window_start").agg(
+        F.sum("messages").alias("messages"),
+        F.count("call_key").alias("calls"),
+        F.sum("containers").alias("containers"),
+        F.sum("delayed_messages").alias("delayed_messages"),
+        ratio(F.sum("hours").cast("decimal(26,2)"), F.sum("timed_messages")).alias("avg_operation_hours"),
+    )
+
+
+def _delay_windows(arrivals: Arrivals) -> DataFrame:
+    messages = arrivals.new.dropna(subset="port_name")
     windows = messages.groupBy("port_name", F.window("received_at", ALERT_WINDOW, ALERT_SLIDE)).agg(
         F.count("*").alias("messages"),
         delayed_rows().alias("delayed_messages"),
         F.max("delay_weight").alias("max_delay_weight"),
     )
-    # Quiet windows are written too, because punctual messages can withdraw an alert.
-    is_alert = f"messages >= {ALERT_MIN_MESSAGES} AND 2 * delayed_messages >= messages AS is_alert"
     bounds = ("window.start AS window_start", "window.end AS window_end")
-    return windows.selectExpr("port_name", *bounds, *windows.columns[2:], is_alert)
+    return windows.selectExpr("port_name", *bounds, *windows.columns[2:])
 
 
 def _standing_alerts(windows: DataFrame) -> DataFrame:
-    return windows.where("is_alert").drop("is_alert")
+    """Quiet windows are stored too, because further messages can raise an alert or withdraw it."""
+    return windows.where(f"messages >= {ALERT_MIN_MESSAGES} AND 2 * delayed_messages >= messages")
 
 
-def _latest_calls(deliveries: DataFrame) -> DataFrame:
-    details = ("departed_at", "call_key", "vessel_name", "port_name", "berth_id", "status")
-    return (
-        message_values(deliveries, "imo", "arrived_at", *details)
-        .dropna(subset=["imo", "arrived_at"])
-        .groupBy("imo")
-        .agg(F.max(F.struct("arrived_at", OFFSET, *details)).alias("latest"))
-        .select("imo", *(f"latest.{column}" for column in (OFFSET, "arrived_at", *details)))
-    )
+def _latest_calls(arrivals: Arrivals) -> DataFrame:
+    latest = F.max(F.struct("arrived_at", OFFSET, *_CALL_DETAILS)).alias("latest")
+    return arrivals.new.dropna(subset=["imo", "arrived_at"]).groupBy("imo").agg(latest)
+
+
+def _vessel_board(vessels: DataFrame) -> DataFrame:
+    return vessels.select("imo", *(f"latest.{column}" for column in (OFFSET, "arrived_at", *_CALL_DETAILS)))
 
 
-def _session_slots(deliveries: DataFrame) -> DataFrame:
+def _session_slots(arrivals: Arrivals) -> DataFrame:
     """Each call's messages by unit and half hour. No pause inside such a slot can end a session."""
-    values = message_values(deliveries, "call_key", "eqp_id", "eqp_operating_time").dropna(subset="call_key")
     return (
-        once_per_offset(values)
+        arrivals.new.dropna(subset="call_key")
         .groupBy("call_key", period_start("received_at", SESSION_GAP_MINUTES).alias("slot"), "eqp_id")
         .agg(
             F.min("received_at").alias("first_at"),
@@ -170,7 +186,7 @@ def _sessions(unit_slots: DataFrame) -> DataFrame:
         "call_key", "slot", F.count_if("after_pause").over(in_order).alias("session")
     )
     return (
-        unit_slots.join(numbered, ["call_key", "slot"])
+        look_up(unit_slots, {("call_key", "slot"): numbered}, "inner")
         .groupBy("call_key", "session")
         .agg(
             F.min("first_at").alias("session_start"),
@@ -183,25 +199,67 @@ def _sessions(unit_slots: DataFrame) -> DataFrame:
     )
 
 
-def _daily_estimates(deliveries: DataFrame) -> DataFrame:
+def _daily_sketches(arrivals: Arrivals) -> DataFrame:
     return (
-        message_values(deliveries, "port_name", "call_key", "imo")
-        .dropna(subset="port_name")
+        arrivals.all.dropna(subset="port_name")
         .groupBy("port_name", day_of("received_at").alias("received_date"))
         .agg(
-            F.count("*").alias("deliveries"),
-            F.hll_sketch_estimate(distinct_sketch("call_key")).alias("approx_calls"),
-            F.hll_sketch_estimate(distinct_sketch("imo")).alias("approx_vessels"),
+            F.sum(DELIVERIES).alias(DELIVERIES),
+            distinct_sketch("call_key").alias("calls"),
+            distinct_sketch("imo").alias("vessels"),
         )
     )
 
 
-FEED_HEALTH = LiveTable("feed_health", ("hour_start",), _feed_health)
-WINDOW_KPIS = LiveTable("window_kpis", ("port_name", "window_start"), _window_kpis)
-DELAY_ALERTS = LiveTable("delay_alerts", ("port_name", "window_start"), _delay_windows, _standing_alerts)
-VESSEL_STATUS = LiveTable("vessel_status", ("imo",), _latest_calls)
-CALL_SESSIONS = LiveTable("call_sessions", ("call_key", "slot", "eqp_id"), _session_slots, _sessions)
-DAILY_ESTIMATES = LiveTable("daily_estimates", ("port_name", "received_date"), _daily_estimates)
+def _daily_estimates(days: DataFrame) -> DataFrame:
+    sketches = ("calls", "vessels")
+    return days.withColumns({f"approx_{name}": F.hll_sketch_estimate(name) for name in sketches}).drop(*sketches)
+
+
+FEED_HEALTH = LiveTable(
+    "feed_health", ("hour_start",), ("departed_at",), _feed_health, combined_by={"last_offset": F.max}
+)
+WINDOW_KPIS = LiveTable(
+    "window_kpis",
+    keys=("port_name", "window_start", "call_key"),
+    values=("port_name", "arrived_at", "call_key", "containers_handled", "operation_time", "status"),
+    summarize=_window_calls,
+    present=_window_kpis,
+)
+DELAY_ALERTS = LiveTable(
+    "delay_alerts",
+    keys=("port_name", "window_start", "window_end"),
+    values=("port_name", "status", "delay_weight"),
+    summarize=_delay_windows,
+    present=_standing_alerts,
+    combined_by={"max_delay_weight": F.max},
+)
+VESSEL_STATUS = LiveTable(
+    "vessel_status",
+    keys=("imo",),
+    values=("imo", "arrived_at", *_CALL_DETAILS),
+    summarize=_latest_calls,
+    present=_vessel_board,
+    combined_by={"latest": F.max},
+    counts_messages=False,
+)
+CALL_SESSIONS = LiveTable(
+    "call_sessions",
+    keys=("call_key", "slot", "eqp_id"),
+    values=("call_key", "eqp_id", "eqp_operating_time"),
+    summarize=_session_slots,
+    present=_sessions,
+    combined_by={"first_at": F.min, "last_at": F.max},
+)
+DAILY_ESTIMATES = LiveTable(
+    "daily_estimates",
+    keys=("port_name", "received_date"),
+    values=("port_name", "call_key", "imo"),
+    summarize=_daily_sketches,
+    present=_daily_estimates,
+    combined_by={"calls": F.hll_union_agg, "vessels": F.hll_union_agg},
+    counts_messages=False,
+)
 
 LIVE_TABLES = {
     table.name: table

@@ -25,8 +25,11 @@ _ARROW_TYPES = {
     "decimal(10,2)": pa.decimal128(10, 2),
     "decimal(10,4)": pa.decimal128(10, 4),
 }
+_SHEET_ROW = [("row_no", pa.int64()), *((field.column, pa.string()) for field in FIELDS)]
 _SCHEMAS = {
-    "operation_sheet": [("row_no", pa.int64()), *((field.column, pa.string()) for field in FIELDS)],
+    "operation_sheet": _SHEET_ROW,
+    "sheet_corrections": [("correction_id", pa.int64()), *_SHEET_ROW],
+    "message_corrections": [("correction_id", pa.int64()), ("msg_offset", pa.int64()), ("payload", pa.string())],
     "operation_messages": [("msg_offset", pa.int64()), ("received_at", pa.timestamp("us")), ("payload", pa.string())],
     "workbook_files": [("file_id", pa.int64()), ("file_name", pa.string()), ("file_bytes", pa.binary())],
     **{table.name: [(name, _ARROW_TYPES[column_type(name)]) for name in table.columns] for table in TABLES},

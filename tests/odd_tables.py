@@ -38,7 +38,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     records += dice.choices(records, k=40)
     sheet = [{**record, "row_no": 3 * at} for at, record in enumerate(records)]
     dice.shuffle(sheet)
-    return {"operation_sheet": sheet, "operation_messages": _messages(dice), **_dimensions(dice), **_facts(dice)}
+    tables = {"operation_sheet": sheet, "operation_messages": _messages(dice), **_dimensions(dice), **_facts(dice)}
+    return tables | _corrections(dice)
 
 
 def _skewed(dice: random.Random, size: int) -> int:
@@ -87,6 +88,16 @@ def _messages(dice: random.Random) -> list[dict]:
     return messages
 
 
+def _corrections(dice: random.Random) -> dict[str, list[dict]]:
+    """Of refused, loaded and unknown records alike, and a third of them of one record."""
+    rows = [{**_raw_record(dice), "row_no": _skewed(dice, 500)} for _ in range(500)]
+    messages = [message(2 * _skewed(dice, 320), **_raw_record(dice)) for _ in range(400)]
+    return {
+        name: [{**record, "correction_id": 3 * number} for number, record in enumerate(records)]
+        for name, records in (("sheet_corrections", rows), ("message_corrections", messages))
+    }
+
+
 def _dimensions(dice: random.Random) -> dict[str, list[dict]]:
     def members(size: int, key: str, natural_key: str, prefix: str, *texts: str, **parents: int) -> list[dict]:
         return [

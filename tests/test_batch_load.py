@@ -5,9 +5,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quaymart.definitions import definition
-from quaymart.jobs.batch_loads import workbook_warehouse_load
+from quaymart.jobs.batch_loads import batch_warehouse_load, workbook_warehouse_load
+from quaymart.jobs.dimensions import build_call_dimension
 from quaymart.jobs.drills import PlannedStop, StoppingWarehouse
-from quaymart.jobs.marts import MonthlyTrendMart
+from quaymart.jobs.marts import MonthlyTrendMart, facts_in_months_of
+from quaymart.loading import members as member_loading
 from quaymart.loading.batch import Mode, RawBatch, load_batch, run_batch_load
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.increment import Increment, load_increment
@@ -70,6 +72,54 @@ def test_a_stopped_load_is_finished_with_its_keys_kept(spark, sheet, location):
     assert rows_of(with_natural_keys(warehouse.facts, warehouse), "call_key", "ship_owner_id") == [(0, "O1"), (1, "O1")]
 
 
+def test_only_the_attempt_that_finishes_fills_the_quarantine(spark, sheet, location, tmp_path):
+    warehouse = Warehouse.open(spark, location)
+    with pytest.raises(PlannedStop):
+        load_batch(StoppingWarehouse(warehouse, [FACT]), sheet)
+    assert warehouse.read(QUARANTINE).isEmpty()
+    write_sheet(tmp_path / "in", RECORDS[0], {"call_key": 2}, {"call_key": 3}, {"call_key": 4, "loa": "long"})
+    load_batch(warehouse, sheet)
+    assert rows_of(warehouse.facts, "call_key") == [(1,), (2,), (3,)]
+    assert rows_of(warehouse.read(QUARANTINE), "row_no", "reasons") == [(4, "bad_type")]
+
+
+def test_each_build_of_a_dimension_adds_to_the_quarantine(spark, location, tmp_path):
+    for rows in (RECORDS[:2], [{"call_key": 9, "call_id": "A"}]):
+        write_sheet(tmp_path / "in", *rows)
+        assert rows_of(build_call_dimension(spark, str(tmp_path / "in"), location), "call_key") == [(1,)]
+    assert rows_of(Star(spark, location).read(QUARANTINE), "call_key") == [("2",), ("9",)]
+
+
+def test_a_large_load_reads_only_candidates_during_its_turns(spark, sheet, location, as_if_large, monkeypatch):
+    widths = []
+
+    def watch(name, rows_at):
+        real = getattr(member_loading, name)
+
+        def watched(*arguments):
+            widths.extend(len(spark.read.parquet(file).columns) for file in arguments[rows_at].inputFiles())
+            return real(*arguments)
+
+        monkeypatch.setattr(member_loading, name, watched)
+
+    watch("settle", 0)
+    watch("_add", 1)
+    run_batch_load(spark, sheet, location)
+    assert len(widths) >= len(DIMENSIONS) and max(widths) < 10
+
+
+def test_two_distant_months_are_read_from_their_own_files_alone(spark, location, tmp_path):
+    rows = ({"call_key": year, "arvl_dt": f"{year}-05-05"} for year in range(2020, 2025))
+    run_batch_load(spark, write_sheet(tmp_path / "in", *rows, {"call_key": 0}), location)
+    for file in (tmp_path / "warehouse").glob("*/fact*/*/*/*.parquet"):
+        if file.parent.name not in ("arrival_month=202005", "arrival_month=202405"):
+            file.write_bytes(b"deliberately corrupted for the test")
+    months = spark.sql("VALUES (2020, 5), (2024, 5) AS months (year, month)")
+    assert rows_of(facts_in_months_of(months, Star(spark, location)), "call_key") == [(2020,), (2024,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Star(spark, location).facts.collect()
+
+
 def test_a_load_survives_tasks_that_die_halfway(spark, odd, location):
     @F.udf("boolean")
     def survives(row_no):
@@ -80,7 +130,7 @@ def test_a_load_survives_tasks_that_die_halfway(spark, odd, location):
     sheet = materialize(raw_sheet(spark, odd).repartition(4))
     batch, warehouse = RawBatch(sheet.where(survives("row_no"))), Warehouse.open(spark, location)
     with Scratch(spark) as scratch:
-        report = load_increment(warehouse, Increment("only", batch.positioned, batch.checked(), QUARANTINE), scratch)
+        report = load_increment(warehouse, Increment("only", batch.checked(), {QUARANTINE: batch.positioned}), scratch)
     assert report.rows_read == report.rows_refused + report.rows_written[FACT.name] == sheet.count()
     assert_as_defined(with_natural_keys(warehouse.facts, warehouse), "batch_warehouse_load", odd)
     assert_as_defined(warehouse.read(QUARANTINE), "sheet_quarantine", odd)
@@ -124,6 +174,11 @@ def test_the_full_reload_switch():
     assert {Mode.from_switch(text) for text in (None, "", "0", "false", "on")} == {Mode.INITIAL}
 
 
+def test_a_switch_that_says_false_leaves_the_warehouse_alone(spark, tiny, sheet, location, tmp_path):
+    before = Warehouse.copy_of(Star(spark, tiny), location, [FACT]).facts.count()
+    assert batch_warehouse_load(spark, str(tmp_path / "in"), location, full_reload="false").count() == before
+
+
 def test_serials_are_unique_and_nearly_dense_over_many_tasks(spark):
     with Scratch(spark) as scratch:
         staged = stage(spark.range(1003, numPartitions=20), scratch)

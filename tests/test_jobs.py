@@ -6,7 +6,7 @@ import pytest
 
 from quaymart.catalog import STANDARD_REPORTS
 from quaymart.definitions import definition
-from quaymart.jobs import batch_loads, dimensions, drills, exchange, maintenance, marts, stream_loads
+from quaymart.jobs import batch_loads, delivery, dimensions, drills, exchange, maintenance, marts, repairs, stream_loads
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.record import MESSAGE_FIELDS
 from quaymart.model.rejects import DEAD_LETTERS, QUARANTINE
@@ -44,7 +44,10 @@ OTHER_JOBS = (
     dimensions.build_call_dimension,
     dimensions.build_flat_dimensions,
     exchange.publish_operation_events,
-    exchange.export_warehouse_to_database,
+    delivery.export_warehouse_to_database,
+    delivery.enforce_database_constraints,
+    repairs.reload_quarantined_rows,
+    repairs.merge_dimension_members,
     maintenance.compact_warehouse,
 )
 

@@ -1,15 +1,19 @@
 """The live tables and filters: right at the end, however the stream was split and restarted."""
 
+from functools import partial
 from shutil import copytree, ignore_patterns
 
 import pytest
 
 from quaymart.definitions import definition
-from quaymart.sources.messages import LANES, FolderTopic
+from quaymart.operators.rows import literal_table
+from quaymart.sources.messages import MESSAGE_SCHEMA, FolderTopic
 from quaymart.storage.folders import Folder
+from quaymart.storage.scratch import Scratch
 from quaymart.storage.tables import UpsertTable
 from quaymart.streaming import filters, live
 from quaymart.streaming.feed import Feed
+from quaymart.streaming.ledger import OffsetLedger
 from tests.builders import NOON, deliver, message, write_tables
 from tests.comparing import assert_as_defined, rows_of, run_sql
 from tests.odd_tables import odd_tables
@@ -86,13 +90,51 @@ def test_a_replayed_micro_batch_counts_once(run_after, monkeypatch):
     assert rows_of(counts, "deliveries", "messages") == [(3, 2)]
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path):
-    deliver(tmp_path / "topic", [message(1)] * 5000)
-    query = live.FEED_HEALTH.start(Feed(FolderTopic(str(tmp_path / "topic"))), Folder(spark, tmp_path))
+def test_a_flood_of_copies_is_read_once_and_leaves_no_state(spark, tmp_path):
+    deliver(tmp_path / "topic", [message(1, call_key=1, port_name="Dunmere", arvl_dt="2020-01-01")] * 5000)
+    query = live.WINDOW_KPIS.start(Feed(FolderTopic(str(tmp_path / "topic"))), Folder(spark, tmp_path))
     query.awaitTermination()
-    passed_on = [state.numRowsUpdated for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert sorted(passed_on) == [1, LANES]
-    assert rows_of(live.FEED_HEALTH.read(Folder(spark, tmp_path)), "deliveries", "messages") == [(5000, 1)]
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators) == (5000, [])
+    assert rows_of(live.WINDOW_KPIS.read(Folder(spark, tmp_path)), "messages", "calls") == [(1, 1)]
+
+
+def test_the_ledger_admits_any_late_offset_once_and_opens_only_the_history_it_needs(spark, tmp_path):
+    def enter(number, *offsets):
+        deliveries = literal_table(spark, [(offset, NOON, None) for offset in offsets], MESSAGE_SCHEMA)
+        with Scratch(spark) as scratch:
+            new = OffsetLedger(Folder(spark, tmp_path)).enter(deliveries, number, scratch).new
+            opened = {file.split("/")[-2] for file in new.inputFiles() if tmp_path.name in file}
+            return [offset for (offset,) in rows_of(new, "msg_offset")], len(opened)
+
+    assert enter(0, 10, 12, 12) == ([10, 12], 0)
+    assert enter(1) == ([], 0)
+    assert enter(2, 20, 21) == ([20, 21], 0)
+    assert enter(3, 21, 30) == ([30], 1)
+    assert enter(4, -5, 10, 11) == enter(4, -5, 10, 11) == ([-5, 11], 3)
+    assert enter(5, 11, 30, 31) == ([31], 4)
+
+
+def test_the_resend_filter_never_reads_what_it_has_passed_on(spark, tmp_path):
+    feed, output = Feed(FolderTopic(str(tmp_path / "topic"))), Folder(spark, tmp_path / "out")
+    deliver(tmp_path / "topic", [message(2, call_key=1), message(1, call_key=1)])
+    filters.start_resend_filter(feed, output).awaitTermination()
+    for file in (tmp_path / "out/unique_messages.parquet").rglob("*.parquet"):
+        file.write_bytes(b"deliberately corrupted for the test")
+    deliver(tmp_path / "topic", [message(1, call_key=1), message(3, call_key=1), message(4, call_key=2)])
+    filters.start_resend_filter(feed, output).awaitTermination()
+    passed = filters.unique_messages(output)
+    assert rows_of(passed.read(passed.parts()[-1]), "msg_offset") == [(4,)]
+
+
+@pytest.mark.parametrize("table", [live.WINDOW_KPIS, live.CALL_SESSIONS], ids=lambda table: table.name)
+def test_summaries_still_add_up_after_they_are_merged(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(live, "UpsertTable", partial(UpsertTable, max_parts=2))
+    cells = {"call_key": 1, "port_name": "Dunmere", "arvl_dt": "2020-01-01", "operation_time": 2, "operating_time": 0.5}
+    for offset in range(4):
+        deliver(tmp_path / "topic", [message(offset, **cells)])
+    table.start(Feed(FolderTopic(str(tmp_path / "topic"), 1)), Folder(spark, tmp_path)).awaitTermination()
+    (row,) = table.read(Folder(spark, tmp_path)).collect()
+    assert (row.messages, row[-1]) == (4, 2.0)
 
 
 def test_a_table_can_be_read_while_its_stream_runs(spark, tmp_path):
@@ -119,18 +161,6 @@ def test_a_table_is_empty_before_the_first_message(spark, tmp_path):
     assert board.columns[0] == "imo" and board.isEmpty()
 
 
-@pytest.mark.parametrize("table", [live.FEED_HEALTH, live.WINDOW_KPIS], ids=lambda table: table.name)
-def test_a_horizon_forgets_old_offsets_but_not_old_figures(spark, tmp_path, table):
-    feed, output = Feed(FolderTopic(str(tmp_path / "topic")), redelivery_horizon="1 hour"), Folder(spark, tmp_path)
-    old, new = (message(at, 600 * at, call_key=1, port_name="Dunmere", arvl_dt="2020-01-01") for at in (1, 2))
-    for increment in ([old], [old, new], [old, new]):
-        deliver(tmp_path / "topic", increment)
-        query = table.start(feed, output)
-        query.awaitTermination()
-    assert sum(count for (count,) in rows_of(table.read(output), "messages")) == 2
-    assert sum(state.numRowsDroppedByWatermark for run in query.recentProgress for state in run.stateOperators) == 1
-
-
 def test_daily_estimates_are_close_across_a_restart(tmp_path, run_after):
     busy = [message(1000 + at, port_name="Dunmere", call_key=at % 2500, imo=at % 900) for at in range(3000)]
     messages = odd_tables()["operation_messages"] + busy

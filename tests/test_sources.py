@@ -11,7 +11,7 @@ from quaymart.model.star import PORT
 from quaymart.operators.cleaning import fault_reasons
 from quaymart.operators.rows import literal_table
 from quaymart.sources.database import PASSWORD_VARIABLE, URL_VARIABLE, USER_VARIABLE, Database
-from quaymart.sources.flat_files import read_csv, read_json_lines
+from quaymart.sources.flat_files import read_csv, read_json_lines, read_sheet_csv
 from quaymart.sources.messages import MESSAGE_SCHEMA, KafkaTopic, check_messages, from_kafka
 from quaymart.sources.workbooks import unpack_workbooks
 from quaymart.sources.xlsx import first_tab_rows
@@ -31,6 +31,7 @@ def test_a_payload_must_be_exactly_one_object(spark):
     whole = '{"Call_Key": 1}'
     payloads = [None, "", " ", "null", "7", '"text"', "[]", f"[{whole}]", whole[:-1], whole + "x", whole + whole]
     payloads += [f"{whole},{whole}", whole + ",", "{'Call_Key': 1}", '{"Call_Key": 1,}', '{"Call_Key": Infinity}']
+    payloads += [whole + ",null]} junk", whole + "]}", whole + '],"items":[' + whole, whole + ",{}]}"]
     assert decoded(spark, payloads, "call_key") == [("corrupt_json", None)] * len(payloads)
 
 
@@ -47,6 +48,17 @@ def test_json_values_count_as_their_text(spark):
     assert decoded(spark, cases, "call_key", "imo") == list(cases.values())
 
 
+def test_bare_and_quoted_numbers_are_read_alike(spark):
+    numbers = ["9007199254740993.0", "1e400", "-1E400", "12.50", "1.00499999999999999999", "1e2", "0.00001", "-0", "7"]
+    members = [(key, number) for key in ("Call_Key", "LOA", "BerthID", "Gate_Moves") for number in numbers]
+    bare, quoted = (
+        decoded(spark, [form % member for member in members], "call_key", "loa", "berth_id", "gate_moves")
+        for form in ('{"%s": %s}', '{"%s": "%s"}')
+    )
+    assert bare == quoted
+    assert bare[0][1] == 9007199254740993 and [row[3] for row in bare[18:27]] == numbers
+
+
 def test_a_very_long_payload_with_a_bare_nan_is_read_whole(spark):
     payload = json.dumps({"note": '\\"' * 100_000, "list": [1] * 100_000, "LOA": float("nan"), "Call_Key": 5})
     assert decoded(spark, [payload], "call_key") == [("", 5)]
@@ -71,11 +83,32 @@ def test_csv_files_keep_awkward_text_and_set_malformed_lines_aside(spark, tmp_pa
         writer.writerows({"row_no": at, "vesselname": text, "loa": "long"} for at, text in enumerate(AWKWARD_TEXTS))
         file.write("not,a,record\n")
     with Scratch(spark) as scratch:
-        rows, malformed = read_csv(spark, str(tmp_path), scratch, line_end="\n")
+        rows, malformed, _ = read_sheet_csv(spark, str(tmp_path), scratch)
         assert rows_of(rows, "row_no", "vesselname") == list(enumerate(AWKWARD_TEXTS))
         assert rows_of(malformed, "line") == [("not,a,record",)]
 
 
+def test_csv_columns_are_picked_by_header_and_only_incomplete_files_are_refused(spark, tmp_path):
+    names = [field.source for field in FIELDS]
+    exports = {
+        "b [2024].csv": (names[::-1], AWKWARD_TEXTS, "\n"),
+        "a.csv": (["Remarks, any", *names], ["first"], "\r\n"),
+        "c.csv": ([name.lower() if name == "IMO" else name for name in names], ["lost"], "\n"),
+        "d.csv": (names, [], "\n"),
+    }
+    for file_name, (header, vessels, line_end) in exports.items():
+        with open(tmp_path / file_name, "w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.DictWriter(file, header, lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows({"VesselName": vessel, "Call_Key": 5} for vessel in vessels)
+    with Scratch(spark) as scratch:
+        rows, malformed, refused = read_csv(spark, str(tmp_path), scratch)
+        wanted = [(0, 1, "first", "5"), *((1, at, text, "5") for at, text in enumerate(AWKWARD_TEXTS, 1))]
+        assert rows_of(rows, "file_no", "row_no", "vesselname", "call_key") == wanted and malformed.isEmpty()
+        assert rows_of(refused, "file_name", "reason") == [("c.csv", "missing_columns: IMO")]
+        assert read_csv(spark, str(tmp_path / "c.csv"), scratch).rows.isEmpty()
+
+
 def test_json_lines_keep_awkward_text_and_set_malformed_lines_aside(spark, tmp_path):
     lines = [json.dumps({"row_no": at, "vesselname": text, "loa": "long"}) for at, text in enumerate(AWKWARD_TEXTS)]
     (tmp_path / "export.json").write_text("\n".join([*lines, "", "not,a,record", "{}"]))
@@ -104,6 +137,12 @@ def test_workbook_cells_of_every_type():
     }
 
 
+def test_workbook_escapes_are_decoded_once():
+    strings = "<si><t>a_x000D_b _x005F_x000D_ _xD83D__xDE00_ _x12_</t></si>"
+    content = workbook('<row><c t="s"><v>0</v></c><c t="str"><v>_x0009_</v></c></row>', strings=strings)
+    assert dict(first_tab_rows(content)) == {1: {1: "a\rb _x000D_ 😀 _x12_", 2: "\t"}}
+
+
 def test_a_workbook_may_count_its_days_from_1904():
     styles, settings = '<cellXfs><xf numFmtId="14"/></cellXfs>', '<workbookPr date1904="1"/>'
     content = workbook("<row><c><v>1</v></c></row>", styles=styles, settings=settings)
@@ -136,7 +175,7 @@ def test_an_export_inserts_only_absent_keys_and_changes_no_row(spark):
     first = [(at, text, None) for at, text in enumerate(AWKWARD_TEXTS)]
     with Database.embedded(spark) as database:
         for rows, inserted in ((first, len(first)), ([(0, "changed", "XA"), (99, "new", "XB")], 1)):
-            database.create_if_absent(spark, PORT)
+            database.create_tables(spark)
             assert database.insert_absent(literal_table(spark, rows, PORT.schema), PORT) == inserted
         assert rows_of(database.read(spark, PORT)) == [*first, (99, "new", "XB")]
 
@@ -152,7 +191,7 @@ def test_an_export_survives_a_task_that_is_repeated_after_its_commit(spark, monk
     monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
     ports = [(1, "Dunmere", None), (2, "Brakwater", "XA")]
     with Database.embedded(spark) as database:
-        database.create_if_absent(spark, PORT)
+        database.create_tables(spark)
         assert database.insert_absent(literal_table(spark, ports, PORT.schema), PORT) == 2
         assert rows_of(database.read(spark, PORT)) == ports
 

@@ -43,7 +43,7 @@ def test_readers_do_not_see_a_draft(spark, folder):
 
 def test_a_part_is_written_only_once(spark, folder):
     table = AppendTable(folder)
-    assert table.append_once(spark.range(3), "first") == table.append_once(spark.range(5), "first") == 3
+    assert table.append(spark.range(3), "first") == 3 and table.parts() == ["first"]
     with pytest.raises(FileExistsError):
         table.append(spark.range(5), "first")
     assert table.read().count() == 3

@@ -2,6 +2,8 @@
 
 import pytest
 
+from quaymart.jobs.stream_loads import batch_then_stream_report
+from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.compaction import compact
 from quaymart.loading.facts import with_natural_keys
 from quaymart.loading.warehouse import Warehouse
@@ -12,7 +14,7 @@ from quaymart.sources.messages import FolderTopic, KafkaTopic, from_kafka
 from quaymart.sources.star import Star
 from quaymart.streaming.feed import Feed
 from quaymart.streaming.load import start_stream_load
-from tests.builders import deliver, message
+from tests.builders import deliver, message, write_tables
 from tests.comparing import assert_as_defined, rows_of
 from tests.odd_tables import odd_tables
 
@@ -93,3 +95,31 @@ def test_a_crashed_micro_batch_is_not_doubled_even_after_a_compaction(spark, loc
     assert rows_of(warehouse.facts, "call_key", "vessel_key") == [(1, vessels[0][0]), (3, vessels[0][0])]
     assert warehouse.facts.select(FACT.key).distinct().count() == 2
     assert rows_of(warehouse.read(DEAD_LETTERS), "msg_offset", "reasons") == [(2, "null_call_key")]
+
+
+def test_a_very_late_offset_loads_once_without_a_rescan_of_history(run_after, monkeypatch):
+    run_after([message(500, call_key=5, call_id="E"), message(501)])
+    read, reads = Star.read, []
+    monkeypatch.setattr(Star, "read", lambda star, table, *more: reads.append(table) or read(star, table, *more))
+    years_late = message(7, minute=-10**6, call_key=7, call_id="G")
+    warehouse = run_after([years_late, message(500, call_key=5, call_id="E"), years_late])
+    assert reads.count(CALL) == 1 and DEAD_LETTERS not in reads and FACT not in reads
+    assert rows_of(run_after([years_late]).facts, "call_key") == [(5,), (7,)]
+    assert rows_of(warehouse.read(DEAD_LETTERS), "msg_offset") == [(501,)]
+
+
+def test_progress_outlasts_a_compaction_but_not_a_full_reload(spark, tmp_path, location):
+    tables = write_tables(
+        tmp_path / "in",
+        operation_sheet=[{"row_no": 1, "call_key": "1", "port_name": "Dunmere"}],
+        operation_messages=[message(offset, call_key=offset, port_name="Dunmere") for offset in (2, 3)],
+    )
+
+    def facts_after_a_run():
+        return batch_then_stream_report(spark, tables, location).first().fact_rows
+
+    assert facts_after_a_run() == 3
+    compact(compact(Star(spark, location), location), location)
+    assert facts_after_a_run() == 3
+    run_batch_load(spark, f"{tables}/operation_sheet.parquet", location, Mode.FULL_RELOAD)
+    assert (Star(spark, location).facts.count(), facts_after_a_run()) == (1, 3)
