@@ -23,6 +23,8 @@ HALVINGS_PER_STAGE = 6
 # Spark's ascending row ids keep the row's place within its partition in their low 33 bits.
 _PLACE_MASK = 2**33 - 1
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, stored: bool = False) -> DataFrame:
     """Add to every row a ``shard`` from 0 and a ``slot`` in it, gapless from 0. Every order is equally likely.
@@ -37,6 +39,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, stored: boo
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    _pin_splits(rows.sparkSession)
     carried = Carried(rows)
     source = carried.rows if stored else materialize(carried.rows)
     sizes = materialize(source.select(F.spark_partition_id().alias("sender")).groupBy("sender").count())
@@ -90,16 +93,24 @@ def communication_matrix(sizes: DataFrame, senders: int, shards: int, seed: int)
     )
 
 
+def _pin_splits(spark: SparkSession) -> None:
+    """Unless told otherwise, Spark splits files by its number of cores, which changes when an executor is lost."""
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def _halved(groups: DataFrame, seed: Column) -> DataFrame:
     drawn = groups.withColumn("half", F.expr("slice(group, 1, int(size(group) / 2))")).withColumn(
         "part", multivariate_hypergeometric(F.col("quota"), array_sum(F.col("half.count")), seed)
     )
-    halves = """stack(2,
-        half, part, received,
-        slice(group, size(half) + 1, size(group)),
-            zip_with(quota, part, (whole, taken) -> whole - taken),
-            zip_with(received, part, (earlier, taken) -> earlier + taken)
-    ) AS (group, quota, received)"""
+    halves = """inline(array(
+        struct(half AS group, part AS quota, received),
+        struct(
+            slice(group, size(half) + 1, size(group)) AS group,
+            zip_with(quota, part, (whole, taken) -> whole - taken) AS quota,
+            zip_with(received, part, (earlier, taken) -> earlier + taken) AS received
+        )
+    ))"""
     return drawn.selectExpr(halves).where("size(group) > 0")
 
 
