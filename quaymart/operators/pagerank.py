@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quaymart.operators.joins import look_up
-from quaymart.operators.sizes import is_small
+from quaymart.operators.sizes import is_small, tasks_for
 from quaymart.storage.scratch import Scratch
 
 # Iteration stops when the scores together move by less than this from one saved state to the next.
@@ -25,6 +25,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     nodes, size = scratch.save_counted(ends.groupBy("source").agg(F.sum("weight").alias("weight_out")))
     scores = nodes.selectExpr("source", f"1D / {max(size, 1)} AS score")
     shares = scratch.save(_shares(edges, nodes, damping))
+    shares = shares.coalesce(tasks_for(shares, at_most=max(size, 1)))
     mass, kept = 1.0, damping * nodes.where("weight_out IS NOT NULL").count() / max(size, 1)
     moved = 1.0 if size else 0.0
     while moved >= TOLERANCE:

@@ -10,6 +10,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,9 @@ def _headers(spark: SparkSession, path: str) -> list[tuple[str, str, list[str]]]
     files = numbered.where("value != ''").groupBy("file_name", FILE_ID).agg(first_line)
     layouts = files.groupBy("header").agg(F.collect_list(F.struct("file_name", FILE_ID))).collect()
     parsed = ((next(csv.reader([header])), alike) for header, alike in layouts)
-    return sorted((*file, header) for header, alike in parsed for file in alike)
+    headed = {file: (name, file, header) for header, alike in parsed for name, file in alike}
+    listed = (file.replace(":///", ":/", 1) for file in lines.inputFiles())
+    return sorted(({file: (unquote(file.rpartition("/")[2]), file, []) for file in listed} | headed).values())
 
 
 def _csv_lines(spark: SparkSession, path: str, width: int, files: Sequence[str]) -> DataFrame:

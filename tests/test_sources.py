@@ -101,11 +101,13 @@ def test_csv_columns_are_picked_by_header_and_only_incomplete_files_are_refused(
             writer = csv.DictWriter(file, header, lineterminator=line_end)
             writer.writeheader()
             writer.writerows({"VesselName": vessel, "Call_Key": 5} for vessel in vessels)
+    (tmp_path / "e empty.csv").touch()
     with Scratch(spark) as scratch:
         rows, malformed, refused = read_csv(spark, str(tmp_path), scratch)
         wanted = [(0, 1, "first", "5"), *((1, at, text, "5") for at, text in enumerate(AWKWARD_TEXTS, 1))]
         assert rows_of(rows, "file_no", "row_no", "vesselname", "call_key") == wanted and malformed.isEmpty()
-        assert rows_of(refused, "file_name", "reason") == [("c.csv", "missing_columns: IMO")]
+        reasons = [("c.csv", "missing_columns: IMO"), ("e empty.csv", f"missing_columns: {', '.join(names)}")]
+        assert rows_of(refused, "file_name", "reason") == reasons
         assert read_csv(spark, str(tmp_path / "c.csv"), scratch).rows.isEmpty()
 
 
