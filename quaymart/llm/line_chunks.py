@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import Carried, let, sift
+from quaymart.llm.frames import MAX_BROADCAST_BYTES, Carried, let, sift
 from quaymart.operators.joins import look_up
 from quaymart.storage.scratch import Scratch, materialize
 
@@ -94,11 +94,9 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     with Scratch(documents.sparkSession) as scratch:
         suspects = scratch.save(_suspects(rows, chunking, scratch))
         copies = materialize(_later_copies(rows, suspects))
-    likely, untouched = sift(rows, "doc_id", copies)
-    marked = likely.join(copies, _DOCUMENT, "left").unionByName(untouched, allowMissingColumns=True)
     removed = F.coalesce("removed", F.array())
     return carried.restore(
-        marked,
+        _with_lists(rows, copies, "left"),
         text=F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(_lines(), _without_removed)),
         chunks_removed=F.size(removed).cast("bigint"),
         lines_removed=F.aggregate(removed, F.lit(0), lambda total, gone: total + gone.next - gone.first).cast("bigint"),
@@ -121,6 +119,16 @@ def _content(lines: Column, chunk: Column) -> Column:
     return F.array_join(F.slice(lines, chunk.first, chunk.length), "\n")
 
 
+def _with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join each document to its stored list of chunks. If the lists are many, only the listed texts are shuffled."""
+    size = lists.agg(F.sum(64 + 40 * F.size(lists.columns[-1]).cast("bigint"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lists), _DOCUMENT, how)
+    likely, unlisted = sift(rows, "doc_id", lists)
+    joined = likely.join(lists, _DOCUMENT, how)
+    return joined.unionByName(unlisted, allowMissingColumns=True) if how == "left" else joined
+
+
 def _suspects(rows: DataFrame, chunking: Chunking, scratch: Scratch) -> DataFrame:
     """For each document, its ``chunks`` whose hash occurs more than once."""
 
@@ -145,8 +153,7 @@ def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     def with_contents(lines: Column) -> Column:
         return F.transform("chunks", lambda one: F.struct(one.alias("chunk"), _content(lines, one).alias("bytes")))
 
-    likely, _ = sift(rows, "doc_id", suspects)
-    contents = likely.join(suspects, _DOCUMENT).select(*_DOCUMENT, F.inline(let(_lines(), with_contents)))
+    contents = _with_lists(rows, suspects, "inner").select(*_DOCUMENT, F.inline(let(_lines(), with_contents)))
     firsts = contents.groupBy(F.col("bytes").cast("binary")).agg(F.min(F.struct(*_DOCUMENT, "chunk")).alias("first"))
     each = suspects.select(*_DOCUMENT, F.explode("chunks").alias("chunk"))
     later = each.join(firsts.select("first.*"), [*_DOCUMENT, "chunk"], "anti")

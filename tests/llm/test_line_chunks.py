@@ -64,7 +64,8 @@ def test_the_sample_loses_what_a_pass_in_order_would_remove(spark, sample):
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, reach=2, min_bytes=0)])
-def test_a_passage_is_found_at_any_shift(spark, as_if_large, documents, chunking):
+def test_a_passage_is_found_at_any_shift(spark, as_if_large, monkeypatch, documents, chunking):
+    monkeypatch.setattr(line_chunks, "MAX_BROADCAST_BYTES", -1)
     found = rows_of(remove_repeated_chunks(table(spark, documents), chunking))
     assert found == list(in_order(documents, chunking))
     assert found[0][1] == documents[0][1] and min(row[3] for row in found[1:39]) >= 15
