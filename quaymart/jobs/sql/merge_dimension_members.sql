@@ -5,10 +5,12 @@ new_berths AS (
     FROM loadable ANTI JOIN dim_berth USING (berth_id) WHERE berth_id IS NOT NULL ORDER BY place
 ),
 uses (dimension, natural_key, is_fact, is_berth) AS (
-    SELECT 'dim_vessel', imo, fact_key IS NOT NULL, false FROM dim_vessel LEFT JOIN fact_port_operations USING (vessel_key)
+    SELECT 'dim_vessel', imo, fact_key IS NOT NULL, false
+    FROM dim_vessel LEFT JOIN fact_port_operations USING (vessel_key)
     UNION ALL SELECT 'dim_vessel', imo, true, false FROM loadable
     UNION ALL
-    SELECT 'dim_port', port_name, fact_key IS NOT NULL, false FROM dim_port LEFT JOIN fact_port_operations USING (port_key)
+    SELECT 'dim_port', port_name, fact_key IS NOT NULL, false
+    FROM dim_port LEFT JOIN fact_port_operations USING (port_key)
     UNION ALL SELECT 'dim_port', port_name, true, false FROM loadable
     UNION ALL SELECT 'dim_port', port_name, false, true FROM dim_port JOIN dim_berth USING (port_key)
     UNION ALL SELECT 'dim_port', port_name, false, true FROM new_berths
@@ -24,7 +26,8 @@ grouped AS (
         sum(berths) OVER alike AS all_berths
     FROM members LEFT JOIN {{vessel_identity_clusters}} ON natural_key = imo
     WINDOW alike AS (
-        PARTITION BY dimension, if(dimension = 'dim_port', lower(trim(natural_key, ' ')), coalesce(cluster_id, natural_key))
+        PARTITION BY dimension,
+            if(dimension = 'dim_port', lower(trim(natural_key, ' ')), coalesce(cluster_id, natural_key))
     )
 )
 SELECT dimension, natural_key, main_natural_key, facts_before, natural_key = main_natural_key AS is_kept,

@@ -5,7 +5,10 @@ feed AS (
     held_calls AS (SELECT DISTINCT ON (call_key) call_key, call_id FROM sheet WHERE reasons IS NULL ORDER BY place)
     FROM {{screened_records}}
 ),
-earlier AS (SELECT 0 AS step, 'sheet' AS source, * FROM sheet UNION ALL BY NAME SELECT 1 AS step, 'message' AS source, * FROM feed),
+earlier AS (
+    SELECT 0 AS step, 'sheet' AS source, * FROM sheet
+    UNION ALL BY NAME SELECT 1 AS step, 'message' AS source, * FROM feed
+),
 corrections AS (
     SELECT *, correction_id = max(correction_id) OVER (PARTITION BY source, place) AS is_latest
     FROM (
@@ -15,7 +18,9 @@ corrections AS (
 ),
 corrected_values AS (
     (
-        WITH operation_sheet AS (SELECT correction_id AS row_no, * EXCLUDE (correction_id, row_no) FROM sheet_corrections)
+        WITH operation_sheet AS (
+            SELECT correction_id AS row_no, * EXCLUDE (correction_id, row_no) FROM sheet_corrections
+        )
         SELECT 'sheet' AS source, place AS correction_id, * EXCLUDE (place) FROM {{sheet_records}}
     )
     UNION ALL BY NAME
@@ -34,7 +39,9 @@ judged AS (
         JOIN corrected_values USING (source, correction_id)
         WHERE is_latest
     ),
-    held_calls AS (SELECT DISTINCT ON (call_key) call_key, call_id FROM earlier WHERE reasons IS NULL ORDER BY step, place)
+    held_calls AS (
+        SELECT DISTINCT ON (call_key) call_key, call_id FROM earlier WHERE reasons IS NULL ORDER BY step, place
+    )
     SELECT 2 AS step, * FROM {{screened_records}}
 ),
 facts AS (FROM (FROM earlier UNION ALL BY NAME FROM judged) WHERE reasons IS NULL),

@@ -128,6 +128,15 @@ def test_the_future_does_not_leak_into_a_model(spark, sample, other_future, mode
     assert changed and changed == pytest.approx({key: real[key] for key in changed})
 
 
+def test_the_forecast_learns_from_its_earliest_months(spark, sample, tmp_path):
+    tables = {table.name: pq.read_table(f"{sample}/{table.name}.parquet").to_pylist() for table in TABLES}
+    early = {key for (key,) in run_sql(f"SELECT call_key FROM ({CALLS}) WHERE full_date < '2021-07-01'", sample)[1]}
+    tables[FACT.name] = [fact for fact in tables[FACT.name] if fact["call_key"] not in early]
+    assert rows_of(forecast_port_calls(spark, write_tables(tmp_path, **tables))) != rows_of(
+        forecast_port_calls(spark, sample)
+    )
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("model", [predict_call_delay, predict_operation_hours, forecast_port_calls, vessel_segments])
 def test_models_answer_whatever_the_data(spark, request, tables, model):
