@@ -26,6 +26,7 @@ MAX_LINE_BYTES = 1024 * 1024
 RECORDS_PER_FILE = 25_000
 
 _BATCH_BYTES = 2 * 1024 * 1024
+_INFLATE_BYTES = 8192
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HEAD = re.compile(rb"\n\r?\n")
 
@@ -76,13 +77,59 @@ def _parse_files(parse: Parser, schema: pa.Schema, batches: Iterator[pa.RecordBa
 
 
 def _parse_file(parse: Parser, content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
+    stream = io.BufferedReader(_Unpacked(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
     try:
-        yield from parse(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
-    except (EOFError, zlib.error, gzip.BadGzipFile):
+        yield from parse(stream)
+    except (EOFError, zlib.error):
         yield {"fault": "bad_compression"}
 
 
+class _Unpacked(io.RawIOBase):
+    """The content of a chain of gzip members. The standard reader copies its whole buffer again for every member."""
+
+    def __init__(self, packed: bytes):
+        self._packed = packed
+        self._rewind()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        """Only to a position from the start."""
+        if position < self._position - self._piece.tell():
+            self._rewind()
+        self._position -= self._piece.tell() - self._piece.seek(0)
+        while self._position < position and self.read(min(position - self._position, _BATCH_BYTES)):
+            pass
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        while not (count := self._piece.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._piece = io.BytesIO(piece)
+        self._position += count
+        return count
+
+    def _rewind(self) -> None:
+        self._pieces, self._piece, self._position = _inflate(self._packed), io.BytesIO(), 0
+
+
+def _inflate(packed: bytes) -> Iterator[bytes]:
+    used = 0
+    while used < len(packed):
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        while not member.eof:
+            if not (some := packed[used : used + _INFLATE_BYTES]):
+                raise EOFError
+            yield member.decompress(some)
+            used += len(some) - len(member.unused_data)
+
+
 def _compress(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = [_open_member(record, level) for record in batch[0].to_pylist()]

@@ -48,6 +48,15 @@ def test_a_wrong_length_costs_only_its_own_record(length):
     assert parsed(content, "url", "fault") == [("http://a/", "bad_length"), ("http://b/", None), (None, "bad_header")]
 
 
+def test_reading_goes_back_within_a_packed_file_after_a_wrong_length(spark, tmp_path):
+    lengths = {3: 100_000, 50: 5, 200: 400, 990: 10**7}
+    records = [record(f"http://a/{at:04}", b"x" * 300, length=lengths.get(at)) for at in range(1000)]
+    (tmp_path / "members.arc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "whole.arc.gz").write_bytes(gzip.compress(b"".join(records)))
+    wanted = [(f"http://a/{at:04}", "bad_length" if at in lengths else None) for at in range(1000)]
+    assert rows_of(read_arc(spark, str(tmp_path)), "url", "fault") == sorted(wanted * 2)
+
+
 def test_damaged_warc_records_are_reported_and_skipped():
     sound = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Type: a;\r\n b\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     content = b"junk\n" + sound.replace(b": 2", b": 9") + sound.replace(b": 2", b": x") + sound
