@@ -14,8 +14,7 @@ from quaymart.llm.pages.extraction import with_main_text
 from quaymart.llm.pages.url_rules import judge_urls
 from quaymart.llm.quality import judge_quality
 from quaymart.llm.sharding import shuffle_into_shards
-from quaymart.llm.tokens.codec import decode, encode
-from quaymart.llm.tokens.merging import concatenate
+from quaymart.llm.tokens.codec import decode, encode, pack
 from quaymart.llm.tokens.vocabulary import Vocabulary
 from quaymart.operators.sizes import spread
 from quaymart.storage.folders import Folder
@@ -69,12 +68,11 @@ def contamination(spark: SparkSession, location: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's token count, and the digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.read(RANK_FILE, tokenizers)
-    little_endian = [number.to_bytes(4, "little") for number in range(len(vocabulary.pieces))]
     ids = F.col("token_ids")
     return encode(spread(read_table(spark, location, "documents"), "doc_id"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(concatenate(ids, little_endian), 256).alias("ids_sha256"),
+        F.sha2(pack(ids), 256).alias("ids_sha256"),
         F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -10,13 +10,14 @@ import math
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.llm.frames import Carried, batch_function, map_batches
-from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words
-from quaymart.llm.tokens.merging import concatenate, encode_word
+from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words, join_pieces, pack_ids
+from quaymart.llm.tokens.merging import encode_word
 from quaymart.llm.tokens.vocabulary import Vocabulary
 from quaymart.storage.scratch import Scratch
 
@@ -37,13 +38,19 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = MA
     carried = Carried(documents, text=F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
     lexicon = spark.sparkContext.broadcast(vars(_lexicon(carried.rows.select("text"), vocabulary, lexicon_bytes)))
     rows = carried.rows.withColumn("stretches", batch_function(spark, partial(_stretches, lexicon), STRETCHES)("text"))
-    completed = F.transform("stretches", lambda known: F.concat(known.ids, encode_word(known.then_word, vocabulary)))
-    return carried.restore(rows, token_ids=F.flatten(completed))
+    completed = F.transform("stretches", lambda known: F.array(known.ids, encode_word(known.then_word, vocabulary)))
+    return carried.restore(rows, token_ids=F.flatten(F.flatten(completed)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives null, and an unknown id gives U+FFFD."""
-    return concatenate(token_ids, vocabulary.pieces)
+    """The pieces that an array of ids stands for, joined. Null gives null, and an unknown id gives U+FFFD."""
+    pieces = pa.array([*vocabulary.pieces, "\ufffd".encode()], pa.large_binary())
+    return batch_function(SparkSession.active(), partial(join_pieces, pieces), "binary")(token_ids)
+
+
+def pack(token_ids: Column) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers, the form that training code maps into memory."""
+    return batch_function(SparkSession.active(), pack_ids, "binary")(token_ids)
 
 
 def _lexicon(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> Lexicon:
@@ -60,5 +67,5 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> Lexico
     return Lexicon.of(*(column.combine_chunks() for column in encoded.columns))
 
 
-def _stretches(lexicon: Broadcast, texts):
+def _stretches(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
     return Lexicon(**lexicon.value).stretches(texts)

@@ -1,4 +1,4 @@
-"""Counts the words of batches of texts, and replaces those that are already encoded by their ids."""
+"""The work on whole batches: counting words, replacing the known ones by their ids, and turning ids into bytes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quaymart.llm.arrays import hash_bytes, list_array, offsets_of, struct_array
+from quaymart.llm.arrays import binary_array, flat_bytes, hash_bytes, list_array, offsets_of, ranges, struct_array
 from quaymart.llm.tokens.splitting import split_words
 
 STRETCHES = "array<struct<ids: array<int>, then_word: binary>>"
@@ -21,6 +21,25 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([words.cast(pa.binary()), counts], ["word", "count"])
 
 
+def join_pieces(pieces: pa.Array, texts: pa.Array) -> pa.Array:
+    """For each list of ids, its ``pieces`` joined. The last piece stands in for any id that names none."""
+    ids = np.minimum(texts.flatten().fill_null(-1).to_numpy().astype(np.uint32), len(pieces) - 1)
+    data, offsets = flat_bytes(pieces.take(ids))
+    return _per_text(texts, data, offsets[_id_offsets(texts)])
+
+
+def pack_ids(texts: pa.Array) -> pa.Array:
+    return _per_text(texts, texts.flatten().to_numpy().astype("<u4"), 4 * _id_offsets(texts))
+
+
+def _id_offsets(texts: pa.Array) -> np.ndarray:
+    return offsets_of(texts.value_lengths().fill_null(0))
+
+
+def _per_text(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pc.if_else(texts.is_valid(), binary_array(data, offsets).cast(pa.binary()), None)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Encoded words in the order of their hashes."""
@@ -39,19 +58,25 @@ class Lexicon:
         """Each text as ``STRETCHES``: the ids of a run of known words, then the unknown word that ends it, if any."""
         words, offsets = split_words(texts)
         distinct = words.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
-        unknown = np.flatnonzero(ids.is_null())
+        known, codes = self._ids_of(distinct.dictionary), distinct.indices.to_numpy().astype(np.intp)
+        known_offsets = _id_offsets(known)
+        counts = np.diff(known_offsets)[codes]
+        ids = known.flatten().to_numpy()[ranges(known_offsets[codes], counts)]
+        unknown = np.flatnonzero(counts == 0)
         unknown_before = np.searchsorted(unknown, offsets)
         ends = np.insert(unknown, unknown_before[1:], offsets[1:])
         ends_text = np.insert(np.zeros(len(unknown), bool), unknown_before[1:], True)
         stretches = struct_array(
-            ids=list_array(ids.flatten(), offsets_of(ids.value_lengths().fill_null(0))[np.append(0, ends)]),
+            ids=list_array(ids, offsets_of(counts)[np.append(0, ends)]),
             then_word=words.take(pa.array(ends, mask=ends_text)).cast(pa.binary()),
         )
         return list_array(stretches, unknown_before + np.arange(len(offsets)))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Null for an unknown word. The hash only says where to look; the bytes decide."""
-        places = np.searchsorted(self.hashes, hash_bytes(words))
+        hashes, places = hash_bytes(words), np.empty(len(words), np.int64)
+        # Searches in ascending order stay in the cache.
+        order = np.argsort(hashes)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
         same = pc.equal(self.words.take(pa.array(places, mask=places == len(self.hashes))), words)
         return self.ids.take(pc.if_else(same, places, None))

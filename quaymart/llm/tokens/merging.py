@@ -1,10 +1,8 @@
-"""Encoding of one word and decoding of one text, as higher-order functions over literal tables."""
+"""The encoding of one word, as higher-order functions over a literal rank map."""
 
 from __future__ import annotations
 
-import base64
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,12 +35,6 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     return F.when(F.octet_length(word) > 0, merged.cast("array<int>")).otherwise(F.array())
 
 
-def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary ``pieces`` that ``ids`` name, joined. An id that names none gives U+FFFD."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda at: F.get(table, at)), "", "\ufffd").cast("binary")
-
-
 class _Fold:
     """The fold's state is an array of cells, one per token, between two edges that never merge.
 
@@ -57,7 +49,7 @@ class _Fold:
         edge = F.array(F.lit(_EDGE).cast("bigint"))
         return F.aggregate(
             F.sequence(F.lit(1), steps),
-            let(F.concat(edge, ids, edge), self._cells),
+            let(_joined(edge, ids, edge), self._cells),
             lambda cells, _: self._step(cells),
             lambda bare: F.slice(bare, 2, F.size(bare) - 2),
         )
@@ -78,7 +70,7 @@ class _Fold:
 
     def _merge_first(self, cells: Column, at: Column, merged: Column) -> Column:
         changed = F.array(self._cell(_id(cells[at - 2]), merged), self._cell(merged, _id(cells[at + 1])))
-        return F.concat(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, F.size(cells)))
+        return _joined(F.slice(cells, 1, at - 2), changed, F.slice(cells, at + 2, F.size(cells)))
 
     def _merge_everywhere(self, cells: Column, at: Column, merged: Column) -> Column:
         """Replacing text goes from left to right without overlaps, as merging does."""
@@ -100,6 +92,11 @@ def _id(cell: Column) -> Column:
     return cell.bitwiseAND(_ID_MASK)
 
 
+def _joined(*arrays: Column) -> Column:
+    """Inside a lambda, where nothing is compiled, this is several times faster than ``concat``."""
+    return F.flatten(F.array(*arrays))
+
+
 def _literal(value: list, kind: str) -> Column:
     """The optimizer folds this into one literal. Building that from single values would take a call for each."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
