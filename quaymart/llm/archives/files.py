@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quaymart.llm.frames import map_batches
+from quaymart.llm.batches import map_batches
 from quaymart.storage.folders import Folder
 
 Parser = Callable[[BinaryIO], Iterator[dict]]

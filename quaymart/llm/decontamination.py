@@ -13,7 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import Carried, batch_function, join_bytes, let, utf8
+from quaymart.llm.batches import batch_function
+from quaymart.llm.frames import Carried, join_bytes, let, utf8
 from quaymart.llm.window_set import HITS, SPANS, WindowSet
 from quaymart.operators.joins import look_up
 from quaymart.storage.scratch import materialize

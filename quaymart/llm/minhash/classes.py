@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import Carried, batch_function, sift, utf8
+from quaymart.llm.batches import batch_function
+from quaymart.llm.frames import Carried, sift, utf8
 from quaymart.llm.minhash.links import text_components
 from quaymart.llm.minhash.settings import Similarity
 from quaymart.llm.minhash.shingles import SKETCH, sketch

@@ -7,7 +7,9 @@ Buckets are cut into blocks of bounded size, and compared in two passes:
 2. In the buckets that still span several components, all pairs of different components are
    compared. Blocks of a bucket's largest component never meet each other.
 
-The second pass leaves no candidate out, so the first one only saves work.
+The second pass leaves no candidate out, so the first one only saves work. A bucket can also be
+crowded by texts that merely share a template. Those that provably reach no other are taken out
+before the second pass, again at a linear cost.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import map_batches, sift
+from quaymart.llm.batches import map_batches
+from quaymart.llm.frames import sift
 from quaymart.llm.minhash import tiles
 from quaymart.llm.minhash.settings import Similarity
+from quaymart.llm.minhash.shingles import list_shingles
 from quaymart.operators.components import with_components
 from quaymart.operators.joins import look_up
 from quaymart.storage.scratch import Scratch
@@ -28,6 +32,9 @@ from quaymart.storage.scratch import Scratch
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 256 * 1024
 
+# A bucket of more blocks than this is crowded.
+CROWDED_BLOCKS = 4
+
 
 def text_components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The ``node`` and ``component`` of every text that shares a bucket with another.
@@ -42,11 +49,13 @@ def text_components(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
     suspects = scratch.save(nodes.join(standing, "node"))
     likely, _ = sift(texts, "doc_id", suspects)
     fetched = likely.distinct().join(suspects.select("doc_id", "digest", "node"), ["doc_id", "digest"])
-    linked = partial(_links, suspects, scratch.save(fetched.select("node", "text")), similarity)
+    contents = scratch.save(fetched.select("node", "text"))
+    linked = partial(_links, suspects, contents, similarity)
 
     first_links = scratch.save(linked(_home_tiles(members, suspects, scratch)))
     pieces = scratch.save(with_components(suspects.select("node"), "node", first_links))
-    remaining = _remaining_tiles(scratch.save(members.drop("load").join(pieces, "node")), similarity, scratch)
+    hopeful = _without_loners(members, suspects, contents, similarity)
+    remaining = _remaining_tiles(scratch.save(hopeful.drop("load").join(pieces, "node")), similarity, scratch)
     later_links, count = scratch.save_counted(linked(remaining))
     return with_components(suspects.select("node"), "node", first_links.union(later_links)) if count else pieces
 
@@ -85,6 +94,20 @@ def _home_tiles(members: DataFrame, suspects: DataFrame, scratch: Scratch) -> Da
     )
 
 
+def _without_loners(members: DataFrame, suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """In crowded buckets, a text's similarity is at most the share of its shingles that any other there has."""
+    is_crowded = F.col("load") > CROWDED_BLOCKS * BLOCK_SHINGLES
+    if members.where(is_crowded).isEmpty():
+        return members
+    crowd = texts.join(members.where(is_crowded).select("node").distinct(), "node")
+    shingles = map_batches(crowd, partial(list_shingles, similarity.shingle_words), "node bigint, shingle bigint")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    unshared = holders.where("node = last").groupBy("node").count().join(suspects, "node")
+    loners = unshared.where(f"100 * (n_shingles - count) < {similarity.percent} * n_shingles")
+    marked = members.join(loners.selectExpr("node", "true AS is_loner"), "node", "left")
+    return marked.where(~is_crowded | F.isnull("is_loner")).drop("is_loner")
+
+
 def _remaining_tiles(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The blocks of a bucket's smaller components are numbered first, and meet all its blocks."""
     largest = F.max(F.struct("load", "component"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -19,7 +20,7 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     size = similarity.shingle_words
     words = Words(texts, lower=True)
     starts = _starts_shingle(words, size)
-    hashes = next(islice(words.window_hashes(), size - 1, None))[starts]
+    hashes = _hashes(words, size)[starts]
     counts = words.count_per_text(starts)
     signatures = _signatures(hashes, offsets_of(counts[counts > 0])[:-1], similarity.hashes)
     return struct_array(
@@ -28,6 +29,15 @@ def sketch(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
+def list_shingles(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` with the hash of every distinct ``shingle`` of its text."""
+    for batch in batches:
+        words = Words(batch["text"], lower=True)
+        members = _starts_shingle(words, size) & is_first(words.window_codes(size, per_text=True))
+        hashes = _hashes(words, size)[members].view(np.int64)
+        yield pa.record_batch([batch["node"].take(words.text[members]), hashes], ["node", "shingle"])
+
+
 class ShingleSets:
     """The full sets of texts that have words. Shingles are compared by their words, never by a hash."""
 
@@ -53,6 +63,10 @@ def _starts_shingle(words: Words, size: int) -> np.ndarray:
     return words.remaining >= np.minimum(size, words.counts)[words.text]
 
 
+def _hashes(words: Words, size: int) -> np.ndarray:
+    return next(islice(words.window_hashes(), size - 1, None))
+
+
 def _signatures(hashes: np.ndarray, text_starts: np.ndarray, length: int) -> np.ndarray:
     """One row per text. Each permutation multiplies the odd 32-bit numbers by one of them."""
     shingles, factors = _odd_halves(hashes), _odd_halves(np.arange(1, length + 1, dtype=np.uint64) * GOLDEN)

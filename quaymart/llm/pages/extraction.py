@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quaymart.llm.frames import Carried, batch_function, utf8
+from quaymart.llm.batches import batch_function
+from quaymart.llm.frames import Carried, utf8
 from quaymart.llm.pages.density import main_text
 from quaymart.llm.pages.dom import parse
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import Carried, attach, batch_function, utf8
+from quaymart.llm.batches import batch_function
+from quaymart.llm.frames import Carried, attach, utf8
 from quaymart.llm.robust import RobustCovariance, chi_square_quantile
 from quaymart.llm.text_statistics import COUNTS, count_texts
 from quaymart.storage.scratch import Scratch, materialize

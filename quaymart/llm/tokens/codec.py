@@ -15,7 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import Carried, batch_function, map_batches
+from quaymart.llm.batches import batch_function, map_batches
+from quaymart.llm.frames import Carried
 from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words, join_pieces, pack_ids
 from quaymart.llm.tokens.merging import encode_word
 from quaymart.llm.tokens.vocabulary import Vocabulary

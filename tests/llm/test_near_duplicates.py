@@ -71,6 +71,26 @@ def test_families_around_the_threshold_in_many_blocks(spark, as_if_large, config
     assert rows_of(near_duplicate_classes(table(spark, documents), STRICT)) == all_pairs_classes(documents, STRICT)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_TEXTS", 8)
+    remaining_tiles, tile_rows = links._remaining_tiles, []
+
+    def counted(*arguments):
+        tiles = remaining_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(links, "_remaining_tiles", counted)
+    chance = random.Random(3)
+    template = invented_words(chance, 87)
+    # With 15 words of its own, a text shares exactly 85 of its 100 shingles with the bare template.
+    texts = [template + invented_words(chance, count) for count in (*[16] * 600, 15, 15, 0)]
+    documents = list(enumerate(map(" ".join, [*texts, texts[0][:-1]])))
+    assert rows_of(near_duplicate_classes(table(spark, documents), STRICT)) == all_pairs_classes(documents, STRICT)
+    # Block against block, each text would be sent to some twenty tiles in every band that it shares.
+    assert tile_rows[0] < STRICT.bands * len(documents) / 2
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids_and_other_columns(spark):
     text, other = "the same five words twice", "something else altogether"
     rows = [(3, text), (3, text), (3, other), (4, text.upper()), (None, text), (5, None), (6, None), (7, other)]
