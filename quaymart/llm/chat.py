@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaymart.llm.frames import join_bytes, let
+from quaymart.llm.frames import join_bytes, let, sift
 
 START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 1024
@@ -68,6 +68,19 @@ class Template:
         return self.unescape(let(formatted.cast("binary"), covered).cast("string"))
 
 
+def format_conversations(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """One row per conversation of a log: conv_id, ``formatted`` and ``loss_spans``.
+
+    ``rebuild_messages`` says how events count, and ``render`` how they are written. A conversation
+    without messages has no row. Only those of several parts are shuffled again, to be joined.
+    """
+    long, short = sift(events, "conv_id", events.where(_part(turns_per_part) != 0))
+    in_parts, whole = (render(rebuild_messages(some, turns_per_part), template) for some in (long, short))
+    return whole.drop("part").union(join_parts(in_parts))
+
+
 def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: conv_id, part, turn, message_id, role and text.
 
@@ -82,11 +95,10 @@ def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     first, and a null id or turn is a value like any other. An event that was delivered twice counts
     once, and ties in seq go by kind, role and text. Other kinds and other columns are ignored.
     """
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART)).alias("part")
     event = F.struct("seq", "kind", "role", "text").alias("event")
     logs = (
         events.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", part, "turn", "message_id", event)
+        .select("conv_id", _part(turns_per_part).alias("part"), "turn", "message_id", event)
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("log"))
@@ -119,6 +131,10 @@ def join_parts(parts: DataFrame) -> DataFrame:
     return _concatenated(parts, ["conv_id"], [F.col("part")])
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART))
+
+
 def _state(**fields) -> Column:
     """The text so far is that of ``pieces`` events from the ``first`` on, so that a delta copies nothing."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quaymart.llm.chat import Template, join_parts, rebuild_messages, render
+from quaymart.llm.chat import Template, format_conversations, rebuild_messages, render
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_TEXTS, plan_of, runs_python, table
 
@@ -59,9 +59,11 @@ def test_any_turns_are_read_back_from_their_parts(spark, template):
     parts = render(rebuild_messages(table(spark, events, EVENTS), turns_per_part=16), template)
     assert max(row.formatted.count(template.turn_start) for row in parts.collect()) < 32
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    whole = join_parts(parts).select("*", template.read_turns(formatted), template.read_loss_text(formatted, spans))
-    assert whole.count() == 20
-    for key, text, _, read_back, loss in whole.collect():
+    events += [(None, 0, "m", 0, "start", "assistant", "short"), (20, 15, "m", 0, "start", "user", "short")]
+    whole = format_conversations(table(spark, events, EVENTS), template, turns_per_part=16)
+    found = whole.select("*", template.read_turns(formatted), template.read_loss_text(formatted, spans)).collect()
+    assert len(found) == 22
+    for key, text, _, read_back, loss in found:
         said = [(event[5] or "", event[6] or "") for event in events if event[0] == key]
         assert (read_back, loss) == (said, "".join(words for role, words in said if role == "assistant"))
         assert list(map(text.count, template.controls)) == [len(said)] * 3 + [0] * len(template.reserved)
