@@ -15,6 +15,15 @@ BATCH_BYTES = "2m"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def settled(value: Column) -> Column:
+    """``value`` as a column of its own, to be selected before a batch function takes it.
+
+    The optimizer would otherwise copy its expression into the call, and Spark fails to plan a Python
+    function whose argument holds nested lambdas.
+    """
+    return F.explode(F.array(value))
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns, which the optimizer never evaluates twice."""
     _prepare_workers(spark)

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.batches import batch_function
+from quaymart.llm.batches import batch_function, settled
 from quaymart.llm.frames import Carried, join_bytes, let, utf8
 from quaymart.llm.window_set import HITS, SPANS, WindowSet
 from quaymart.operators.joins import look_up
@@ -40,7 +41,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     A benchmark of over ``MAX_BLOCK_BYTES`` is broadcast block by block, with one scan for each.
     """
     spark = documents.sparkSession
-    carried = Carried(documents, text=utf8("text"))
+    carried = Carried(documents, text=settled(utf8("text")))
     rows = carried.rows.withColumn("earlier", F.lit(None).cast(f"struct<spans: {SPANS}, item_ids: array<string>>"))
     *earlier_blocks, last_block = _blocks(benchmark)
     if earlier_blocks:
@@ -96,7 +97,7 @@ def _broadcast_windows(block: DataFrame, window: int) -> Broadcast:
     return block.sparkSession.sparkContext.broadcast(vars(WindowSet.of(item_ids, texts, window)))
 
 
-def _scan(windows: Broadcast, texts, earlier_spans):
+def _scan(windows: Broadcast, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
     return WindowSet(**windows.value).scan(texts, earlier_spans)
 
 

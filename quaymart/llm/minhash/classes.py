@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.batches import batch_function
+from quaymart.llm.batches import batch_function, settled
 from quaymart.llm.frames import Carried, sift, utf8
 from quaymart.llm.minhash.links import text_components
 from quaymart.llm.minhash.settings import Similarity
@@ -49,7 +49,8 @@ def _digest() -> Column:
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select("doc_id", _digest().alias("digest"), utf8("text").alias("text"))
-    sketched = texts.withColumn("sketch", batch_function(spark, partial(sketch, similarity), SKETCH)("text"))
+    sketch_of = batch_function(spark, partial(sketch, similarity), SKETCH)
+    sketched = texts.withColumn("text", settled(F.col("text"))).withColumn("sketch", sketch_of("text"))
     with Scratch(spark) as scratch:
         sketches = scratch.save(sketched.select("doc_id", "digest", "sketch.*"))
         # Exact copies become one node here, so they never fill a bucket.

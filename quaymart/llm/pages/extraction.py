@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quaymart.llm.batches import batch_function
+from quaymart.llm.batches import batch_function, settled
 from quaymart.llm.frames import Carried, utf8
 from quaymart.llm.pages.density import main_text
 from quaymart.llm.pages.dom import parse
@@ -19,7 +19,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     markup is read as far as it goes, at any depth of nesting. Every row stands alone, repeated ones
     too, and a column named ``text`` is replaced.
     """
-    carried = Carried(pages, html=utf8("html"))
+    carried = Carried(pages, html=settled(utf8("html")))
     return carried.restore(carried.rows, text=batch_function(pages.sparkSession, _extract, "string")("html"))
 
 

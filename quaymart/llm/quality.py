@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.llm.batches import batch_function
+from quaymart.llm.batches import batch_function, settled
 from quaymart.llm.frames import Carried, attach, utf8
 from quaymart.llm.robust import RobustCovariance, chi_square_quantile
 from quaymart.llm.text_statistics import COUNTS, count_texts
@@ -70,7 +70,8 @@ def _counted(documents: DataFrame, rules: QualityRules) -> DataFrame:
     count = batch_function(documents.sparkSession, count_texts, ", ".join(f"{name} bigint" for name in COUNTS))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     groups = {"own_group": _group("lang", "source"), "language_group": _group("lang")}
-    counted = documents.withColumn("counts", count(utf8("text"))).select("*", "counts.*")
+    texts = documents.withColumn("text", settled(utf8("text")))
+    counted = texts.withColumn("counts", count("text")).select("*", "counts.*")
     return counted.withColumns({"base_failed": F.expr(failed), **groups}).drop("counts", "text", "lang", "source")
 
 

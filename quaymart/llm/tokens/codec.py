@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.llm.batches import batch_function, map_batches
+from quaymart.llm.batches import batch_function, map_batches, settled
 from quaymart.llm.frames import Carried
 from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words, join_pieces, pack_ids
 from quaymart.llm.tokens.merging import encode_word
@@ -36,11 +36,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = MA
     encoded on its own, repeated ones too, and a column named ``token_ids`` is replaced.
     """
     spark = documents.sparkSession
-    carried = Carried(documents, text=F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary"))
+    carried = Carried(documents, text=settled(F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")))
     lexicon = spark.sparkContext.broadcast(vars(_lexicon(carried.rows.select("text"), vocabulary, lexicon_bytes)))
     rows = carried.rows.withColumn("stretches", batch_function(spark, partial(_stretches, lexicon), STRETCHES)("text"))
     completed = F.transform("stretches", lambda known: F.array(known.ids, encode_word(known.then_word, vocabulary)))
-    return carried.restore(rows, token_ids=F.flatten(F.flatten(completed)))
+    return carried.restore(rows, token_ids=settled(F.flatten(F.flatten(completed))))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
