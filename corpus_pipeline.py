@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.llm.decontamination import drop_contaminated
+from quaymart.llm.frames import utf8
 from quaymart.llm.line_chunks import drop_repeated_chunks
 from quaymart.llm.minhash.classes import drop_near_duplicates
 from quaymart.llm.quality import drop_low_quality
 from quaymart.llm.queries import RANK_FILE, read_table
-from quaymart.llm.tokens.codec import encode
+from quaymart.llm.tokens.codec import decode, encode
 from quaymart.llm.tokens.vocabulary import Vocabulary
 from quaymart.operators.sizes import spread
 from quaymart.storage.scratch import Scratch
@@ -43,9 +44,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``token_ids`` and ``n_tokens`` in place of their text."""
-    encoded = encode(docs, Vocabulary.read(RANK_FILE)).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """The documents with ``token_ids`` in place of their text, their number, and whether they decode to that text."""
+    vocabulary, ids = Vocabulary.read(RANK_FILE), F.col("token_ids")
+    checks = {"n_tokens": F.size(ids).cast("bigint"), "decodes_to_text": decode(ids, vocabulary) == utf8("text")}
+    return encode(docs, vocabulary).withColumns(checks).drop("text")
 
 
 STAGES = [
