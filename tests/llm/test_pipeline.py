@@ -5,8 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quaymart.llm.decontamination import cut_contaminated_spans, find_contamination
+from quaymart.llm.line_chunks import remove_repeated_chunks
 from quaymart.llm.queries import RANK_FILE
-from quaymart.llm.tokens.codec import decode
+from quaymart.llm.tokens.codec import decode, encode
 from quaymart.llm.tokens.vocabulary import Vocabulary
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_TEXTS, prose, table
@@ -35,7 +37,8 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
         f"{prose(chance, 4)} {item}",
     ]
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, clean + planted + ODD_TEXTS, [item]))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "kept", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "kept", "token_ids", "n_tokens", "decodes_to_text"]
+    assert result.where("NOT decodes_to_text").isEmpty()
     text = decode(F.col("token_ids"), Vocabulary.read(RANK_FILE)).cast("string").alias("text")
     *untouched, (key, shortened, n_chars, _) = rows_of(result.select("doc_id", text, "n_chars", "kept"))
     assert untouched == [(key, text, len(text), "mine") for key, text in enumerate(clean)]
@@ -44,3 +47,13 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_operators_chain_without_a_table_between_them(spark):
+    vocabulary = Vocabulary(tuple(bytes([byte]) for byte in range(256)))
+    text, benchmark = "the first of two lines\nand a secret", table(spark, [(1, "secret")], "item_id int, text string")
+    documents = remove_repeated_chunks(table(spark, [(1, text), (2, text)])).select("text")
+    assert rows_of(find_contamination(documents, benchmark), "n_hit") == [(0,), (1,)]
+    encoded = encode(cut_contaminated_spans(documents, benchmark), vocabulary)
+    decoded = encoded.select(decode(F.col("token_ids"), vocabulary).cast("string").alias("text"))
+    assert rows_of(decoded) == [("",), (text.removesuffix("secret"),)]
