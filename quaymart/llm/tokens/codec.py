@@ -7,20 +7,20 @@ where they lie and look their words up, so neither a text nor an occurrence of a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.llm.batches import batch_function, map_batches, settled
 from quaymart.llm.frames import Carried
 from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words, join_pieces, pack_ids
-from quaymart.llm.tokens.merging import encode_word
+from quaymart.llm.tokens.merging import with_encoder
 from quaymart.llm.tokens.vocabulary import Vocabulary
-from quaymart.storage.scratch import Scratch
+from quaymart.storage.scratch import Scratch, materialize
 
 MAX_LEXICON_BYTES = 64 * 1024 * 1024
 _LEXICON_BYTES_PER_TASK = 1024 * 1024
@@ -29,18 +29,17 @@ _LEXICON_BYTES_PER_TASK = 1024 * 1024
 def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon_bytes: int = MAX_LEXICON_BYTES) -> DataFrame:
     """Add ``token_ids``, the encoding of each document's whole ``text``, without special tokens.
 
-    The most frequent words are broadcast, as many as fit ``lexicon_bytes`` even at one id per
-    byte. Rarer ones are folded where they occur, so that bound never changes a result.
+    The most frequent words go to every executor, as many as fit ``lexicon_bytes`` even at one id
+    per byte. Rarer ones are folded where they occur, so that bound never changes a result.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
     encoded on its own, repeated ones too, and a column named ``token_ids`` is replaced.
     """
     spark = documents.sparkSession
     carried = Carried(documents, text=settled(F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")))
-    lexicon = spark.sparkContext.broadcast(vars(_lexicon(carried.rows.select("text"), vocabulary, lexicon_bytes)))
-    rows = carried.rows.withColumn("stretches", batch_function(spark, partial(_stretches, lexicon), STRETCHES)("text"))
-    completed = F.transform("stretches", lambda known: F.array(known.ids, encode_word(known.then_word, vocabulary)))
-    return carried.restore(rows, token_ids=settled(F.flatten(F.flatten(completed))))
+    lexicon = _lexicon(carried.rows.select("text"), vocabulary, lexicon_bytes)
+    rows = carried.rows.withColumn("stretches", batch_function(spark, lexicon.stretches, STRETCHES)("text"))
+    return carried.restore(rows, token_ids=settled(with_encoder(vocabulary, _completed)))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -54,6 +53,11 @@ def pack(token_ids: Column) -> Column:
     return batch_function(SparkSession.active(), pack_ids, "binary")(token_ids)
 
 
+def _completed(encode_word: Callable[[Column], Column]) -> Column:
+    pairs = F.transform("stretches", lambda known: F.array(known.ids, encode_word(known.then_word)))
+    return F.flatten(F.flatten(pairs))
+
+
 def _lexicon(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> Lexicon:
     spark = texts.sparkSession
     counts = map_batches(texts, count_words, "word binary, count bigint").groupBy("word")
@@ -63,10 +67,11 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> Lexico
         tiers = sorted(words.groupBy("tier").agg(F.sum(16 + 5 * F.octet_length("word"))).collect(), reverse=True)
         totals = [total for total in accumulate(size for _, size in tiers) if total <= max_bytes]
         tasks = min(math.ceil(max(totals, default=1) / _LEXICON_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-        frequent = words.where(F.col("tier").isin([tier for tier, _ in tiers[: len(totals)]])).repartition(tasks)
-        encoded = frequent.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow()
-    return Lexicon.of(*(column.combine_chunks() for column in encoded.columns))
-
-
-def _stretches(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
-    return Lexicon(**lexicon.value).stretches(texts)
+        # They are stored first: a plan with a shuffle is printed anew after each stage, the literal rank map included.
+        chosen = F.col("tier").isin([tier for tier, _ in tiers[: len(totals)]])
+        frequent = scratch.save(words.where(chosen).select("word").repartition(tasks))
+        ids = with_encoder(vocabulary, lambda encode_word: encode_word(F.col("word")))
+        files = materialize(frequent.withColumn("ids", ids)).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return Lexicon([file.rpartition("/")[2] for file in files])

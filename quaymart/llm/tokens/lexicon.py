@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 
 from quaymart.llm.arrays import binary_array, flat_bytes, hash_bytes, list_array, offsets_of, ranges, struct_array
 from quaymart.llm.tokens.splitting import split_words
@@ -40,19 +42,11 @@ def _per_text(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.Arra
     return pc.if_else(texts.is_valid(), binary_array(data, offsets).cast(pa.binary()), None)
 
 
-@dataclass(frozen=True)
 class Lexicon:
-    """Encoded words in the order of their hashes."""
+    """Words and their ids, in Parquet files that were added to the Spark context. A task reads them at first use."""
 
-    hashes: np.ndarray
-    words: pa.Array
-    ids: pa.Array
-
-    @classmethod
-    def of(cls, words: pa.Array, ids: pa.Array) -> Lexicon:
-        hashes = hash_bytes(words)
-        order = np.argsort(hashes)
-        return cls(hashes[order], words.take(order), ids.take(order))
+    def __init__(self, file_names: Sequence[str]):
+        self._file_names = file_names
 
     def stretches(self, texts: pa.Array) -> pa.Array:
         """Each text as ``STRETCHES``: the ids of a run of known words, then the unknown word that ends it, if any."""
@@ -74,9 +68,20 @@ class Lexicon:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Null for an unknown word. The hash only says where to look; the bytes decide."""
+        entries, known_hashes, known_rows = self._index
         hashes, places = hash_bytes(words), np.empty(len(words), np.int64)
         # Searches in ascending order stay in the cache.
         order = np.argsort(hashes)
-        places[order] = np.searchsorted(self.hashes, hashes[order])
-        same = pc.equal(self.words.take(pa.array(places, mask=places == len(self.hashes))), words)
-        return self.ids.take(pc.if_else(same, places, None))
+        places[order] = np.searchsorted(known_hashes, hashes[order])
+        rows = known_rows.take(pa.array(places, mask=places == len(known_hashes)))
+        return entries["ids"].take(pc.if_else(pc.equal(entries["word"].take(rows), words), rows, None))
+
+    @cached_property
+    def _index(self) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
+        """All entries, the hashes of their words in ascending order, and the row of each hash."""
+        files = [pq.ParquetFile(SparkFiles.get(name)) for name in self._file_names]
+        batches = [pa.RecordBatch.from_pylist([], files[0].schema_arrow)]
+        batches += [batch for file in files for batch in file.iter_batches(use_threads=False)]
+        hashes = np.concatenate([hash_bytes(batch["word"]) for batch in batches])
+        rows = np.argsort(hashes)
+        return pa.concat_batches(batches), hashes[rows], pa.array(rows)

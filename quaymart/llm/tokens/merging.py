@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from quaymart.llm.frames import let
 from quaymart.llm.tokens.vocabulary import Vocabulary
 
 # Spark searches a map entry by entry, so the rank map is split into a prime number of small ones.
-RANK_BUCKETS = 16_381
+RANK_BUCKETS = 8191
 
 # A word of more tokens than this merges all occurrences of its best pair in one step.
 LONG_WORD = 2048
@@ -22,17 +23,17 @@ _NEVER = 2**31 - 1
 _EDGE = 2**31 - 1
 
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of a binary ``word``: its bytes, with the lowest-ranked pair merged until none is left."""
+def with_encoder(vocabulary: Vocabulary, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """The column that ``use`` builds from a function which gives the ids of a binary word.
+
+    The rank map is bound outside it, because printing a plan copies a literal once for every expression around it.
+    """
     buckets = [{} for _ in range(RANK_BUCKETS)]
     for (left, right), rank in vocabulary.merges.items():
-        pair = left << _ID_BITS | right
+        pair = left << vocabulary.id_bits | right
         buckets[pair % RANK_BUCKETS][pair] = rank
     ranks = _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
-    byte_ids = _literal(vocabulary.byte_ids, "array<bigint>")
-    ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
-    merged = let(ranks, lambda bound: _Fold(bound).merge_all(ids, steps=F.octet_length(word)))
-    return F.when(F.octet_length(word) > 0, merged.cast("array<int>")).otherwise(F.array())
+    return let(ranks, lambda bound: use(_Fold(vocabulary, bound).encode))
 
 
 class _Fold:
@@ -42,17 +43,20 @@ class _Fold:
     next token. So the least cell is the next merge, and only two cells change when it is made.
     """
 
-    def __init__(self, ranks: Column):
-        self._ranks = ranks
+    def __init__(self, vocabulary: Vocabulary, ranks: Column):
+        self._vocabulary, self._ranks = vocabulary, ranks
 
-    def merge_all(self, ids: Column, steps: Column) -> Column:
-        edge = F.array(F.lit(_EDGE).cast("bigint"))
-        return F.aggregate(
-            F.sequence(F.lit(1), steps),
+    def encode(self, word: Column) -> Column:
+        """The word's bytes, with the lowest-ranked pair merged until none is left. Null has no ids."""
+        byte_ids, edge = _literal(self._vocabulary.byte_ids, "array<bigint>"), F.array(F.lit(_EDGE).cast("bigint"))
+        ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
+        merged = F.aggregate(
+            F.sequence(F.lit(1), F.octet_length(word)),
             let(_joined(edge, ids, edge), self._cells),
             lambda cells, _: self._step(cells),
             lambda bare: F.slice(bare, 2, F.size(bare) - 2),
         )
+        return F.when(F.octet_length(word) > 0, merged.cast("array<int>")).otherwise(F.array())
 
     def _step(self, cells: Column) -> Column:
         """When no merge is left, the cells turn into bare ids, which the remaining steps pass on."""
@@ -83,7 +87,7 @@ class _Fold:
         return F.transform(ids, lambda token, at: self._cell(token, F.get(ids, at + 1)))
 
     def _cell(self, token: Column, following: Column) -> Column:
-        pair = F.shiftleft(token, _ID_BITS).bitwiseOR(following)
+        pair = F.shiftleft(token, self._vocabulary.id_bits).bitwiseOR(following)
         rank = self._ranks[(pair % RANK_BUCKETS).cast("int")][pair]
         return F.shiftleft(F.coalesce(rank, F.lit(_NEVER)), _ID_BITS).bitwiseOR(token)
 

@@ -26,6 +26,11 @@ class Vocabulary:
             raise ValueError(f"the ranks in {name} have gaps")
         return cls(tuple(pieces[rank] for rank in range(len(pieces))))
 
+    @property
+    def id_bits(self) -> int:
+        """Enough bits for every id, with the number that has all of them set to spare."""
+        return len(self.pieces).bit_length()
+
     @cached_property
     def ranks(self) -> dict[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
