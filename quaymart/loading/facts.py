@@ -46,7 +46,7 @@ def write_facts(loadable: DataFrame, star: Star, part: Folder) -> int:
     facts = keyed.selectExpr(f"{SERIAL} AS {FACT.key}", *FACT_LINKS, *FACT_VALUES, ARRIVAL_MONTH)
     if is_small(loadable):
         # Each task would otherwise write a sliver of every month.
-        facts = facts.repartition(star.spark.sparkContext.defaultParallelism, ARRIVAL_MONTH)
+        facts = facts.repartitionById(star.spark.sparkContext.defaultParallelism, ARRIVAL_MONTH)
     return write_rows(facts, part, ARRIVAL_MONTH)
 
 
