@@ -48,6 +48,11 @@ class Lexicon:
     def __init__(self, file_names: Sequence[str]):
         self._file_names = file_names
 
+    def __del__(self):
+        # Python workers outlive their task, and Arrow's allocator would keep this memory while they idle.
+        if vars(self).pop("_index", None):
+            pa.default_memory_pool().release_unused()
+
     def stretches(self, texts: pa.Array) -> pa.Array:
         """Each text as ``STRETCHES``: the ids of a run of known words, then the unknown word that ends it, if any."""
         words, offsets = split_words(texts)
