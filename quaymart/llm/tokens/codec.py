@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 
 from quaymart.llm.batches import batch_function, map_batches, settled
 from quaymart.llm.frames import Carried
-from quaymart.llm.tokens.lexicon import STRETCHES, Lexicon, count_words, join_pieces, pack_ids
+from quaymart.llm.tokens.lexicon import (
+    PAGE_BITS,
+    STRETCHES,
+    Lexicon,
+    count_words,
+    join_pieces,
+    pack_ids,
+    pack_page,
+    page_numbers,
+)
 from quaymart.llm.tokens.merging import with_encoder
 from quaymart.llm.tokens.vocabulary import Vocabulary
-from quaymart.storage.scratch import Scratch, materialize
+from quaymart.storage.folders import OwnFolder
+from quaymart.storage.scratch import Scratch, shared_folder
 
 MAX_LEXICON_BYTES = 64 * 1024 * 1024
 _LEXICON_BYTES_PER_TASK = 1024 * 1024
@@ -71,7 +81,20 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> Lexico
         chosen = F.col("tier").isin([tier for tier, _ in tiers[: len(totals)]])
         frequent = scratch.save(words.where(chosen).select("word").repartition(tasks))
         ids = with_encoder(vocabulary, lambda encode_word: encode_word(F.col("word")))
-        files = materialize(frequent.withColumn("ids", ids)).inputFiles()
+        return _published(scratch.save(frequent.withColumn("ids", ids)))
+
+
+def _published(entries: DataFrame) -> Lexicon:
+    """Write one file per page to the shared folder, from where every executor fetches them, a new one too."""
+    spark = entries.sparkSession
+    numbered = entries.withColumn("number", batch_function(spark, page_numbers, "int")("word"))
+    pages = map_batches(numbered.repartitionById(2**PAGE_BITS, "number").drop("number"), pack_page, "page binary")
+    folder = OwnFolder(shared_folder(spark), "lexicon")
+    folder.remove_at_exit()
+    path = (folder / "pages").path
+    # The text writer passes bytes on as they are. The line feed that it adds lies beyond the end of the stream.
+    pages.select(F.col("page").cast("string")).write.text(path, compression="none")
+    files = spark.read.text(path).inputFiles()
     for file in files:
         spark.sparkContext.addFile(file)
     return Lexicon([file.rpartition("/")[2] for file in files])

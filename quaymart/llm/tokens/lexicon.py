@@ -8,7 +8,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import SparkFiles
 
 from quaymart.llm.arrays import binary_array, flat_bytes, hash_bytes, list_array, offsets_of, ranges, struct_array
@@ -16,6 +15,9 @@ from quaymart.llm.tokens.splitting import split_words
 
 STRETCHES = "array<struct<ids: array<int>, then_word: binary>>"
 
+# The lexicon is cut into pages by this many leading bits of its words' hashes.
+PAGE_BITS = 4
+
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -42,17 +44,29 @@ def _per_text(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.Arra
     return pc.if_else(texts.is_valid(), binary_array(data, offsets).cast(pa.binary()), None)
 
 
+def page_numbers(words: pa.Array) -> pa.Array:
+    return pa.array((hash_bytes(words) >> (64 - PAGE_BITS)).astype(np.int32))
+
+
+def pack_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and ids of one page in the order of their hashes, as the bytes of an Arrow stream."""
+    if filled := list(filter(len, batches)):
+        entries, packed = pa.concat_batches(filled), pa.BufferOutputStream()
+        page = entries.append_column("hash", pa.array(hash_bytes(entries["word"]))).sort_by("hash")
+        with pa.ipc.new_stream(packed, page.schema) as stream:
+            stream.write_batch(page)
+        yield pa.record_batch([pa.array([packed.getvalue().to_pybytes()])], ["page"])
+
+
 class Lexicon:
-    """Words and their ids, in Parquet files that were added to the Spark context. A task reads them at first use."""
+    """Words and their ids, in page files that were added to the Spark context.
+
+    Tasks map the files into memory, so the workers of an executor share one copy and none builds an index.
+    """
 
     def __init__(self, file_names: Sequence[str]):
         self._file_names = file_names
 
-    def __del__(self):
-        # Python workers outlive their task, and Arrow's allocator would keep this memory while they idle.
-        if vars(self).pop("_index", None):
-            pa.default_memory_pool().release_unused()
-
     def stretches(self, texts: pa.Array) -> pa.Array:
         """Each text as ``STRETCHES``: the ids of a run of known words, then the unknown word that ends it, if any."""
         words, offsets = split_words(texts)
@@ -73,20 +87,23 @@ class Lexicon:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Null for an unknown word. The hash only says where to look; the bytes decide."""
-        entries, known_hashes, known_rows = self._index
-        hashes, places = hash_bytes(words), np.empty(len(words), np.int64)
-        # Searches in ascending order stay in the cache.
+        if not self._pages:
+            return pa.nulls(len(words), pa.list_(pa.int32()))
+        hashes = hash_bytes(words)
         order = np.argsort(hashes)
-        places[order] = np.searchsorted(known_hashes, hashes[order])
-        rows = known_rows.take(pa.array(places, mask=places == len(known_hashes)))
-        return entries["ids"].take(pc.if_else(pc.equal(entries["word"].take(rows), words), rows, None))
+        ascending, found, ids = hashes[order], [], []
+        for page in self._pages:
+            known = page["hash"].to_numpy()
+            asked = slice(np.searchsorted(ascending, known[0]), np.searchsorted(ascending, known[-1], "right"))
+            rows = np.searchsorted(known, ascending[asked])
+            equal = np.asarray(pc.equal(page["word"].take(rows), words.take(order[asked])))
+            found.append(order[asked][equal])
+            ids.append(page["ids"].take(rows[equal]))
+        places = np.full(len(words), -1)
+        places[np.concatenate(found)] = np.arange(sum(map(len, found)))
+        return pa.concat_arrays(ids).take(pa.array(places, mask=places < 0))
 
     @cached_property
-    def _index(self) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
-        """All entries, the hashes of their words in ascending order, and the row of each hash."""
-        files = [pq.ParquetFile(SparkFiles.get(name)) for name in self._file_names]
-        batches = [pa.RecordBatch.from_pylist([], files[0].schema_arrow)]
-        batches += [batch for file in files for batch in file.iter_batches(use_threads=False)]
-        hashes = np.concatenate([hash_bytes(batch["word"]) for batch in batches])
-        rows = np.argsort(hashes)
-        return pa.concat_batches(batches), hashes[rows], pa.array(rows)
+    def _pages(self) -> list[pa.RecordBatch]:
+        files = (pa.memory_map(SparkFiles.get(name)) for name in self._file_names)
+        return [pa.ipc.open_stream(file).read_next_batch() for file in files if file.size()]

@@ -4,6 +4,8 @@ import hashlib
 import random
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quaymart.llm.queries import RANK_FILE, read_table, token_round_trip
+from quaymart.llm.tokens import lexicon
 from quaymart.llm.tokens.codec import decode, encode
 from quaymart.llm.tokens.splitting import PATTERN, split_words
 from quaymart.llm.tokens.vocabulary import Vocabulary
@@ -66,6 +69,18 @@ def test_odd_texts_and_long_words_whatever_the_lexicon_holds(spark, vocabulary,
     assert found == [(key, library.encode_ordinary(t or ""), (t or "").encode()) for key, t in enumerate(texts)]
 
 
+def test_pages_know_a_word_by_its_bytes_and_not_by_its_hash(tmp_path, monkeypatch):
+    monkeypatch.setattr(lexicon, "hash_bytes", lambda words: np.array(list(map(len, words.to_pylist())), np.uint64))
+    monkeypatch.setattr(lexicon.SparkFiles, "get", lambda name: str(tmp_path / name))
+    pages = {"long": {b" three": [3, 4]}, "empty": {}, "short": {b" two": [2], b"one": [1]}}
+    for name, ids in pages.items():
+        entries = pa.record_batch([list(ids), pa.array(ids.values(), pa.list_(pa.int32()))], ["word", "ids"])
+        (tmp_path / name).write_bytes(b"".join(row["page"][0].as_py() + b"\n" for row in lexicon.pack_page([entries])))
+    stretches = lexicon.Lexicon(list(pages)).stretches(binary(["one two six three eleven", ""])).to_pylist()
+    found = [[tuple(stretch.values()) for stretch in text] for text in stretches]
+    assert found == [[([1, 2], b" six"), ([3, 4], b" eleven"), ([], None)], [([], None)]]
+
+
 def test_broken_bytes_unknown_ids_and_empty_tables(spark, vocabulary, library):
     assert encode(table(spark, []), vocabulary).isEmpty()
     broken = spark.sql("SELECT string(X'61FF62') AS text")
