@@ -53,9 +53,9 @@ def merge_members(spark: SparkSession, location: str, vessel_clusters: DataFrame
     """Merge the vessels of each cluster (imo, cluster_id), and ports whose names differ in case or outer spaces.
 
     A group's main member is the one with the most facts, or else the lowest natural key. The others
-    go, their facts and berths point to it, and ``merged_members`` records them. If anything is
-    merged, the warehouse is rewritten as by ``compact``. Returns all members as they were, each with
-    its facts and its main member.
+    go, their facts and berths point to it, and ``merged_members`` records them, so that later records
+    which name them load onto it too. If anything is merged, the warehouse is rewritten as by
+    ``compact``. Returns all members as they were, each with its facts and its main member.
     """
     star = Star(spark, location)
     vessels = star.read(VESSEL).join(vessel_clusters.select("imo", "cluster_id"), "imo", "left")
@@ -76,7 +76,7 @@ def merge_members(spark: SparkSession, location: str, vessel_clusters: DataFrame
             }
             changed = {table: _repointed(star, table, moves) for table in (FACT, BERTH)}
             changed |= {table: star.read(table).join(moves[table.key], table.key, "anti") for table in grouped}
-            compact(star, location, changed | {MERGED_MEMBERS: star.read(MERGED_MEMBERS).union(merged)})
+            compact(star, location, changed | {MERGED_MEMBERS: _all_merges(star.read(MERGED_MEMBERS), merged)})
     return members
 
 
@@ -108,6 +108,55 @@ def merge_dimension_members(spark: SparkSession, location: str, output: str | No
     )
 
 
+def load_after_member_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge the members of a copy of the stored warehouse, then add the sheet, to show that the merge lasts.
+
+    Returns each merged name with its main member, that member's facts before and after the load, and
+    whether the load made the name a member again.
+    """
+    target = output_folder(spark, "warehouse", output).path
+    Warehouse.copy_of(Star(spark, location), target)
+    merge_members(spark, target, vessel_identity_clusters(spark, location))
+    star = Star(spark, target)
+    # Within one plan, Spark takes two scans of a folder for the same, whichever files they list.
+    facts_before = materialize(_facts_per_member(star.read(FACT), "main_facts_before"))
+    run_batch_load(spark, sheet_path(spark, location), target, Mode.APPEND)
+    main = ("dimension", "main_key")
+    counts = _facts_per_member(star.read(FACT), "main_facts_after").join(facts_before, list(main), "left")
+    members = union_all(
+        star.read(dimension).selectExpr(
+            f"'{dimension.name}' AS dimension", f"{dimension.natural_key} AS natural_key", "true AS is_member"
+        )
+        for dimension in (VESSEL, PORT)
+    )
+    tables = {main: counts, ("dimension", "natural_key"): members.distinct()}
+    return look_up(star.read(MERGED_MEMBERS), tables).selectExpr(
+        "dimension",
+        "natural_key",
+        "main_natural_key",
+        "zeroifnull(main_facts_before) AS main_facts_before",
+        "zeroifnull(main_facts_after) AS main_facts_after",
+        "is_member IS TRUE AS is_member_again",
+    )
+
+
+def _facts_per_member(facts: DataFrame, name: str) -> DataFrame:
+    uses = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in (VESSEL, PORT))
+    members = facts.selectExpr(f"stack(2, {uses}) AS (dimension, main_key)")
+    return members.groupBy(*members.columns).agg(F.count("*").alias(name))
+
+
+def _all_merges(earlier: DataFrame, merged: DataFrame) -> DataFrame:
+    """A name whose main member is now merged itself follows it, so a load never has a chain to resolve."""
+    onward = merged.selectExpr(
+        "dimension", "member_key AS main_key", "struct(main_key, main_natural_key) AS successor"
+    )
+    followed = look_up(earlier, {("dimension", "main_key"): onward}).withColumns(
+        {name: F.coalesce(f"successor.{name}", name) for name in ("main_key", "main_natural_key")}
+    )
+    return followed.select(merged.columns).union(merged)
+
+
 def _with_main_member(star: Star, dimension: Dimension, grouped: DataFrame) -> DataFrame:
     members = grouped.join(star.facts.groupBy(dimension.key).count(), dimension.key, "left").selectExpr(
         f"'{dimension.name}' AS dimension",

@@ -1,7 +1,8 @@
 """Adds the members that records name and a dimension lacks. The first description of a member stays.
 
 A record names at most one member of a dimension, so a new member can take the ``serial`` of its
-first record as its key. Calls bring their own key, and dates are numbered in calendar order.
+first record as its key. Calls bring their own key, and dates are numbered in calendar order. A
+natural key that was merged away stands for its main member, and is not added again.
 
 Records are reduced to one candidate per member before a turn at the warehouse is taken, so a large
 load does not hold up the others. Adding again adds nothing, so a stopped load can start over.
@@ -86,11 +87,12 @@ def _candidates(records: DataFrame, dimension: Dimension, scratch: Scratch) -> D
 
 def _add(warehouse: Warehouse, candidates: DataFrame, dimension: Dimension) -> int:
     table = warehouse.table(dimension)
-    part, stored = table.next_part(), warehouse.stored(dimension)
+    part = table.next_part()
     if dimension is DATE:
-        members = _new_dates(candidates, stored)
+        members = _new_dates(candidates, warehouse.stored(DATE))
     else:
-        members = absent_from(candidates, stored, dimension.natural_key)
+        known = warehouse.known_names(dimension) if table.part_count() else None
+        members = absent_from(candidates, known, dimension.natural_key)
     if parent := dimension.parent:
         members = look_up(members, {parent.natural_key: warehouse.keys_by_natural_key(parent)}, source=candidates)
     return table.append_if_any(members.selectExpr(*dimension.columns), part)

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.model.rejects import DEAD_LETTERS, QUARANTINE, REJECT_KEY, REPLACED, RejectTable
-from quaymart.model.star import FACT, TABLES, Dimension, Table
+from quaymart.model.rejects import DEAD_LETTERS, MERGED_MEMBERS, QUARANTINE, REJECT_KEY, REPLACED, RejectTable
+from quaymart.model.star import FACT, PORT, TABLES, VESSEL, Dimension, Table
 from quaymart.storage.folders import Folder
 from quaymart.storage.tables import AppendTable, current_version
 
@@ -34,10 +34,18 @@ class Star:
         rows = self.table(table).read()
         return rows.selectExpr(table.key, *columns) if columns else rows
 
+    def known_names(self, dimension: Dimension) -> DataFrame:
+        """The key and natural key of each member, and that key again for each natural key merged into it."""
+        own = self.read(dimension, dimension.natural_key)
+        if dimension not in (VESSEL, PORT) or not self.table(MERGED_MEMBERS).part_count():
+            return own
+        merged = self.read(MERGED_MEMBERS).where(F.col("dimension") == dimension.name)
+        return own.union(merged.select("main_key", "natural_key"))
+
     def keys_by_natural_key(self, dimension: Dimension) -> DataFrame:
-        """Each natural key with its member's key. Should one be stored twice, the older member counts."""
+        """Each of the ``known_names`` with its member's key. Should one be stored twice, the older member counts."""
         oldest = F.expr(f"min({dimension.key}) AS {dimension.key}")
-        return self.read(dimension).groupBy(dimension.natural_key).agg(oldest)
+        return self.known_names(dimension).groupBy(dimension.natural_key).agg(oldest)
 
     @cached_property
     def facts(self) -> DataFrame:

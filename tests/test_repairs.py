@@ -1,14 +1,17 @@
 """Corrections and merges, worked by hand."""
 
-from quaymart.jobs.repairs import merge_members, read_corrections
+import pytest
+
+from quaymart.jobs.repairs import load_after_member_merge, merge_members, read_corrections
 from quaymart.jobs.stream_loads import load_sheet_then_messages
+from quaymart.loading.batch import Mode, run_batch_load
 from quaymart.loading.compaction import compact
 from quaymart.loading.corrections import apply_corrections
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.rejects import DEAD_LETTERS, MERGED_MEMBERS, QUARANTINE
 from quaymart.model.star import BERTH, FACT, PORT, VESSEL
 from quaymart.sources.star import Star
-from tests.builders import NOON, message, write_tables
+from tests.builders import NOON, message, write_sheet, write_tables
 from tests.comparing import rows_of
 
 
@@ -73,3 +76,41 @@ def test_members_merge_into_the_one_with_the_most_facts(spark, tmp_path):
 
     merge_members(spark, location, clusters)
     assert Star(spark, location).folder.path == star.folder.path
+
+
+def test_a_merged_ship_number_follows_its_main_member_through_a_second_merge(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", dim_vessel=[{"vessel_key": key, "imo": str(key)} for key in (7, 8, 9)])
+    location = str(tmp_path / "warehouse")
+    Warehouse.copy_of(Star(spark, tables), location)
+    for pair in ("'8', '9'", "'7', '8'"):
+        merge_members(spark, location, spark.sql(f"SELECT explode(array({pair})) AS imo, 'one' AS cluster_id"))
+    sheet = write_sheet(tmp_path / "later", {"call_key": 1, "imo": "9"}, {"call_key": 2, "imo": "8"})
+    run_batch_load(spark, sheet, location, Mode.APPEND)
+    star = Star(spark, location)
+    assert rows_of(star.read(MERGED_MEMBERS), "natural_key", "main_natural_key") == [("8", "7"), ("9", "7")]
+    assert rows_of(star.read(VESSEL), "imo") == [("7",)]
+    assert rows_of(star.facts, "call_key", VESSEL.key) == [(1, 7), (2, 7)]
+
+
+def test_later_facts_and_berths_of_a_merged_port_go_to_its_main_member(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "in",
+        dim_port=[{"port_key": 1, "port_name": "Ålby"}, {"port_key": 2, "port_name": "ÅLBY"}],
+        fact_port_operations=[{"fact_key": 1, "port_key": 1}],
+        operation_sheet=[
+            {"row_no": 1, "call_key": "1", "port_name": "ÅLBY", "berthid": "B1"},
+            {"row_no": 2, "call_key": "2", "port_name": "Other"},
+        ],
+    )
+    location = str(tmp_path / "warehouse")
+    assert rows_of(load_after_member_merge(spark, tables, location)) == [("dim_port", "ÅLBY", "Ålby", 1, 2, False)]
+    star = Star(spark, location)
+    assert rows_of(star.read(PORT), "port_name") == [("Other",), ("Ålby",)]
+    assert rows_of(star.read(BERTH), "berth_id", PORT.key) == [("B1", 1)]
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_a_load_brings_no_merged_name_back(spark, request, tables):
+    merged = load_after_member_merge(spark, request.getfixturevalue(tables)).collect()
+    assert not any(name.is_member_again or name.main_facts_after < name.main_facts_before for name in merged)
+    assert tables == "odd" or any(name.main_facts_after > name.main_facts_before for name in merged)
