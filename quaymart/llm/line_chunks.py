@@ -2,15 +2,18 @@
 
 Texts are cut into chunks where a rolling hash of their line hashes has a local minimum. Such a cut
 depends only on the lines near it, so a passage is cut alike wherever it stands, and a changed line
-disturbs only the chunks around it. Hashes find the chunks that may repeat, and their bytes decide.
+disturbs only the chunks around it. A short passage, or the edge of a long one, seldom fills a chunk,
+so every two neighbouring lines are an anchor as well. Hashes find the chunks and anchors that may
+repeat, their bytes decide, and later copies that touch are joined into the whole repeated run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.llm.frames import MAX_BROADCAST_BYTES, Carried, let, sift
@@ -26,7 +29,7 @@ class Chunking:
     """The hash rolls over ``window`` lines, and a cut is its minimum among ``reach`` gaps on either side.
 
     A chunk therefore has more than ``reach`` lines, and ``2 * reach + 1`` on average. Blank lines do
-    not count. Only a chunk of several lines and at least ``min_bytes`` can be removed.
+    not count. Only a run of several lines and at least ``min_bytes`` can be removed.
     """
 
     window: int = 2
@@ -37,29 +40,64 @@ class Chunking:
         if not 1 <= self.window <= 32 or self.reach < 1:
             raise ValueError(f"out of range: {self}")
 
-    def chunks(self, lines: Column) -> Column:
-        """The chunks of several lines: their ``first`` line, from 1, their ``length``, and the ``next`` one's first.
+    def spans(self, lines: Column) -> Column:
+        """The chunks and anchors: their ``first`` line, from 1, their ``length``, and the ``next`` filled line.
 
-        Blank lines after a chunk are not part of it, but go when it goes.
+        Blank lines after a span are not part of it, but go when it goes.
         """
         numbered = F.transform(lines, lambda line, at: F.when(line.rlike(r"\S"), at + 1))
 
-        def between_cuts(filled: Column) -> Column:
-            def chunk(start: Column, end: Column) -> Column:
-                place = F.struct(
+        def among(filled: Column) -> Column:
+            def place(packed: Column) -> Column:
+                start = (packed % 2**32).cast("int")
+                end = start + F.shiftright(packed, 32).cast("int")
+                return F.struct(
                     filled[start].alias("first"),
                     (filled[end - 1] - filled[start] + 1).alias("length"),
                     F.coalesce(F.get(filled, end), F.size(lines) + 1).alias("next"),
                 )
-                return F.when(end - start > 1, place)
 
-            hashes = F.transform(filled, lambda number: F.xxhash64(F.element_at(lines, number)))
-            return let(
-                let(let(hashes, self._rolled), self._cuts),
-                lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled)), chunk),
-            )
+            both = F.array_union(self._chunks(lines, filled), self._anchors(lines, filled))
+            return F.transform(F.array_compact(both), place)
 
-        return F.array_compact(let(F.array_compact(numbered), between_cuts))
+        return let(F.array_compact(numbered), among)
+
+    def _chunks(self, lines: Column, filled: Column) -> Column:
+        """The spans between the cuts, packed. One that is too short to be removed is null."""
+
+        def chunk(start: Column, end: Column) -> Column:
+            return self._removable(lines, filled, start, end - start)
+
+        hashes = F.transform(filled, lambda number: F.xxhash64(F.element_at(lines, number)))
+        return let(
+            let(let(hashes, self._rolled), self._cuts),
+            lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(filled)), chunk),
+        )
+
+    def _anchors(self, lines: Column, filled: Column) -> Column:
+        """For each line, the shortest removable span that it starts and the shortest that it ends, packed, or null.
+
+        These have two lines unless the lines are very short. Those inside a removable run cover all of it.
+        """
+        counts = F.sequence(F.lit(2), F.lit(max(2, self.min_bytes // 2 + 1)))
+
+        def shortest(start: Callable[[Column], Column]) -> Column:
+            def first_found(found: Column, count: Column) -> Column:
+                return F.coalesce(found, self._removable(lines, filled, start(count), count))
+
+            return F.aggregate(counts, F.lit(None).cast("bigint"), first_found)
+
+        return F.concat(
+            F.transform(filled, lambda _, at: shortest(lambda count: at)),
+            F.transform(filled, lambda _, at: shortest(lambda count: at + 1 - count)),
+        )
+
+    def _removable(self, lines: Column, filled: Column, start: Column, count: Column) -> Column:
+        """The span of ``count`` filled lines from ``start``, packed. Null if it leaves the text or is too short."""
+        spanned = F.slice(lines, filled[start], filled[start + count - 1] - filled[start] + 1)
+        size = F.aggregate(spanned, F.lit(-1), lambda total, line: total + F.octet_length(line) + 1)
+        several_inside = (count > 1) & (start >= 0) & (start + count <= F.size(filled))
+        return F.when(several_inside, F.when(size >= self.min_bytes, _packed(start, count)))
 
     def _rolled(self, hashes: Column) -> Column:
         """For each line, the gear hash of the window that it ends: every newer line shifts the older by one bit."""
@@ -82,10 +120,11 @@ class Chunking:
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """All documents, with later copies of chunks gone from ``text``, plus ``chunks_removed`` and ``lines_removed``.
+    """All documents, with later copies of runs gone from ``text``, plus ``chunks_removed`` and ``lines_removed``.
 
-    Lines end at line feeds. The copy in the document with the lowest ``doc_id`` stays, and within a
-    document the earliest. A text that loses all its lines becomes empty. Null, empty and one-line
+    Lines end at line feeds. A line goes if it lies in a removable run that stands, byte for byte, in a
+    document with a lower ``doc_id`` or wholly before it in its own. Each unbroken stretch that goes counts
+    once in ``chunks_removed``. A text that loses all its lines becomes empty. Null, empty and one-line
     texts stay as they are, and so do rows with a null id. Rows equal in id and text count as one
     document, and get the same result. Columns named like the results are replaced.
     """
@@ -93,7 +132,7 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     rows = carried.rows.withColumn("version", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
         suspects = scratch.save(_suspects(rows, chunking, scratch))
-        copies = materialize(_later_copies(rows, suspects))
+        copies = materialize(_runs(_later_copies(rows, suspects)))
     removed = F.coalesce("removed", F.array())
     return carried.restore(
         _with_lists(rows, copies, "left"),
@@ -115,13 +154,18 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk.first, chunk.length), "\n")
+def _packed(start: Column, count: Column) -> Column:
+    """A span of filled lines as one number. Spark unites arrays of structs in quadratic time, and numbers by hash."""
+    return F.shiftleft(count.cast("bigint"), 32) + start
+
+
+def _content(lines: Column, span: Column) -> Column:
+    return F.array_join(F.slice(lines, span.first, span.length), "\n")
 
 
 def _with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Join each document to its stored list of chunks. If the lists are many, only the listed texts are shuffled."""
-    size = lists.agg(F.sum(64 + 40 * F.size(lists.columns[-1]).cast("bigint"))).first()[0] or 0
+    """Join each document to its stored list of spans. If the lists are many, only the listed texts are shuffled."""
+    size = lists.agg(F.sum(64 + 48 * F.size(lists.columns[-1]).cast("bigint"))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lists), _DOCUMENT, how)
     likely, unlisted = sift(rows, "doc_id", lists)
@@ -130,34 +174,38 @@ def _with_lists(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 
 def _suspects(rows: DataFrame, chunking: Chunking, scratch: Scratch) -> DataFrame:
-    """For each document, its ``chunks`` whose hash occurs more than once."""
+    """For each document, its ``spans`` whose ``hash`` occurs more than once."""
 
     def hashed(lines: Column) -> Column:
-        def with_hash(chunk: Column, content: Column) -> Column:
-            found = F.struct(chunk.alias("chunk"), F.xxhash64(content).alias("hash"))
-            return F.when(F.octet_length(content) >= chunking.min_bytes, found)
-
-        return F.transform(
-            chunking.chunks(lines), lambda chunk: let(_content(lines, chunk), lambda content: with_hash(chunk, content))
-        )
+        return F.transform(chunking.spans(lines), lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
 
-    found = F.inline(F.array_compact(let(_lines(), hashed)))
-    chunks = scratch.save(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, found))
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    return look_up(chunks, {"hash": repeated}, "semi").groupBy(*_DOCUMENT).agg(F.collect_set("chunk").alias("chunks"))
+    spans = scratch.save(rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, F.inline(let(_lines(), hashed))))
+    repeated = spans.groupBy("hash").count().where("count > 1").select("hash")
+    listed = F.collect_set(F.struct("first", "length", "next", "hash")).alias("spans")
+    return look_up(spans, {"hash": repeated}, "semi").groupBy(*_DOCUMENT).agg(listed)
 
 
 def _later_copies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For each document, the chunks to be ``removed``, in order. Equal bytes are merged before they are shuffled."""
+    """The spans that begin after the first copy of their bytes ends. Equal bytes are merged before the shuffle."""
 
     def with_contents(lines: Column) -> Column:
-        return F.transform("chunks", lambda one: F.struct(one.alias("chunk"), _content(lines, one).alias("bytes")))
+        return F.transform("spans", lambda one: F.struct(one.alias("span"), _content(lines, one).alias("bytes")))
 
     contents = _with_lists(rows, suspects, "inner").select(*_DOCUMENT, F.inline(let(_lines(), with_contents)))
-    firsts = contents.groupBy(F.col("bytes").cast("binary")).agg(F.min(F.struct(*_DOCUMENT, "chunk")).alias("first"))
-    each = suspects.select(*_DOCUMENT, F.explode("chunks").alias("chunk"))
-    later = each.join(firsts.select("first.*"), [*_DOCUMENT, "chunk"], "anti")
-    return later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("chunk")).alias("removed"))
+    firsts = contents.groupBy(F.col("bytes").cast("binary")).agg(F.min(F.struct(*_DOCUMENT, "span")).alias("first"))
+    covered = F.explode(F.expr("sequence(span.first, span.first + span.length - 1)")).alias("first")
+    originals = firsts.select("first.*").select(*_DOCUMENT, "span.hash", covered)
+    return suspects.select(*_DOCUMENT, F.inline("spans")).join(originals, [*_DOCUMENT, "hash", "first"], "anti")
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """For each document, the stretches to be ``removed``, in order. Spans that overlap or touch form one."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("first", "next")
+    reached = F.max("next").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.col("first") > F.zeroifnull(reached))
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
+    runs = numbered.groupBy(*_DOCUMENT, "run").agg(F.min("first").alias("first"), F.max("next").alias("next"))
+    return runs.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("first", "next"))).alias("removed"))
 
 
 def _without_removed(lines: Column) -> Column:

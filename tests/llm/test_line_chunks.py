@@ -1,9 +1,10 @@
-"""Chunk removal against a pass over all documents in order."""
+"""Removal of repeated lines against a plain search in all earlier text. The texts built here are made up."""
 
 import random
+from bisect import bisect_left
+from itertools import product
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from quaymart.llm import line_chunks
 from quaymart.llm.line_chunks import Chunking, drop_repeated_chunks, remove_repeated_chunks
@@ -11,34 +12,25 @@ from quaymart.llm.queries import deduplicated_lines, read_table
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_TEXTS, prose, runs_python, table, words_of
 
-SPARK_SEED = 42
-
-
-def chunks_of(lines, chunking):
-    filled = [at for at, line in enumerate(lines) if words_of(line)]
-    hashes, rolled = [xxh64_intdigest(lines[at].encode(), SPARK_SEED) for at in filled], []
-    for at in range(len(filled)):
-        value = 0
-        for age in range(min(chunking.window, at + 1)):
-            value ^= hashes[at - age] << age
-        rolled.append((value + 2**63) % 2**64)
-    reach = chunking.reach
-    inner = range(reach + 1, len(filled) - reach)
-    cuts = [at for at in inner if min(rolled[at - reach : at]) > rolled[at] <= min(rolled[at : at + reach + 1])]
-    for start, end in zip([0, *cuts], [*cuts, len(filled)]):
-        if end - start > 1:
-            yield "\n".join(lines[filled[start] : filled[end - 1] + 1]), filled[start], [*filled, len(lines)][end]
-
 
 def in_order(documents, chunking):
-    seen = set()
+    """From each line on, searches all earlier text for the longest run. Knows neither cuts nor anchors."""
+    earlier, seen = "\n", set()
     for doc_id, text in documents:
-        lines, gone, count = (text or "").split("\n"), set(), 0
-        for content, start, end in chunks_of(lines, chunking):
-            if content in seen and len(content.encode()) >= chunking.min_bytes:
-                gone.update(range(start, end))
-                count += 1
-            seen.add(content)
+        lines, gone, end = (text or "").split("\n"), set(), 0
+        filled = [at for at, line in enumerate(lines) if words_of(line)] + [len(lines)]
+        for start, line in enumerate(lines):
+            end = max(end, start)
+            while end < len(lines) and lines[end] in seen and "\n".join(["", *lines[start : end + 1], ""]) in earlier:
+                end += 1
+            first, after = bisect_left(filled, start), bisect_left(filled, end)
+            run = "\n".join(lines[filled[first] : filled[after - 1] + 1])
+            if after - first > 1 and len(run.encode()) >= chunking.min_bytes:
+                gone.update(range(filled[first], filled[after]))
+            earlier += f"{line}\n"
+            seen.add(line)
+        earlier += f"<end of document {doc_id}>\n"
+        count = sum(at - 1 not in gone for at in gone)
         yield doc_id, text and "\n".join(line for at, line in enumerate(lines) if at not in gone), count, len(gone)
 
 
@@ -68,7 +60,35 @@ def test_a_passage_is_found_at_any_shift(spark, as_if_large, monkeypatch, docume
     monkeypatch.setattr(line_chunks, "MAX_BROADCAST_BYTES", -1)
     found = rows_of(remove_repeated_chunks(table(spark, documents), chunking))
     assert found == list(in_order(documents, chunking))
-    assert found[0][1] == documents[0][1] and min(row[3] for row in found[1:39]) >= 15
+    assert found[0][1] == documents[0][1] and min(row[3] for row in found[1:39]) == 30
+
+
+def test_short_passages_go_whole_wherever_they_stand(spark):
+    chance = random.Random(16)
+    passages = [prose(chance, length) for length in range(2, 9)]
+    texts, wanted = list(passages), [(passage, 0, 0) for passage in passages]
+    for passage, before, after in product(passages, range(4), range(4)):
+        head, tail = prose(chance, before).splitlines(), prose(chance, after).splitlines()
+        texts.append("\n".join([*head, passage, *tail]))
+        wanted.append(("\n".join(head + tail), 1, len(passage.splitlines())))
+    found = rows_of(remove_repeated_chunks(table(spark, enumerate(texts))))
+    assert [row[1:] for row in found] == wanted
+    assert found == list(in_order(enumerate(texts), Chunking()))
+
+
+def test_the_least_size_holds_for_the_run_and_no_run_is_a_copy_of_itself(spark):
+    letters, code, line = "\n".join("abcdefghijk"), "a line of over twenty bytes\n}\n}", "the same long line"
+    cases = [
+        (letters, letters),
+        (f"x\n{letters}\ny", "x\ny"),
+        (letters[:-2], letters[:-2]),
+        (code, code),
+        (f"{code}\nend", "end"),
+        ("other\n}\n}", "other\n}\n}"),
+        ("\n".join([line] * 5), f"{line}\n{line}"),
+    ]
+    found = rows_of(remove_repeated_chunks(table(spark, enumerate(text for text, _ in cases))))
+    assert [row[1] for row in found] == [left for _, left in cases]
 
 
 def test_bytes_decide_even_if_all_hashes_collide(spark, documents, monkeypatch):
