@@ -26,6 +26,9 @@ FEATURES = {
 _ESTIMATOR = RobustCovariance(tuple(FEATURES.values()))
 _POINT = [f"{feature} AS x{at}" for at, feature in enumerate(FEATURES)]
 
+# The group of all documents. The others are named by hashes.
+_CORPUS = 0
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -33,7 +36,8 @@ class QualityRules:
 
     It is one if a normal group would produce its distance with less than ``outlier_probability``.
     Its peers are the documents of its language and source that pass the base rules. With fewer
-    than ``min_peers`` of them, those of its language serve, and with fewer of those it is kept.
+    than ``min_peers`` of them, those of its language serve, and with fewer of those all that pass
+    the base rules, however few.
     """
 
     min_words: int = 50
@@ -51,7 +55,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     A null or empty text has no words, and fails. A null language or source is a value like any
     other. Every row counts and is judged, whatever its id, and other columns are ignored. The
-    distance is null where the base rules or the lack of peers decided.
+    distance is null where the base rules decided.
     """
     counted = materialize(_counted(documents.select("doc_id", "text", "lang", "source"), rules))
     return _judged(counted, counted, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
@@ -81,12 +85,16 @@ def _group(*columns: str) -> Column:
 
 def _judged(counted: DataFrame, stored: DataFrame, rules: QualityRules) -> DataFrame:
     """Fit the groups to the ``stored`` counts, and judge the same counts in ``counted``."""
-    points = stored.where("NOT base_failed").selectExpr("explode(array(own_group, language_group)) AS group", *_POINT)
-    estimates, groups = _ESTIMATOR.fit(points, rules.min_peers)
+    memberships = f"explode(array(own_group, language_group, {_CORPUS}L)) AS group"
+    points = stored.where("NOT base_failed").selectExpr(memberships, *_POINT)
+    estimates, groups = _ESTIMATOR.fit(points, F.when(F.col("group") == _CORPUS, 1).otherwise(rules.min_peers))
 
     def with_group(rows: DataFrame) -> DataFrame:
-        found = attach(rows, estimates.selectExpr("group AS own_group", "group"), groups, "own_group", "left", stored)
-        return found.withColumn("group", F.expr("IF(base_failed, NULL, coalesce(group, language_group))"))
+        for key in ("own_group", "language_group"):
+            fitted = estimates.selectExpr(f"group AS {key}", f"group AS fitted_{key}")
+            rows = attach(rows, fitted, groups, key, "left", stored)
+        narrowest = f"coalesce(fitted_own_group, fitted_language_group, {_CORPUS}L)"
+        return rows.withColumn("group", F.expr(f"IF(base_failed, NULL, {narrowest})"))
 
     placed = attach(with_group(counted), estimates, groups, "group", "left", with_group(stored))
     cutoff = chi_square_quantile(1 - rules.outlier_probability, len(FEATURES))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quaymart.llm.frames import attach
@@ -57,7 +57,7 @@ class RobustCovariance:
 
     least_spreads: Sequence[float]
 
-    def fit(self, points: DataFrame, min_size: int) -> tuple[DataFrame, int]:
+    def fit(self, points: DataFrame, min_size: int | Column) -> tuple[DataFrame, int]:
         """The estimates of the groups with ``min_size`` points or more, and their number.
 
         ``points`` come from a stored table, are never null, and have a numeric ``group``.
@@ -83,7 +83,7 @@ class RobustCovariance:
         ]
         return rows.selectExpr("*", *whitened, " + ".join(f"z{i} * z{i}" for i in self._axes) + " AS distance2")
 
-    def _starts(self, points: DataFrame, min_size: int) -> DataFrame:
+    def _starts(self, points: DataFrame, min_size: int | Column) -> DataFrame:
         """Two fits per group: medians with the spread of the quartiles, and the classical estimate."""
         quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in self._axes]
         sums = points.groupBy("group").agg(*self._sums, *quartiles).where(F.col("n") >= min_size)

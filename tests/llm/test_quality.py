@@ -70,9 +70,10 @@ def test_documents_are_judged_among_their_peers(spark):
         *((tabular(), "en", "tables") for _ in range(60)),
         *[(prose(chance, 6), "en", "rare")] * 2,
         (prose(chance, 5000), "en", None),
-        (tabular(), None, "without peers"),
+        (prose(chance, 6), None, "without peers"),
     ]
     going = [(tabular(), "en", None), (tabular(), "en", "rare"), ("again and " * 99, None, None)]
+    going += [(tabular(), None, "without peers")]
     going += [(text, "en", None) for text in ODD_TEXTS]
     documents = table(spark, [(None, *row) for row in staying + going], SCHEMA).selectExpr("*", "0 AS kept", "1 AS x0")
     kept = drop_low_quality(documents)
@@ -80,5 +81,17 @@ def test_documents_are_judged_among_their_peers(spark):
     assert rows_of(kept, "text", "kept") == sorted((text, 0) for text, *_ in staying)
 
 
+@pytest.mark.parametrize("others", [100, 20])
+def test_a_rare_language_is_judged_by_the_whole_corpus(spark, others):
+    chance = random.Random(17)
+    # The symbol junk is made up for the test.
+    junk = prose(chance, 6).replace(" ", " #{}# ")
+    rows = [(junk, "rare"), (junk, None), (prose(chance, 6), "rare")]
+    rows += [(prose(chance, 6), "en") for _ in range(others)]
+    verdicts = judge_quality(table(spark, [(key, *row, "web") for key, row in enumerate(rows)], SCHEMA)).collect()
+    assert sorted(row.doc_id for row in verdicts if not row.kept) == [0, 1]
+    assert all(row.distance is not None for row in verdicts)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(table(spark, [], SCHEMA)).isEmpty()
