@@ -2,19 +2,17 @@
 
 Content has many characters per tag and few in links. The subtree whose children's densities have
 the greatest sum is the heart of it. The least density on the path from there to the body is the
-threshold that the other parts must reach.
+threshold that the other parts must reach. An article element around the heart is taken whole.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 from quaymart.llm.pages.dom import BLOCKS, CONTAINERS, HEADINGS, Node
 
-# A region that is neither marked up like the heart nor beside it needs this share of the heart's density sum.
-REGION_SHARE = 0.5
-
 
 def main_text(nodes: list[Node]) -> str:
     """The blocks of the main content, one per line."""
@@ -23,8 +21,8 @@ def main_text(nodes: list[Node]) -> str:
     heart = max((node for node in nodes if node.tag in CONTAINERS), key=lambda node: node.density_sum)
     path = heart.path()
     threshold = min(node.density for node in path)
-    article = next((node for node in path if node.tag == "article"), None)
-    regions = [article] if article else _regions(path, threshold)
+    widened = next((node for node in reversed(path) if node.tag == "article"), heart)
+    regions = _regions(widened.path(), threshold)
     return "\n".join(filter(None, (block for region in regions for block in _blocks(region, threshold))))
 
 
@@ -76,26 +74,46 @@ def _spare_wrappers(nodes: list[Node]) -> None:
 
 
 def _regions(path: list[Node], threshold: float) -> Iterator[Node]:
-    """In page order: the heart, the heading that leads to it, and the other parts that reach the threshold."""
-    heart, above = path[0], set(path[1:])
-    pending = [path[-1]]
+    """In page order: the heart, the other parts that reach the threshold, and the headings that lead to either."""
+    heart, body, on_path = path[0], path[-1], set(path)
+    link_share = body.link_chars / max(body.chars, 1)
+    pending, headings = [body], []
     while pending:
         node = pending.pop()
-        if node is heart or node.tag in HEADINGS and pending and pending[-1] is heart:
-            yield node
-        elif node.furniture or node.density < threshold:
-            continue
-        elif node not in above and _continues(node, heart):
-            yield node
+        if node in on_path and node is not heart:
+            pending.extend(part for part in reversed(list(_parts(node, on_path, link_share))) if part.chars)
+        elif node is heart or not node.furniture and node.density >= threshold and not _is_link_box(node, threshold):
+            yield from (*headings, node)
+            headings = []
+        elif _is_heading(node):
+            headings.append(node)
         else:
-            pending.extend(child for child in reversed(node.children) if isinstance(child, Node) and child.chars)
+            headings = []
+
 
+def _parts(node: Node, on_path: set[Node], link_share: float) -> Iterator[Node]:
+    """The children of ``node``. Bare text and inline elements between its blocks are measured as one paragraph."""
 
-def _continues(node: Node, heart: Node) -> bool:
-    if node.tag not in CONTAINERS:
-        return node.tag in BLOCKS and node.parent is heart.parent and node.parent.tag != "body"
-    alike = (node.tag, node.classes) == (heart.tag, heart.classes) and (node.tag == "section" or bool(node.classes))
-    return alike or node.density_sum >= REGION_SHARE * heart.density_sum
+    def stands_alone(child: Node | str) -> bool:
+        return isinstance(child, Node) and (child.tag in BLOCKS or child in on_path)
+
+    for alone, children in groupby(node.children, stands_alone):
+        if alone:
+            yield from children
+            continue
+        text = Node("p", node, furniture=node.furniture)
+        text.children = list(children)
+        _count([text])
+        if text.chars:
+            text.density = composite_density(text.chars, text.tags, text.link_chars, text.link_tags, link_share)
+            yield text
+
+
+def _is_heading(node: Node) -> bool:
+    """Whether ``node`` is a heading outside the furniture, or wraps one and no other text."""
+    while node and node.tag not in HEADINGS:
+        node = next((child for child in node.children if isinstance(child, Node) and child.chars == node.chars), None)
+    return bool(node) and not node.furniture
 
 
 def _blocks(region: Node, threshold: float) -> Iterator[str]:

@@ -37,6 +37,14 @@ LAYOUTS = {
         f"<article>{marked_up(PARAGRAPHS[:2])}<aside>Aside</aside><div class='ad-slot'>Advert</div><ul>{LINKS}</ul>"
         f"<section>{marked_up(PARAGRAPHS[2:])}</section><form>Name<input></form><p hidden>Unseen</article>"
     ),
+    "two articles": (
+        f"<ul>{LINKS}</ul><article>{marked_up(PARAGRAPHS[:4])}</article><div class=ad>Advert</div>"
+        f"<article>{marked_up(PARAGRAPHS[4:])}</article><div id=comments>{CHATTER}</div>"
+    ),
+    "nested articles": (
+        f"<ul>{LINKS}</ul><article><article>{marked_up(PARAGRAPHS[:5])}</article>"
+        f"<article>{marked_up(PARAGRAPHS[5:])}</article></article>"
+    ),
     "wrapped in a form": f"<form><ul>{LINKS}</ul><div class=sidebar-layout><main>{STORY}</main></div></form>",
     "unclosed": f"<ul>{LINKS}</ul></span><div class='post has-comments'><p><b>{'<p><i>'.join(PARAGRAPHS)}",
 }
@@ -65,6 +73,15 @@ def test_small_pages(page, text):
     assert main_text(parse(page)) == text
 
 
+@pytest.mark.parametrize("story", ["<article>{}</article>", "<div class=body>{}</div>"])
+@pytest.mark.parametrize("lead", ["<div class=lead><p>{}</p></div>", "{}"])
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<div class=title><h1>Title</h1></div>"])
+def test_the_title_and_a_short_lead_outside_the_story_stay(title, lead, story):
+    summary = "A short lead tells the reader in one sentence what the long story below it is about."
+    page = f"<nav>{LINKS}</nav><div>{title}{lead.format(summary)}{story.format(STORY)}<div>Buy now!</div></div>"
+    assert main_text(parse(page)).split("\n") == ["Title", summary, *PARAGRAPHS]
+
+
 def test_density_worked_by_hand():
     body, box, paragraph, link = nodes = parse(f"<div><p>{'x' * 90}</p><a>{'y' * 10}</a></div>")
     measure(nodes)
