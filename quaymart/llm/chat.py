@@ -76,11 +76,19 @@ def format_conversations(
     ``rebuild_messages`` says how events count, and ``render`` how they are written. A conversation
     without messages has no row. Only those of several parts are shuffled again, to be joined.
     """
-    long, short = sift(events, "conv_id", events.where(_part(turns_per_part) != 0))
-    in_parts, whole = (render(rebuild_messages(some, turns_per_part), template) for some in (long, short))
+    whole, in_parts = format_parts(events, template, turns_per_part)
     return whole.drop("part").union(join_parts(in_parts))
 
 
+def format_parts(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables as ``render`` returns them: conversations known to be of one part, and the parts of all others."""
+    long, short = sift(events, "conv_id", events.where(_part(turns_per_part) != 0))
+    whole, in_parts = (render(rebuild_messages(some, turns_per_part), template) for some in (short, long))
+    return whole, in_parts
+
+
 def rebuild_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: conv_id, part, turn, message_id, role and text.
 
