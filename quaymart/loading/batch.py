@@ -18,6 +18,7 @@ from quaymart.model.rejects import MALFORMED_LINES, QUARANTINE, REFUSED_FILES, R
 from quaymart.model.star import FACT, TABLES, Table
 from quaymart.operators.cleaning import check
 from quaymart.operators.sizes import spread
+from quaymart.session import wide_rows
 from quaymart.sources.flat_files import FILE_NO, CsvFiles, read_csv, read_json_lines, read_sheet_csv
 from quaymart.sources.sheet import FILE_ID, ROW_NO, read_sheet
 from quaymart.sources.workbooks import read_workbook_folder, unpack_workbooks
@@ -117,7 +118,7 @@ def load_batch(
     if mode is Mode.INITIAL and warehouse.has_facts():
         log.info("%s already holds facts; nothing is loaded", warehouse.folder.path)
         return LoadReport(load_id)
-    with Scratch(warehouse.spark) as scratch:
+    with wide_rows(warehouse.spark), Scratch(warehouse.spark) as scratch:
         batch = READERS[source_format](warehouse.spark, source, scratch)
         increment = Increment(load_id, batch.checked(), {QUARANTINE: batch.positioned}, batch.set_aside)
         return load_increment(warehouse, increment, scratch, tables)

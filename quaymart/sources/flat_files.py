@@ -9,18 +9,21 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaymart.concurrency import side_by_side
 from quaymart.model.record import FIELDS, Kind
 from quaymart.model.rejects import REFUSED_FILES
 from quaymart.operators.joins import look_up
 from quaymart.operators.rows import literal_table, union_all
 from quaymart.sources.json_records import decode_objects
 from quaymart.sources.sheet import FILE_ID, ROW_NO
+from quaymart.storage.folders import first_line
 from quaymart.storage.scratch import Scratch
 
 # A CSV file's place among all files, in the order of their names.
@@ -96,16 +99,17 @@ def _read_by_header(spark: SparkSession, path: str, scratch: Scratch, columns: M
 
 
 def _headers(spark: SparkSession, path: str) -> list[tuple[str, str, list[str]]]:
-    """The name, path and header of each file, by name. Like Spark's own listing, this has one entry per file."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.selectExpr("_metadata.file_name", _FILE, "value", _LINE_ID)
-    first_line = F.substring(F.min_by("value", "line_id"), 1, MAX_HEADER_LENGTH).alias("header")
-    files = numbered.where("value != ''").groupBy("file_name", FILE_ID).agg(first_line)
-    layouts = files.groupBy("header").agg(F.collect_list(F.struct("file_name", FILE_ID))).collect()
-    parsed = ((next(csv.reader([header])), alike) for header, alike in layouts)
-    headed = {file: (name, file, header) for header, alike in parsed for name, file in alike}
-    listed = (file.replace(":///", ":/", 1) for file in lines.inputFiles())
-    return sorted(({file: (unquote(file.rpartition("/")[2]), file, []) for file in listed} | headed).values())
+    """The name, path and header of each file, by name. Like Spark's own listing, this has one entry per file.
+
+    A scan cannot stop after a file's first line, so only the start of each file is fetched.
+    """
+
+    def headed(file: str) -> tuple[str, str, list[str]]:
+        name, line = file.rpartition("/")[2], first_line(spark, file, MAX_HEADER_LENGTH)
+        return (name, file, next(csv.reader([line]))) if line else (unquote(name), file, [])
+
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return sorted(side_by_side(spark, (partial(headed, file.replace(":///", ":/", 1)) for file in files)))
 
 
 def _csv_lines(spark: SparkSession, path: str, width: int, files: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Messages, flat files, workbooks and the database. All input is made up, much of it deliberately corrupted."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 
@@ -111,6 +112,19 @@ def test_csv_columns_are_picked_by_header_and_only_incomplete_files_are_refused(
         assert read_csv(spark, str(tmp_path / "c.csv"), scratch).rows.isEmpty()
 
 
+def test_a_csv_file_is_judged_by_its_header_without_reading_the_rest(spark, tmp_path):
+    names = [field.source for field in FIELDS]
+    whole = f"\ufeff{','.join(names)}\n7{',' * (len(names) - 1)}\n"
+    incomplete = "\n\r\n" + "\n".join([",".join(names[1:]), *map(str, range(200_000))])
+    (tmp_path / "100% whole.csv.gz").write_bytes(gzip.compress(whole.encode()))
+    # Made up for the test: this file's end is cut off, so whatever reads that far fails.
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(incomplete.encode())[:-1000])
+    with Scratch(spark) as scratch:
+        rows, _, refused = read_csv(spark, str(tmp_path), scratch)
+        assert rows_of(rows, "row_no", "call_key") == [(1, "7")]
+        assert rows_of(refused, "file_name", "reason") == [("cut.csv.gz", "missing_columns: Call_Key")]
+
+
 def test_json_lines_keep_awkward_text_and_set_malformed_lines_aside(spark, tmp_path):
     lines = [json.dumps({"row_no": at, "vesselname": text, "loa": "long"}) for at, text in enumerate(AWKWARD_TEXTS)]
     (tmp_path / "export.json").write_text("\n".join([*lines, "", "not,a,record", "{}"]))
