@@ -11,6 +11,7 @@ from quaymart.concurrency import side_by_side
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.rejects import REJECT_TABLES, REPLACED, RejectTable
 from quaymart.model.star import ARRIVAL_KEY, FACT, TABLES, Table
+from quaymart.session import wide_rows
 from quaymart.sources.star import Star
 from quaymart.storage.folders import numbered
 
@@ -29,7 +30,7 @@ def compact(source: Star, location: str, changed: Mapping[Table | RejectTable, D
     before = part_counts()
     tables = (*TABLES, *(table for table in REJECT_TABLES if before[table] and table is not REPLACED))
     contents = {table: source.read(table) for table in tables} | dict(changed or {})
-    with Warehouse.replacement(source.spark, location) as target:
+    with wide_rows(source.spark), Warehouse.replacement(source.spark, location) as target:
         side_by_side(source.spark, (partial(_rewrite, target, table, rows) for table, rows in contents.items()))
         target.continue_from(source)
         if part_counts() != before:

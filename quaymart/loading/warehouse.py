@@ -25,6 +25,7 @@ from quaymart.concurrency import side_by_side
 from quaymart.model.rejects import REJECT_TABLES, RejectTable
 from quaymart.model.star import CALL, DATE, FACT, TABLES, Table
 from quaymart.operators.rows import conformed, union_all
+from quaymart.session import wide_rows
 from quaymart.sources.star import ATTEMPT, Star
 from quaymart.storage.folders import Folder, numbered
 from quaymart.storage.tables import current_version, first_version, next_version
@@ -59,7 +60,7 @@ class Warehouse(Star):
     @classmethod
     def copy_of(cls, source: Star, location: str, tables: Sequence[Table] = TABLES) -> Warehouse:
         """A warehouse at ``location`` with copies of these tables of ``source``; the others are empty."""
-        with cls.replacement(source.spark, location) as copy:
+        with wide_rows(source.spark), cls.replacement(source.spark, location) as copy:
             side_by_side(source.spark, (partial(copy._copy_table, source, table) for table in tables))
         return cls(source.spark, location)
 

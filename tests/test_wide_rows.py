@@ -8,10 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from quaymart.jobs.drills import split_in_ranges
 from quaymart.loading.batch import run_batch_load
+from quaymart.loading.compaction import compact
+from quaymart.loading.warehouse import Warehouse
 from quaymart.model.star import FACT
 from quaymart.session import FIELD_LIMIT, MAX_FUSED_FIELDS, wide_rows
+from quaymart.sources.star import Star
 from quaymart.storage.scratch import materialize
-from tests.builders import write_sheet
+from tests.builders import write_sheet, write_tables
 from tests.comparing import rows_of
 
 
@@ -58,3 +61,11 @@ def test_ranges_hold_all_rows_in_order_and_filter_at_the_scan(spark, capsys):
     ranges[1].explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThan\(id.*LessThanOrEqual\(id", capsys.readouterr().out)
     assert [part.count() for part in split_in_ranges(rows.limit(0), "id", 3)] == [0, 0, 0]
+
+
+def test_a_copy_and_a_compaction_fuse_no_wide_step(spark, tmp_path, fused):
+    tables = write_tables(tmp_path / "in", fact_port_operations=[{"fact_key": 1, "call_key": 5}])
+    location = str(tmp_path / "warehouse")
+    compacted = compact(Warehouse.copy_of(Star(spark, tables), location), location)
+    assert rows_of(compacted.facts, FACT.key, "call_key") == [(1, 5)]
+    assert fused == [False, False]
