@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quaymart.jobs.drills import split_in_ranges
+from quaymart.jobs.repairs import reload_quarantined_rows
 from quaymart.loading.batch import run_batch_load
 from quaymart.loading.compaction import compact
+from quaymart.loading.screening import Screening
 from quaymart.loading.warehouse import Warehouse
 from quaymart.model.star import FACT
+from quaymart.operators import joins
 from quaymart.session import FIELD_LIMIT, MAX_FUSED_FIELDS, wide_rows
 from quaymart.sources.star import Star
-from quaymart.storage.scratch import materialize
-from tests.builders import write_sheet, write_tables
+from quaymart.storage.scratch import Scratch, materialize
+from tests.builders import message, write_sheet, write_tables
 from tests.comparing import rows_of
 
 
@@ -69,3 +72,37 @@ def test_a_copy_and_a_compaction_fuse_no_wide_step(spark, tmp_path, fused):
     compacted = compact(Warehouse.copy_of(Star(spark, tables), location), location)
     assert rows_of(compacted.facts, FACT.key, "call_key") == [(1, 5)]
     assert fused == [False, False]
+
+
+def test_stream_loads_and_corrections_fuse_no_wide_step(spark, tmp_path, fused):
+    corrections = [{"correction_id": 1, **message(1, call_key=5)}]
+    tables = write_tables(tmp_path, operation_messages=[message(1)], message_corrections=corrections)
+    assert rows_of(reload_quarantined_rows(spark, tables), "outcome", "call_key") == [("loaded", 5)]
+    assert set(fused) == {False}
+
+
+def shuffled_rows(plan, column: str) -> int:
+    """How many rows with ``column`` the shuffles of a finished plan wrote."""
+    counts = plan.nodeName() == "Exchange" and column in plan.schema().fieldNames()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+    return own + sum(shuffled_rows(plan.children().apply(at), column) for at in range(plan.children().size()))
+
+
+def test_refused_records_are_found_without_shuffling_the_sound_ones(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    numbers, position = spark.range(5000), "named_struct('file_no', id % 3, 'row_no', id) AS position"
+    records = numbers.selectExpr(position, "id AS call_key", "IF(id % 100 = 0, 'loa:bad_type', '') AS faults")
+    with Scratch(spark) as scratch:
+        screening = Screening(records, spark.range(7, 8).toDF("call_key"), scratch)
+        refused = screening.refused(scratch.save(numbers.selectExpr(position, "id AS cell")))
+        reasons = sorted((row.cell, row.reasons) for row in refused.collect())
+    assert reasons == sorted([(7, "call_id_conflict"), *((at, "bad_type") for at in range(0, 5000, 100))])
+    assert 51 <= shuffled_rows(refused._jdf.queryExecution().executedPlan(), "cell") < 60
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS], ids=["full sieve", "sparse sieve"])
+def test_join_few_equals_a_plain_join(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(3000).selectExpr("int(nullif(id % 2000, 7)) AS key", "id")
+    few = spark.range(-70, 2500, 7).selectExpr("nullif(id, 14) AS key", "id AS label")
+    assert rows_of(joins.join_few(rows, few, "key")) == rows_of(rows.join(few, "key"))
